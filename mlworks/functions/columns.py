@@ -62,7 +62,7 @@ def clean_title(title, any_paren: bool = False) -> Column:
     A parenthesis holding several words (an alternate title) is kept. With
     ``any_paren`` the title is cut at the first "(" of any kind instead.
     """
-    pattern = r"(?s)\(.*$" if any_paren else r"(?s)\([^()\s]*\).*$"
+    pattern = r"(?s)\(.*$" if any_paren else r"(?s)\([^()\s]+\).*$"
     return F.trim(F.regexp_replace(as_col(title), pattern, ""))
 
 

@@ -146,8 +146,9 @@ def binary_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     """
     t = threshold_counts(df, label, score)
     pts = t.select("idx", "P", "N",
-                   (F.col("fp") / F.col("N")).alias("x"), (F.col("tp") / F.col("P")).alias("y"),
-                   (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("prec"))
+                   F.try_divide(F.col("fp"), F.col("N")).cast("double").alias("x"),
+                   F.try_divide(F.col("tp"), F.col("P")).cast("double").alias("y"),
+                   F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).cast("double").alias("prec"))
     prev = pts.select((F.col("idx") + 1).alias("idx"), F.col("x").alias("x0"),
                       F.col("y").alias("y0"), F.col("prec").alias("prec0"))
     seg = pts.join(prev, "idx", "left")

@@ -214,3 +214,44 @@ def fit_linear_gd(df, features="features", label="label", iterations=10, step=0.
 def fit_logistic_gd(df, features="features", label="label", iterations=10, step=1.0, penalty=None,
                     reg=0.0, intercept=False) -> dict:
     return gradient_descent(df, features, label, "logistic", iterations, step, penalty, reg, intercept)
+
+
+# ------------------------------------------------------------------ sufficient statistics
+
+def sufficient_statistics(df: DataFrame, features: str, label: str) -> dict:
+    """X'X, X'y, y'y and n of the rows, in one distributed pass.
+
+    The rows ``[x..., y]`` form a ``RowMatrix`` whose Gram matrix Spark sums
+    with a tree aggregate; only the (d+1) x (d+1) result reaches the driver.
+    """
+    from pyspark.mllib.linalg import Vectors as MLlibVectors
+    from pyspark.mllib.linalg.distributed import RowMatrix
+
+    rows = df.select(F.concat(F.col(features), F.array(F.col(label).cast("double"))).alias("r"))
+    n = rows.count()
+    if n == 0:
+        raise ValueError("no rows")
+    gram = RowMatrix(rows.rdd.map(lambda r: MLlibVectors.dense(r[0]))).computeGramianMatrix().toArray()
+    d = gram.shape[0] - 1
+    return {"xtx": gram[:d, :d], "xty": gram[:d, d], "yty": gram[d, d], "n": n}
+
+
+def gradient_descent_sufficient(stats: dict, step: float, record_at: Sequence[int], decay: bool = True):
+    """Full-batch least-squares descent from zero weights, no intercept, on sufficient statistics.
+
+    The mean gradient is ``(X'X w - X'y) / n``, identical to a pass over the
+    rows. Yields ``(weights, diverged, t)`` after each iteration in ``record_at``.
+    """
+    xtx, xty, n = stats["xtx"], stats["xty"], stats["n"]
+    w = np.zeros(len(xty))
+    diverged = False
+    wanted = set(record_at)
+    for t in range(1, max(record_at) + 1):
+        if not diverged:
+            grad = (xtx @ w - xty) / n
+            eta = step / math.sqrt(t) if decay else step
+            with np.errstate(over="ignore", invalid="ignore"):
+                w = w - eta * grad
+            diverged = not np.all(np.isfinite(w))
+        if t in wanted:
+            yield w.copy(), diverged, t

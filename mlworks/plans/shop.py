@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from mlworks.operators.patterns import frequent_itemsets
 from mlworks.operators.profiling import purchase_summary
-from mlworks.sources.tables import read_table
+from mlworks.session import shared_path
+from mlworks.sources.tables import read_table, stream_table
+from mlworks.streaming.purchases import run_ingest, run_interval_figures, run_user_totals
 
 # Headline figures of the feed: distinct purchases and buyers, exact revenue,
 # and the best seller (ties to the smallest product string).
@@ -51,3 +53,53 @@ def buyer_baskets(feed: DataFrame) -> DataFrame:
 def frequent_product_sets(spark: SparkSession, root: str, min_support: float = 0.2) -> DataFrame:
     """Sets of products bought by at least ``min_support`` of all buyers."""
     return frequent_itemsets(buyer_baskets(purchases(spark, root)), "items", min_support)
+
+
+# ------------------------------------------------------------------ streams
+
+def purchase_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into a purchase table holding each purchase_id once."""
+    base = shared_path(spark, "purchase_feed_ingest", fresh=True)
+    stream = stream_table(spark, root, "purchase_log")
+    out = run_ingest(stream, f"{base}/table", f"{base}/checkpoint")
+    return out.select("purchase_id", "received_at", "user_name", "product", "price")
+
+
+PURCHASE_FEED_INGEST_SQL = """
+SELECT DISTINCT ON (purchase_id) purchase_id, received_at, user_name, product, price
+FROM purchase_log ORDER BY purchase_id
+"""
+
+
+def purchase_stream_batch_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline purchase figures per 10-second interval of received_at, from the stream."""
+    base = shared_path(spark, "purchase_stream_batch_kpis", fresh=True)
+    stream = stream_table(spark, root, "purchase_log")
+    return run_interval_figures(stream, f"{base}/partials", f"{base}/checkpoint")
+
+
+PURCHASE_STREAM_BATCH_KPIS_SQL = """
+WITH p AS (SELECT DISTINCT ON (purchase_id) *, to_timestamp(floor(epoch_us(received_at) / 10000000) * 10)
+                  AS window_start FROM purchase_log ORDER BY purchase_id),
+c AS (SELECT window_start, product, count(*) AS n FROM p GROUP BY window_start, product),
+best AS (SELECT window_start, product, n FROM (
+           SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, product) AS rn FROM c)
+         WHERE rn = 1)
+SELECT p.window_start, count(*)::BIGINT AS purchases, count(DISTINCT p.user_name)::BIGINT AS users,
+       coalesce(sum(p.price::DECIMAL(18,2)), 0)::DECIMAL(18,2) AS revenue,
+       any_value(b.product) AS best_product, any_value(b.n)::BIGINT AS best_product_count
+FROM p JOIN best b USING (window_start) GROUP BY p.window_start
+"""
+
+
+def purchase_stream_user_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Final running purchase count and revenue per buyer, kept as never-expiring stream state."""
+    base = shared_path(spark, "purchase_stream_user_totals", fresh=True)
+    stream = stream_table(spark, root, "purchase_log")
+    return run_user_totals(stream, f"{base}/updates", f"{base}/checkpoint")
+
+
+PURCHASE_STREAM_USER_TOTALS_SQL = """
+SELECT user_name, count(*)::BIGINT AS purchases, coalesce(sum(price::DECIMAL(18,2)), 0)::DECIMAL(18,2) AS revenue
+FROM (SELECT DISTINCT ON (purchase_id) * FROM purchase_log ORDER BY purchase_id) GROUP BY user_name
+"""

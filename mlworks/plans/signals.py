@@ -19,7 +19,9 @@ from mlworks.operators.ranking import top_k_per_group
 from mlworks.operators.sampling import assign_parts
 from mlworks.operators.vectors import (assign_clusters, matrix_shape, normalize, parse_labeled_lines,
                                        select_by_variance, standardize)
-from mlworks.sources.tables import read_table
+from mlworks.session import shared_path
+from mlworks.sources.tables import read_table, stream_table
+from mlworks.streaming.signals import final_weights_frame, model_errors, online_linear_scan, run_parse, store_replay
 
 FEED_WIDTH = 100
 
@@ -231,3 +233,42 @@ def signal_kmeans_k_sweep(spark: SparkSession, root: str) -> DataFrame:
 def exemplars_per_cluster(assigned: DataFrame, key: str, n: int = 20) -> DataFrame:
     """The ``n`` members nearest each centre."""
     return top_k_per_group(assigned, ["cluster"], [F.col("distance"), F.col(key)], n)
+
+
+# ------------------------------------------------------------------ streams
+
+def streamed_signals(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Valid feed rows produced by the parsing stream (quarantine written alongside)."""
+    stream = stream_table(spark, root, "signal_lines")
+    return run_parse(stream, f"{base}/parsed", f"{base}/checkpoint", FEED_WIDTH)
+
+
+def signal_stream_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the feed as a stream; the valid rows are the final result."""
+    base = shared_path(spark, "signal_stream_parse", fresh=True)
+    return streamed_signals(spark, root, base).select("line_id", "received_at", "label", "features")
+
+
+def _online(spark: SparkSession, root: str, name: str, steps) -> tuple[DataFrame, dict]:
+    base = shared_path(spark, name, fresh=True)
+    valid = streamed_signals(spark, root, base)
+    replay, final = online_linear_scan(valid, steps, FEED_WIDTH)
+    return store_replay(replay, f"{base}/model"), final
+
+
+def signal_stream_online_regression(spark: SparkSession, root: str, step: float = 0.01) -> DataFrame:
+    """Weights of the online least-squares model after the last 10-second window."""
+    _, final = _online(spark, root, "signal_stream_online_regression", [step])
+    return final_weights_frame(spark, final, step)
+
+
+def signal_stream_model_comparison(spark: SparkSession, root: str, steps=(0.01, 1.0)) -> DataFrame:
+    """Per window error of two online models, each scored before it learns from the window."""
+    replay, _ = _online(spark, root, "signal_stream_model_comparison", steps)
+    return model_errors(replay)
+
+
+def signal_stream_predict(spark: SparkSession, root: str, step: float = 0.01) -> DataFrame:
+    """Every valid line scored with the online model as it stood before the line's window."""
+    replay, _ = _online(spark, root, "signal_stream_predict", [step])
+    return replay.where(F.col("kind") == "row").select("line_id", "label", "prediction")

@@ -8,6 +8,8 @@ rating per user and catalog film).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ from mlworks.operators.patterns import frequent_itemsets
 from mlworks.operators.profiling import cardinalities, histogram_fixed, value_counts
 from mlworks.operators.ranking import number_rows, top_k, top_k_per_group
 from mlworks.operators.sampling import assign_parts, sample_rows
+from mlworks.operators.clustering import (centers_of, cluster_exemplars, cluster_with_centers, fit_bisecting_kmeans,
+                                          fit_gaussian_mixture, fit_kmeans, mixture_assignments,
+                                          power_iteration_clusters)
+from mlworks.operators.evaluation import average_precision_at_k
+from mlworks.operators.recommend import fit_als
+from mlworks.session import shared_path
 from mlworks.sources.tables import read_table
 
 # End of the rating period; film ages are counted up to this year.
@@ -614,3 +622,192 @@ SELECT film_id, rank, similar_film_id, cosine FROM (
   FROM pairs
 ) WHERE rank <= 10
 """
+
+
+# ---------------------------------------------------------------- clean table store
+
+# Hash buckets of user_id that partition the stored tables; a merge rewrites
+# only the buckets its batch touches.
+STORE_BUCKETS = 64
+
+
+def _bucket():
+    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(STORE_BUCKETS)).cast("int").alias("bucket")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def merge_rating_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame, store: str) -> DataFrame:
+    """Merge a batch of raw rating events into the clean table under ``store``; returns it.
+
+    Usable events not stored yet are appended to ``events``; unusable ones
+    not quarantined yet go to ``quarantine`` with their reason. The clean rows
+    of every user bucket the batch touched are recomputed from the stored
+    events and replace those buckets only (dynamic partition overwrite), so a
+    rerun of the same batch changes nothing and batches can arrive in any
+    order: newest event wins per (user, film).
+    """
+    events_dir, quarantine_dir, clean_dir = f"{store}/events", f"{store}/quarantine", f"{store}/clean"
+    clean_new, bad = clean_ratings(batch, catalog)
+    keys = ["user_id", "film_id", "rating", "rated_at"]
+    known = catalog.select("film_id").distinct()
+    usable = (batch.distinct().where(F.col("rating").between(1, 5))
+              .join(broadcast_if_small(known), "film_id", "left_semi").select(*keys, _bucket()))
+    # Stage the batch first: later steps compare it with the stored tables,
+    # and the staged copy keeps that comparison valid if a task is retried.
+    stage = f"{store}/staging/{uuid.uuid4().hex}"
+    usable.write.parquet(f"{stage}/usable")
+    bad.write.parquet(f"{stage}/quarantine")
+    staged = spark.read.parquet(f"{stage}/usable")
+    staged_bad = spark.read.parquet(f"{stage}/quarantine")
+    touched = [r.bucket for r in staged.select("bucket").distinct().collect()]
+    fresh = staged
+    if _exists(spark, events_dir):
+        fresh = staged.join(spark.read.parquet(events_dir).select(*keys), keys, "left_anti")
+    if _exists(spark, quarantine_dir):
+        seen = spark.read.parquet(quarantine_dir).select(*[F.col(c).alias(f"__q_{c}") for c in [*keys, "reason"]])
+        same = [F.col(c).eqNullSafe(F.col(f"__q_{c}")) for c in [*keys, "reason"]]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        staged_bad = staged_bad.join(seen, cond, "left_anti")
+    new_dir = f"{stage}/new"
+    fresh.select(*keys, "bucket").write.parquet(f"{new_dir}/events")
+    staged_bad.write.parquet(f"{new_dir}/quarantine")
+    spark.read.parquet(f"{new_dir}/events").write.mode("append").partitionBy("bucket").parquet(events_dir)
+    spark.read.parquet(f"{new_dir}/quarantine").write.mode("append").parquet(quarantine_dir)
+    if touched:
+        events = spark.read.parquet(events_dir).where(F.col("bucket").isin(touched))
+        rebuilt = (events.groupBy("bucket", "user_id", "film_id")
+                   .agg(F.max(F.struct("rated_at", "rating")).alias("latest"),
+                        F.count(F.lit(1)).alias("num_events"))
+                   .select("user_id", "film_id", F.col("latest.rating").alias("rating"),
+                           F.timestamp_seconds(F.col("latest.rated_at")).alias("rated_at"),
+                           "num_events", "bucket"))
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            rebuilt.write.mode("overwrite").partitionBy("bucket").parquet(clean_dir)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if not _exists(spark, clean_dir):
+        return clean_new.limit(0)
+    return spark.read.parquet(clean_dir).select("user_id", "film_id", "rating", "rated_at", "num_events")
+
+
+def ratings_clean_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw rating events into a fresh clean-table store and return the clean table."""
+    store = shared_path(spark, "ratings_clean_load", fresh=True)
+    return merge_rating_batch(spark, raw_ratings(spark, root), films(spark, root), store)
+
+
+# ---------------------------------------------------------------- models on the clean table
+
+def _titles(spark: SparkSession, root: str) -> DataFrame:
+    return films(spark, root).select("film_id", "title")
+
+
+def film_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Ten best-scored films for every user from explicit ALS (rank 50, 10 iterations, λ 0.01).
+
+    Also writes the factor tables and a held-out report (RMSE against the
+    film-mean baseline on a hashed fifth of the pairs, and MAP@10).
+    """
+    clean = clean_rating_table(spark, root).select("user_id", "film_id", "rating").cache()
+    fact = fit_als(clean, rank=50, max_iter=10, reg=0.01)
+    recs = fact.recommend_all(k)
+    base = shared_path(spark, "film_recommendations", fresh=True)
+    fact.user_factors().write.mode("overwrite").parquet(f"{base}/user_factors")
+    fact.item_factors().write.mode("overwrite").parquet(f"{base}/film_factors")
+    recommendation_report(clean, k).write.mode("overwrite").parquet(f"{base}/report")
+    return recs
+
+
+def recommendation_report(clean: DataFrame, k: int = 10) -> DataFrame:
+    """Held-out RMSE of ALS and of the film-mean baseline, and MAP@k of the ALS lists."""
+    parts = assign_parts(clean, [0.8, 0.2], ["train", "test"], 12345, ["user_id", "film_id"])
+    train = parts.where(F.col("part") == "train").drop("part")
+    test = parts.where(F.col("part") == "test").drop("part")
+    fact = fit_als(train, rank=50, max_iter=10, reg=0.01)
+    scored = fact.predict(test)
+    rmse = scored.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)))).first()[0]
+    means = train.groupBy("film_id").agg(F.avg("rating").alias("m"))
+    base = (test.join(means, "film_id")
+            .agg(F.sqrt(F.avg(F.pow(F.col("m") - F.col("rating"), 2)))).first()[0])
+    recs = fact.recommend_all(k)
+    lists = recs.groupBy("user_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "film_id"))), lambda s: s["film_id"]).alias("pred"))
+    actual = test.groupBy("user_id").agg(F.collect_set("film_id").alias("actual"))
+    ap = actual.join(lists, "user_id", "left").withColumn("pred", F.coalesce("pred", F.array().cast("array<bigint>")))
+    map_k = ap.agg(F.avg(average_precision_at_k(ap, "actual", "pred", k))).first()[0]
+    spark = clean.sparkSession
+    return spark.createDataFrame([(float(rmse or 0.0), float(base or 0.0), float(map_k or 0.0))],
+                                 "heldout_rmse double, film_mean_rmse double, map_at_10 double")
+
+
+def film_factor_segments(spark: SparkSession, root: str, k: int = 5, central: int = 20) -> DataFrame:
+    """K-means (k=5) of film factors from ALS (rank 50, 10 iterations, λ 0.1), with central films."""
+    clean = clean_rating_table(spark, root).select("user_id", "film_id", "rating")
+    factors = fit_als(clean, rank=50, max_iter=10, reg=0.1).item_factors().cache()
+    model = fit_kmeans(factors, "features", k=k, max_iter=20, seed=1)
+    assigned = cluster_with_centers(factors, "features", centers_of(model))
+    flagged = cluster_exemplars(assigned, "film_id", central)
+    base = shared_path(spark, "film_factor_segments", fresh=True)
+    factors.write.mode("overwrite").parquet(f"{base}/film_factors")
+    flagged.select("film_id", "cluster", "distance").write.mode("overwrite").parquet(f"{base}/assignments")
+    flagged.agg(F.sum("distance").alias("cost")).write.mode("overwrite").parquet(f"{base}/cost")
+    return (flagged.join(_titles(spark, root), "film_id", "left")
+            .select("film_id", "title", "cluster", "distance", "central"))
+
+
+def implicit_feedback_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top films per user from implicit ALS on rating counts, with non-negative factors."""
+    events = rating_events(spark, root).where(F.col("rating").isNotNull())
+    counts = events.groupBy("user_id", "film_id").agg(F.count(F.lit(1)).alias("confidence"))
+    fact = fit_als(counts, rating="confidence", rank=10, max_iter=10, reg=0.01, implicit=True, alpha=1.0,
+                   nonnegative=True)
+    return fact.recommend_all(k)
+
+
+def film_graph_clusters(spark: SparkSession, root: str, k: int = 5, anchors: int = 50) -> DataFrame:
+    """Power-iteration clusters of films on a similarity graph of rating profiles.
+
+    Every rated film links to each of the ``anchors`` most-rated films with
+    the cosine of their rating-count profiles as weight. The anchors are one
+    small array (a scalar subquery) exploded into each film row, so the graph
+    has at most films x anchors edges and no pair of arbitrary films is formed.
+    Films without a positive edge get no cluster.
+    """
+    profiles = rating_profiles(clean_rating_table(spark, root))
+    hubs = profiles.orderBy(F.col("n").desc(), F.col("film_id").asc()).limit(anchors)
+    hub_list = hubs.agg(F.collect_list(F.struct(F.col("film_id").alias("h"), F.col("profile").alias("hv")))).scalar()
+    edges = (profiles.select("film_id", "profile", F.explode(hub_list).alias("hub"))
+             .where(F.col("film_id") != F.col("hub.h"))
+             .select(F.col("film_id").alias("src"), F.col("hub.h").alias("dst"),
+                     cosine(F.col("profile"), F.col("hub.hv")).alias("weight"))
+             .where(F.col("weight") > 0))
+    clusters = power_iteration_clusters(edges, k=k, max_iter=10)
+    return (profiles.select("film_id")
+            .join(clusters.select(F.col("id").alias("film_id"), F.col("cluster").cast("int")), "film_id", "left"))
+
+
+def film_factor_mixture_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Gaussian-mixture and bisecting k-means segments of film factors (ALS rank 10, λ 0.1)."""
+    clean = clean_rating_table(spark, root).select("user_id", "film_id", "rating")
+    factors = fit_als(clean, rank=10, max_iter=10, reg=0.1).item_factors().cache()
+    gmm = fit_gaussian_mixture(factors, "features", k=k, seed=1)
+    bisect = fit_bisecting_kmeans(factors, "features", k=k, seed=1)
+    mixed = mixture_assignments(gmm, factors, "features")
+    split = cluster_with_centers(factors, "features", centers_of(bisect)).select(
+        "film_id", F.col("cluster").alias("bisecting_cluster"))
+    base = shared_path(spark, "film_factor_mixture_clusters", fresh=True)
+    weights = [(i, float(w)) for i, w in enumerate(gmm.weights)]
+    spark.createDataFrame(weights, "component int, weight double").write.mode("overwrite").parquet(f"{base}/weights")
+    gmm.gaussiansDF.write.mode("overwrite").parquet(f"{base}/gaussians")
+    return (mixed.select("film_id", "component", "probability").join(split, "film_id")
+            .select("film_id", F.col("component").alias("mixture_component"),
+                    F.col("probability").alias("mixture_probability"), "bisecting_cluster"))

@@ -141,24 +141,44 @@ def binary_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     """Trapezoid areas under the ROC and precision-recall curves; NULL if a class is empty.
 
     ROC points run from (0,0) through every threshold; PR points start at
-    (0, precision of the highest threshold). Each point is paired with the
-    previous one by an equi-join on the threshold index, not a global window.
+    (0, precision of the highest threshold).
     """
-    t = threshold_counts(df, label, score)
-    pts = t.select("idx", "P", "N",
-                   F.try_divide(F.col("fp"), F.col("N")).cast("double").alias("x"),
-                   F.try_divide(F.col("tp"), F.col("P")).cast("double").alias("y"),
-                   F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).cast("double").alias("prec"))
-    prev = pts.select((F.col("idx") + 1).alias("idx"), F.col("x").alias("x0"),
+    out = binary_auc_by(df.withColumn("__g", F.lit(0)), "__g", label, score)
+    return out.drop("__g")
+
+
+def binary_auc_by(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
+    """:func:`binary_auc` for every value of ``group`` (e.g. every model of a sweep) at once.
+
+    Rows are reduced to one per (group, distinct score); running totals come
+    from one global ordering by (group, score desc), from which each group's
+    starting totals are subtracted. Each point meets the previous one through
+    an equi-join on (group, index), so no window has to hold a whole group.
+    """
+    per_score = df.groupBy(group, F.col(score).cast("double").alias("threshold")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+    cum = cumulative_sums(per_score, [F.col(group).asc(), F.col("threshold").desc()], ["pos", "neg"], index="idx")
+    base = cum.groupBy(group).agg(
+        F.min(F.col("pos_cum") - F.col("pos")).alias("pb"), F.min(F.col("neg_cum") - F.col("neg")).alias("nb"),
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.min("idx").alias("i0"))
+    pts = (cum.join(F.broadcast(base), group)
+           .select(group, (F.col("idx") - F.col("i0")).alias("k"), "P", "N",
+                   F.try_divide(F.col("neg_cum") - F.col("nb"), F.col("N")).cast("double").alias("x"),
+                   F.try_divide(F.col("pos_cum") - F.col("pb"), F.col("P")).cast("double").alias("y"),
+                   F.try_divide(F.col("pos_cum") - F.col("pb"),
+                                F.col("pos_cum") - F.col("pb") + F.col("neg_cum") - F.col("nb"))
+                   .cast("double").alias("prec")))
+    prev = pts.select(group, (F.col("k") + 1).alias("k"), F.col("x").alias("x0"),
                       F.col("y").alias("y0"), F.col("prec").alias("prec0"))
-    seg = pts.join(prev, "idx", "left")
+    seg = pts.join(prev, [group, "k"], "left")
     x0 = F.coalesce("x0", F.lit(0.0))
     y0 = F.coalesce("y0", F.lit(0.0))
     prec0 = F.coalesce("prec0", F.col("prec"))
     roc = (F.col("x") - x0) * (F.col("y") + y0) / 2
     pr = (F.col("y") - y0) * (F.col("prec") + prec0) / 2
     valid = (F.first("P") > 0) & (F.first("N") > 0)
-    return seg.agg(F.when(valid, F.sum(roc)).alias("auc_roc"), F.when(valid, F.sum(pr)).alias("auc_pr"))
+    return seg.groupBy(group).agg(F.when(valid, F.sum(roc)).alias("auc_roc"),
+                                  F.when(valid, F.sum(pr)).alias("auc_pr"))
 
 
 def average_precision_at_k_fixed(interactions: DataFrame, ranked: DataFrame, user: str, item: str,

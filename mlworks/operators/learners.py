@@ -255,3 +255,53 @@ def gradient_descent_sufficient(stats: dict, step: float, record_at: Sequence[in
             diverged = not np.all(np.isfinite(w))
         if t in wanted:
             yield w.copy(), diverged, t
+
+
+def gradient_descent_many(df: DataFrame, features: str, label: str, configs: Sequence[dict],
+                          loss: str = "logistic", iterations: int = 10,
+                          record_at: Sequence[int] | None = None) -> list[dict]:
+    """Run several gradient-descent settings side by side, one aggregate per step for all.
+
+    Each config holds ``step`` and optionally ``penalty`` ("l1"/"l2") and
+    ``reg``; all start at zero without an intercept. Returns, per config,
+    ``{"weights": {t: w}, "diverged": bool}`` for every ``t`` in ``record_at``.
+    """
+    dim = df.select(F.max(F.size(features))).first()[0] or 0
+    record = set(record_at or [iterations])
+    ws = [np.zeros(dim) for _ in configs]
+    out = [{"weights": {}, "diverged": False} for _ in configs]
+    y = F.col(label).cast("double")
+    for t in range(1, iterations + 1):
+        live = [i for i in range(len(configs)) if not out[i]["diverged"]]
+        if not live:
+            break
+        aggs = []
+        staged_cols = [F.col(features)]
+        for i in live:
+            margin = _dot_literal(features, ws[i], 0.0)
+            resid = (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - y) if loss == "logistic" else (margin - y)
+            staged_cols.append(resid.alias(f"r{i}"))
+        staged = df.select(*staged_cols)
+        for i in live:
+            aggs += [F.sum(F.element_at(F.col(features), j + 1) * F.col(f"r{i}")).alias(f"g{i}_{j}")
+                     for j in range(dim)]
+        aggs.append(F.count(F.lit(1)).alias("n"))
+        row = staged.agg(*aggs).first()
+        n = row["n"] or 1
+        for i in live:
+            cfg = configs[i]
+            grad = np.array([row[f"g{i}_{j}"] for j in range(dim)], dtype=float) / n
+            eta = cfg["step"] / math.sqrt(t)
+            reg = cfg.get("reg", 0.0)
+            with np.errstate(over="ignore", invalid="ignore"):
+                if cfg.get("penalty") == "l2":
+                    ws[i] = ws[i] * (1.0 - eta * reg) - eta * grad
+                else:
+                    ws[i] = ws[i] - eta * grad
+                    if cfg.get("penalty") == "l1":
+                        ws[i] = np.sign(ws[i]) * np.maximum(np.abs(ws[i]) - eta * reg, 0.0)
+            if not np.all(np.isfinite(ws[i])):
+                out[i]["diverged"] = True
+            elif t in record:
+                out[i]["weights"][t] = ws[i].copy()
+    return out

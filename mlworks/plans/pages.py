@@ -11,8 +11,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+
 from mlworks.operators.cleaning import coerce_numeric, fill_missing
-from mlworks.operators.evaluation import best_threshold, binary_auc, multiclass_metrics, roc_curve
+from mlworks.operators.evaluation import best_threshold, binary_auc, binary_auc_by, multiclass_metrics, roc_curve
+from mlworks.operators.learners import (VEC, fit_linear_svm, fit_logistic, fit_mlp, fit_naive_bayes,
+                                        fit_tree_classifier, gradient_descent_many, linear_prediction, positive_score,
+                                        predict, with_vector)
+from mlworks.operators.sampling import assign_parts
+from mlworks.operators.vectors import dimension_stats, standardize
 from mlworks.operators.linalg import fix_signs, principal_components
 from mlworks.session import shared_path
 from mlworks.sources.files import libsvm_lines
@@ -250,3 +259,200 @@ def numpy_principal_components(x: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1][:k]
     return fix_signs(vecs[:, order]), vals[order]
+
+
+# ------------------------------------------------------------------ classifiers
+
+def page_split(spark: SparkSession, root: str, seed: int = 42) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Train and test rows (80/20 by a hash of urlid) in three feature sets.
+
+    ``raw``: the 21 zero-filled numbers; ``scaled``: those standardised with
+    training statistics; ``full``: scaled numbers plus the category block,
+    whose levels come from training rows.
+    """
+    filled = filled_pages(spark, root)
+    parts = assign_parts(filled, [0.8, 0.2], ["train", "test"], seed, ["urlid"])
+    train = parts.where(F.col("part") == "train").drop("part").cache()
+    test = parts.where(F.col("part") == "test").drop("part")
+    levels = category_levels(train)
+    sets = {}
+    raw_tr = train.select("urlid", F.array(*[F.col(c) for c in PAGE_NUMERIC_COLUMNS]).alias("features"),
+                          F.col("label").cast("double").alias("label"), "alchemy_category")
+    raw_te = test.select("urlid", F.array(*[F.col(c) for c in PAGE_NUMERIC_COLUMNS]).alias("features"),
+                         F.col("label").cast("double").alias("label"), "alchemy_category")
+    stats = dimension_stats(raw_tr, "features")
+    sc_tr = standardize(raw_tr, "features", "scaled", stats=stats)
+    sc_te = standardize(raw_te, "features", "scaled", stats=stats)
+    block = F.array(*[F.when(F.col("alchemy_category") == F.lit(v), 1.0).otherwise(0.0) for v in levels])
+    sets["raw"] = (raw_tr.drop("alchemy_category"), raw_te.drop("alchemy_category"))
+    sets["scaled"] = tuple(d.select("urlid", F.col("scaled").alias("features"), "label") for d in (sc_tr, sc_te))
+    sets["full"] = tuple(d.select("urlid", F.concat("scaled", block).alias("features"), "label")
+                         for d in (sc_tr, sc_te))
+    return sets
+
+
+def clip_features(df: DataFrame) -> DataFrame:
+    """Negative feature values set to 0, as multinomial naive Bayes requires."""
+    return df.withColumn("features", F.transform("features", lambda x: F.greatest(x, F.lit(0.0))))
+
+
+def _scored(model, df: DataFrame, score_col: str) -> DataFrame:
+    out = predict(model, df, "features")
+    return out.select("urlid", "label", F.col("prediction").cast("double").alias("prediction"),
+                      positive_score(score_col).alias("score"))
+
+
+def _binary_metrics(scored: DataFrame, group: str) -> DataFrame:
+    acc = scored.groupBy(group).agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+    return acc.join(binary_auc_by(scored, group, "label", "score"), group)
+
+
+# Model name -> (feature set, fit, score column, clip negatives to 0).
+PAGE_MODELS = {
+    "logistic": ("full", lambda d: fit_logistic(d, reg=0.0, elastic_net=0.0, max_iter=100), "probability", False),
+    "svm": ("full", lambda d: fit_linear_svm(d, max_iter=50, reg=0.01), "rawPrediction", False),
+    "naive_bayes": ("full", lambda d: fit_naive_bayes(d, smoothing=1.0), "probability", True),
+    "tree": ("full", lambda d: fit_tree_classifier(d, max_depth=5, max_bins=32), "probability", False),
+}
+
+
+def _prepared(sets: dict, fs: str, clip: bool) -> tuple[DataFrame, DataFrame]:
+    train, test = sets[fs]
+    return (clip_features(train), clip_features(test)) if clip else (train, test)
+
+
+def page_evergreen_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy and ROC/PR areas of logistic, SVM, naive Bayes and tree classifiers."""
+    sets = page_split(spark, root)
+    scored = None
+    for name, (fs, fit, score_col, clip) in PAGE_MODELS.items():
+        train, test = _prepared(sets, fs, clip)
+        s = _scored(fit(train), test, score_col).withColumn("model", F.lit(name))
+        scored = s if scored is None else scored.unionByName(s)
+    scored = scored.cache()
+    scored.write.mode("overwrite").parquet(shared_path(spark, "page_evergreen_classification", "predictions",
+                                                       fresh=True))
+    return _binary_metrics(scored, "model").select("model", "accuracy", "auc_roc", "auc_pr")
+
+
+def page_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out metrics of every algorithm on raw, scaled and category-extended features."""
+    sets = page_split(spark, root)
+    runs = []
+    for name, (_, fit, score_col, clip) in PAGE_MODELS.items():
+        for fs in ("raw", "scaled", "full"):
+            train, test = _prepared(sets, fs, clip)
+            runs.append(_scored(fit(train), test, score_col).withColumn("run", F.lit(f"{name}|{fs}")))
+    scored = runs[0]
+    for r in runs[1:]:
+        scored = scored.unionByName(r)
+    m = _binary_metrics(scored.cache(), "run")
+    return m.select(F.split("run", r"\|")[0].alias("model"), F.split("run", r"\|")[1].alias("features"),
+                    "accuracy", "auc_roc", "auc_pr")
+
+
+def _gd_scores(df: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
+    names = list(weights)
+    scores = F.array(*[F.struct(F.lit(n).alias("run"), linear_prediction("features", weights[n]).alias("score"))
+                       for n in names])
+    return df.select("label", F.inline(scores)).withColumn(
+        "score", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("score"))))
+
+
+def page_logistic_gd_sweep(spark: SparkSession, root: str, steps=(0.01, 0.1, 1.0, 10.0),
+                           regs=(0.0, 0.001, 0.01, 0.1, 1.0), iterations: int = 10) -> DataFrame:
+    """Held-out ROC area of logistic regression by full-batch gradient descent, by step and L2 weight."""
+    train, test = page_split(spark, root)["scaled"]
+    train = train.cache()
+    configs = [{"step": s, "penalty": "l2" if r else None, "reg": r} for s in steps for r in regs]
+    runs = gradient_descent_many(train, "features", "label", configs, "logistic", iterations)
+    weights = {f"{c['step']}|{c['reg']}": r["weights"][iterations]
+               for c, r in zip(configs, runs) if iterations in r["weights"]}
+    aucs = {}
+    for part, df in (("train", train), ("test", test)):
+        for row in binary_auc_by(_gd_scores(df, weights), "run", "label", "score").collect():
+            aucs[(row.run, part)] = row.auc_roc
+    rows = [(float(c["step"]), float(c["reg"]), iterations, r["diverged"],
+             aucs.get((f"{c['step']}|{c['reg']}", "train")), aucs.get((f"{c['step']}|{c['reg']}", "test")))
+            for c, r in zip(configs, runs)]
+    train.unpersist()
+    return spark.createDataFrame(rows, "step double, l2 double, iterations int, diverged boolean, "
+                                       "train_auc double, test_auc double")
+
+
+def page_classifier_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Train and test ROC area across iterations, step, L2, smoothing and tree depth settings."""
+    sets = page_split(spark, root)
+    train, test = sets["scaled"]
+    train = train.cache()
+    grid = ([("logistic_gd", "iterations", float(t), {"step": 1.0}) for t in (1, 5, 10, 20, 50)]
+            + [("logistic_gd", "step", s, {"step": s}) for s in (0.001, 0.01, 0.1, 1.0, 10.0)]
+            + [("logistic_gd", "l2", r, {"step": 1.0, "penalty": "l2", "reg": r}) for r in (0.001, 0.01, 0.1, 1.0, 10.0)])
+    configs = [g[3] for g in grid]
+    runs = gradient_descent_many(train, "features", "label", configs, "logistic", 50, record_at=[1, 5, 10, 20, 50])
+    weights = {}
+    for (model, param, value, _), r in zip(grid, runs):
+        t = int(value) if param == "iterations" else 10
+        if t in r["weights"]:
+            weights[f"{model}|{param}|{value}"] = r["weights"][t]
+    scored = {"train": _gd_scores(train, weights), "test": _gd_scores(test, weights)}
+    nb_train, nb_test = _prepared(sets, "full", True)
+    ml_runs = []
+    for sm in (0.001, 0.01, 0.1, 1.0, 10.0):
+        ml_runs.append((f"naive_bayes|smoothing|{sm}", fit_naive_bayes(nb_train, smoothing=sm), nb_train, nb_test,
+                        "probability"))
+    full_train, full_test = sets["full"]
+    for imp in ("gini", "entropy"):
+        for d in (1, 2, 3, 5, 10, 20):
+            ml_runs.append((f"tree_{imp}|depth|{float(d)}", fit_tree_classifier(full_train, max_depth=d, impurity=imp),
+                            full_train, full_test, "probability"))
+    for part in ("train", "test"):
+        extra = [_scored(m, tr if part == "train" else te, sc).select("label", "score").withColumn("run", F.lit(name))
+                 for name, m, tr, te, sc in ml_runs]
+        for e in extra:
+            scored[part] = scored[part].unionByName(e.select("run", "label", "score"))
+    aucs = {}
+    for part, df in scored.items():
+        for row in binary_auc_by(df, "run", "label", "score").collect():
+            aucs[(row.run, part)] = row.auc_roc
+    names = sorted({k[0] for k in aucs} | {f"{g[0]}|{g[1]}|{g[2]}" for g in grid})
+    rows = []
+    for n in names:
+        model, param, value = n.split("|")
+        rows.append((model, param, float(value), aucs.get((n, "train")), aucs.get((n, "test"))))
+    train.unpersist()
+    return spark.createDataFrame(rows, "model string, param string, value double, train_auc double, test_auc double")
+
+
+def page_grid_search(spark: SparkSession, root: str) -> DataFrame:
+    """Choose penalty, intercept and elastic-net mix (2x2x5) on a train-validation split, then refit."""
+    train, test = page_split(spark, root)["full"]
+    vec_train = with_vector(train, "features")
+    lr = LogisticRegression(featuresCol=VEC, labelCol="label", maxIter=50)
+    grid = (ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.1]).addGrid(lr.fitIntercept, [True, False])
+            .addGrid(lr.elasticNetParam, [0.0, 0.25, 0.5, 0.75, 1.0]).build())
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                              metricName="areaUnderROC")
+    tvs = TrainValidationSplit(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8, seed=42)
+    model = tvs.fit(vec_train)
+    best_i = int(np.argmax(model.validationMetrics))
+    test_scored = _scored(model.bestModel, test, "probability")
+    test_auc = binary_auc(test_scored, "label", "score").first().auc_roc
+    rows = [(float(p[lr.regParam]), bool(p[lr.fitIntercept]), float(p[lr.elasticNetParam]), float(m), i == best_i)
+            for i, (p, m) in enumerate(zip(grid, model.validationMetrics))]
+    out = spark.createDataFrame(rows, "reg double, fit_intercept boolean, elastic_net double, "
+                                      "validation_auc double, best boolean")
+    return out.withColumn("best_test_auc", F.when(F.col("best"), F.lit(float(test_auc or 0.0))))
+
+
+def page_mlp_classifier(spark: SparkSession, root: str, hidden=(5, 4), seed: int = 1234) -> DataFrame:
+    """Feed-forward network (block size 128) on scaled page features: held-out accuracy and areas."""
+    train, test = page_split(spark, root)["full"]
+    dim = len(train.first().features)
+    layers = [dim, *hidden, 2]
+    model = fit_mlp(train, layers, max_iter=100, block_size=128, seed=seed)
+    scored = _scored(model, test, "probability").withColumn("model", F.lit("mlp"))
+    m = _binary_metrics(scored, "model").first()
+    rows = [("-".join(map(str, layers)), scored.count(), m.accuracy, m.auc_roc, m.auc_pr)]
+    return spark.createDataFrame(rows, "layers string, test_rows bigint, accuracy double, auc_roc double, "
+                                       "auc_pr double")

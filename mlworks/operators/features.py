@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mlworks.session import ship_package
+
 from mlworks.functions.vectors import vsum
 
 
@@ -136,4 +138,5 @@ def image_features(df: DataFrame, image: str = "image", width: int = 50, height:
                 res.insert(0, key, pdf[key].values)
             yield res
 
+    ship_package(df.sparkSession)
     return src.mapInPandas(convert, schema)

@@ -20,6 +20,8 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, Generali
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mlworks.session import ship_package
+
 VEC = "__features_vec"
 
 
@@ -127,83 +129,133 @@ def fit_isotonic(df, feature: str, label: str, increasing=True, weight: str | No
 
 # ------------------------------------------------------------------ gradient descent
 
-def _dot_literal(features: str, w: np.ndarray, intercept: float) -> Column:
-    terms = [F.element_at(F.col(features), j + 1) * F.lit(float(w[j])) for j in range(len(w)) if w[j] != 0.0]
-    total = F.lit(float(intercept))
-    for t in terms:
-        total = total + t
-    return total
+def _lit_weights(w: np.ndarray) -> Column:
+    return F.array(*[F.lit(float(v)) for v in w]).cast("array<double>")
+
+
+def linear_prediction(features: str, weights: np.ndarray, intercept: float = 0.0) -> Column:
+    """``w . x + b`` as a column expression (the weights are literals in the plan)."""
+    w = np.asarray(weights, dtype=float)
+    dot = F.aggregate(F.zip_with(F.col(features), _lit_weights(w), lambda x, v: x * v),
+                      F.lit(0.0).cast("double"), lambda a, b: a + b)
+    return dot + F.lit(float(intercept))
 
 
-def _mean_gradient(df: DataFrame, features: str, label: str, w: np.ndarray, intercept: float,
-                   loss: str, dim: int) -> tuple[np.ndarray, float, float, int]:
-    """Mean gradient, mean loss and row count in one aggregate over the rows.
+def _sigmoid(m: np.ndarray) -> np.ndarray:
+    return 0.5 * (1.0 + np.tanh(0.5 * m))
 
-    Each of the ``dim`` gradient entries is its own sum in a single hash
-    aggregate, so one scan of the (cached) rows serves the whole step.
+
+def mean_gradients(df: DataFrame, features: str, label: str, weights: np.ndarray, intercepts: np.ndarray,
+                   loss: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Mean gradients (d x C), intercept gradients and mean losses (C) of C weight vectors.
+
+    Each task multiplies its Arrow batches by the d x C weight matrix with
+    NumPy and emits one partial sum; the partials are added by a grouped
+    aggregate over their cells, so only the d x C result reaches the driver.
     """
-    margin = _dot_literal(features, w, intercept)
-    y = F.col(label).cast("double")
-    if loss == "squared":
-        resid = margin - y
-        loss_expr = resid * resid / 2
-    elif loss == "logistic":
-        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-        resid = prob - y
-        loss_expr = F.log1p(F.exp(-F.abs(margin))) + F.greatest(margin, F.lit(0.0)) - y * margin
-    else:
-        raise ValueError(f"unknown loss {loss!r}")
-    staged = df.select(F.col(features), resid.alias("__r"), loss_expr.alias("__l"))
-    aggs = [F.sum(F.element_at(F.col(features), j + 1) * F.col("__r")).alias(f"g{j}") for j in range(dim)]
-    aggs += [F.sum("__r").alias("g_b"), F.sum("__l").alias("loss"), F.count(F.lit(1)).alias("n")]
-    row = staged.agg(*aggs).first()
-    n = row["n"]
-    if not n:
-        return np.zeros(dim), 0.0, 0.0, 0
-    grad = np.array([row[f"g{j}"] for j in range(dim)], dtype=float) / n
-    return grad, row["g_b"] / n, row["loss"] / n, n
+    d, c = weights.shape
+    w_list, b_list = weights.tolist(), intercepts.tolist()
+
+    def partials(batches):
+        import pandas as pd
+        w = np.asarray(w_list, dtype=float)
+        b = np.asarray(b_list, dtype=float)
+        g = np.zeros((d, c))
+        gb = np.zeros(c)
+        lo = np.zeros(c)
+        n = 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["x"].to_numpy()).astype(float)
+            y = pdf["y"].to_numpy(dtype=float)[:, None]
+            with np.errstate(over="ignore", invalid="ignore"):
+                m = x @ w + b
+                if loss == "logistic":
+                    r = _sigmoid(m) - y
+                    lo += (np.logaddexp(0.0, m) - y * m).sum(axis=0)
+                else:
+                    r = m - y
+                    lo += (0.5 * r * r).sum(axis=0)
+                g += x.T @ r
+                gb += r.sum(axis=0)
+            n += len(y)
+        yield pd.DataFrame({"v": [np.concatenate([g.reshape(-1), gb, lo, [n]]).tolist()]})
+
+    ship_package(df.sparkSession)
+    rows = df.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
+    cells = (rows.mapInPandas(partials, "v array<double>")
+             .select(F.posexplode("v").alias("i", "v"))
+             .groupBy("i").agg(F.sum("v").alias("v"))
+             .orderBy("i").collect())
+    flat = np.array([r.v for r in cells], dtype=float)
+    n = int(flat[-1]) if len(flat) else 0
+    if n == 0:
+        return np.zeros((d, c)), np.zeros(c), np.zeros(c), 0
+    g = flat[: d * c].reshape(d, c) / n
+    gb = flat[d * c: d * c + c] / n
+    lo = flat[d * c + c: d * c + 2 * c] / n
+    return g, gb, lo, n
 
 
-def gradient_descent(df: DataFrame, features: str, label: str, loss: str = "squared",
-                     iterations: int = 10, step: float = 0.01, penalty: str | None = None,
-                     reg: float = 0.0, intercept: bool = False, decay: bool = True,
-                     initial: np.ndarray | None = None) -> dict:
-    """Full-batch gradient descent: at step t, ``eta = step / sqrt(t)`` (or ``step``).
-
-    No penalty: ``w -= eta*g``. L2: ``w = w*(1 - eta*reg) - eta*g``. L1: a
-    plain step, then soft-thresholding by ``eta*reg``. The weights live on the
-    driver (one number per feature); each step is one aggregate over the rows,
-    which the caller should cache. Returns weights, intercept, the loss
-    history and ``diverged`` (a weight stopped being finite).
+def gradient_descent_many(df: DataFrame, features: str, label: str, configs: Sequence[dict],
+                          loss: str = "logistic", iterations: int = 10,
+                          record_at: Sequence[int] | None = None, intercept: bool = False) -> list[dict]:
+    """Full-batch gradient descent for several settings side by side, one data pass per step.
+
+    Each config holds ``step`` and optionally ``penalty`` ("l1"/"l2") and
+    ``reg``. At step t, ``eta = step / sqrt(t)``; no penalty: ``w -= eta*g``;
+    L2: ``w = w*(1 - eta*reg) - eta*g``; L1: a plain step, then
+    soft-thresholding by ``eta*reg``. All start at zero. Returns per config
+    ``weights`` and ``intercepts`` by recorded step, the loss history and
+    ``diverged`` (a weight stopped being finite; the run stops there).
     """
     dim = df.select(F.max(F.size(features))).first()[0] or 0
-    w = np.zeros(dim) if initial is None else np.asarray(initial, dtype=float).copy()
-    b = 0.0
-    history = []
-    diverged = False
+    record = set(record_at or [iterations])
+    c = len(configs)
+    w = np.zeros((dim, c))
+    b = np.zeros(c)
+    out = [{"weights": {}, "intercepts": {}, "loss_history": [], "diverged": False} for _ in configs]
     for t in range(1, iterations + 1):
-        grad, grad_b, mean_loss, n = _mean_gradient(df, features, label, w, b, loss, dim)
-        history.append(mean_loss)
-        if n == 0:
+        live = [i for i in range(c) if not out[i]["diverged"]]
+        if not live:
             break
-        eta = step / math.sqrt(t) if decay else step
-        if penalty == "l2":
-            w = w * (1.0 - eta * reg) - eta * grad
-        else:
-            w = w - eta * grad
-            if penalty == "l1":
-                w = np.sign(w) * np.maximum(np.abs(w) - eta * reg, 0.0)
-        if intercept:
-            b = b - eta * grad_b
-        if not (np.all(np.isfinite(w)) and math.isfinite(b)):
-            diverged = True
+        g, gb, lo, n = mean_gradients(df, features, label, w[:, live], b[live], loss)
+        if n == 0:
             break
-    return {"weights": w, "intercept": b, "loss_history": history, "diverged": diverged}
+        for k, i in enumerate(live):
+            cfg = configs[i]
+            out[i]["loss_history"].append(float(lo[k]))
+            eta = cfg["step"] / math.sqrt(t)
+            reg = cfg.get("reg", 0.0)
+            with np.errstate(over="ignore", invalid="ignore"):
+                if cfg.get("penalty") == "l2":
+                    w[:, i] = w[:, i] * (1.0 - eta * reg) - eta * g[:, k]
+                else:
+                    w[:, i] = w[:, i] - eta * g[:, k]
+                    if cfg.get("penalty") == "l1":
+                        w[:, i] = np.sign(w[:, i]) * np.maximum(np.abs(w[:, i]) - eta * reg, 0.0)
+                if intercept:
+                    b[i] = b[i] - eta * gb[k]
+            if not (np.all(np.isfinite(w[:, i])) and np.isfinite(b[i])):
+                out[i]["diverged"] = True
+            elif t in record:
+                out[i]["weights"][t] = w[:, i].copy()
+                out[i]["intercepts"][t] = float(b[i])
+    return out
 
 
-def linear_prediction(features: str, weights: np.ndarray, intercept: float = 0.0) -> Column:
-    """``w . x + b`` as a column expression."""
-    return _dot_literal(features, np.asarray(weights, dtype=float), intercept)
+def gradient_descent(df: DataFrame, features: str, label: str, loss: str = "squared",
+                     iterations: int = 10, step: float = 0.01, penalty: str | None = None,
+                     reg: float = 0.0, intercept: bool = False) -> dict:
+    """One gradient-descent run; returns final weights, intercept, loss history and ``diverged``."""
+    run = gradient_descent_many(df, features, label, [{"step": step, "penalty": penalty, "reg": reg}],
+                                loss, iterations, list(range(1, iterations + 1)), intercept)[0]
+    last = max(run["weights"]) if run["weights"] else None
+    dim = df.select(F.max(F.size(features))).first()[0] or 0
+    return {"weights": run["weights"][last] if last else np.zeros(dim),
+            "intercept": run["intercepts"][last] if last else 0.0,
+            "loss_history": run["loss_history"], "diverged": run["diverged"]}
 
 
 def fit_linear_gd(df, features="features", label="label", iterations=10, step=0.025, penalty=None,
@@ -257,51 +309,3 @@ def gradient_descent_sufficient(stats: dict, step: float, record_at: Sequence[in
             yield w.copy(), diverged, t
 
 
-def gradient_descent_many(df: DataFrame, features: str, label: str, configs: Sequence[dict],
-                          loss: str = "logistic", iterations: int = 10,
-                          record_at: Sequence[int] | None = None) -> list[dict]:
-    """Run several gradient-descent settings side by side, one aggregate per step for all.
-
-    Each config holds ``step`` and optionally ``penalty`` ("l1"/"l2") and
-    ``reg``; all start at zero without an intercept. Returns, per config,
-    ``{"weights": {t: w}, "diverged": bool}`` for every ``t`` in ``record_at``.
-    """
-    dim = df.select(F.max(F.size(features))).first()[0] or 0
-    record = set(record_at or [iterations])
-    ws = [np.zeros(dim) for _ in configs]
-    out = [{"weights": {}, "diverged": False} for _ in configs]
-    y = F.col(label).cast("double")
-    for t in range(1, iterations + 1):
-        live = [i for i in range(len(configs)) if not out[i]["diverged"]]
-        if not live:
-            break
-        aggs = []
-        staged_cols = [F.col(features)]
-        for i in live:
-            margin = _dot_literal(features, ws[i], 0.0)
-            resid = (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - y) if loss == "logistic" else (margin - y)
-            staged_cols.append(resid.alias(f"r{i}"))
-        staged = df.select(*staged_cols)
-        for i in live:
-            aggs += [F.sum(F.element_at(F.col(features), j + 1) * F.col(f"r{i}")).alias(f"g{i}_{j}")
-                     for j in range(dim)]
-        aggs.append(F.count(F.lit(1)).alias("n"))
-        row = staged.agg(*aggs).first()
-        n = row["n"] or 1
-        for i in live:
-            cfg = configs[i]
-            grad = np.array([row[f"g{i}_{j}"] for j in range(dim)], dtype=float) / n
-            eta = cfg["step"] / math.sqrt(t)
-            reg = cfg.get("reg", 0.0)
-            with np.errstate(over="ignore", invalid="ignore"):
-                if cfg.get("penalty") == "l2":
-                    ws[i] = ws[i] * (1.0 - eta * reg) - eta * grad
-                else:
-                    ws[i] = ws[i] - eta * grad
-                    if cfg.get("penalty") == "l1":
-                        ws[i] = np.sign(ws[i]) * np.maximum(np.abs(ws[i]) - eta * reg, 0.0)
-            if not np.all(np.isfinite(ws[i])):
-                out[i]["diverged"] = True
-            elif t in record:
-                out[i]["weights"][t] = ws[i].copy()
-    return out

@@ -63,3 +63,31 @@ def shared_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` would.
+
+    Jobs that run NumPy or pandas inside tasks send functions that refer to
+    this package; the package is zipped once per Spark context on the driver
+    and distributed with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_mlworks_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if not os.path.isdir(package_dir):
+        sc._mlworks_shipped = True
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="mlworks-pkg-"), "mlworks.zip")
+    parent = os.path.dirname(package_dir)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    sc._mlworks_shipped = True

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mlworks.operators.vectors import parse_labeled_lines
+from mlworks.session import ship_package
 from mlworks.streaming.runner import batch_folder, run_available, start
 
 WINDOW_SECONDS = 10
@@ -121,6 +122,7 @@ def online_linear_scan(valid: DataFrame, steps: Sequence[float] = (0.01,), dim:
     every non-empty window, per step) and a dict ``step -> (final weights,
     number of non-empty windows)``.
     """
+    ship_package(valid.sparkSession)
     rows = _windowed(valid, time_col, window_seconds, chunk_seconds)
     steps = [float(s) for s in steps]
     maps_schema = "chunk long, step double, m array<double>, c array<double>, windows long"

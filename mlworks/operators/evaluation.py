@@ -65,6 +65,19 @@ def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
         F.count_if(~in_domain).alias("out_of_domain"))
 
 
+def regression_metrics_by(df: DataFrame, group: str, label: str, prediction: str) -> DataFrame:
+    """:func:`regression_metrics` (without R² and explained variance) per value of ``group``."""
+    y = F.col(label).cast("double")
+    p = F.col(prediction).cast("double")
+    in_domain = (p > -1) & (y > -1)
+    sq = F.pow(p - y, 2)
+    finite = F.abs(sq) < F.lit(float("inf"))
+    return df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(sq).alias("mse"), F.avg(F.abs(p - y)).alias("mae"),
+        F.sqrt(F.avg(F.when(in_domain, F.pow(F.log1p(p) - F.log1p(y), 2)))).alias("rmsle"),
+        F.count_if(~in_domain).alias("out_of_domain"), F.bool_and(finite).alias("finite"))
+
+
 def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """Share of rows whose prediction equals the label."""
     return df.agg(F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("accuracy"))

@@ -22,13 +22,28 @@ def row_matrix(df: DataFrame, vec: str) -> RowMatrix:
     return RowMatrix(rows)
 
 
+# Widest matrix whose Gram matrix is decomposed on the driver; wider ones use
+# Spark's distributed ARPACK iterations instead.
+GRAM_LIMIT = 2000
+
+
 def singular_values(df: DataFrame, vec: str, k: int) -> np.ndarray:
-    """The ``k`` largest singular values of the (uncentred) row matrix, descending."""
+    """The ``k`` largest singular values of the (uncentred) row matrix, descending.
+
+    Up to ``GRAM_LIMIT`` columns, one tree-aggregated pass builds the Gram
+    matrix and its eigenvalues give the singular values; wider matrices use
+    ``RowMatrix.computeSVD``.
+    """
     n_cols = df.select(F.max(F.size(vec))).first()[0] or 0
     k = max(0, min(k, n_cols))
     if k == 0:
         return np.array([])
-    svd = row_matrix(df, vec).computeSVD(k, computeU=False)
+    matrix = row_matrix(df, vec)
+    if n_cols <= GRAM_LIMIT:
+        gram = matrix.computeGramianMatrix().toArray()
+        eig = np.clip(np.linalg.eigvalsh(gram), 0.0, None)
+        return np.sqrt(np.sort(eig)[::-1][:k])
+    svd = matrix.computeSVD(k, computeU=False)
     return np.sort(np.asarray(svd.s.toArray()))[::-1]
 
 

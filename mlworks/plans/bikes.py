@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlworks.functions.columns import inverse_target, transform_target
-from mlworks.operators.evaluation import regression_metrics
+from mlworks.operators.evaluation import regression_metrics, regression_metrics_by
 from mlworks.operators.features import design_matrix
 from mlworks.operators.joins import broadcast_if_small
 from mlworks.operators.learners import (fit_gbt_regressor, fit_glm, fit_isotonic, fit_least_squares,
@@ -186,15 +186,22 @@ def bike_linear_gd_sweep(spark: SparkSession, root: str,
     design = bike_design(spark, root)
     train, test = _mod5_parts(design)
     stats = sufficient_statistics(train, "features", "label")
-    rows = []
+    runs, diverged = {}, []
     for s in steps:
-        for w, diverged, t in gradient_descent_sufficient(stats, s, sorted(iterations)):
-            if diverged:
-                rows.append((float(s), t, None, None, True))
-                continue
-            scored = test.select("label", linear_prediction("features", w).alias("prediction"))
-            m = regression_metrics(scored, "label", "prediction").first()
-            rows.append((float(s), t, m.rmsle, int(m.out_of_domain), False))
+        for w, bad, t in gradient_descent_sufficient(stats, s, sorted(iterations)):
+            if bad:
+                diverged.append((float(s), t))
+            else:
+                runs[f"{s}|{t}"] = w
+    preds = F.array(*[F.struct(F.lit(k).alias("run"), linear_prediction("features", w).alias("prediction"))
+                      for k, w in runs.items()])
+    scored = test.select("label", F.inline(preds)) if runs else None
+    metrics = {r.run: r for r in regression_metrics_by(scored, "run", "label", "prediction").collect()} \
+        if scored is not None else {}
+    rows = [(float(s), t, None, None, True) for s, t in diverged]
+    for key, m in metrics.items():
+        s, t = key.split("|")
+        rows.append((float(s), int(t), m.rmsle, int(m.out_of_domain), False))
     return spark.createDataFrame(
         rows, "step double, iterations int, rmsle double, out_of_domain bigint, diverged boolean")
 

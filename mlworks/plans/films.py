@@ -811,3 +811,21 @@ def film_factor_mixture_clusters(spark: SparkSession, root: str, k: int = 5) ->
     return (mixed.select("film_id", "component", "probability").join(split, "film_id")
             .select("film_id", F.col("component").alias("mixture_component"),
                     F.col("probability").alias("mixture_probability"), "bisecting_cluster"))
+
+
+def rating_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct unusable rating events with the reason they were kept out of the clean table."""
+    return clean_ratings(raw_ratings(spark, root), films(spark, root))[1]
+
+
+RATING_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT user_id, film_id, rating, rated_at,
+         CASE WHEN rating IS NULL THEN 'rating is null'
+              WHEN rating < 1 OR rating > 5 THEN 'rating outside 1-5'
+              WHEN film_id NOT IN (SELECT film_id FROM films) THEN 'film not in catalog' END AS reason
+  FROM (SELECT DISTINCT * FROM ratings)
+) WHERE reason IS NOT NULL
+"""
+
+POPULARITY_MAP_SUMMARY_SQL = "SELECT avg(ap_at_10) AS map_at_10 FROM (" + POPULARITY_MAP_AT_10_SQL + ")"

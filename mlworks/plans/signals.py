@@ -272,3 +272,6 @@ def signal_stream_predict(spark: SparkSession, root: str, step: float = 0.01) ->
     """Every valid line scored with the online model as it stood before the line's window."""
     replay, _ = _online(spark, root, "signal_stream_predict", [step])
     return replay.where(F.col("kind") == "row").select("line_id", "label", "prediction")
+
+
+SIGNAL_CENTROID_COST_SQL = "SELECT sum(distance) AS cost FROM (" + SIGNAL_CENTROID_ASSIGNMENT_SQL + ")"

@@ -35,3 +35,45 @@ EXACT = [
 @pytest.mark.parametrize("query,sql", EXACT, ids=[q.__name__ for q, _ in EXACT])
 def test_matches_sql(spark, tables, query, sql):
     assert_same(query(spark, tables), sql, tables)
+
+
+REPORTS = [
+    (films.rating_quarantine, films.RATING_QUARANTINE_SQL),
+    (films.popularity_map_summary, films.POPULARITY_MAP_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", REPORTS, ids=[q.__name__ for q, _ in REPORTS])
+def test_reports_match_sql(spark, tables, query, sql):
+    assert_same(query(spark, tables), sql, tables)
+
+
+def test_sample_and_split_laws(spark, tables):
+    clean = films.clean_rating_table(spark, tables)
+    n = clean.count()
+    sample = films.ratings_sample(spark, tables)
+    k = sample.count()
+    assert abs(k - 0.1 * n) <= 4 * (0.09 * n) ** 0.5 + 1
+    assert sample.select("user_id", "film_id").distinct().count() == k
+    assert sample.join(clean, ["user_id", "film_id", "rating", "rated_at"], "left_anti").count() == 0
+    assert sorted(sample.collect()) == sorted(films.ratings_sample(spark, tables).collect())
+    split = films.ratings_keyed_split(spark, tables)
+    assert split.count() == n
+    test = split.where("part = 'test'").count()
+    assert abs(test / n - 0.2) <= 4 * (0.16 / n) ** 0.5 + 1 / n
+
+
+def test_frequent_film_sets_equal_brute_force(spark, data_root):
+    from itertools import combinations
+    root = data_root + "/sf0.001"
+    baskets = [set(r.basket) for r in films.user_film_baskets(spark, root).collect()]
+    got = {tuple(r.items): r.freq for r in films.frequent_film_sets(spark, root).collect()}
+    need = -(-len(baskets) // 10)
+    items = sorted({i for b in baskets for i in b})
+    want = {}
+    for size in (1, 2, 3):
+        for combo in combinations(items, size):
+            f = sum(1 for b in baskets if set(combo) <= b)
+            if f >= need:
+                want[combo] = f
+    assert {k: v for k, v in got.items() if len(k) <= 3} == want

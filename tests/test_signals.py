@@ -57,3 +57,7 @@ def test_kmeans_sweep_costs_fall_with_k(spark):
     out = signals.signal_kmeans_k_sweep(spark, root).where("max_iter = 20").orderBy("k").collect()
     assert out[0].train_cost >= out[-1].train_cost
     assert all(r.train_cost >= 0 and r.test_cost >= 0 for r in out)
+
+
+def test_centroid_cost_matches_sql(spark, tables):
+    assert_same(signals.signal_centroid_cost(spark, tables), signals.SIGNAL_CENTROID_COST_SQL, tables)

@@ -156,8 +156,15 @@ def binary_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     ROC points run from (0,0) through every threshold; PR points start at
     (0, precision of the highest threshold).
     """
-    out = binary_auc_by(df.withColumn("__g", F.lit(0)), "__g", label, score)
-    return out.drop("__g")
+    t = threshold_counts(df, label, score)
+    pts = t.select("idx", "P", "N",
+                   F.try_divide(F.col("fp"), F.col("N")).cast("double").alias("x"),
+                   F.try_divide(F.col("tp"), F.col("P")).cast("double").alias("y"),
+                   F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")).cast("double").alias("prec"))
+    prev = pts.select((F.col("idx") + 1).alias("idx"), F.col("x").alias("x0"),
+                      F.col("y").alias("y0"), F.col("prec").alias("prec0"))
+    seg = pts.join(prev, "idx", "left")
+    return seg.agg(*_trapezoids())
 
 
 def binary_auc_by(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
@@ -184,14 +191,18 @@ def binary_auc_by(df: DataFrame, group: str, label: str, score: str) -> DataFram
     prev = pts.select(group, (F.col("k") + 1).alias("k"), F.col("x").alias("x0"),
                       F.col("y").alias("y0"), F.col("prec").alias("prec0"))
     seg = pts.join(prev, [group, "k"], "left")
+    return seg.groupBy(group).agg(*_trapezoids())
+
+
+def _trapezoids() -> list[Column]:
+    """ROC and PR trapezoid sums over (point, previous point) rows; NULL if a class is empty."""
     x0 = F.coalesce("x0", F.lit(0.0))
     y0 = F.coalesce("y0", F.lit(0.0))
     prec0 = F.coalesce("prec0", F.col("prec"))
     roc = (F.col("x") - x0) * (F.col("y") + y0) / 2
     pr = (F.col("y") - y0) * (F.col("prec") + prec0) / 2
     valid = (F.first("P") > 0) & (F.first("N") > 0)
-    return seg.groupBy(group).agg(F.when(valid, F.sum(roc)).alias("auc_roc"),
-                                  F.when(valid, F.sum(pr)).alias("auc_pr"))
+    return [F.when(valid, F.sum(roc)).alias("auc_roc"), F.when(valid, F.sum(pr)).alias("auc_pr")]
 
 
 def average_precision_at_k_fixed(interactions: DataFrame, ranked: DataFrame, user: str, item: str,

@@ -73,13 +73,22 @@ def clean_ratings(ratings: DataFrame, catalog: DataFrame) -> tuple[DataFrame, Da
     quarantine = tagged.where(F.col("reason").isNotNull()).select(
         "user_id", "film_id", "rating", "rated_at", "reason")
     usable = tagged.where(F.col("reason").isNull())
-    clean = (usable.groupBy("user_id", "film_id")
-             .agg(F.max(F.struct("rated_at", "rating")).alias("latest"),
-                  F.count(F.lit(1)).alias("num_events"))
-             .select("user_id", "film_id", F.col("latest.rating").alias("rating"),
-                     F.timestamp_seconds(F.col("latest.rated_at")).alias("rated_at"),
-                     "num_events"))
-    return clean, quarantine
+    return latest_per_pair(usable), quarantine
+
+
+def _packed_latest():
+    # (rated_at, rating) packed into one long so that the latest event, ties
+    # to the higher rating, is a plain max and the reduction stays a hash
+    # aggregate; usable ratings are 1-5 and fit in the low three bits.
+    return F.col("rated_at") * 8 + F.col("rating")
+
+
+def latest_per_pair(usable: DataFrame, *extra: str) -> DataFrame:
+    """One row per (user, film): latest event's rating and time, and the number of events."""
+    packed = F.max(_packed_latest()).alias("__latest")
+    agg = usable.groupBy(*extra, "user_id", "film_id").agg(packed, F.count(F.lit(1)).alias("num_events"))
+    return agg.select(*extra, "user_id", "film_id", F.pmod(F.col("__latest"), F.lit(8)).cast("int").alias("rating"),
+                      F.timestamp_seconds(F.floor(F.col("__latest") / 8)).alias("rated_at"), "num_events")
 
 
 def clean_rating_table(spark: SparkSession, root: str) -> DataFrame:
@@ -682,12 +691,8 @@ def merge_rating_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame
     spark.read.parquet(f"{new_dir}/quarantine").write.mode("append").parquet(quarantine_dir)
     if touched:
         events = spark.read.parquet(events_dir).where(F.col("bucket").isin(touched))
-        rebuilt = (events.groupBy("bucket", "user_id", "film_id")
-                   .agg(F.max(F.struct("rated_at", "rating")).alias("latest"),
-                        F.count(F.lit(1)).alias("num_events"))
-                   .select("user_id", "film_id", F.col("latest.rating").alias("rating"),
-                           F.timestamp_seconds(F.col("latest.rated_at")).alias("rated_at"),
-                           "num_events", "bucket"))
+        rebuilt = latest_per_pair(events, "bucket").select(
+            "user_id", "film_id", "rating", "rated_at", "num_events", "bucket")
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:

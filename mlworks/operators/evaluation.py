@@ -224,6 +224,25 @@ def average_precision_at_k_fixed(interactions: DataFrame, ranked: DataFrame, use
             .select(user, (F.coalesce("__s", F.lit(0.0)) / F.least(F.col("__n"), F.lit(k))).alias("ap")))
 
 
+def average_precision_at_k_lists(interactions: DataFrame, ranked: DataFrame, user: str, item: str,
+                                 rank: str, k: int = 10) -> DataFrame:
+    """Per user, AP@k of each user's own ranked list against the items they chose.
+
+    Hits are found by joining the ranked rows with the chosen items on
+    (user, item), a key without skew; each user then holds at most ``k``
+    hit rows, and users without hits score 0.
+    """
+    actual = interactions.select(user, item).distinct()
+    top = ranked.where(F.col(rank) <= k).select(user, item, F.col(rank).alias("__pos"))
+    hits = top.join(actual, [user, item])
+    w = Window.partitionBy(user).orderBy("__pos").rowsBetween(_UNBOUNDED, 0)
+    sums = (hits.withColumn("__p", F.count(F.lit(1)).over(w) / F.col("__pos"))
+            .groupBy(user).agg(F.sum("__p").alias("__s")))
+    sizes = actual.groupBy(user).agg(F.count(F.lit(1)).alias("__n"))
+    return (sizes.join(sums, user, "left")
+            .select(user, (F.coalesce("__s", F.lit(0.0)) / F.least(F.col("__n"), F.lit(k))).alias("ap")))
+
+
 def average_precision_at_k(df: DataFrame, actual: str, predicted: str, k: int | None = 10) -> Column:
     """AP@k of a per-row ranked array against a per-row array of relevant items.
 

@@ -26,7 +26,7 @@ from mlworks.operators.sampling import assign_parts, sample_rows
 from mlworks.operators.clustering import (centers_of, cluster_exemplars, cluster_with_centers, fit_bisecting_kmeans,
                                           fit_gaussian_mixture, fit_kmeans, mixture_assignments,
                                           power_iteration_clusters)
-from mlworks.operators.evaluation import average_precision_at_k
+from mlworks.operators.evaluation import average_precision_at_k_lists
 from mlworks.operators.recommend import fit_als
 from mlworks.session import shared_path
 from mlworks.sources.tables import read_table
@@ -744,11 +744,8 @@ def recommendation_report(clean: DataFrame, k: int = 10) -> DataFrame:
     base = (test.join(means, "film_id")
             .agg(F.sqrt(F.avg(F.pow(F.col("m") - F.col("rating"), 2)))).first()[0])
     recs = fact.recommend_all(k)
-    lists = recs.groupBy("user_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "film_id"))), lambda s: s["film_id"]).alias("pred"))
-    actual = test.groupBy("user_id").agg(F.collect_set("film_id").alias("actual"))
-    ap = actual.join(lists, "user_id", "left").withColumn("pred", F.coalesce("pred", F.array().cast("array<bigint>")))
-    map_k = ap.agg(F.avg(average_precision_at_k(ap, "actual", "pred", k))).first()[0]
+    ap = average_precision_at_k_lists(test, recs, "user_id", "film_id", "rank", k)
+    map_k = ap.agg(F.avg("ap")).first()[0]
     spark = clean.sparkSession
     return spark.createDataFrame([(float(rmse or 0.0), float(base or 0.0), float(map_k or 0.0))],
                                  "heldout_rmse double, film_mean_rmse double, map_at_10 double")

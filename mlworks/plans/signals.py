@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlworks.functions.vectors import fold_2d, row_stats
+from mlworks.operators.clustering import cluster_exemplars
 from mlworks.operators.evaluation import clustering_cost
 from mlworks.operators.linalg import singular_spectrum
 from mlworks.operators.profiling import vector_summary
@@ -165,11 +166,15 @@ def first_rows_as_centers(df: DataFrame, vec: str, key: str, k: int) -> list[lis
 
 def centroid_assignment(df: DataFrame, centers: list[list[float]], key: str = "line_id",
                         exemplars: int = 20) -> DataFrame:
-    """Cluster, distance and exemplar flag (the nearest ``exemplars`` per cluster) of every row."""
+    """Cluster, distance and exemplar flag (the nearest ``exemplars`` per cluster) of every row.
+
+    The exemplars come from a ranking filter, which Spark pre-limits in every
+    task, and are joined back by key, so a cluster holding most rows is never
+    sorted in one task.
+    """
     assigned = assign_clusters(df, "features", centers)
-    nearest_first = Window.partitionBy("cluster").orderBy(F.col("distance"), F.col(key))
-    ranked = assigned.withColumn("__r", F.row_number().over(nearest_first))
-    return ranked.select(key, "cluster", "distance", (F.col("__r") <= exemplars).alias("exemplar"))
+    flagged = cluster_exemplars(assigned, key, exemplars)
+    return flagged.select(key, "cluster", "distance", F.col("central").alias("exemplar"))
 
 
 def signal_centroid_assignment(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

@@ -9,6 +9,8 @@ composes its own map in parallel (cost per window O(n_k d²), since
 X_k'X_k has rank n_k), the driver chains the chunk maps (d x d each) to get
 each chunk's starting weights, and a second parallel pass replays each chunk
 from its start to score rows and store the weights after every window.
+Chunks are bounded by rows, not by time, so a busy period is split over
+more tasks.
 """
 
 from __future__ import annotations
@@ -21,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mlworks.operators.evaluation import cumulative_sums
+from mlworks.operators.joins import broadcast_if_small
 from mlworks.operators.vectors import parse_labeled_lines
 from mlworks.session import ship_package
 from mlworks.streaming.runner import batch_folder, run_available, start
 
 WINDOW_SECONDS = 10
-# Consecutive windows composed by one task; a day of feed by default.
-CHUNK_SECONDS = 86_400
+# Most rows of consecutive windows that one task composes into a single map.
+MAX_CHUNK_ROWS = 200_000
 
 
 def parse_stream(stream: DataFrame, out_dir: str, checkpoint: str, dim: int = 100,
@@ -48,13 +52,21 @@ def run_parse(stream: DataFrame, out_dir: str, checkpoint: str, dim: int = 100)
     return stream.sparkSession.read.parquet(f"{out_dir}/valid").drop("batch_id")
 
 
-def _windowed(valid: DataFrame, time_col: str, window_seconds: int, chunk_seconds: int) -> DataFrame:
+def _windowed(valid: DataFrame, time_col: str, window_seconds: int, max_chunk_rows: int) -> DataFrame:
+    """Rows with their window number and a chunk number of consecutive windows.
+
+    Chunks hold whole windows and at most ``max_chunk_rows`` rows unless one
+    window alone is larger: the chunk of a window is the number of rows in all
+    earlier windows divided by ``max_chunk_rows``, from distributed running
+    totals over the per-window counts.
+    """
     micros = F.unix_micros(F.col(time_col))
-    window = F.floor(micros / (window_seconds * 1_000_000))
-    return valid.select(
-        "line_id", F.col("label").cast("double").alias("label"), "features",
-        window.alias("window"),
-        F.floor(window / F.lit(max(1, chunk_seconds // window_seconds))).alias("chunk"))
+    rows = valid.select("line_id", F.col("label").cast("double").alias("label"), "features",
+                        F.floor(micros / (window_seconds * 1_000_000)).alias("window"))
+    per_window = rows.groupBy("window").agg(F.count(F.lit(1)).alias("n"))
+    totals = cumulative_sums(per_window, [F.col("window").asc()], ["n"])
+    chunks = totals.select("window", F.floor((F.col("n_cum") - F.col("n")) / F.lit(max_chunk_rows)).alias("chunk"))
+    return rows.join(broadcast_if_small(chunks), "window")
 
 
 def _compose_chunk(pdf: pd.DataFrame, steps: Sequence[float], dim: int) -> pd.DataFrame:
@@ -115,7 +127,7 @@ REPLAY_SCHEMA = T.StructType([
 
 def online_linear_scan(valid: DataFrame, steps: Sequence[float] = (0.01,), dim: int = 100,
                        time_col: str = "received_at", window_seconds: int = WINDOW_SECONDS,
-                       chunk_seconds: int = CHUNK_SECONDS) -> tuple[DataFrame, dict]:
+                       max_chunk_rows: int = MAX_CHUNK_ROWS) -> tuple[DataFrame, dict]:
     """Run the windowed online regression for each step size from zero weights.
 
     Returns the replay table (a row per scored line and a row of weights after
@@ -123,7 +135,7 @@ def online_linear_scan(valid: DataFrame, steps: Sequence[float] = (0.01,), dim:
     number of non-empty windows)``.
     """
     ship_package(valid.sparkSession)
-    rows = _windowed(valid, time_col, window_seconds, chunk_seconds)
+    rows = _windowed(valid, time_col, window_seconds, max_chunk_rows).cache()
     steps = [float(s) for s in steps]
     maps_schema = "chunk long, step double, m array<double>, c array<double>, windows long"
     maps = (rows.groupBy("chunk")

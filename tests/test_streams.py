@@ -94,3 +94,13 @@ def test_online_regression_equals_sequential_loop(spark, data_root):
     small = {int(r.window_start.timestamp()) // 10: r.mse for r in cmp_rows if r.model == "step_0.01"}
     for k, v in want[0.01][2].items():
         assert abs(small[k] - v) <= 1e-6 * max(1, abs(v))
+
+
+def test_online_scan_does_not_depend_on_chunking(spark, data_root):
+    from mlworks.streaming.signals import online_linear_scan
+    root = os.path.join(data_root, "sf0.001")
+    valid = signals.valid_signals(spark, root)
+    _, one = online_linear_scan(valid, [0.01], 100, max_chunk_rows=1_000_000)
+    _, many = online_linear_scan(valid, [0.01], 100, max_chunk_rows=3)
+    assert one[0.01][1] == many[0.01][1]
+    assert np.allclose(one[0.01][0], many[0.01][0], rtol=1e-9, atol=1e-12)

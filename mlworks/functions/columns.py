@@ -100,3 +100,8 @@ def inverse_target(value, kind: str = "log") -> Column:
     if kind == "sqrt":
         return v * v
     raise ValueError(f"unknown transform {kind!r}")
+
+
+def age_in_years(date_text, as_of: int) -> Column:
+    """``as_of`` minus the year of a date text; NULL when the text gives no year."""
+    return (F.lit(as_of) - extract_year(date_text)).cast("int")

@@ -309,3 +309,60 @@ def gradient_descent_sufficient(stats: dict, step: float, record_at: Sequence[in
             yield w.copy(), diverged, t
 
 
+
+
+# ------------------------------------------------------------------ wrappers and summaries
+
+def fit_log_target(df: DataFrame, fit, features: str = "features", label: str = "label"):
+    """Fit any regressor on ``ln(label)`` (positive labels only); returns a scorer on the count scale.
+
+    The returned function adds ``prediction`` = exp of the model's output, so
+    truth and prediction are compared on the same scale.
+    """
+    logged = df.where(F.col(label) > 0).withColumn("__log_label", F.ln(F.col(label)))
+    model = fit(logged, features, "__log_label")
+
+    def score(rows: DataFrame) -> DataFrame:
+        out = predict(model, rows, features)
+        return out.withColumn("prediction", F.exp("prediction"))
+
+    return model, score
+
+
+def training_summary(model) -> dict:
+    """Coefficients, intercept, iterations, objective history, RMSE and R² of a linear fit."""
+    s = model.summary
+    out = {"coefficients": [float(c) for c in model.coefficients.toArray()],
+           "intercept": float(model.intercept)}
+    for name in ("totalIterations", "objectiveHistory", "rootMeanSquaredError", "r2", "meanAbsoluteError"):
+        try:
+            value = getattr(s, name)
+            out[name] = list(value) if isinstance(value, list) else value
+        except Exception:
+            out[name] = None
+    return out
+
+
+def build_pipeline(algorithm: str, categorical: Sequence[str] = (), numeric: Sequence[str] = (),
+                   label: str = "label", **params):
+    """Indexers and one-of-k encoders for categorical columns, an assembler, and a learner by name."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+
+    learners = {
+        "logistic": LogisticRegression, "svm": LinearSVC, "naive_bayes": NaiveBayes,
+        "tree_classifier": DecisionTreeClassifier, "forest_classifier": RandomForestClassifier,
+        "gbt_classifier": GBTClassifier, "linear": LinearRegression, "glm": GeneralizedLinearRegression,
+        "tree_regressor": DecisionTreeRegressor, "forest_regressor": RandomForestRegressor,
+        "gbt_regressor": GBTRegressor,
+    }
+    stages = []
+    encoded = []
+    if categorical:
+        idx = [f"{c}__idx" for c in categorical]
+        encoded = [f"{c}__vec" for c in categorical]
+        stages.append(StringIndexer(inputCols=list(categorical), outputCols=idx, handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=idx, outputCols=encoded, dropLast=False, handleInvalid="keep"))
+    stages.append(VectorAssembler(inputCols=[*encoded, *numeric], outputCol="features", handleInvalid="keep"))
+    stages.append(learners[algorithm](featuresCol="features", labelCol=label, **params))
+    return Pipeline(stages=stages)

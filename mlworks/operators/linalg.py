@@ -92,3 +92,39 @@ def project(df: DataFrame, vec: str, matrix: np.ndarray, out: str = "projected")
         cols.append(F.aggregate(F.zip_with(F.col(vec), weights, lambda x, w: x * w),
                                 F.lit(0.0).cast("double"), lambda a, b: a + b))
     return df.withColumn(out, F.array(*cols))
+
+
+def svd(df: DataFrame, vec: str, key: str, k: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Truncated SVD of a keyed row matrix: rows of U (with the key), s, and V (d x k, fixed signs).
+
+    V and s come from the Gram matrix (one tree-aggregated pass) up to
+    ``GRAM_LIMIT`` columns, else from ``computeSVD``. U is computed per row as
+    x V / s, a projection by a small literal matrix, so row ids are carried
+    and nothing is paired by position.
+    """
+    n_cols = df.select(F.max(F.size(vec))).first()[0] or 0
+    k = max(0, min(k, n_cols))
+    if k == 0:
+        return df.select(key).limit(0), np.array([]), np.zeros((n_cols, 0))
+    matrix = row_matrix(df, vec)
+    if n_cols <= GRAM_LIMIT:
+        eig, vecs = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
+        order = np.argsort(eig)[::-1][:k]
+        values = np.sqrt(np.clip(eig[order], 0.0, None))
+        v = vecs[:, order]
+    else:
+        result = matrix.computeSVD(k, computeU=False)
+        values = np.asarray(result.s.toArray())
+        v = np.asarray(result.V.toArray())
+    v = fix_signs(v)
+    scaled = v / np.where(values > 0, values, 1.0)
+    u = project(df.select(key, vec), vec, scaled, "u").select(key, "u")
+    return u, values, v
+
+
+def compare_projections(a: DataFrame, b: DataFrame, key: str, vec: str, tol: float = 1e-6) -> DataFrame:
+    """Rows whose two vectors agree element-wise within ``tol`` up to sign, and the total compared."""
+    joined = a.select(key, F.col(vec).alias("va")).join(b.select(key, F.col(vec).alias("vb")), key)
+    same = F.forall(F.zip_with("va", "vb", lambda x, y: F.abs(x - y) <= tol), lambda t: t)
+    flipped = F.forall(F.zip_with("va", "vb", lambda x, y: F.abs(x + y) <= tol), lambda t: t)
+    return joined.agg(F.count(F.lit(1)).alias("compared"), F.count_if(same | flipped).alias("agreeing"))

@@ -25,12 +25,12 @@ DIGIT = r"\p{Nd}"
 
 
 def split_tokens(text, mode: str = "nonword", lower: bool = True) -> Column:
-    """Split text on non-word runs (accented words stay whole) or on white space only.
+    """Split text on non-word runs (accented words stay whole), on white space, or into letter-only words.
 
     Empty tokens are dropped; ``lower`` lower-cases the tokens.
     """
     t = F.col(text) if isinstance(text, str) else text
-    pattern = NON_WORD if mode == "nonword" else r"\s+"
+    pattern = {"nonword": NON_WORD, "space": r"\s+", "letters": r"[^\p{L}]+"}[mode]
     parts = F.split(F.coalesce(t, F.lit("")), pattern, -1)
     if lower:
         parts = F.transform(parts, lambda s: F.lower(s))
@@ -203,3 +203,36 @@ def find_synonyms(model, words: Sequence[str], k: int = 20) -> DataFrame:
         for rank, (other, sim) in enumerate(model.findSynonymsArray(w, k), start=1):
             rows.append((w, rank, other, float(sim)))
     return spark.createDataFrame(rows, "word string, rank int, synonym string, similarity double")
+
+
+def idf_table(df: DataFrame, doc: str, tokens: str) -> DataFrame:
+    """Fitted inverse document frequencies ``(term, idf)`` with ``idf = ln((N+1)/(df+1))``."""
+    n_docs = df.agg(F.count(F.lit(1))).scalar()
+    dfreq = doc_terms(df, doc, tokens).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return dfreq.select("term", F.ln((n_docs + 1) / (F.col("df") + 1)).alias("idf"))
+
+
+def apply_idf(df: DataFrame, doc: str, tokens: str, idf: DataFrame) -> DataFrame:
+    """Weight the terms of new documents with fitted IDF; terms unseen in fitting are dropped."""
+    return (doc_terms(df, doc, tokens).join(idf, "term")
+            .select(doc, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight")))
+
+
+def document_similarity(weights: DataFrame, pairs: DataFrame, doc: str = "post_id") -> DataFrame:
+    """TF-IDF cosine of chosen document pairs ``(doc_a, doc_b)``.
+
+    Only the terms of the paired documents are joined: weights meet each
+    pair on (document, term), and norms come from one grouped pass.
+    """
+    w = weights.select(doc, "term", "weight")
+    norms = w.groupBy(doc).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    left = pairs.select("doc_a", "doc_b").join(w.withColumnRenamed(doc, "doc_a"), "doc_a")
+    dots = (left.join(w.select(F.col(doc).alias("doc_b"), "term", F.col("weight").alias("wb")), ["doc_b", "term"])
+            .groupBy("doc_a", "doc_b").agg(F.sum(F.col("weight") * F.col("wb")).alias("dot")))
+    na = norms.select(F.col(doc).alias("doc_a"), F.col("norm").alias("na"))
+    nb = norms.select(F.col(doc).alias("doc_b"), F.col("norm").alias("nb"))
+    return (pairs.select("doc_a", "doc_b").join(dots, ["doc_a", "doc_b"], "left").join(na, "doc_a", "left")
+            .join(nb, "doc_b", "left")
+            .select("doc_a", "doc_b", F.when((F.col("na") > 0) & (F.col("nb") > 0),
+                                              F.coalesce("dot", F.lit(0.0)) / (F.col("na") * F.col("nb")))
+                    .alias("cosine")))

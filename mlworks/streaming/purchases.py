@@ -108,3 +108,16 @@ def run_interval_figures(stream: DataFrame, partial_dir: str, checkpoint: str) -
 def run_user_totals(stream: DataFrame, updates_dir: str, checkpoint: str) -> DataFrame:
     run_available(user_total_updates(stream, updates_dir, checkpoint))
     return user_totals_state(stream.sparkSession, updates_dir)
+
+
+# Layout of purchase events delivered as text lines.
+EVENT_LINE_SCHEMA = "user_name STRING, product STRING, price DOUBLE"
+
+
+def parse_event_lines(lines: DataFrame, line: str = "value", schema: str = EVENT_LINE_SCHEMA) -> DataFrame:
+    """Parse ``user,product,price`` text lines (batch or stream) with a declared schema.
+
+    Malformed lines keep NULL fields instead of failing the stream.
+    """
+    parsed = F.from_csv(F.col(line), schema, {"mode": "PERMISSIVE"})
+    return lines.select(parsed.alias("e")).select("e.*")

@@ -104,3 +104,18 @@ def test_online_scan_does_not_depend_on_chunking(spark, data_root):
     _, many = online_linear_scan(valid, [0.01], 100, max_chunk_rows=3)
     assert one[0.01][1] == many[0.01][1]
     assert np.allclose(one[0.01][0], many[0.01][0], rtol=1e-9, atol=1e-12)
+
+
+def test_event_lines_parse_in_a_stream(spark):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    # made-up purchase lines for the test, one of them malformed
+    with open(f"{folder}/a.txt", "w") as fh:
+        fh.write("Anna,Red Plate,12.50\nBo,Blue Cup,3\nbroken line\n")
+    stream = spark.readStream.text(folder)
+    parsed = ps.parse_event_lines(stream)
+    q = parsed.writeStream.format("memory").queryName("parsed_lines").trigger(availableNow=True).start()
+    q.awaitTermination()
+    rows = spark.sql("SELECT * FROM parsed_lines").collect()
+    assert sorted((r.user_name, r.product, r.price) for r in rows if r.price is not None) == [
+        ("Anna", "Red Plate", 12.5), ("Bo", "Blue Cup", 3.0)]
+    assert len(rows) == 3

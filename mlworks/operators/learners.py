@@ -187,9 +187,11 @@ def mean_gradients(df: DataFrame, features: str, label: str, weights: np.ndarray
     cells = (rows.mapInPandas(partials, "v array<double>")
              .select(F.posexplode("v").alias("i", "v"))
              .groupBy("i").agg(F.sum("v").alias("v"))
-             .orderBy("i").collect())
-    flat = np.array([r.v for r in cells], dtype=float)
-    n = int(flat[-1]) if len(flat) else 0
+             .collect())
+    flat = np.zeros(d * c + 2 * c + 1)
+    for r in cells:
+        flat[r.i] = r.v
+    n = int(flat[-1])
     if n == 0:
         return np.zeros((d, c)), np.zeros(c), np.zeros(c), 0
     g = flat[: d * c].reshape(d, c) / n

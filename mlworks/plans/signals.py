@@ -22,7 +22,7 @@ from mlworks.operators.vectors import (assign_clusters, matrix_shape, normalize,
                                        select_by_variance, standardize)
 from mlworks.session import shared_path
 from mlworks.sources.tables import read_table, stream_table
-from mlworks.streaming.signals import final_weights_frame, model_errors, online_linear_scan, run_parse, store_replay
+from mlworks.streaming.signals import final_weights_frame, model_errors, run_online_regression, run_parse
 
 FEED_WIDTH = 100
 
@@ -256,9 +256,7 @@ def signal_stream_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def _online(spark: SparkSession, root: str, name: str, steps) -> tuple[DataFrame, dict]:
     base = shared_path(spark, name, fresh=True)
-    valid = streamed_signals(spark, root, base)
-    replay, final = online_linear_scan(valid, steps, FEED_WIDTH)
-    return store_replay(replay, f"{base}/model"), final
+    return run_online_regression(stream_table(spark, root, "signal_lines"), base, steps, FEED_WIDTH)
 
 
 def signal_stream_online_regression(spark: SparkSession, root: str, step: float = 0.01) -> DataFrame:

@@ -127,12 +127,14 @@ REPLAY_SCHEMA = T.StructType([
 
 def online_linear_scan(valid: DataFrame, steps: Sequence[float] = (0.01,), dim: int = 100,
                        time_col: str = "received_at", window_seconds: int = WINDOW_SECONDS,
-                       max_chunk_rows: int = MAX_CHUNK_ROWS) -> tuple[DataFrame, dict]:
-    """Run the windowed online regression for each step size from zero weights.
+                       max_chunk_rows: int = MAX_CHUNK_ROWS, initial: dict | None = None,
+                       prior_windows: dict | None = None) -> tuple[DataFrame, dict]:
+    """Run the windowed online regression for each step size, from zero or ``initial`` weights.
 
     Returns the replay table (a row per scored line and a row of weights after
     every non-empty window, per step) and a dict ``step -> (final weights,
-    number of non-empty windows)``.
+    number of non-empty windows)``; ``prior_windows`` adds windows already
+    processed before ``valid``.
     """
     ship_package(valid.sparkSession)
     rows = _windowed(valid, time_col, window_seconds, max_chunk_rows).cache()
@@ -144,8 +146,8 @@ def online_linear_scan(valid: DataFrame, steps: Sequence[float] = (0.01,), dim:
     starts: dict = {}
     final: dict = {}
     for s in steps:
-        w = np.zeros(dim)
-        windows = 0
+        w = np.asarray((initial or {}).get(s, np.zeros(dim)), dtype=float).copy()
+        windows = int((prior_windows or {}).get(s, 0))
         with np.errstate(over="ignore", invalid="ignore"):
             for r in (r for r in maps if r.step == s):
                 starts[(int(r.chunk), s)] = w.tolist()
@@ -183,3 +185,72 @@ def model_errors(replay: DataFrame) -> DataFrame:
         "rows",
         F.when(finite, F.col("mse")).alias("mse"),
         F.when(finite, F.sqrt("mse")).alias("rmse"))
+
+
+def resume_online_scan(valid: DataFrame, stored: DataFrame | None, steps: Sequence[float] = (0.01,),
+                       dim: int = 100, window_seconds: int = WINDOW_SECONDS) -> tuple[DataFrame, dict]:
+    """Continue a stored online regression with the rows it has not seen.
+
+    The earliest window holding an unseen line is found; the stored weights
+    after the window before it are the starting point, and only windows from
+    there on are recomputed (late lines can fall into earlier windows). The
+    stored rows and weights of earlier windows are kept as they are.
+    """
+    steps = [float(s) for s in steps]
+    if stored is None:
+        return online_linear_scan(valid, steps, dim, window_seconds=window_seconds)
+    seen = stored.where(F.col("kind") == "row").select("line_id").distinct()
+    fresh = valid.join(seen, "line_id", "left_anti")
+    start_col = F.timestamp_micros(F.floor(F.unix_micros("received_at") / (window_seconds * 1_000_000))
+                                   * (window_seconds * 1_000_000))
+    first_new = fresh.select(F.min(start_col)).first()[0]
+    weights = stored.where(F.col("kind") == "weights")
+    if first_new is None:
+        final = {}
+        for s in steps:
+            last = (weights.where(F.col("step") == s)
+                    .agg(F.max_by("weights", "window_start").alias("w"), F.count(F.lit(1)).alias("n")).first())
+            final[s] = (np.asarray(last.w if last.w is not None else np.zeros(dim)), int(last.n))
+        return stored, final
+    before = weights.where(F.col("window_start") < F.lit(first_new))
+    initial, prior = {}, {}
+    for s in steps:
+        last = (before.where(F.col("step") == s)
+                .agg(F.max_by("weights", "window_start").alias("w"), F.count(F.lit(1)).alias("n")).first())
+        initial[s] = np.asarray(last.w) if last.w is not None else np.zeros(dim)
+        prior[s] = int(last.n)
+    later = valid.where(start_col >= F.lit(first_new))
+    replay, final = online_linear_scan(later, steps, dim, window_seconds=window_seconds,
+                                       initial=initial, prior_windows=prior)
+    kept = stored.where(F.col("window_start") < F.lit(first_new)).select(*replay.columns)
+    return kept.unionByName(replay), final
+
+
+def latest_model_version(spark: SparkSession, model_dir: str) -> str | None:
+    """Folder of the newest stored model version under ``model_dir``, if any."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(model_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = sorted(st.getPath().getName() for st in fs.listStatus(path)
+                      if st.getPath().getName().startswith("v="))
+    return f"{model_dir}/{versions[-1]}" if versions else None
+
+
+def run_online_regression(stream: DataFrame, base: str, steps: Sequence[float] = (0.01,), dim: int = 100
+                          ) -> tuple[DataFrame, dict]:
+    """Parse the stream into ``base``, then bring the stored model up to date and store it.
+
+    Each run writes a new model version next to the old ones, so a stop
+    during the write leaves the previous version intact.
+    """
+    spark = stream.sparkSession
+    valid = run_parse(stream, f"{base}/parsed", f"{base}/checkpoint", dim)
+    model_dir = f"{base}/model"
+    current = latest_model_version(spark, model_dir)
+    stored = spark.read.parquet(current) if current else None
+    replay, final = resume_online_scan(valid, stored, steps, dim)
+    version = 0 if current is None else int(current.rsplit("=", 1)[1]) + 1
+    out = store_replay(replay, f"{model_dir}/v={version:06d}")
+    return out, final

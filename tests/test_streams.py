@@ -119,3 +119,31 @@ def test_event_lines_parse_in_a_stream(spark):
     assert sorted((r.user_name, r.product, r.price) for r in rows if r.price is not None) == [
         ("Anna", "Red Plate", 12.5), ("Bo", "Blue Cup", 3.0)]
     assert len(rows) == 3
+
+
+def test_online_regression_resumes_from_stored_weights(spark, data_root):
+    from mlworks.streaming.signals import run_online_regression
+    root = os.path.join(data_root, "sf0.01")
+    lines = spark.read.schema(SCHEMAS["signal_lines"]).parquet(f"{root}/signal_lines.parquet")
+    folder = tempfile.mkdtemp(prefix="feedlines-")
+    stream_dir = f"{folder}/stream"
+    # by line_id, so the second file also carries lines of earlier windows
+    lines.where("line_id % 2 = 0").coalesce(1).write.parquet(f"{folder}/in/part=1")
+    lines.where("line_id % 2 = 1").coalesce(1).write.parquet(f"{folder}/in/part=2")
+    os.makedirs(stream_dir)
+    base = f"{folder}/run"
+    finals = []
+    for i in (1, 2):
+        os.rename(f"{folder}/in/part={i}", f"{stream_dir}/part={i}")
+        stream = spark.readStream.schema(SCHEMAS["signal_lines"]).parquet(stream_dir)
+        _, final = run_online_regression(stream, base, [0.01])
+        finals.append(final)
+    stream = spark.readStream.schema(SCHEMAS["signal_lines"]).parquet(stream_dir)
+    replay, again = run_online_regression(stream, base, [0.01])
+    want = _brute_force(root, [0.01])[0.01]
+    for final in (finals[1], again):
+        assert np.allclose(final[0.01][0], want[0], rtol=1e-7, atol=1e-9)
+        assert final[0.01][1] == want[3]
+    preds = {r.line_id: r.prediction for r in replay.where("kind = 'row'").collect()}
+    assert set(preds) == set(want[1])
+    assert all(abs(preds[i] - v) <= 1e-7 * max(1, abs(v)) for i, v in want[1].items())

@@ -20,6 +20,7 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, Generali
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mlworks.operators.linalg import gram_matrix
 from mlworks.session import ship_package
 
 VEC = "__features_vec"
@@ -275,17 +276,14 @@ def fit_logistic_gd(df, features="features", label="label", iterations=10, step=
 def sufficient_statistics(df: DataFrame, features: str, label: str) -> dict:
     """X'X, X'y, y'y and n of the rows, in one distributed pass.
 
-    The rows ``[x..., y]`` form a ``RowMatrix`` whose Gram matrix Spark sums
-    with a tree aggregate; only the (d+1) x (d+1) result reaches the driver.
+    The rows ``[x..., y]`` form one matrix whose Gram matrix is summed from
+    per-task partials; only the (d+1) x (d+1) result reaches the driver.
     """
-    from pyspark.mllib.linalg import Vectors as MLlibVectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
     rows = df.select(F.concat(F.col(features), F.array(F.col(label).cast("double"))).alias("r"))
     n = rows.count()
     if n == 0:
         raise ValueError("no rows")
-    gram = RowMatrix(rows.rdd.map(lambda r: MLlibVectors.dense(r[0]))).computeGramianMatrix().toArray()
+    gram = gram_matrix(rows, "r")
     d = gram.shape[0] - 1
     return {"xtx": gram[:d, :d], "xty": gram[:d, d], "yty": gram[d, d], "n": n}
 

@@ -1,8 +1,9 @@
 """Distributed linear algebra: Gram-based SVD, principal components, projections.
 
-The tall matrix stays distributed. Spark's ``RowMatrix`` sums the d x d Gram
-matrix with a tree aggregate and decomposes it on the driver, which bounds
-the width d, not the number of rows.
+The tall matrix stays distributed. The d x d Gram matrix is summed from
+per-task partials (NumPy over Arrow batches, or Spark's ``RowMatrix`` tree
+aggregate for wide matrices) and decomposed on the driver, which bounds the
+width d, not the number of rows.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mlworks.session import ship_package
+
 
 def row_matrix(df: DataFrame, vec: str) -> RowMatrix:
     """A ``RowMatrix`` over an ``array<double>`` column."""
@@ -25,6 +28,39 @@ def row_matrix(df: DataFrame, vec: str) -> RowMatrix:
 # Widest matrix whose Gram matrix is decomposed on the driver; wider ones use
 # Spark's distributed ARPACK iterations instead.
 GRAM_LIMIT = 2000
+# Widest matrix whose Gram matrix is summed from NumPy partials of Arrow
+# batches; wider ones go through Spark's RowMatrix tree aggregate.
+ARROW_GRAM_LIMIT = 512
+
+
+def gram_matrix(df: DataFrame, vec: str, width: int | None = None) -> np.ndarray:
+    """X'X of an ``array<double>`` column, summed over the whole table.
+
+    Narrow matrices: every task adds x'x over its Arrow batches with NumPy and
+    emits one partial, and the partials are added cell by cell in a grouped
+    aggregate, so only the d x d result reaches the driver. Wider ones use
+    ``RowMatrix.computeGramianMatrix``.
+    """
+    d = width if width is not None else (df.select(F.max(F.size(vec))).first()[0] or 0)
+    if d > ARROW_GRAM_LIMIT:
+        return row_matrix(df, vec).computeGramianMatrix().toArray()
+    ship_package(df.sparkSession)
+
+    def partials(batches):
+        import pandas as pd
+        g = np.zeros((d, d))
+        for pdf in batches:
+            if len(pdf):
+                x = np.stack(pdf["x"].to_numpy()).astype(float)
+                g += x.T @ x
+        yield pd.DataFrame({"g": [g.reshape(-1).tolist()]})
+
+    cells = (df.select(F.col(vec).alias("x")).mapInPandas(partials, "g array<double>")
+             .select(F.posexplode("g").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect())
+    flat = np.zeros(d * d)
+    for r in cells:
+        flat[r.i] = r.v
+    return flat.reshape(d, d)
 
 
 def singular_values(df: DataFrame, vec: str, k: int) -> np.ndarray:
@@ -38,12 +74,10 @@ def singular_values(df: DataFrame, vec: str, k: int) -> np.ndarray:
     k = max(0, min(k, n_cols))
     if k == 0:
         return np.array([])
-    matrix = row_matrix(df, vec)
     if n_cols <= GRAM_LIMIT:
-        gram = matrix.computeGramianMatrix().toArray()
-        eig = np.clip(np.linalg.eigvalsh(gram), 0.0, None)
+        eig = np.clip(np.linalg.eigvalsh(gram_matrix(df, vec, n_cols)), 0.0, None)
         return np.sqrt(np.sort(eig)[::-1][:k])
-    svd = matrix.computeSVD(k, computeU=False)
+    svd = row_matrix(df, vec).computeSVD(k, computeU=False)
     return np.sort(np.asarray(svd.s.toArray()))[::-1]
 
 
@@ -106,14 +140,13 @@ def svd(df: DataFrame, vec: str, key: str, k: int) -> tuple[DataFrame, np.ndarra
     k = max(0, min(k, n_cols))
     if k == 0:
         return df.select(key).limit(0), np.array([]), np.zeros((n_cols, 0))
-    matrix = row_matrix(df, vec)
     if n_cols <= GRAM_LIMIT:
-        eig, vecs = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
+        eig, vecs = np.linalg.eigh(gram_matrix(df, vec, n_cols))
         order = np.argsort(eig)[::-1][:k]
         values = np.sqrt(np.clip(eig[order], 0.0, None))
         v = vecs[:, order]
     else:
-        result = matrix.computeSVD(k, computeU=False)
+        result = row_matrix(df, vec).computeSVD(k, computeU=False)
         values = np.asarray(result.s.toArray())
         v = np.asarray(result.V.toArray())
     v = fix_signs(v)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mlworks.operators.ranking import number_rows
+from mlworks.session import shared_root
 
 
 def id_index(df: DataFrame, col: str, index: str) -> DataFrame:
@@ -61,7 +62,13 @@ class Factorisation:
 def fit_als(ratings: DataFrame, user: str = "user_id", item: str = "film_id", rating: str = "rating",
             rank: int = 10, max_iter: int = 5, reg: float = 0.01, implicit: bool = False,
             alpha: float = 1.0, nonnegative: bool = False, seed: int = 42) -> Factorisation:
-    """Explicit or implicit-feedback ALS on 64-bit ids; unknown ids are dropped when scoring."""
+    """Explicit or implicit-feedback ALS on 64-bit ids; unknown ids are dropped when scoring.
+
+    The shared checkpoint folder is set first, so ALS cuts its lineage every
+    ``checkpointInterval`` iterations and a lost executor does not replay the
+    whole fit.
+    """
+    shared_root(ratings.sparkSession)
     users = id_index(ratings, user, "__u")
     items = id_index(ratings, item, "__i")
     data = (ratings.join(users, user).join(items, item)

@@ -831,3 +831,9 @@ SELECT * FROM (
 """
 
 POPULARITY_MAP_SUMMARY_SQL = "SELECT avg(ap_at_10) AS map_at_10 FROM (" + POPULARITY_MAP_AT_10_SQL + ")"
+
+
+def film_recommendation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out RMSE of explicit ALS and of the film-mean baseline, and MAP at 10, on a hashed fifth."""
+    clean = clean_rating_table(spark, root).select("user_id", "film_id", "rating").cache()
+    return recommendation_report(clean, 10)

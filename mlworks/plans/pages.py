@@ -456,3 +456,18 @@ def page_mlp_classifier(spark: SparkSession, root: str, hidden=(5, 4), seed: int
     rows = [("-".join(map(str, layers)), scored.count(), m.accuracy, m.auc_roc, m.auc_pr)]
     return spark.createDataFrame(rows, "layers string, test_rows bigint, accuracy double, auc_roc double, "
                                        "auc_pr double")
+
+
+def page_category_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Pages, evergreen pages and evergreen share per category ("?" is its own category)."""
+    p = pages(spark, root)
+    return (p.groupBy("alchemy_category")
+            .agg(F.count(F.lit(1)).alias("pages"), F.sum("label").cast("bigint").alias("evergreen"))
+            .withColumn("evergreen_share", F.col("evergreen") / F.col("pages")))
+
+
+PAGE_CATEGORY_SHARES_SQL = """
+SELECT alchemy_category, count(*)::BIGINT AS pages, sum(label)::BIGINT AS evergreen,
+       sum(label) / count(*) AS evergreen_share
+FROM web_pages GROUP BY alchemy_category
+"""

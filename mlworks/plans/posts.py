@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from mlworks.operators.evaluation import multiclass_metrics
 from mlworks.operators.learners import positive_score
 from mlworks.operators.profiling import text_length_stats
+from mlworks.operators.ranking import top_k_per_group
 from mlworks.operators.sampling import assign_parts
 from mlworks.operators.text import (STOP_WORDS, bag_of_words, build_vocabulary, drop_rare_terms,
                                     find_synonyms, group_cosines, hashing_tf, sparse_entries, term_counts,
@@ -345,3 +346,22 @@ def post_topics(spark: SparkSession, root: str, k: int = 10, max_iter: int = 10,
                          F.col("t.termIndices").cast("int").alias("term_index"), F.col("t.termWeights").alias("weight"))
             .join(vocab.select("term", "term_index"), "term_index")
             .select("topic", "rank", "term", "weight"))
+
+
+def post_group_term_leaders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` terms with the largest summed TF-IDF weight in every discussion group."""
+    weights = post_tfidf(spark, root)
+    groups = posts(spark, root).select("post_id", "newsgroup")
+    summed = (weights.join(groups, "post_id").groupBy("newsgroup", "term")
+              .agg(F.sum("weight").alias("weight")))
+    best = top_k_per_group(summed, ["newsgroup"], [F.round("weight", 9).desc(), F.col("term").asc()], k)
+    return best.select("newsgroup", "rank", "term", "weight")
+
+
+POST_GROUP_TERM_LEADERS_SQL = TFIDF_CTE + """,
+gw AS (SELECT p.newsgroup, w.term, sum(w.weight) AS weight FROM weights w JOIN posts p USING (post_id)
+       GROUP BY p.newsgroup, w.term)
+SELECT newsgroup, rank, term, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY newsgroup ORDER BY round(weight, 9) DESC, term)::INT AS rank FROM gw)
+WHERE rank <= 10
+"""

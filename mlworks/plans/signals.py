@@ -278,3 +278,34 @@ def signal_stream_predict(spark: SparkSession, root: str, step: float = 0.01) ->
 
 
 SIGNAL_CENTROID_COST_SQL = "SELECT sum(distance) AS cost FROM (" + SIGNAL_CENTROID_ASSIGNMENT_SQL + ")"
+
+
+def signal_stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed feed lines with the reason, as left by the parsing stream."""
+    base = shared_path(spark, "signal_stream_quarantine", fresh=True)
+    streamed_signals(spark, root, base)
+    bad = spark.read.parquet(f"{base}/parsed/quarantine")
+    return bad.select("line_id", "received_at", "line", "reason")
+
+
+SIGNAL_STREAM_QUARANTINE_SQL = f"""
+WITH p AS (SELECT line_id, received_at, line, string_split(coalesce(line, ''), chr(9)) AS parts FROM signal_lines),
+q AS (
+  SELECT line_id, received_at, line, len(parts) AS n_parts,
+         CASE WHEN regexp_matches(trim(parts[1]), '{{NUM_RE}}') THEN TRY_CAST(trim(parts[1]) AS DOUBLE) END AS label,
+         CASE WHEN len(parts) >= 2 THEN list_transform(string_split(parts[2], ','),
+           lambda x: CASE WHEN regexp_matches(trim(x), '{{NUM_RE}}') THEN TRY_CAST(trim(x) AS DOUBLE) END) END
+           AS features
+  FROM p
+),
+r AS (
+  SELECT line_id, received_at, line,
+         CASE WHEN n_parts <> 2 THEN 'not one tab'
+              WHEN label IS NULL OR NOT isfinite(label) THEN 'label is not a finite number'
+              WHEN len(features) <> {FEED_WIDTH} THEN 'not {FEED_WIDTH} numbers'
+              WHEN NOT list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
+                THEN 'a feature is not a finite number' END AS reason
+  FROM q
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+""".replace("{NUM_RE}", NUM_RE)

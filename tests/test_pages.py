@@ -43,3 +43,7 @@ def test_principal_components_match_numpy(spark, tables):
     assert np.allclose([r.variance for r in got], vals, rtol=1e-6)
     for i, r in enumerate(got):
         assert np.allclose(r.loadings, comps[:, i], atol=1e-6)
+
+
+def test_category_shares_match_sql(spark, tables):
+    assert_same(pages.page_category_shares(spark, tables), pages.PAGE_CATEGORY_SHARES_SQL, tables)

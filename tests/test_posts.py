@@ -51,3 +51,7 @@ def test_reloaded_text_model_scores_consistently(spark, data_root):
     out = posts.text_classifier_persist_reload(spark, data_root + "/sf0.001")
     rows = out.collect()
     assert all((r.prediction == 1.0) == (r.probability > 0.5) for r in rows)
+
+
+def test_group_term_leaders_match_sql(spark, tables):
+    assert_same(posts.post_group_term_leaders(spark, tables), posts.POST_GROUP_TERM_LEADERS_SQL, tables)

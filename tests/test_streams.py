@@ -147,3 +147,7 @@ def test_online_regression_resumes_from_stored_weights(spark, data_root):
     preds = {r.line_id: r.prediction for r in replay.where("kind = 'row'").collect()}
     assert set(preds) == set(want[1])
     assert all(abs(preds[i] - v) <= 1e-7 * max(1, abs(v)) for i, v in want[1].items())
+
+
+def test_stream_quarantine_matches_sql(spark, tables):
+    assert_same(signals.signal_stream_quarantine(spark, tables), signals.SIGNAL_STREAM_QUARANTINE_SQL, tables)

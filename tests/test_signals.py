@@ -52,8 +52,8 @@ def test_singular_values_match_numpy(spark, tables):
     assert np.allclose([r.cumulative for r in got], np.cumsum(want), rtol=1e-6)
 
 
-def test_kmeans_sweep_costs_fall_with_k(spark):
-    root = __import__("os").environ["TEST_DATA_DIR"] + "/sf0.001"
+def test_kmeans_sweep_costs_fall_with_k(spark, data_root):
+    root = data_root + "/sf0.001"
     out = signals.signal_kmeans_k_sweep(spark, root).where("max_iter = 20").orderBy("k").collect()
     assert out[0].train_cost >= out[-1].train_cost
     assert all(r.train_cost >= 0 and r.test_cost >= 0 for r in out)

@@ -254,7 +254,7 @@ def page_principal_components(spark: SparkSession, root: str, k: int = 5) -> Dat
 
 
 def numpy_principal_components(x: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Reference eigen-decomposition of the sample covariance (for checks on small data)."""
+    """Eigen-decomposition of the sample covariance in NumPy, for checks on small data."""
     cov = np.cov(x, rowvar=False)
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1][:k]

@@ -318,3 +318,18 @@ def bike_tree_description(spark: SparkSession, root: str) -> DataFrame:
                      m.toDebugString))
     return spark.createDataFrame(rows, "model string, num_trees int, max_depth int, num_nodes int, rules string")
 
+
+
+def bike_station_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, spread and range of hourly hires per station and hour of day."""
+    h = bike_hours(spark, root)
+    return h.groupBy("station_id", "hr").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("cnt").alias("mean_cnt"),
+        F.stddev_pop("cnt").alias("stddev_cnt"), F.min("cnt").alias("min_cnt"), F.max("cnt").alias("max_cnt"))
+
+
+BIKE_STATION_DEMAND_PROFILE_SQL = BIKE_HOURS_CTE + """
+SELECT station_id, hr, count(*)::BIGINT AS hours, avg(cnt) AS mean_cnt, stddev_pop(cnt) AS stddev_cnt,
+       min(cnt) AS min_cnt, max(cnt) AS max_cnt
+FROM b GROUP BY station_id, hr
+"""

@@ -103,3 +103,18 @@ PURCHASE_STREAM_USER_TOTALS_SQL = """
 SELECT user_name, count(*)::BIGINT AS purchases, coalesce(sum(price::DECIMAL(18,2)), 0)::DECIMAL(18,2) AS revenue
 FROM (SELECT DISTINCT ON (purchase_id) * FROM purchase_log ORDER BY purchase_id) GROUP BY user_name
 """
+
+
+def purchase_hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases, buyers and exact revenue per UTC hour of the feed, redeliveries counted once."""
+    feed = purchases(spark, root).withColumn("hour_start", F.date_trunc("hour", F.col("received_at")))
+    return purchase_summary(feed, by=["hour_start"]).select("hour_start", "purchases", "users", "revenue")
+
+
+PURCHASE_HOURLY_REVENUE_SQL = """
+WITH p AS (SELECT DISTINCT ON (purchase_id) *, date_trunc('hour', received_at) AS hour_start
+           FROM purchase_log ORDER BY purchase_id)
+SELECT hour_start, count(*)::BIGINT AS purchases, count(DISTINCT user_name)::BIGINT AS users,
+       coalesce(sum(price::DECIMAL(18,2)), 0)::DECIMAL(18,2) AS revenue
+FROM p GROUP BY hour_start
+"""

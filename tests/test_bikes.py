@@ -100,3 +100,7 @@ def test_demand_models_beat_the_mean(spark, data_root):
     mean = train.agg(F.avg("label")).first()[0]
     base = test.select(((F.log1p(F.lit(mean)) - F.log1p("label")) ** 2).alias("e")).agg(F.sqrt(F.avg("e"))).first()[0]
     assert out["tree"].rmsle < base and out["gbt"].rmsle < base
+
+
+def test_station_profile_matches_sql(spark, tables):
+    assert_same(bikes.bike_station_demand_profile(spark, tables), bikes.BIKE_STATION_DEMAND_PROFILE_SQL, tables)

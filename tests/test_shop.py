@@ -30,3 +30,7 @@ def test_frequent_product_sets_equal_brute_force(spark, data_root):
             if f >= need:
                 want[combo] = f
     assert {k: v for k, v in got.items() if len(k) <= 2} == want
+
+
+def test_hourly_revenue_matches_sql(spark, tables):
+    assert_same(shop.purchase_hourly_revenue(spark, tables), shop.PURCHASE_HOURLY_REVENUE_SQL, tables)

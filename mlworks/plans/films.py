@@ -684,11 +684,16 @@ def merge_rating_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame
         for c in same[1:]:
             cond = cond & c
         staged_bad = staged_bad.join(seen, cond, "left_anti")
-    new_dir = f"{stage}/new"
-    fresh.select(*keys, "bucket").write.parquet(f"{new_dir}/events")
-    staged_bad.write.parquet(f"{new_dir}/quarantine")
-    spark.read.parquet(f"{new_dir}/events").write.mode("append").partitionBy("bucket").parquet(events_dir)
-    spark.read.parquet(f"{new_dir}/quarantine").write.mode("append").parquet(quarantine_dir)
+    # Rows compared with the stored tables are staged once more before they
+    # are appended, so the comparison is never re-run against the grown store.
+    if fresh is not staged:
+        fresh.select(*keys, "bucket").write.parquet(f"{stage}/new/events")
+        fresh = spark.read.parquet(f"{stage}/new/events")
+    if _exists(spark, quarantine_dir):
+        staged_bad.write.parquet(f"{stage}/new/quarantine")
+        staged_bad = spark.read.parquet(f"{stage}/new/quarantine")
+    fresh.select(*keys, "bucket").write.mode("append").partitionBy("bucket").parquet(events_dir)
+    staged_bad.write.mode("append").parquet(quarantine_dir)
     if touched:
         events = spark.read.parquet(events_dir).where(F.col("bucket").isin(touched))
         rebuilt = latest_per_pair(events, "bucket").select(

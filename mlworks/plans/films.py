@@ -393,11 +393,10 @@ GROUP BY h.hour
 
 def rating_time_of_day(spark: SparkSession, root: str) -> DataFrame:
     """Rating events per named part of the day (UTC), all five parts present."""
-    spark_ = spark
-    r = rating_events(spark_, root)
+    r = rating_events(spark, root)
     counts = (r.groupBy(time_of_day(hour_of_day("rated_at")).alias("time_of_day"))
               .agg(F.count(F.lit(1)).alias("ratings")))
-    parts = spark_.createDataFrame([(p,) for p in DAY_PARTS], "time_of_day string")
+    parts = spark.createDataFrame([(p,) for p in DAY_PARTS], "time_of_day string")
     return (parts.join(counts, "time_of_day", "left")
             .select("time_of_day", F.coalesce("ratings", F.lit(0)).cast("bigint").alias("ratings")))
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mlworks.operators.features import image_features
 from mlworks.operators.linalg import fix_signs, row_matrix

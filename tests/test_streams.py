@@ -48,12 +48,15 @@ def test_restart_gives_same_final_state(spark, data_root):
         run_available(ps.ingest(stream, ingest_dir, cp + "/ingest"))
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(stream_dir)
         run_available(ps.user_total_updates(stream, totals_dir, cp + "/totals"))
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(stream_dir)
+        run_available(ps.interval_partials(stream, f"{folder}/partials", cp + "/intervals"))
     # A replay with nothing new adds nothing.
     stream = spark.readStream.schema(schema).parquet(stream_dir)
     run_available(ps.ingest(stream, ingest_dir, cp + "/ingest"))
     got = spark.read.parquet(ingest_dir).select("purchase_id", "received_at", "user_name", "product", "price")
     assert_same(got, shop.PURCHASE_FEED_INGEST_SQL, root)
     assert_same(ps.user_totals_state(spark, totals_dir), shop.PURCHASE_STREAM_USER_TOTALS_SQL, root)
+    assert_same(ps.interval_figures(spark, f"{folder}/partials"), shop.PURCHASE_STREAM_BATCH_KPIS_SQL, root)
 
 
 def _brute_force(root, steps):

@@ -841,3 +841,34 @@ def film_recommendation_report(spark: SparkSession, root: str) -> DataFrame:
     """Held-out RMSE of explicit ALS and of the film-mean baseline, and MAP at 10, on a hashed fifth."""
     clean = clean_rating_table(spark, root).select("user_id", "film_id", "rating").cache()
     return recommendation_report(clean, 10)
+
+
+def viewer_activity_by_occupation(spark: SparkSession, root: str) -> DataFrame:
+    """Rating events, active users and distinct films per occupation of registered users.
+
+    Events are aggregated per user first (one row per user), so the join with
+    the viewer table carries per-user totals, not every event; distinct films
+    per occupation come from a second, (occupation, film)-keyed aggregate.
+    """
+    events = rating_events(spark, root).where(F.col("rating").isNotNull())
+    who = viewers(spark, root).select("user_id", _occupation().alias("occupation"))
+    per_user = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = (per_user.join(who, "user_id")
+              .groupBy("occupation").agg(F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("users")))
+    films_per = (events.select("user_id", "film_id").distinct().join(who, "user_id")
+                 .select("occupation", "film_id").distinct()
+                 .groupBy("occupation").agg(F.count(F.lit(1)).alias("films")))
+    films_per = films_per.withColumnRenamed("occupation", "__occ")
+    same = totals["occupation"].eqNullSafe(films_per["__occ"])
+    return (totals.join(films_per, same, "left")
+            .select("occupation", F.col("ratings").cast("bigint"), F.col("users").cast("bigint"),
+                    F.coalesce("films", F.lit(0)).cast("bigint").alias("films")))
+
+
+VIEWER_ACTIVITY_BY_OCCUPATION_SQL = """
+WITH e AS (SELECT DISTINCT * FROM ratings WHERE rating IS NOT NULL),
+j AS (SELECT e.user_id, e.film_id, lower(trim(v.occupation)) AS occupation FROM e JOIN viewers v USING (user_id))
+SELECT occupation, count(*)::BIGINT AS ratings, count(DISTINCT user_id)::BIGINT AS users,
+       count(DISTINCT film_id)::BIGINT AS films
+FROM j GROUP BY occupation
+"""

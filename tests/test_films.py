@@ -76,3 +76,7 @@ def test_frequent_film_sets_equal_brute_force(spark, data_root):
             if f >= need:
                 want[combo] = f
     assert {k: v for k, v in got.items() if len(k) <= 3} == want
+
+
+def test_activity_by_occupation_matches_sql(spark, tables):
+    assert_same(films.viewer_activity_by_occupation(spark, tables), films.VIEWER_ACTIVITY_BY_OCCUPATION_SQL, tables)

@@ -28,26 +28,58 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: list[str],
     and the table's length as ``bounds``. Keys are integer columns; the input
     is sorted by them. Small keys share a table of about ``least`` rows.
     """
+    for table, bounds, _ in bounded_groups(batches, key, least, None):
+        yield table, bounds
+
+
+def bounded_groups(batches: Iterable[pa.RecordBatch], key: list[str], least: int,
+                   most: int | None) -> Iterator[tuple[pa.Table, np.ndarray, bool]]:
+    """As :func:`whole_groups`, but a key with more than ``most`` rows comes in parts.
+
+    The third value tells whether the table is such a part; it then holds
+    that key alone.
+    """
     held: list[pa.RecordBatch] = []
     rows = 0
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        held.append(batch)
-        rows += batch.num_rows
-        if rows < least:
-            continue
+    cut: list | None = None
+    for batch in _then_none(batches):
+        if batch is not None:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows < least:
+                continue
+        if not rows:
+            return
         table = pa.Table.from_batches(held)
         bounds = _bounds(table, key)
+        if cut is not None:  # what is left of the key that was cut
+            own = int(bounds[1]) if [table.column(k)[0].as_py() for k in key] == cut else 0
+            if own:
+                yield table.slice(0, own), np.array([0, own]), True
+            if own < table.num_rows or batch is None:
+                cut = None
+            table, bounds = table.slice(own), bounds[bounds >= own] - own
+        if batch is None:
+            if table.num_rows:
+                yield table, bounds, False
+            return
         if len(bounds) > 2:  # the last key may go on in the next batch
-            cut = int(bounds[-2])
-            yield table.slice(0, cut), bounds[:-1]
-            rest = table.slice(cut).combine_chunks()
-            held = rest.to_batches()
-            rows = rest.num_rows
-    if rows:
-        table = pa.Table.from_batches(held)
-        yield table, _bounds(table, key)
+            last = int(bounds[-2])
+            yield table.slice(0, last), bounds[:-1], False
+            table = table.slice(last)
+        elif most is not None and table.num_rows > most:
+            cut = [table.column(k)[0].as_py() for k in key]
+            yield table, bounds, True
+            table = table.slice(table.num_rows)
+        held = table.combine_chunks().to_batches()
+        rows = table.num_rows
+
+
+def _then_none(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    for batch in batches:
+        if batch.num_rows:
+            yield batch
+    yield None
 
 
 def _bounds(table: pa.Table, key: list[str]) -> np.ndarray:

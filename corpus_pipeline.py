@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mlworks.llm.mixing import mixed_documents
 from mlworks.llm.packing import pack_documents, packed_places
+from mlworks.llm.passages import drop_repeated_passages
 from mlworks.llm.quality import drop_low_quality
 from mlworks.llm.scratch import SavedTable
 from mlworks.llm.simhash import drop_near_duplicates
@@ -23,6 +24,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return drop_near_duplicates(docs)
 
 
+def keep_passages_once(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without the long passages that an earlier one holds."""
+    return drop_repeated_passages(docs)
+
+
 def mix_at_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, in an order that keeps every source at its target weight."""
     return mixed_documents(docs)
@@ -36,6 +42,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 STAGES = [
     ("quality classifier", keep_good_text),
     ("near-duplicate removal", keep_one_copy),
+    ("repeated-passage removal", keep_passages_once),
     ("mixing at target weights", mix_at_target_weights),
     ("best-fit packing", pack_sequences),
 ]

@@ -14,6 +14,8 @@ END_ID = 1
 CACHED_WORDS = 700_000
 CACHED_WORD_BYTES = 64
 GROUP_BYTES = 1 << 20
+WORDS_AT_ONCE = 64
+WORD_END = "</w>"
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -53,6 +55,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self._ids: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
@@ -92,9 +97,30 @@ class WordEncoder:
             self._ids[word] = (known.get(core) or self._ids[core]) + (known.get(marks) or self._ids[marks])
 
     def _plain(self, texts: list[bytes]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts],
-                                                  add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        """The ids of each text; Latin words go in joined, which saves most of the cost of a call."""
+        decoded = [t.decode("utf-8", "replace") for t in texts]
+        out: list[bytes] = [b""] * len(texts)
+        alone = []
+        words = []
+        for i, text in enumerate(decoded):
+            (words if text.isalpha() and text.lower().isalpha() and max(text) < "\u0250" else alone).append(i)
+        groups = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        joined = self._tokenizer.encode_batch_fast([" ".join([decoded[i] for i in g]) for g in groups],
+                                                   add_special_tokens=False)
+        for group, found in zip(groups, joined):
+            ids = np.array(found.ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()
+            if len(ends) != len(group):  # a vocabulary without word ends
+                alone += group
+                continue
+            data, start = ids.tobytes(), 0
+            for i, end in zip(group, ends):
+                out[i] = data[start:end]
+                start = end
+        found = self._tokenizer.encode_batch_fast([decoded[i] for i in alone], add_special_tokens=False)
+        for i, encoding in zip(alone, found):
+            out[i] = array("I", encoding.ids).tobytes()
+        return out
 
 
 def end_mark(end_id: int = END_ID) -> bytes:

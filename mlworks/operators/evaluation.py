@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mlworks.functions.vectors import squared_distance
+from mlworks.session import written_once
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -23,12 +24,13 @@ def cumulative_sums(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
 
     Rows are range-partitioned by ``order``; every partition sums locally and
     adds the totals of all earlier partitions, which are the only rows ranked
-    together. With ``index`` a 0-based row number in that order is added too.
+    together. The sorted rows are written once, so that both see the same
+    partitions. With ``index`` a 0-based row number in that order is added too.
     """
     cols = list(cols)
     work = df.withColumn("__one", F.lit(1)) if index else df
     sums = cols + (["__one"] if index else [])
-    ranked = work.orderBy(*order).withColumn("__pid", F.spark_partition_id())
+    ranked = written_once(work.orderBy(*order).withColumn("__pid", F.spark_partition_id()), "running-totals")
     local_w = Window.partitionBy("__pid").orderBy(*order).rowsBetween(_UNBOUNDED, 0)
     local = ranked.withColumns({f"{c}__local": F.sum(c).over(local_w) for c in sums})
     totals = ranked.groupBy("__pid").agg(*[F.sum(c).alias(f"{c}__part") for c in sums])

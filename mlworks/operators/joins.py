@@ -7,20 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; above ``limit`` Spark picks a shuffle join."""
-    small = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if small else df
-
-
-def enrich(facts: DataFrame, dim: DataFrame, key: str | Sequence[str], how: str = "left",
-           limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Attach dimension columns to facts through a size-checked broadcast lookup."""
-    return facts.join(broadcast_if_small(dim, limit), key, how)
+def enrich(facts: DataFrame, dim: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Attach dimension columns to facts; Spark broadcasts the dimension if its bytes allow it."""
+    return facts.join(dim, key, how)
 
 
 def join_predictions(actual: DataFrame, predicted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,8 +1,7 @@
 """Distributed linear algebra: Gram-based SVD, principal components, projections.
 
 The tall matrix stays distributed. The d x d Gram matrix is summed from
-per-task partials (NumPy over Arrow batches, or Spark's ``RowMatrix`` tree
-aggregate for wide matrices) and decomposed on the driver, which bounds the
+per-task partials by Spark's ``RowMatrix`` and decomposed on the driver, which bounds the
 width d, not the number of rows.
 """
 
@@ -11,74 +10,35 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg import Vectors as MLlibVectors
 from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mlworks.session import ship_package
-
 
 def row_matrix(df: DataFrame, vec: str) -> RowMatrix:
-    """A ``RowMatrix`` over an ``array<double>`` column."""
-    rows = df.select(vec).rdd.map(lambda r: MLlibVectors.dense(r[0]))
-    return RowMatrix(rows)
-
-
-# Widest matrix whose Gram matrix is decomposed on the driver; wider ones use
-# Spark's distributed ARPACK iterations instead.
-GRAM_LIMIT = 2000
-# Widest matrix whose Gram matrix is summed from NumPy partials of Arrow
-# batches; wider ones go through Spark's RowMatrix tree aggregate.
-ARROW_GRAM_LIMIT = 512
+    """A ``RowMatrix`` over an ``array<double>`` column, built inside the JVM."""
+    rows = df.select(array_to_vector(F.col(vec)).alias("v"))
+    return RowMatrix(MLUtils.convertVectorColumnsFromML(rows, "v"))
 
 
-def gram_matrix(df: DataFrame, vec: str, width: int | None = None) -> np.ndarray:
-    """X'X of an ``array<double>`` column, summed over the whole table.
-
-    Narrow matrices: every task adds x'x over its Arrow batches with NumPy and
-    emits one partial, and the partials are added cell by cell in a grouped
-    aggregate, so only the d x d result reaches the driver. Wider ones use
-    ``RowMatrix.computeGramianMatrix``.
-    """
-    d = width if width is not None else (df.select(F.max(F.size(vec))).first()[0] or 0)
-    if d > ARROW_GRAM_LIMIT:
-        return row_matrix(df, vec).computeGramianMatrix().toArray()
-    ship_package(df.sparkSession)
-
-    def partials(batches):
-        import pandas as pd
-        g = np.zeros((d, d))
-        for pdf in batches:
-            if len(pdf):
-                x = np.stack(pdf["x"].to_numpy()).astype(float)
-                g += x.T @ x
-        yield pd.DataFrame({"g": [g.reshape(-1).tolist()]})
-
-    cells = (df.select(F.col(vec).alias("x")).mapInPandas(partials, "g array<double>")
-             .select(F.posexplode("g").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect())
-    flat = np.zeros(d * d)
-    for r in cells:
-        flat[r.i] = r.v
-    return flat.reshape(d, d)
+def gram_matrix(df: DataFrame, vec: str) -> np.ndarray:
+    """X'X of an ``array<double>`` column: per-task sums, merged in a tree; only d x d numbers reach the driver."""
+    return row_matrix(df, vec).computeGramianMatrix().toArray()
 
 
 def singular_values(df: DataFrame, vec: str, k: int) -> np.ndarray:
     """The ``k`` largest singular values of the (uncentred) row matrix, descending.
 
-    Up to ``GRAM_LIMIT`` columns, one tree-aggregated pass builds the Gram
-    matrix and its eigenvalues give the singular values; wider matrices use
-    ``RowMatrix.computeSVD``.
+    One tree-aggregated pass builds the Gram matrix, whose eigenvalues are
+    the squared singular values.
     """
     n_cols = df.select(F.max(F.size(vec))).first()[0] or 0
     k = max(0, min(k, n_cols))
     if k == 0:
         return np.array([])
-    if n_cols <= GRAM_LIMIT:
-        eig = np.clip(np.linalg.eigvalsh(gram_matrix(df, vec, n_cols)), 0.0, None)
-        return np.sqrt(np.sort(eig)[::-1][:k])
-    svd = row_matrix(df, vec).computeSVD(k, computeU=False)
-    return np.sort(np.asarray(svd.s.toArray()))[::-1]
+    eig = np.clip(np.linalg.eigvalsh(gram_matrix(df, vec)), 0.0, None)
+    return np.sqrt(np.sort(eig)[::-1][:k])
 
 
 def singular_spectrum(df: DataFrame, vec: str, k: int = 10) -> DataFrame:
@@ -131,8 +91,7 @@ def project(df: DataFrame, vec: str, matrix: np.ndarray, out: str = "projected")
 def svd(df: DataFrame, vec: str, key: str, k: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """Truncated SVD of a keyed row matrix: rows of U (with the key), s, and V (d x k, fixed signs).
 
-    V and s come from the Gram matrix (one tree-aggregated pass) up to
-    ``GRAM_LIMIT`` columns, else from ``computeSVD``. U is computed per row as
+    V and s come from the Gram matrix (one tree-aggregated pass). U is computed per row as
     x V / s, a projection by a small literal matrix, so row ids are carried
     and nothing is paired by position.
     """
@@ -140,16 +99,10 @@ def svd(df: DataFrame, vec: str, key: str, k: int) -> tuple[DataFrame, np.ndarra
     k = max(0, min(k, n_cols))
     if k == 0:
         return df.select(key).limit(0), np.array([]), np.zeros((n_cols, 0))
-    if n_cols <= GRAM_LIMIT:
-        eig, vecs = np.linalg.eigh(gram_matrix(df, vec, n_cols))
-        order = np.argsort(eig)[::-1][:k]
-        values = np.sqrt(np.clip(eig[order], 0.0, None))
-        v = vecs[:, order]
-    else:
-        result = row_matrix(df, vec).computeSVD(k, computeU=False)
-        values = np.asarray(result.s.toArray())
-        v = np.asarray(result.V.toArray())
-    v = fix_signs(v)
+    eig, vecs = np.linalg.eigh(gram_matrix(df, vec))
+    order = np.argsort(eig)[::-1][:k]
+    values = np.sqrt(np.clip(eig[order], 0.0, None))
+    v = fix_signs(vecs[:, order])
     scaled = v / np.where(values > 0, values, 1.0)
     u = project(df.select(key, vec), vec, scaled, "u").select(key, "u")
     return u, values, v

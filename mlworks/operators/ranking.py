@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mlworks.session import written_once
+
 
 def sort_rows(df: DataFrame, by: Sequence[Column | str], limit: int | None = None) -> DataFrame:
     """Total order, optionally only the first ``limit`` rows (a top-n, not a full sort)."""
@@ -42,11 +44,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "index") ->
 
     The rows are range-partitioned and sorted; each partition numbers its rows
     locally and adds the number of rows in all earlier partitions. Only the
-    per-partition counts (one row per partition) are ranked together.
+    per-partition counts (one row per partition) are ranked together. The
+    sorted rows are written once, so that both see the same partitions.
     """
-    ranked = (df.orderBy(*order)
-              .withColumn("__pid", F.spark_partition_id())
-              .withColumn("__local", F.monotonically_increasing_id()))
+    ranked = written_once(df.orderBy(*order)
+                          .withColumn("__pid", F.spark_partition_id())
+                          .withColumn("__local", F.monotonically_increasing_id()), "numbered")
     per_part = ranked.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"),
                                            F.min("__local").alias("__first"))
     offsets = per_part.withColumn(

@@ -187,9 +187,14 @@ def group_cosines(weights: DataFrame, doc: str, groups: DataFrame, group: str) -
 
 def word_vectors(df: DataFrame, tokens: str, size: int = 100, min_count: int = 5, seed: int = 42,
                  max_iter: int = 1, window: int = 5):
-    """Train skip-gram embeddings; returns the fitted model (``getVectors`` is the word table)."""
+    """Train skip-gram embeddings; returns the fitted model (``getVectors`` is the word table).
+
+    Each of the input's partitions trains on its own documents, and their
+    vectors are averaged after every iteration.
+    """
     return Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens,
-                    outputCol="doc_vector", maxIter=max_iter, windowSize=window).fit(df)
+                    outputCol="doc_vector", maxIter=max_iter, windowSize=window,
+                    numPartitions=df.rdd.getNumPartitions()).fit(df)
 
 
 def find_synonyms(model, words: Sequence[str], k: int = 20) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from mlworks.functions.columns import inverse_target, transform_target
 from mlworks.operators.evaluation import regression_metrics, regression_metrics_by
 from mlworks.operators.features import design_matrix
-from mlworks.operators.joins import broadcast_if_small
 from mlworks.operators.learners import (fit_gbt_regressor, fit_glm, fit_isotonic, fit_least_squares,
                                         fit_linear, fit_forest_regressor, fit_tree_regressor,
                                         gradient_descent_sufficient, linear_prediction, predict,
@@ -108,7 +107,7 @@ def bike_baseline_regression_metrics(spark: SparkSession, root: str) -> DataFram
     """Error of predicting each hour by the mean count of its hour and day type."""
     h = bike_hours(spark, root)
     means = h.groupBy("hr", "workingday").agg(F.avg("cnt").alias("prediction"))
-    scored = h.join(broadcast_if_small(means), ["hr", "workingday"])
+    scored = h.join(means, ["hr", "workingday"])
     m = regression_metrics(scored, "cnt", "prediction")
     return m.select("rows", "mse", "rmse", "mae", "r2", "explained_variance", "rmsle")
 

@@ -18,14 +18,14 @@ from mlworks.functions.sql import register_sql_functions
 from mlworks.functions.vectors import cosine
 from mlworks.operators.cleaning import impute, sql_query
 from mlworks.operators.evaluation import average_precision_at_k_fixed
-from mlworks.operators.joins import broadcast_if_small, enrich
+from mlworks.operators.joins import enrich
 from mlworks.operators.patterns import frequent_itemsets
 from mlworks.operators.profiling import cardinalities, histogram_fixed, value_counts
 from mlworks.operators.ranking import number_rows, top_k, top_k_per_group
 from mlworks.operators.sampling import assign_parts, sample_rows
-from mlworks.operators.clustering import (centers_of, cluster_exemplars, cluster_with_centers, fit_bisecting_kmeans,
-                                          fit_gaussian_mixture, fit_kmeans, mixture_assignments,
-                                          power_iteration_clusters)
+from mlworks.operators.clustering import (centers_of, cluster_exemplars, cluster_with_centers, cosine_graph_clusters,
+                                          fit_bisecting_kmeans, fit_gaussian_mixture, fit_kmeans,
+                                          mixture_assignments)
 from mlworks.operators.evaluation import average_precision_at_k_lists
 from mlworks.operators.recommend import fit_als
 from mlworks.session import shared_path
@@ -65,7 +65,7 @@ def clean_ratings(ratings: DataFrame, catalog: DataFrame) -> tuple[DataFrame, Da
     that rates one film thousands of times costs one partial row per task.
     """
     known = catalog.select("film_id").distinct().withColumn("__known", F.lit(True))
-    events = ratings.distinct().join(broadcast_if_small(known), "film_id", "left")
+    events = ratings.distinct().join(known, "film_id", "left")
     reason = (F.when(F.col("rating").isNull(), "rating is null")
               .when((F.col("rating") < 1) | (F.col("rating") > 5), "rating outside 1-5")
               .when(F.col("__known").isNull(), "film not in catalog"))
@@ -291,7 +291,7 @@ def decode_flags(df: DataFrame, key: str, flags: str, names: DataFrame, index: s
     """
     set_flags = (df.select(key, F.posexplode(flags).alias("__i", "__f"))
                  .where(F.col("__f") == 1)
-                 .join(broadcast_if_small(names.select(F.col(index).alias("__i"), F.col(name).alias("__n"))),
+                 .join(names.select(F.col(index).alias("__i"), F.col(name).alias("__n")),
                        "__i"))
     lists = set_flags.groupBy(key).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("__i", "__n"))), lambda s: s["__n"]).alias(out))
@@ -664,7 +664,7 @@ def merge_rating_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame
     keys = ["user_id", "film_id", "rating", "rated_at"]
     known = catalog.select("film_id").distinct()
     usable = (batch.distinct().where(F.col("rating").between(1, 5))
-              .join(broadcast_if_small(known), "film_id", "left_semi").select(*keys, _bucket()))
+              .join(known, "film_id", "left_semi").select(*keys, _bucket()))
     # Stage the batch first: later steps compare it with the stored tables,
     # and the staged copy keeps that comparison valid if a task is retried.
     stage = f"{store}/staging/{uuid.uuid4().hex}"
@@ -779,26 +779,11 @@ def implicit_feedback_recommendations(spark: SparkSession, root: str, k: int = 1
     return fact.recommend_all(k)
 
 
-def film_graph_clusters(spark: SparkSession, root: str, k: int = 5, anchors: int = 50) -> DataFrame:
-    """Power-iteration clusters of films on a similarity graph of rating profiles.
-
-    Every rated film links to each of the ``anchors`` most-rated films with
-    the cosine of their rating-count profiles as weight. The anchors are one
-    small array (a scalar subquery) exploded into each film row, so the graph
-    has at most films x anchors edges and no pair of arbitrary films is formed.
-    Films without a positive edge get no cluster.
-    """
+def film_graph_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Power-iteration clusters of films on the graph of cosines between all rating profiles."""
     profiles = rating_profiles(clean_rating_table(spark, root))
-    hubs = profiles.orderBy(F.col("n").desc(), F.col("film_id").asc()).limit(anchors)
-    hub_list = hubs.agg(F.collect_list(F.struct(F.col("film_id").alias("h"), F.col("profile").alias("hv")))).scalar()
-    edges = (profiles.select("film_id", "profile", F.explode(hub_list).alias("hub"))
-             .where(F.col("film_id") != F.col("hub.h"))
-             .select(F.col("film_id").alias("src"), F.col("hub.h").alias("dst"),
-                     cosine(F.col("profile"), F.col("hub.hv")).alias("weight"))
-             .where(F.col("weight") > 0))
-    clusters = power_iteration_clusters(edges, k=k, max_iter=10)
-    return (profiles.select("film_id")
-            .join(clusters.select(F.col("id").alias("film_id"), F.col("cluster").cast("int")), "film_id", "left"))
+    clusters = cosine_graph_clusters(profiles, "film_id", "profile", k)
+    return profiles.select("film_id").join(clusters.select("film_id", "cluster"), "film_id", "left")
 
 
 def film_factor_mixture_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -872,3 +857,21 @@ SELECT occupation, count(*)::BIGINT AS ratings, count(DISTINCT user_id)::BIGINT
        count(DISTINCT film_id)::BIGINT AS films
 FROM j GROUP BY occupation
 """
+
+
+def film_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rating events and their mean per catalog film and UTC month; months without events have no row."""
+    usable = (rating_events(spark, root).where(F.col("rating").between(1, 5))
+              .join(films(spark, root).select("film_id"), "film_id", "left_semi"))
+    month = F.trunc(F.timestamp_seconds("rated_at").cast("date"), "month")
+    return (usable.groupBy("film_id", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("events"), F.avg("rating").alias("mean_rating")))
+
+
+FILM_RATING_TREND_SQL = """
+SELECT film_id, date_trunc('month', make_timestamp(rated_at * 1000000))::DATE AS month,
+       count(*)::BIGINT AS events, avg(rating) AS mean_rating
+FROM (SELECT DISTINCT * FROM ratings)
+WHERE rating BETWEEN 1 AND 5 AND film_id IN (SELECT film_id FROM films)
+GROUP BY ALL
+"""

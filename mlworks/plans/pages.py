@@ -17,8 +17,8 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from mlworks.operators.cleaning import coerce_numeric, fill_missing
 from mlworks.operators.evaluation import best_threshold, binary_auc, binary_auc_by, multiclass_metrics, roc_curve
-from mlworks.operators.learners import (VEC, fit_linear_svm, fit_logistic, fit_mlp, fit_naive_bayes,
-                                        fit_tree_classifier, gradient_descent_many, linear_prediction, positive_score,
+from mlworks.operators.learners import (VEC, fit_forest_classifier, fit_gbt_classifier, fit_linear_svm, fit_logistic,
+                                        fit_mlp, fit_naive_bayes, fit_tree_classifier, gradient_descent_many, linear_prediction, positive_score,
                                         predict, with_vector)
 from mlworks.operators.sampling import assign_parts
 from mlworks.operators.vectors import dimension_stats, standardize
@@ -471,3 +471,20 @@ SELECT alchemy_category, count(*)::BIGINT AS pages, sum(label)::BIGINT AS evergr
        sum(label) / count(*) AS evergreen_share
 FROM web_pages GROUP BY alchemy_category
 """
+
+
+def page_tree_ensembles(spark: SparkSession, root: str) -> DataFrame:
+    """Forest and boosted-tree scores of the held-out pages (urlid divisible by 10).
+
+    The held-out accuracy of both models is written to the shared folder.
+    """
+    vectors = page_feature_vectors(spark, root).dropDuplicates(["urlid"]).cache()
+    train, test = vectors.where(F.col("urlid") % 10 != 0), vectors.where(F.col("urlid") % 10 == 0)
+    forest = _scored(fit_forest_classifier(train), test, "probability")
+    boosted = _scored(fit_gbt_classifier(train), test, "probability")
+    both = (forest.select("urlid", F.col("label").cast("int"), F.col("score").alias("forest_score"))
+            .join(boosted.select("urlid", F.col("score").alias("boosted_score")), "urlid"))
+    accuracy = [F.avg(((F.col(f"{name}_score") > 0.5) == (F.col("label") == 1)).cast("double")).alias(name)
+                for name in ("forest", "boosted")]
+    both.agg(*accuracy).write.parquet(shared_path(spark, "page_tree_ensembles", "accuracy", fresh=True))
+    return both

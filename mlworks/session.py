@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this library expects: adaptive execution (partition
 # coalescing and skew-join splitting at runtime), UTC session time and no UI.
@@ -60,6 +60,17 @@ def shared_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return "/".join(p.strip("/") if i else p for i, p in enumerate(pieces))
 
 
+def written_once(df: DataFrame, *parts: str) -> DataFrame:
+    """Write a frame to a fresh folder below the shared root and read it from there.
+
+    Every later use then sees the same rows in the same partitions as
+    recorded, which re-evaluating a sort does not promise.
+    """
+    path = shared_path(df.sparkSession, *parts, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(root, f"{name}.parquet")

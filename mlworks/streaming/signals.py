@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mlworks.operators.evaluation import cumulative_sums
-from mlworks.operators.joins import broadcast_if_small
 from mlworks.operators.vectors import parse_labeled_lines
 from mlworks.session import ship_package
 from mlworks.streaming.runner import batch_folder, run_available, start
@@ -66,7 +65,7 @@ def _windowed(valid: DataFrame, time_col: str, window_seconds: int, max_chunk_ro
     per_window = rows.groupBy("window").agg(F.count(F.lit(1)).alias("n"))
     totals = cumulative_sums(per_window, [F.col("window").asc()], ["n"])
     chunks = totals.select("window", F.floor((F.col("n_cum") - F.col("n")) / F.lit(max_chunk_rows)).alias("chunk"))
-    return rows.join(broadcast_if_small(chunks), "window")
+    return rows.join(chunks, "window")
 
 
 def _compose_chunk(pdf: pd.DataFrame, steps: Sequence[float], dim: int) -> pd.DataFrame:

@@ -1,9 +1,11 @@
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mlworks.operators.clustering import cosine_graph_clusters
 from mlworks.plans import films
 from oracle import assert_same
 
@@ -62,7 +64,7 @@ def test_film_segments_laws(spark, small):
 def test_graph_and_mixture_clusters_cover_films(spark, small):
     rated = films.clean_rating_table(spark, small).select("film_id").distinct().count()
     graph = films.film_graph_clusters(spark, small)
-    assert graph.count() == rated
+    assert graph.count() == rated and graph.where("cluster IS NOT NULL").select("cluster").distinct().count() == 5
     mix = films.film_factor_mixture_clusters(spark, small)
     assert mix.count() == rated
     assert mix.where((F.col("mixture_probability") < 0) | (F.col("mixture_probability") > 1 + 1e-9)).count() == 0
@@ -72,3 +74,23 @@ def test_implicit_recommendations(spark, small):
     recs = films.implicit_feedback_recommendations(spark, small)
     assert recs.count() > 0
     assert recs.where((F.col("rank") < 1) | (F.col("rank") > 10)).count() == 0
+
+
+def test_graph_positions_equal_the_full_matrix(spark, small):
+    profiles = films.rating_profiles(films.clean_rating_table(spark, small)).orderBy("film_id").collect()
+    unit = np.array([r.profile for r in profiles])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    graph = unit @ unit.T - np.eye(len(unit))
+    position = graph.sum(axis=1)
+    for _ in range(10):
+        position = graph @ position / graph.sum(axis=1)
+    want = (position - position.mean()) / position.std()
+    frame = spark.createDataFrame([(r.film_id, r.profile) for r in profiles], "film_id long, profile array<double>")
+    got = {r.film_id: r for r in cosine_graph_clusters(frame, "film_id", "profile").collect()}
+    assert np.allclose([got[r.film_id].position for r in profiles], want, atol=1e-4)
+    by_position = sorted(got.values(), key=lambda r: r.position)
+    assert sum(a.cluster != b.cluster for a, b in zip(by_position, by_position[1:])) == 4
+
+
+def test_rating_trend_matches_sql(spark, tables):
+    assert_same(films.film_rating_trend(spark, tables), films.FILM_RATING_TREND_SQL, tables)

@@ -30,6 +30,12 @@ def test_number_rows_is_dense_and_ordered(spark):
     assert all(r.i == 999 - r.v for r in out)
 
 
+def test_number_rows_keeps_every_row_of_a_large_table(spark):
+    df = spark.range(2_000_000).select(F.xxhash64("id").alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    out = number_rows(df, [F.col("v")], "i").agg(F.count("text"), F.count_distinct("i"), F.min("i"), F.max("i"))
+    assert tuple(out.first()) == (2_000_000, 2_000_000, 0, 1_999_999)
+
+
 def test_top_k_per_group_with_hot_group(spark):
     rows = [("hot", i) for i in range(5000)] + [("cold", i) for i in range(3)]
     df = spark.createDataFrame(rows, "g string, v long").repartition(8)

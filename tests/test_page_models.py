@@ -40,3 +40,13 @@ def test_sweeps_run(spark, data_root):
     assert sweep.count() == 4
     grid = pages.page_grid_search(spark, small)
     assert grid.count() == 20 and grid.where("best").count() == 1
+
+
+def test_tree_ensembles_rank_held_out_pages(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    scored = pages.page_tree_ensembles(spark, root).cache()
+    held_out = pages.page_feature_vectors(spark, root).where("urlid % 10 = 0").select("urlid").distinct().count()
+    assert scored.count() == scored.select("urlid").distinct().count() == held_out
+    for name in ("forest_score", "boosted_score"):
+        assert scored.where(~F.col(name).between(0, 1)).count() == 0
+        assert binary_auc(scored, "label", name).first().auc_roc > 0.6

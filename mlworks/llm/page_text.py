@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlworks.llm.batches import text_bytes
+from mlworks.llm.scratch import SavedTable
 from mlworks.session import ship_package, table_path
 
 MIN_IMPORTANCE = 0.5
@@ -188,7 +189,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     within a block becomes one space. A null or empty page gives an empty
     text; pages without a readable URL count as one site.
     """
-    nodes = unimportant_nodes(pages).select(F.col("host").alias("__host"), F.col("nodes").alias("__nodes"))
+    # Written first, so that Spark knows its size and can leave the pages where they are.
+    nodes = SavedTable(unimportant_nodes(pages), "site-nodes").df.select(F.col("host").alias("__host"), F.col("nodes").alias("__nodes"))
     known = (pages.select("page_id", "url", "html", _host(F.col("url")).alias("__of"))
              .join(nodes, F.col("__of") == F.col("__host"), "left").select("page_id", "url", "html", "__nodes"))
 

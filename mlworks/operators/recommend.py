@@ -7,12 +7,21 @@ them back by joining on the index tables (never by array position).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mlworks.operators.ranking import number_rows
-from mlworks.session import shared_root
+from mlworks.operators.ranking import number_rows, top_k_per_group
+from mlworks.operators.sampling import assign_parts
+from mlworks.session import shared_root, written_once
+
+RATINGS_PER_BLOCK = 1_000_000
+USERS_PER_CELL = 20_000
+ITEMS_PER_CELL = 4_096
 
 
 def id_index(df: DataFrame, col: str, index: str) -> DataFrame:
@@ -73,7 +82,102 @@ def fit_als(ratings: DataFrame, user: str = "user_id", item: str = "film_id", ra
     items = id_index(ratings, item, "__i")
     data = (ratings.join(users, user).join(items, item)
             .select("__u", "__i", F.col(rating).cast("float").alias("__r")))
-    als = ALS(userCol="__u", itemCol="__i", ratingCol="__r", rank=rank, maxIter=max_iter, regParam=reg,
+    blocks = max(10, -(-ratings.count() // RATINGS_PER_BLOCK))
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, userCol="__u", itemCol="__i", ratingCol="__r", rank=rank, maxIter=max_iter, regParam=reg,
               implicitPrefs=implicit, alpha=alpha, nonnegative=nonnegative, seed=seed,
               coldStartStrategy="drop")
     return Factorisation(als.fit(data), users, items, user, item)
+
+
+@dataclass
+class OffsetModel:
+    """Factors that include rating offsets: the predicted rating is their dot product."""
+
+    users: DataFrame
+    items: DataFrame
+    user: str
+    item: str
+    weight: float
+
+    def predict(self, pairs: DataFrame, out: str = "prediction") -> DataFrame:
+        """Predicted ratings; pairs with an unknown user or item are dropped."""
+        dot = F.aggregate(F.zip_with("__p", "__q", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        return (pairs.join(self.users.withColumnRenamed("features", "__p"), self.user)
+                .join(self.items.withColumnRenamed("features", "__q"), self.item)
+                .withColumn(out, dot).drop("__p", "__q"))
+
+    def recommend_all(self, k: int = 10) -> DataFrame:
+        """Top ``k`` items of every user, rank 1..k, ties to the smaller item id."""
+        return top_scores(self.users, self.items, self.user, self.item, k)
+
+
+def top_scores(users: DataFrame, items: DataFrame, user: str, item: str, k: int) -> DataFrame:
+    """The ``k`` items with the largest dot product for every user.
+
+    Users and items are dealt into cells of bounded size that together meet
+    once each; a cell passes on its best ``k`` per user only.
+    """
+    salts = -(-users.count() // USERS_PER_CELL) or 1
+    blocks = -(-items.count() // ITEMS_PER_CELL) or 1
+
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    left = users.withColumn("__salt", F.pmod(F.xxhash64(user), F.lit(salts))).withColumn("__block", every(blocks))
+    right = items.withColumn("__block", F.pmod(F.xxhash64(item), F.lit(blocks))).withColumn("__salt", every(salts))
+
+    def best(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        offered = offered.sort_values(item)
+        ids = offered[item].to_numpy()
+        factors = np.array(offered["features"].tolist(), dtype=float).T
+        found = []
+        for start in range(0, len(asking) if len(offered) else 0, 1000):
+            part = asking.iloc[start:start + 1000]
+            scores = np.array(part["features"].tolist(), dtype=float) @ factors
+            order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            found.append(pd.DataFrame({
+                user: np.repeat(part[user].to_numpy(), order.shape[1]), item: ids[order].ravel(),
+                "score": np.take_along_axis(scores, order, axis=1).ravel()}))
+        return pd.concat(found) if found else pd.DataFrame({user: [], item: [], "score": []})
+
+    scored = (left.groupBy("__salt", "__block").cogroup(right.groupBy("__salt", "__block"))
+              .applyInPandas(best, f"{user} long, {item} long, score double"))
+    return top_k_per_group(scored, [user], [F.desc("score"), F.asc(item)], k).select(user, "rank", item, "score")
+
+
+def fit_offset_als(ratings: DataFrame, user: str = "user_id", item: str = "film_id", rating: str = "rating",
+                   rank: int = 50, max_iter: int = 10, reg: float = 0.01, shrink: float = 10.0,
+                   weight: float | None = None) -> OffsetModel:
+    """Explicit ALS on what item and user offsets leave unexplained.
+
+    An offset is the mean difference from the overall mean rating, shrunk as
+    if ``shrink`` further ratings had none. The factors' part of the score is
+    scaled by ``weight``. Without a given weight, a tenth of the pairs is
+    kept from the fit, and the weight with the least squared error on them is
+    taken. Both factor tables are written to the shared folder.
+    """
+    chosen = None
+    if weight is None:
+        parts = assign_parts(ratings, [0.9, 0.1], ["fit", "choose"], 271, [user, item])
+        ratings, chosen = (parts.where(F.col("part") == p).drop("part") for p in ("fit", "choose"))
+    mean = ratings.agg(F.avg(rating)).first()[0] or 0.0
+    item_offsets = ratings.groupBy(item).agg((F.sum(F.col(rating) - mean) / (F.count(rating) + shrink)).alias("__b"))
+    less_items = ratings.join(item_offsets, item).withColumn("__rest", F.col(rating) - mean - F.col("__b"))
+    user_offsets = less_items.groupBy(user).agg((F.sum("__rest") / (F.count("__rest") + shrink)).alias("__c"))
+    rest = written_once(less_items.join(user_offsets, user).select(
+        user, item, (F.col("__rest") - F.col("__c")).alias("__rest")), "unexplained_ratings")
+    fitted = fit_als(rest, user, item, "__rest", rank, max_iter, reg)
+    if chosen is not None:
+        seen = (fitted.predict(chosen, "__x").join(item_offsets, item).join(user_offsets, user)
+                .withColumn("__rest", F.col(rating) - mean - F.col("__b") - F.col("__c")))
+        cross, square = seen.agg(F.sum(F.col("__x") * F.col("__rest")), F.sum(F.col("__x") * F.col("__x"))).first()
+        weight = min(max(cross / square, 0.0), 1.0) if square else 0.0
+
+    def extended(factors: DataFrame, offsets: DataFrame, key: str, scale: float, *more) -> DataFrame:
+        scaled = F.transform("features", lambda x: x.cast("double") * scale)
+        return written_once(factors.join(offsets, key).select(
+            key, F.concat(scaled, F.array(*more)).alias("features")), f"{key}_factors")
+
+    one = F.lit(1.0)
+    return OffsetModel(extended(fitted.user_factors(), user_offsets, user, weight, F.col("__c") + mean, one),
+                       extended(fitted.item_factors(), item_offsets, item, 1.0, one, F.col("__b")), user, item, weight)

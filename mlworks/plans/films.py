@@ -27,8 +27,8 @@ from mlworks.operators.clustering import (centers_of, cluster_exemplars, cluster
                                           fit_bisecting_kmeans, fit_gaussian_mixture, fit_kmeans,
                                           mixture_assignments)
 from mlworks.operators.evaluation import average_precision_at_k_lists
-from mlworks.operators.recommend import fit_als
-from mlworks.session import shared_path
+from mlworks.operators.recommend import fit_als, fit_offset_als, top_scores
+from mlworks.session import shared_path, written_once
 from mlworks.sources.tables import read_table
 
 # End of the rating period; film ages are counted up to this year.
@@ -721,38 +721,50 @@ def _titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def film_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Ten best-scored films for every user from explicit ALS (rank 50, 10 iterations, λ 0.01).
+    """Ten best-scored films for every user from explicit ALS (rank 50, 10 iterations, λ 0.01) with offsets.
 
     Also writes the factor tables and a held-out report (RMSE against the
     film-mean baseline on a hashed fifth of the pairs, and MAP@10).
     """
     clean = clean_rating_table(spark, root).select("user_id", "film_id", "rating").cache()
-    fact = fit_als(clean, rank=50, max_iter=10, reg=0.01)
-    recs = fact.recommend_all(k)
-    base = shared_path(spark, "film_recommendations", fresh=True)
-    fact.user_factors().write.mode("overwrite").parquet(f"{base}/user_factors")
-    fact.item_factors().write.mode("overwrite").parquet(f"{base}/film_factors")
-    recommendation_report(clean, k).write.mode("overwrite").parquet(f"{base}/report")
-    return recs
+    report, weight = recommendation_report(clean, k)
+    report.write.parquet(shared_path(spark, "film_recommendations", "report", fresh=True))
+    return fit_offset_als(clean, weight=weight).recommend_all(k)
 
 
-def recommendation_report(clean: DataFrame, k: int = 10) -> DataFrame:
-    """Held-out RMSE of ALS and of the film-mean baseline, and MAP@k of the ALS lists."""
+def recommendation_report(clean: DataFrame, k: int = 10) -> tuple[DataFrame, float]:
+    """Held-out RMSE of ALS and of the film-mean baseline and MAP@k of the ALS lists; the factors' weight."""
     parts = assign_parts(clean, [0.8, 0.2], ["train", "test"], 12345, ["user_id", "film_id"])
     train = parts.where(F.col("part") == "train").drop("part")
     test = parts.where(F.col("part") == "test").drop("part")
-    fact = fit_als(train, rank=50, max_iter=10, reg=0.01)
-    scored = fact.predict(test)
-    rmse = scored.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)))).first()[0]
+    model = fit_offset_als(train)
+    rmse = model.predict(test).agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)))).first()[0]
     means = train.groupBy("film_id").agg(F.avg("rating").alias("m"))
     base = (test.join(means, "film_id")
             .agg(F.sqrt(F.avg(F.pow(F.col("m") - F.col("rating"), 2)))).first()[0])
-    recs = fact.recommend_all(k)
-    ap = average_precision_at_k_lists(test, recs, "user_id", "film_id", "rank", k)
+    ap = average_precision_at_k_lists(test, model.recommend_all(k), "user_id", "film_id", "rank", k)
     map_k = ap.agg(F.avg("ap")).first()[0]
-    spark = clean.sparkSession
-    return spark.createDataFrame([(float(rmse or 0.0), float(base or 0.0), float(map_k or 0.0))],
-                                 "heldout_rmse double, film_mean_rmse double, map_at_10 double")
+    return clean.sparkSession.createDataFrame(
+        [(rmse, base, map_k)], "heldout_rmse double, film_mean_rmse double, map_at_10 double"), model.weight
+
+
+def similar_films_by_factors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every film, the ``k`` films whose learned rating factors have the highest cosine to its own."""
+    clean = clean_rating_table(spark, root).select("user_id", "film_id", "rating")
+    learned = written_once(fit_als(clean, rank=50, max_iter=10, reg=0.01).item_factors()
+                           .select("film_id", F.col("features").cast("array<double>").alias("factor")), "film_factors")
+    length = F.sqrt(F.aggregate("factor", F.lit(0.0), lambda s, x: s + x * x))
+    unit = learned.withColumn("length", length).where("length > 0").select(
+        "film_id", F.transform("factor", lambda x: x / F.col("length")).alias("features"))
+    near = top_scores(unit, unit.withColumnRenamed("film_id", "similar_film_id"), "film_id", "similar_film_id", k + 1)
+    other = learned.select(F.col("film_id").alias("similar_film_id"), F.col("factor").alias("__other"))
+    pairs = (near.where("film_id != similar_film_id").select("film_id", "similar_film_id")
+             .join(learned, "film_id").join(other, "similar_film_id")
+             .withColumn("cosine", F.greatest(F.least(cosine(F.col("factor"), F.col("__other")), F.lit(1.0)), F.lit(-1.0))))
+    best = top_k_per_group(pairs, ["film_id"], [F.desc("cosine"), F.asc("similar_film_id")], k)
+    titles = _titles(spark, root).select(F.col("film_id").alias("similar_film_id"), F.col("title").alias("similar_title"))
+    return best.join(titles, "similar_film_id", "left").select(
+        "film_id", "rank", "similar_film_id", "similar_title", "cosine", "factor")
 
 
 def film_factor_segments(spark: SparkSession, root: str, k: int = 5, central: int = 20) -> DataFrame:
@@ -825,7 +837,7 @@ POPULARITY_MAP_SUMMARY_SQL = "SELECT avg(ap_at_10) AS map_at_10 FROM (" + POPULA
 def film_recommendation_report(spark: SparkSession, root: str) -> DataFrame:
     """Held-out RMSE of explicit ALS and of the film-mean baseline, and MAP at 10, on a hashed fifth."""
     clean = clean_rating_table(spark, root).select("user_id", "film_id", "rating").cache()
-    return recommendation_report(clean, 10)
+    return recommendation_report(clean, 10)[0]
 
 
 def viewer_activity_by_occupation(spark: SparkSession, root: str) -> DataFrame:

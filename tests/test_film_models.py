@@ -94,3 +94,21 @@ def test_graph_positions_equal_the_full_matrix(spark, small):
 
 def test_rating_trend_matches_sql(spark, tables):
     assert_same(films.film_rating_trend(spark, tables), films.FILM_RATING_TREND_SQL, tables)
+
+
+def test_recommendations_beat_the_film_mean(spark, data_root):
+    report = films.film_recommendation_report(spark, os.path.join(data_root, "sf0.01")).first()
+    assert report.heldout_rmse < report.film_mean_rmse and 0 <= report.map_at_10 <= 1
+
+
+def test_similar_films_equal_all_cosines(spark, small):
+    rows = films.similar_films_by_factors(spark, small).collect()
+    factors = {r.film_id: np.array(r.factor) for r in rows}
+    ids = np.array(sorted(factors))
+    unit = np.array([factors[i] / np.linalg.norm(factors[i]) for i in ids])
+    by_film = {i: sorted((r for r in rows if r.film_id == i), key=lambda r: r.rank) for i in ids[::20]}
+    for i, found in by_film.items():
+        cosines = unit @ unit[np.searchsorted(ids, i)]
+        cosines[ids == i] = -2
+        assert [r.rank for r in found] == list(range(1, 11)) and all(r.similar_film_id != i for r in found)
+        assert np.allclose([r.cosine for r in found], np.sort(cosines)[::-1][:10])

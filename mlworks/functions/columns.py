@@ -66,10 +66,14 @@ def clean_title(title, any_paren: bool = False) -> Column:
     return F.trim(F.regexp_replace(as_col(title), pattern, ""))
 
 
+def trim_space(text: Column) -> Column:
+    """Remove white space of any kind, not only spaces, from both ends."""
+    return F.trim(text, F.lit(" \t\n\r\v\f"))
+
+
 def strip_quotes(text) -> Column:
     """Trim white space and remove one pair of surrounding double quotes."""
-    t = F.trim(as_col(text))
-    return F.trim(F.regexp_replace(t, r'^"(.*)"$', "$1"))
+    return trim_space(F.regexp_replace(trim_space(as_col(text)), r'(?s)^"(.*)"$', "$1"))
 
 
 def parse_double(text) -> Column:

@@ -180,7 +180,9 @@ def group_cosines(weights: DataFrame, doc: str, groups: DataFrame, group: str) -
     rows = []
     for a, b in pairs:
         na, nb = dots[(a, a)] ** 0.5, dots[(b, b)] ** 0.5
-        rows.append((a, b, dots[(a, b)] / (na * nb) if na > 0 and nb > 0 else None))
+        # Rounding could lift a group's cosine with itself, or with its copy, above 1.
+        cosine = None if not na * nb else 1.0 if a == b else min(dots[(a, b)] / (na * nb), 1.0)
+        rows.append((a, b, cosine))
     spark = weights.sparkSession
     return spark.createDataFrame(rows, "group_a string, group_b string, cosine double")
 

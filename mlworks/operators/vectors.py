@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mlworks.functions.columns import NUMBER_PATTERN
+from mlworks.functions.columns import NUMBER_PATTERN, trim_space
 from mlworks.functions.vectors import l2_norm, squared_distance
 from mlworks.operators.profiling import feature_stddev
 
@@ -24,7 +24,7 @@ def _finite(x: Column) -> Column:
 
 
 def _number(text: Column) -> Column:
-    t = F.trim(text)
+    t = trim_space(text)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 

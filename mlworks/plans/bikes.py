@@ -269,13 +269,8 @@ def bike_glm_fit(spark: SparkSession, root: str, reg: float = 0.3) -> DataFrame:
     s = model.summary
     coefs = [float(c) for c in model.coefficients.toArray()] + [float(model.intercept)]
     terms = SUMMARY_TERMS + ["intercept"]
-    try:
-        errors = [float(e) for e in s.coefficientStandardErrors]
-        tvals = [float(t) for t in s.tValues]
-        pvals = [float(p) for p in s.pValues]
-    except Exception:
-        errors = tvals = pvals = [None] * len(terms)
-    rows = [(t, c, e, tv, pv) for t, c, e, tv, pv in zip(terms, coefs, errors, tvals, pvals)]
+    rows = [(t, c, float(e), float(tv), float(pv)) for t, c, e, tv, pv in
+            zip(terms, coefs, s.coefficientStandardErrors, s.tValues, s.pValues)]
     out = spark.createDataFrame(rows, "term string, coefficient double, std_error double, t_value double, "
                                       "p_value double")
     return out.select("*", F.lit(float(s.deviance)).alias("deviance"),

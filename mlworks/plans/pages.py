@@ -442,7 +442,7 @@ def page_grid_search(spark: SparkSession, root: str) -> DataFrame:
             for i, (p, m) in enumerate(zip(grid, model.validationMetrics))]
     out = spark.createDataFrame(rows, "reg double, fit_intercept boolean, elastic_net double, "
                                       "validation_auc double, best boolean")
-    return out.withColumn("best_test_auc", F.when(F.col("best"), F.lit(float(test_auc or 0.0))))
+    return out.withColumn("best_test_auc", F.when(F.col("best"), F.lit(test_auc).cast("double")))
 
 
 def page_mlp_classifier(spark: SparkSession, root: str, hidden=(5, 4), seed: int = 1234) -> DataFrame:

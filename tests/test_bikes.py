@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +106,10 @@ def test_demand_models_beat_the_mean(spark, data_root):
 
 def test_station_profile_matches_sql(spark, tables):
     assert_same(bikes.bike_station_demand_profile(spark, tables), bikes.BIKE_STATION_DEMAND_PROFILE_SQL, tables)
+
+
+def test_glm_summary_has_every_figure(spark, data_root):
+    rows = bikes.bike_glm_fit(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert rows[-1].term == "intercept" and all(v is not None for r in rows for v in r)
+    assert all(r.std_error > 0 and abs(r.t_value - r.coefficient / r.std_error) < 1e-6 * abs(r.t_value) + 1e-9 for r in rows)
+    assert 0 < rows[0].deviance < rows[0].null_deviance

@@ -119,3 +119,9 @@ def test_pipeline_builder_and_user_profiles(spark):
                                     "user_id long, film_id long, rating int")
     prof = clustering.cluster_user_profiles(assigned, ratings, users=1, items=1).collect()
     assert sorted((r.cluster, r.user_id, r.film_id) for r in prof) == [(0, 1, 10), (1, 3, 13)]
+
+
+def test_numbers_are_read_with_any_white_space(spark):
+    rows = [("\t1.5\r\n",), (' " 2 "\n',), ("1 5",)]
+    out = spark.createDataFrame(rows, "t string").select(parse_double("t")).collect()
+    assert [r[0] for r in out] == [1.5, 2.0, None]

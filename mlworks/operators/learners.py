@@ -11,9 +11,11 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes,
                                        RandomForestClassifier)
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression,
                                    IsotonicRegression, LinearRegression, RandomForestRegressor)
@@ -111,6 +113,21 @@ def fit_tree_regressor(df, features="features", label="label", max_depth=5, max_
     return _fit(DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, seed=seed), df, features, label)
 
 
+def fit_categorical_tree(df: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str,
+                         max_depth: int = 5, max_bins: int = 32, seed: int = 42):
+    """A regression tree that may send any set of a category's values to one side of a split.
+
+    Returns a pipeline model over the original columns. Values that training
+    rows lack, and NULLs, count as one further category.
+    """
+    indexed = [f"{c}__index" for c in categorical]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=list(categorical), outputCols=indexed, handleInvalid="keep"),
+        VectorAssembler(inputCols=[*indexed, *numeric], outputCol=VEC, handleInvalid="keep"),
+        DecisionTreeRegressor(featuresCol=VEC, labelCol=label, maxDepth=max_depth, maxBins=max_bins, seed=seed),
+    ]).fit(df)
+
+
 def fit_forest_regressor(df, features="features", label="label", num_trees=20, max_depth=5, seed=42):
     return _fit(RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed), df, features, label)
 
@@ -288,11 +305,14 @@ def sufficient_statistics(df: DataFrame, features: str, label: str) -> dict:
     return {"xtx": gram[:d, :d], "xty": gram[:d, d], "yty": gram[d, d], "n": n}
 
 
-def gradient_descent_sufficient(stats: dict, step: float, record_at: Sequence[int], decay: bool = True):
+def gradient_descent_sufficient(stats: dict, step: float, record_at: Sequence[int], decay: bool = True,
+                                penalty: str | None = None, reg: float = 0.0):
     """Full-batch least-squares descent from zero weights, no intercept, on sufficient statistics.
 
     The mean gradient is ``(X'X w - X'y) / n``, identical to a pass over the
-    rows. Yields ``(weights, diverged, t)`` after each iteration in ``record_at``.
+    rows. ``penalty`` "l2" shrinks the weights before each step, "l1"
+    soft-thresholds them after it. Yields ``(weights, diverged, t)`` after
+    each iteration in ``record_at``.
     """
     xtx, xty, n = stats["xtx"], stats["xty"], stats["n"]
     w = np.zeros(len(xty))
@@ -303,7 +323,9 @@ def gradient_descent_sufficient(stats: dict, step: float, record_at: Sequence[in
             grad = (xtx @ w - xty) / n
             eta = step / math.sqrt(t) if decay else step
             with np.errstate(over="ignore", invalid="ignore"):
-                w = w - eta * grad
+                w = (w * (1.0 - eta * reg) if penalty == "l2" else w) - eta * grad
+                if penalty == "l1":
+                    w = np.sign(w) * np.maximum(np.abs(w) - eta * reg, 0.0)
             diverged = not np.all(np.isfinite(w))
         if t in wanted:
             yield w.copy(), diverged, t
@@ -346,9 +368,6 @@ def training_summary(model) -> dict:
 def build_pipeline(algorithm: str, categorical: Sequence[str] = (), numeric: Sequence[str] = (),
                    label: str = "label", **params):
     """Indexers and one-of-k encoders for categorical columns, an assembler, and a learner by name."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-
     learners = {
         "logistic": LogisticRegression, "svm": LinearSVC, "naive_bayes": NaiveBayes,
         "tree_classifier": DecisionTreeClassifier, "forest_classifier": RandomForestClassifier,

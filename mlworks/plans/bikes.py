@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from mlworks.functions.columns import inverse_target, transform_target
 from mlworks.operators.evaluation import regression_metrics, regression_metrics_by
 from mlworks.operators.features import design_matrix
-from mlworks.operators.learners import (fit_gbt_regressor, fit_glm, fit_isotonic, fit_least_squares,
+from mlworks.operators.learners import (fit_categorical_tree, fit_gbt_regressor, fit_glm, fit_isotonic, fit_least_squares,
                                         fit_linear, fit_forest_regressor, fit_tree_regressor,
                                         gradient_descent_sufficient, linear_prediction, predict,
                                         sufficient_statistics)
 from mlworks.operators.profiling import histogram
 from mlworks.operators.sampling import assign_parts, holdout_split
-from mlworks.session import shared_path
+from mlworks.session import shared_path, written_once
 from mlworks.sources.files import write_predictions
 from mlworks.sources.tables import read_table
 
@@ -205,6 +205,57 @@ def bike_linear_gd_sweep(spark: SparkSession, root: str,
         rows, "step double, iterations int, rmsle double, out_of_domain bigint, diverged boolean")
 
 
+def bike_penalty_sweep(spark: SparkSession, root: str, step: float = 0.1, iterations: int = 10) -> DataFrame:
+    """Held-out RMSLE of least squares by descent under L1 and L2 penalties, with and without an intercept.
+
+    All settings start from the same sufficient statistics; the intercept is
+    a feature that is always 1 and is penalised like the others.
+    """
+    design = bike_design(spark, root).withColumn("features", F.concat("features", F.array(F.lit(1.0))))
+    train, test = _mod5_parts(design)
+    with_one = sufficient_statistics(train, "features", "label")
+    without = {**with_one, "xtx": with_one["xtx"][:-1, :-1], "xty": with_one["xty"][:-1]}
+    settings = ([("l1", r, False) for r in (0.0, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)]
+                + [("l2", r, False) for r in (0.0, 0.01, 0.1, 1.0, 5.0, 10.0, 20.0)] + [("l2", 1.0, True)])
+    runs, rows = [], []
+    for penalty, strength, intercept in settings:
+        (w, diverged, _), = gradient_descent_sufficient(with_one if intercept else without, step, [iterations],
+                                                        penalty=penalty, reg=strength)
+        if diverged:
+            rows.append((penalty, strength, intercept, None, None))
+        else:
+            weights = w if intercept else np.append(w, 0.0)
+            runs.append(F.struct(F.lit(len(runs)).alias("run"), F.lit(penalty).alias("penalty"),
+                                 F.lit(strength).alias("strength"), F.lit(intercept).alias("intercept"),
+                                 linear_prediction("features", weights).alias("prediction")))
+    if runs:
+        scored = test.select("label", F.inline(F.array(*runs)))
+        names = scored.select("run", "penalty", "strength", "intercept").distinct()
+        found = regression_metrics_by(scored, "run", "label", "prediction").join(names, "run")
+        rows += [(m.penalty, m.strength, m.intercept, m.rmsle, m.out_of_domain) for m in found.collect()]
+    return spark.createDataFrame(
+        rows, "penalty string, strength double, intercept boolean, rmsle double, out_of_domain bigint")
+
+
+def bike_categorical_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly hires predicted by a depth-5 tree that treats calendar and weather codes as categories.
+
+    Every hour is scored; every fifth is held out. The held-out errors and
+    the tree's size are written next to the result.
+    """
+    hours = bike_hours(spark, root).select("instant", "cnt", *CATEGORICAL, *WEATHER)
+    train, _ = _mod5_parts(hours)
+    model = fit_categorical_tree(train, CATEGORICAL, WEATHER, "cnt")
+    tree = model.stages[-1]
+    part = F.when(F.pmod("instant", F.lit(5)) == 0, "test").otherwise("train")
+    scored = written_once(model.transform(hours).select("instant", part.alias("part"), "cnt", "prediction"),
+                          "bike_categorical_tree", "predictions")
+    report = (regression_metrics(scored.where("part = 'test'"), "cnt", "prediction").select("mse", "mae", "rmsle")
+              .withColumn("depth", F.lit(tree.depth)).withColumn("nodes", F.lit(tree.numNodes)))
+    report.write.parquet(shared_path(spark, "bike_categorical_tree", "report", fresh=True))
+    return scored
+
+
 def _hash_split(df: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     parts = assign_parts(df, [0.8, 0.2], ["train", "test"], seed, ["instant"])
     return parts.where(F.col("part") == "train").drop("part"), parts.where(F.col("part") == "test").drop("part")
@@ -313,7 +364,6 @@ def bike_tree_description(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, num_trees int, max_depth int, num_nodes int, rules string")
 
 
-
 def bike_station_demand_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean, spread and range of hourly hires per station and hour of day."""
     h = bike_hours(spark, root)

@@ -113,3 +113,58 @@ def test_glm_summary_has_every_figure(spark, data_root):
     assert rows[-1].term == "intercept" and all(v is not None for r in rows for v in r)
     assert all(r.std_error > 0 and abs(r.t_value - r.coefficient / r.std_error) < 1e-6 * abs(r.t_value) + 1e-9 for r in rows)
     assert 0 < rows[0].deviance < rows[0].null_deviance
+
+
+def test_penalty_sweep_equals_row_by_row_descent(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    rows = bikes.bike_design(spark, root).collect()
+    x, y = np.array([r.features for r in rows]), np.array([r.label for r in rows])
+    held_out = np.array([r.instant % 5 == 0 for r in rows])
+    got = bikes.bike_penalty_sweep(spark, root).collect()
+    assert len(got) == len({(r.penalty, r.strength, r.intercept) for r in got}) == 15
+    for r in got:
+        data = np.column_stack([x, np.ones(len(x))]) if r.intercept else x
+        w = np.zeros(data.shape[1])
+        for t in range(1, 11):
+            s = 0.1 / np.sqrt(t)
+            g = data[~held_out].T @ (data[~held_out] @ w - y[~held_out]) / (~held_out).sum()
+            if r.penalty == "l2":
+                w = (1 - s * r.strength) * w - s * g
+            else:
+                w = w - s * g
+                w = np.sign(w) * np.maximum(0, np.abs(w) - s * r.strength)
+        p, truth = data[held_out] @ w, y[held_out]
+        inside = p > -1
+        assert r.out_of_domain == (~inside).sum()
+        if inside.any():
+            assert np.isclose(r.rmsle, np.sqrt(np.mean((np.log1p(p[inside]) - np.log1p(truth[inside])) ** 2)))
+
+
+def test_categorical_tree_predicts_leaf_means_and_beats_the_mean(spark, tables):
+    rows = bikes.bike_categorical_tree(spark, tables).collect()
+    assert len(rows) == len(_hours(tables)) and all(r.prediction is not None for r in rows)
+    leaves = {}
+    for r in rows:
+        leaves.setdefault(r.prediction, []).append(r)
+    assert len(leaves) <= 32
+    for prediction, members in leaves.items():
+        trained = [r.cnt for r in members if r.part == "train"]
+        assert not trained or np.isclose(np.mean(trained), prediction)
+    mean = np.mean([r.cnt for r in rows if r.part == "train"])
+    test = [r for r in rows if r.part == "test"]
+    truth = np.log1p([r.cnt for r in test])
+    error = np.mean((np.log1p([r.prediction for r in test]) - truth) ** 2)
+    assert error < np.mean((np.log1p(mean) - truth) ** 2)
+
+
+def test_categorical_tree_ignores_how_categories_are_coded(spark):
+    from mlworks.operators.learners import fit_categorical_tree
+    hours = [(i, i % 7, float(i % 3), float((i % 7) * 37 % 11 + i % 3)) for i in range(300)]
+    frame = spark.createDataFrame(hours, "id int, day int, wind double, cnt double")
+    recoded = frame.withColumn("day", (F.col("day") * 5 + 3) % 7)
+    first, second = (fit_categorical_tree(f, ["day"], ["wind"], "cnt").transform(f).orderBy("id").collect()
+                     for f in (frame, recoded))
+    assert np.allclose([r.prediction for r in first], [r.prediction for r in second])
+    unseen = spark.createDataFrame([(1, 99, 0.0), (2, None, 1.0)], "id int, day int, wind double")
+    model = fit_categorical_tree(frame, ["day"], ["wind"], "cnt")
+    assert model.transform(unseen).where("prediction IS NOT NULL").count() == 2

@@ -110,12 +110,19 @@ class OffsetModel:
         """Top ``k`` items of every user, rank 1..k, ties to the smaller item id."""
         return top_scores(self.users, self.items, self.user, self.item, k)
 
+    def recommend_unseen(self, chosen: DataFrame, seen: DataFrame, k: int = 10) -> DataFrame:
+        """Top ``k`` items of each user in ``chosen``, without their pairs in ``seen``."""
+        asking = self.users.join(chosen.select(self.user), self.user, "left_semi")
+        return top_scores(asking, self.items, self.user, self.item, k, seen)
 
-def top_scores(users: DataFrame, items: DataFrame, user: str, item: str, k: int) -> DataFrame:
+
+def top_scores(users: DataFrame, items: DataFrame, user: str, item: str, k: int,
+               seen: DataFrame | None = None) -> DataFrame:
     """The ``k`` items with the largest dot product for every user.
 
     Users and items are dealt into cells of bounded size that together meet
-    once each; a cell passes on its best ``k`` per user only.
+    once each; a cell passes on its best ``k`` per user only. Pairs in
+    ``seen`` are left out; each cell gets those of its own items.
     """
     salts = -(-users.count() // USERS_PER_CELL) or 1
     blocks = -(-items.count() // ITEMS_PER_CELL) or 1
@@ -124,7 +131,13 @@ def top_scores(users: DataFrame, items: DataFrame, user: str, item: str, k: int)
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
     left = users.withColumn("__salt", F.pmod(F.xxhash64(user), F.lit(salts))).withColumn("__block", every(blocks))
-    right = items.withColumn("__block", F.pmod(F.xxhash64(item), F.lit(blocks))).withColumn("__salt", every(salts))
+    block = F.pmod(F.xxhash64(item), F.lit(blocks))
+    right = items.withColumn("__block", block).withColumn("__salt", every(salts))
+    if seen is None:
+        left = left.withColumn("__seen", F.array().cast("array<long>"))
+    else:
+        known = seen.groupBy(user, block.alias("__block")).agg(F.collect_set(item).alias("__seen"))
+        left = left.join(known, [user, "__block"], "left")
 
     def best(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
         offered = offered.sort_values(item)
@@ -134,6 +147,9 @@ def top_scores(users: DataFrame, items: DataFrame, user: str, item: str, k: int)
         for start in range(0, len(asking) if len(offered) else 0, 1000):
             part = asking.iloc[start:start + 1000]
             scores = np.array(part["features"].tolist(), dtype=float) @ factors
+            for row, known in enumerate(part["__seen"]):
+                if known is not None and len(known):
+                    scores[row, np.isin(ids, known)] = -np.inf
             order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
             found.append(pd.DataFrame({
                 user: np.repeat(part[user].to_numpy(), order.shape[1]), item: ids[order].ravel(),
@@ -141,7 +157,7 @@ def top_scores(users: DataFrame, items: DataFrame, user: str, item: str, k: int)
         return pd.concat(found) if found else pd.DataFrame({user: [], item: [], "score": []})
 
     scored = (left.groupBy("__salt", "__block").cogroup(right.groupBy("__salt", "__block"))
-              .applyInPandas(best, f"{user} long, {item} long, score double"))
+              .applyInPandas(best, f"{user} long, {item} long, score double").where(F.col("score") > float("-inf")))
     return top_k_per_group(scored, [user], [F.desc("score"), F.asc(item)], k).select(user, "rank", item, "score")
 
 

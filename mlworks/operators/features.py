@@ -97,25 +97,27 @@ def index_vector_categories(df: DataFrame, vec_col: str, max_categories: int = 4
 GREY_WEIGHTS = (0.114, 0.587, 0.299)  # luma weights for B, G, R channels
 
 
-def _to_grey_resized(height: int, width: int, channels: int, data: bytes, out_h: int, out_w: int) -> np.ndarray:
-    """Grey pixels resized by area averaging (nearest sample when enlarging), row-major."""
-    img = np.frombuffer(data, dtype=np.uint8).astype(np.float64)
-    img = img.reshape(height, width, channels)
+def _to_grey_resized(height: int, width: int, channels: int, data: bytes, out_h: int, out_w: int,
+                     resize: str = "area") -> np.ndarray:
+    """Grey pixels, row-major, resized by ``area`` averaging or to the ``nearest`` pixel centre.
+
+    Area averaging takes the nearest sample when enlarging.
+    """
+    img = np.frombuffer(data, dtype=np.uint8).astype(np.float64).reshape(height, width, channels)
     grey = img[:, :, 0] if channels == 1 else img[:, :, :3] @ np.array(GREY_WEIGHTS)
-    rows = (np.arange(out_h + 1) * height) // out_h
-    cols = (np.arange(out_w + 1) * width) // out_w
-    out = np.empty((out_h, out_w))
-    for i in range(out_h):
-        r0, r1 = rows[i], max(rows[i + 1], rows[i] + 1)
-        band = grey[r0:min(r1, height)]
-        for j in range(out_w):
-            c0, c1 = cols[j], max(cols[j + 1], cols[j] + 1)
-            out[i, j] = band[:, c0:min(c1, width)].mean()
-    return out.reshape(-1)
+    if resize == "nearest":
+        return grey[np.ix_((2 * np.arange(out_h) + 1) * height // (2 * out_h),
+                           (2 * np.arange(out_w) + 1) * width // (2 * out_w))].reshape(-1)
+    top, left = np.arange(out_h) * height // out_h, np.arange(out_w) * width // out_w
+    bottom = np.maximum(np.arange(1, out_h + 1) * height // out_h, top + 1)
+    right = np.maximum(np.arange(1, out_w + 1) * width // out_w, left + 1)
+    sums = np.pad(grey.cumsum(axis=0).cumsum(axis=1), ((1, 0), (1, 0)))
+    boxes = sums[bottom][:, right] - sums[top][:, right] - sums[bottom][:, left] + sums[top][:, left]
+    return (boxes / np.outer(bottom - top, right - left)).reshape(-1)
 
 
 def image_features(df: DataFrame, image: str = "image", width: int = 50, height: int = 50,
-                   key: str | None = None, out: str = "pixels") -> DataFrame:
+                   key: str | None = None, out: str = "pixels", resize: str = "area") -> DataFrame:
     """Grey, resize and flatten decoded images row by row into ``array<double>``.
 
     Runs as Arrow batches in Python (NumPy per image); images that failed to
@@ -131,7 +133,7 @@ def image_features(df: DataFrame, image: str = "image", width: int = 50, height:
     def convert(batches):
         import pandas as pd
         for pdf in batches:
-            vals = [_to_grey_resized(int(h), int(w), int(c), bytes(d), height, width).tolist()
+            vals = [_to_grey_resized(int(h), int(w), int(c), bytes(d), height, width, resize).tolist()
                     for h, w, c, d in zip(pdf["h"], pdf["w"], pdf["c"], pdf["d"])]
             res = pd.DataFrame({out: vals})
             if key:

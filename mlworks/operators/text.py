@@ -19,6 +19,9 @@ from mlworks.operators.ranking import number_rows
 STOP_WORDS = ("the a an of or in for by on but is not with as was if they are this and it have "
               "from at my be that to").split()
 
+# Most different words that trained models know; terms share buckets by hash.
+TERM_BUCKETS = 1 << 18
+
 # Runs of characters that are not Unicode letters, digits or underscore.
 NON_WORD = r"[^\p{L}\p{N}_]+"
 DIGIT = r"\p{Nd}"
@@ -138,6 +141,17 @@ def hashing_tf(df: DataFrame, tokens: str, num_features: int = 1 << 18, out: str
     return HashingTF(inputCol=tokens, outputCol=out, numFeatures=num_features, binary=binary).transform(df)
 
 
+def bucket_of(term: Column, buckets: int = TERM_BUCKETS) -> Column:
+    """A term's number among ``buckets``, as text: a vocabulary whose size doesn't grow with the collection."""
+    return F.pmod(F.xxhash64(term), F.lit(buckets)).cast("string")
+
+
+def bucket_names(counts: DataFrame, buckets: int = TERM_BUCKETS) -> DataFrame:
+    """``(bucket, term)``: the commonest term of every bucket, for tables of :func:`term_counts`."""
+    return (counts.groupBy(bucket_of(F.col("term"), buckets).alias("bucket"))
+            .agg(F.max_by("term", F.struct("occurrences", "term")).alias("term")))
+
+
 def sparse_entries(vec: str) -> tuple[Column, Column, Column]:
     """Size, indices and values of a sparse or dense ``pyspark.ml`` vector column."""
     u = F.unwrap_udt(F.col(vec))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mlworks.operators.features import image_features
 from mlworks.operators.linalg import fix_signs, row_matrix
 from mlworks.operators.vectors import dimension_stats, standardize
-from mlworks.session import shared_path
+from mlworks.session import shared_path, written_once
 from mlworks.sources.tables import read_table
 
 IMAGE_SIDE = 50
@@ -52,3 +56,25 @@ def portrait_eigenfaces(spark: SparkSession, root: str, k: int = 10) -> DataFram
     out.write.mode("overwrite").parquet(shared_path(spark, "portrait_eigenfaces", fresh=True))
     pixels.unpersist()
     return out
+
+
+def portrait_projection(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each portrait's coordinates on the ``k`` leading eigenfaces and its distance from their span."""
+    faces = read_table(spark, root, "faces").dropDuplicates(["face_id"])
+    pixels = written_once(image_features(faces, "image", IMAGE_SIDE, IMAGE_SIDE, "face_id", resize="nearest"),
+                          "portrait_projection", "pixels")
+    _, vectors = eigenfaces(pixels, k)
+    mean = np.array([r["m"] for r in pixels.select(F.posexplode("pixels").alias("i", "x")).groupBy("i")
+                    .agg(F.avg("x").alias("m")).orderBy("i").collect()])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                centred = np.array(batch["pixels"].tolist()) - mean
+                scores = centred @ vectors
+                residual = np.linalg.norm(centred - scores @ vectors.T, axis=1)
+                padded = np.pad(scores, ((0, 0), (0, k - scores.shape[1])))
+                yield pd.DataFrame({"face_id": batch["face_id"], "scores": padded.tolist(), "residual": residual})
+
+    projected = pixels.mapInPandas(run, "face_id long, scores array<double>, residual double")
+    return projected.join(faces.select("face_id", "person"), "face_id").select("face_id", "person", "scores", "residual")

@@ -21,10 +21,11 @@ from mlworks.operators.learners import positive_score
 from mlworks.operators.profiling import text_length_stats
 from mlworks.operators.ranking import top_k_per_group
 from mlworks.operators.sampling import assign_parts
-from mlworks.operators.text import (STOP_WORDS, bag_of_words, build_vocabulary, drop_rare_terms,
+from mlworks.operators.text import (STOP_WORDS, TERM_BUCKETS, bag_of_words, bucket_names, bucket_of,
+                                    build_vocabulary, drop_rare_terms,
                                     find_synonyms, group_cosines, hashing_tf, sparse_entries, term_counts,
                                     tfidf, tfidf_range, tokenize, vocabulary_funnel, word_vectors)
-from mlworks.session import shared_path
+from mlworks.session import shared_path, written_once
 from mlworks.sources.tables import read_table
 
 # Number of the commonest terms the topic job leaves out of its vocabulary.
@@ -307,47 +308,120 @@ def param_map_override_fit(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("training_accuracy", F.lit(float(acc)))
 
 
-def _embedding_model(spark: SparkSession, root: str):
-    return word_vectors(tokenized_posts(spark, root), "tokens", size=100, min_count=5, seed=42)
+def _bucketed_posts(spark: SparkSession, root: str) -> DataFrame:
+    """post_id and tokens, each token by its hash bucket."""
+    return tokenized_posts(spark, root).select("post_id", F.transform("tokens", lambda t: bucket_of(t)).alias("tokens"))
 
 
 def post_document_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Mean word vector of each post from skip-gram embeddings trained on the posts."""
-    toks = tokenized_posts(spark, root)
+    toks = _bucketed_posts(spark, root)
     model = word_vectors(toks, "tokens", size=100, min_count=5, seed=42)
     return model.transform(toks).select("post_id", vector_to_array("doc_vector").alias("vector"))
 
 
 def word_embeddings_synonyms(spark: SparkSession, root: str, n_words: int = 5, k: int = 20) -> DataFrame:
     """The 20 nearest words of the collection's most frequent terms by embedding cosine."""
-    toks = tokenized_posts(spark, root)
-    model = word_vectors(toks, "tokens", size=100, min_count=5, seed=42)
-    counts = term_counts(toks, "post_id", "tokens")
-    chosen = [r.term for r in counts.orderBy(F.col("occurrences").desc(), F.col("term")).limit(n_words).collect()]
-    return find_synonyms(model, chosen, k)
+    model = word_vectors(_bucketed_posts(spark, root), "tokens", size=100, min_count=5, seed=42)
+    counts = term_counts(tokenized_posts(spark, root), "post_id", "tokens")
+    names = bucket_names(counts)
+    chosen = counts.orderBy(F.desc("occurrences"), "term").limit(n_words).select(bucket_of(F.col("term")).alias("b"))
+    near = find_synonyms(model, [r.b for r in chosen.collect()], k)
+    words = names.select(F.col("bucket").alias("word"), F.col("term").alias("__word"))
+    others = names.select(F.col("bucket").alias("synonym"), F.col("term").alias("__synonym"))
+    return near.join(words, "word").join(others, "synonym").select(
+        F.col("__word").alias("word"), "rank", F.col("__synonym").alias("synonym"), "similarity")
 
 
 def post_topics(spark: SparkSession, root: str, k: int = 10, max_iter: int = 10, top_words: int = 10) -> DataFrame:
-    """Fit a k-topic LDA on vocabulary counts; return each topic's top words.
+    """Fit a k-topic LDA on term counts without the 20 commonest terms; return each topic's top words.
 
-    Each post's topic mixture is written next to the topic table.
+    Terms are counted by hash bucket and shown by the commonest term of their
+    bucket. Each post's topic mixture is written next to the topic table.
     """
     toks = tokenized_posts(spark, root)
-    vocab = topic_vocabulary(spark, root).orderBy("term_index")
-    terms = [r.term for r in vocab.select("term").collect()]
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts")
-    counts = cv.transform(toks).select("post_id", "counts")
-    model = LDA(k=k, maxIter=max_iter, seed=42, featuresCol="counts", optimizer="online").fit(counts)
-    mixtures = model.transform(counts).select("post_id", vector_to_array("topicDistribution").alias("mixture"))
-    mixtures.write.mode("overwrite").parquet(shared_path(spark, "post_topics", "mixtures", fresh=True))
-    topics = model.describeTopics(top_words)
-    words = topics.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t"))
-    return (words.select(F.col("topic").cast("int"), (F.col("pos") + 1).cast("int").alias("rank"),
-                         F.col("t.termIndices").cast("int").alias("term_index"), F.col("t.termWeights").alias("weight"))
-            .join(vocab.select("term", "term_index"), "term_index")
+    counts = term_counts(toks, "post_id", "tokens")
+    common = [r.term for r in counts.orderBy(F.desc("occurrences"), "term").limit(TOPIC_VOCAB_DROP).collect()]
+    names = written_once(bucket_names(counts.where(~F.col("term").isin(common))), "post_topics", "names")
+    known = sorted(r.bucket for r in names.select("bucket").collect())  # at most TERM_BUCKETS
+    kept = toks.select("post_id", F.transform(F.filter("tokens", lambda t: ~t.isin(common)),
+                                              lambda t: bucket_of(t)).alias("tokens"))
+    hashed = (CountVectorizerModel.from_vocabulary(known, inputCol="tokens", outputCol="counts").transform(kept)
+              .select("post_id", "counts"))
+    model = LDA(k=k, maxIter=max_iter, seed=42, featuresCol="counts", optimizer="online").fit(hashed)
+    mixtures = model.transform(hashed).select("post_id", vector_to_array("topicDistribution").alias("mixture"))
+    mixtures.write.parquet(shared_path(spark, "post_topics", "mixtures", fresh=True))
+    rows = [(r.topic, rank, known[i], float(w)) for r in model.describeTopics(top_words).collect()
+            for rank, (i, w) in enumerate(zip(r.termIndices, r.termWeights), start=1)]
+    return (spark.createDataFrame(rows, "topic int, rank int, bucket string, weight double").join(names, "bucket")
             .select("topic", "rank", "term", "weight"))
 
 
+def word_count_classes(train: DataFrame, test: DataFrame, smoothing: float = 0.1,
+                       words_known: int = TERM_BUCKETS) -> DataFrame:
+    """``(post_id, newsgroup, predicted)`` of test posts by multinomial naive Bayes on their ``words``.
+
+    A word adds the same to a class's score wherever the class lacks it, so
+    only (word, class) pairs that occur are joined; words of a test post meet
+    one row per word.
+    """
+    cells = train.select("newsgroup", F.explode("words").alias("word"))
+    gains = (cells.groupBy("word", "newsgroup").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("word").agg(F.collect_list(F.struct(
+                 F.col("newsgroup").alias("class"), F.ln((F.col("n") + smoothing) / smoothing).alias("gain"))).alias("gains")))
+    total = train.agg(F.count(F.lit(1))).scalar()
+    classes = train.groupBy("newsgroup").agg(F.count(F.lit(1)).alias("posts"), F.sum(F.size("words")).alias("words"))
+    base = classes.agg(F.collect_list(F.struct(
+        F.col("newsgroup").alias("class"), F.ln(F.col("posts") / total).alias("prior"),
+        F.ln(smoothing / (F.col("words") + smoothing * words_known)).alias("absent")))).scalar()
+    starts = (test.select("post_id", "newsgroup", F.size("words").alias("length"), F.inline(base))
+              .select("post_id", "newsgroup", "class", (F.col("prior") + F.col("length") * F.col("absent")).alias("score")))
+    found = (test.select("post_id", "newsgroup", F.explode("words").alias("word"))
+             .groupBy("post_id", "newsgroup", "word").agg(F.count(F.lit(1)).alias("tf")).join(gains, "word")
+             .select("post_id", "newsgroup", "tf", F.inline("gains"))
+             .select("post_id", "newsgroup", "class", (F.col("tf") * F.col("gain")).alias("score")))
+    scores = starts.unionByName(found).groupBy("post_id", "newsgroup", "class").agg(F.sum("score").alias("score"))
+    return scores.groupBy("post_id", "newsgroup").agg(F.max_by("class", "score").alias("predicted"))
+
+
+def newsgroup_word_count_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every fifth post by naive Bayes on its words as they stand, learned from the others.
+
+    Accuracy and weighted F1 are written next to the result, beside those of
+    TF-IDF weights of cleaned terms on the same posts.
+    """
+    held_out = F.col("post_id") % 5 == 0
+    words = F.filter(F.split(F.coalesce("text", F.lit("")), " "), lambda w: w != "")
+    split = posts(spark, root).select("post_id", "newsgroup", words.alias("words"))
+    scored = written_once(word_count_classes(split.where(~held_out), split.where(held_out)),
+                          "newsgroup_word_count_baseline", "predictions")
+    toks = tokenized_posts(spark, root)
+    weighted = classify_documents(toks.where(~held_out), toks.where(held_out), "tokens", "newsgroup")
+    reports = [multiclass_metrics(written_once(df.select("newsgroup", "predicted"), "newsgroup_word_count_baseline", name),
+                                  "newsgroup", "predicted").select(F.lit(name).alias("features"), "accuracy", "weighted_f1")
+               for name, df in (("word_counts", scored), ("tfidf", weighted))]
+    reports[0].unionByName(reports[1]).write.parquet(
+        shared_path(spark, "newsgroup_word_count_baseline", "report", fresh=True))
+    return scored
+
+
+NEWSGROUP_WORD_COUNT_BASELINE_SQL = """
+WITH p AS (SELECT post_id, newsgroup, list_filter(string_split(coalesce(text, ''), ' '), lambda w: w <> '') AS words
+           FROM posts),
+train AS (SELECT * FROM p WHERE post_id % 5 <> 0),
+test AS (SELECT post_id, newsgroup, unnest(words) AS word FROM p WHERE post_id % 5 = 0),
+classes AS (SELECT newsgroup AS class, ln(count(*) / (SELECT count(*) FROM train)) AS prior, sum(len(words)) AS total
+            FROM train GROUP BY newsgroup),
+n AS (SELECT newsgroup AS class, word, count(*) AS n
+      FROM (SELECT newsgroup, unnest(words) AS word FROM train) GROUP BY ALL),
+sums AS (SELECT t.post_id, c.class, sum(ln((coalesce(n.n, 0) + 0.1) / (c.total + 0.1 * 262144))) AS s
+         FROM test t CROSS JOIN classes c LEFT JOIN n ON n.class = c.class AND n.word = t.word GROUP BY ALL)
+SELECT p.post_id, p.newsgroup, arg_max(c.class, c.prior + coalesce(s.s, 0)) AS predicted
+FROM p CROSS JOIN classes c LEFT JOIN sums s ON s.post_id = p.post_id AND s.class = c.class
+WHERE p.post_id % 5 = 0 GROUP BY p.post_id, p.newsgroup
+"""
+
+
 def post_group_term_leaders(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` terms with the largest summed TF-IDF weight in every discussion group."""
     weights = post_tfidf(spark, root)

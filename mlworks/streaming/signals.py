@@ -4,18 +4,17 @@ online least squares with one gradient step per 10-second window.
 The online model is a recurrence over windows in time order:
 ``w_k = w_{k-1} - (s/n_k) X_k'(X_k w_{k-1} - y_k)``. Each step is an affine
 map of the previous weights, and affine maps compose associatively, so the
-recurrence runs as a distributed scan: every chunk of consecutive windows
-composes its own map in parallel (cost per window O(n_k d²), since
-X_k'X_k has rank n_k), the driver chains the chunk maps (d x d each) to get
-each chunk's starting weights, and a second parallel pass replays each chunk
-from its start to score rows and store the weights after every window.
-Chunks are bounded by rows, not by time, so a busy period is split over
-more tasks.
+recurrence runs as a distributed scan. Every chunk of consecutive windows
+composes its own map in parallel; chunk maps are composed in tasks, level by
+level, until few are left; the weights at the start of each chunk are then
+handed down the same levels, and every chunk is replayed from its start to
+score rows and store the weights after each window. Chunks are bounded by
+rows, and a window with more rows is summed and scored in pieces.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,12 +24,14 @@ from pyspark.sql import types as T
 
 from mlworks.operators.evaluation import cumulative_sums
 from mlworks.operators.vectors import parse_labeled_lines
-from mlworks.session import ship_package
+from mlworks.session import ship_package, written_once
 from mlworks.streaming.runner import batch_folder, run_available, start
 
 WINDOW_SECONDS = 10
-# Most rows of consecutive windows that one task composes into a single map.
+# Rows of consecutive windows that one task composes into a single map.
 MAX_CHUNK_ROWS = 200_000
+# Neighbouring maps that one task composes into the next level's map.
+FAN_OUT = 64
 
 
 def parse_stream(stream: DataFrame, out_dir: str, checkpoint: str, dim: int = 100,
@@ -52,68 +53,116 @@ def run_parse(stream: DataFrame, out_dir: str, checkpoint: str, dim: int = 100)
 
 
 def _windowed(valid: DataFrame, time_col: str, window_seconds: int, max_chunk_rows: int) -> DataFrame:
-    """Rows with their window number and a chunk number of consecutive windows.
+    """Rows with their ``window``, its ``size``, and the ``chunk`` and ``piece`` they are worked on in.
 
-    Chunks hold whole windows and at most ``max_chunk_rows`` rows unless one
-    window alone is larger: the chunk of a window is the number of rows in all
-    earlier windows divided by ``max_chunk_rows``, from distributed running
-    totals over the per-window counts.
+    A chunk holds whole consecutive windows and fewer than twice
+    ``max_chunk_rows`` rows. A larger window is a chunk of its own, with an
+    odd number, and is cut into pieces. Chunk numbers rise with time.
     """
     micros = F.unix_micros(F.col(time_col))
     rows = valid.select("line_id", F.col("label").cast("double").alias("label"), "features",
                         F.floor(micros / (window_seconds * 1_000_000)).alias("window"))
-    per_window = rows.groupBy("window").agg(F.count(F.lit(1)).alias("n"))
-    totals = cumulative_sums(per_window, [F.col("window").asc()], ["n"])
-    chunks = totals.select("window", F.floor((F.col("n_cum") - F.col("n")) / F.lit(max_chunk_rows)).alias("chunk"))
-    return rows.join(chunks, "window")
+    per_window = rows.groupBy("window").agg(F.count(F.lit(1)).alias("size"))
+    totals = cumulative_sums(per_window, [F.col("window").asc()], ["size"])
+    large = F.col("size") > max_chunk_rows
+    chunks = totals.select("window", "size", (2 * F.floor((F.col("size_cum") - F.col("size")) / F.lit(max_chunk_rows))
+                                              + large.cast("long")).alias("chunk"))
+    piece = F.when(large, F.pmod(F.xxhash64("line_id"), F.ceil(F.col("size") / max_chunk_rows))).otherwise(0)
+    return rows.join(chunks, "window").withColumn("piece", piece)
 
 
-def _compose_chunk(pdf: pd.DataFrame, steps: Sequence[float], dim: int) -> pd.DataFrame:
-    """Affine map (M, c) of all windows of one chunk, per step size: w_out = M w_in + c."""
+def _by_window(pdf: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, list[tuple[int, int]]]:
+    """Rows in order, their features and labels, and the span of each window."""
     pdf = pdf.sort_values(["window", "line_id"])
-    x_all = np.stack(pdf["features"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, dim))
-    y_all = pdf["label"].to_numpy(dtype=float)
     bounds = np.flatnonzero(np.diff(pdf["window"].to_numpy())) + 1
-    starts = np.concatenate([[0], bounds])
-    ends = np.concatenate([bounds, [len(pdf)]])
+    spans = list(zip([0, *bounds.tolist()], [*bounds.tolist(), len(pdf)]))
+    return pdf, np.stack(pdf["features"].to_numpy()).astype(float), pdf["label"].to_numpy(dtype=float), spans
+
+
+def _chunk_maps(pdf: pd.DataFrame, steps: Sequence[float]) -> pd.DataFrame:
+    """What the rows of a chunk, or of a piece of one, do to the weights, per step size.
+
+    The map is ``w_out = w_in + D w_in + c``; ``D`` and ``c`` of the pieces
+    of a window add up to those of the window.
+    """
+    pdf, x, y, spans = _by_window(pdf)
+    size, first = pdf["size"].to_numpy(), pdf.iloc[0]
     out = []
-    for s in steps:
-        m = np.eye(dim)
-        c = np.zeros(dim)
+    for step in steps:
+        m, c = np.eye(x.shape[1]), np.zeros(x.shape[1])
         with np.errstate(over="ignore", invalid="ignore"):
-            for a, b in zip(starts, ends):
-                x, y = x_all[a:b], y_all[a:b]
-                k = s / (b - a)
-                m = m - k * (x.T @ (x @ m))
-                c = c - k * (x.T @ (x @ c - y))
-        out.append((int(pdf["chunk"].iloc[0]), float(s), m.reshape(-1).tolist(), c.tolist(), len(starts)))
-    return pd.DataFrame(out, columns=["chunk", "step", "m", "c", "windows"])
+            for a, b in spans:
+                k = step / size[a]
+                m, c = m - k * (x[a:b].T @ (x[a:b] @ m)), c - k * (x[a:b].T @ (x[a:b] @ c - y[a:b]))
+            out.append((first["chunk"], first["piece"], step, (m - np.eye(len(c))).ravel(), c, len(spans), first["window"]))
+    return pd.DataFrame(out, columns=["chunk", "piece", "step", "d", "c", "windows", "window"])
 
 
-def _replay_chunk(pdf: pd.DataFrame, starts_by_chunk: dict, steps: Sequence[float], dim: int) -> pd.DataFrame:
-    """Replay one chunk from its starting weights: score each row before its window's step."""
-    pdf = pdf.sort_values(["window", "line_id"])
-    chunk = int(pdf["chunk"].iloc[0])
-    x_all = np.stack(pdf["features"].to_numpy()).astype(float)
-    y_all = pdf["label"].to_numpy(dtype=float)
-    windows = pdf["window"].to_numpy()
-    ids = pdf["line_id"].to_numpy()
-    bounds = np.flatnonzero(np.diff(windows)) + 1
-    starts = np.concatenate([[0], bounds])
-    ends = np.concatenate([bounds, [len(pdf)]])
-    rows = []
-    for s in steps:
-        w = np.asarray(starts_by_chunk[(chunk, float(s))], dtype=float).copy()
+MAP_SCHEMA = "chunk long, piece long, step double, d array<double>, c array<double>, windows long, window long"
+
+
+def _in_order(maps: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray, int, int]]:
+    """The maps of one step size by time, pieces added up: chunk, matrix, constant, windows and first window."""
+    for chunk, pieces in maps.groupby("chunk"):
+        c = np.sum(pieces["c"].tolist(), axis=0)
+        matrix = np.eye(len(c)) + np.sum(pieces["d"].tolist(), axis=0).reshape(len(c), -1)
+        yield chunk, matrix, c, int(pieces["windows"].max()), pieces["window"].min()
+
+
+def _compose(maps: pd.DataFrame) -> pd.DataFrame:
+    """One map per step size for a group of consecutive chunks."""
+    out = []
+    for step, own in maps.groupby("step"):
+        m, c, windows = None, None, 0
+        with np.errstate(over="ignore", invalid="ignore"):
+            for _, matrix, constant, n, _ in _in_order(own):
+                m, c = (matrix, constant) if m is None else (matrix @ m, matrix @ c + constant)
+                windows += n
+            out.append((own["chunk"].iloc[0] // FAN_OUT, 0, step, (m - np.eye(len(c))).ravel(), c, windows,
+                        own["window"].min()))
+    return pd.DataFrame(out, columns=["chunk", "piece", "step", "d", "c", "windows", "window"])
+
+
+def _pass_weights(maps: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+    """Weights before and after each chunk of a group, from those before the group."""
+    out = []
+    for step, own in maps.groupby("step"):
+        w = np.array(starts.loc[starts["step"] == step, "before"].iloc[0], dtype=float)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for chunk, matrix, constant, _, window in _in_order(own):
+                after = matrix @ w + constant
+                out.append((chunk, step, w, after, window))
+                w = after
+    return pd.DataFrame(out, columns=["chunk", "step", "before", "after", "window"])
+
+
+START_SCHEMA = "chunk long, step double, before array<double>, after array<double>, window long"
+
+
+def _replay(pdf: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+    """Score each row before its window's step; also the weights after each window that is here as a whole."""
+    if not len(pdf):
+        return pd.DataFrame(columns=REPLAY_SCHEMA.names)
+    pdf, x, y, spans = _by_window(pdf)
+    size, windows = pdf["size"].to_numpy(), pdf["window"].to_numpy()
+    frames = []
+    for step, start in zip(starts["step"], starts["before"]):
+        w, predictions, after = np.array(start, dtype=float), np.empty(len(y)), []
         with np.errstate(over="ignore", invalid="ignore"):
-            for a, b in zip(starts, ends):
-                x, y = x_all[a:b], y_all[a:b]
-                pred = x @ w
-                for i in range(a, b):
-                    rows.append(("row", int(ids[i]), int(windows[a]), float(s), float(y_all[i]),
-                                 float(pred[i - a]), None))
-                w = w - (s / (b - a)) * (x.T @ (pred - y))
-                rows.append(("weights", None, int(windows[a]), float(s), None, None, w.tolist()))
-    return pd.DataFrame(rows, columns=["kind", "line_id", "window", "step", "label", "prediction", "weights"])
+            for a, b in spans:
+                predictions[a:b] = x[a:b] @ w
+                if b - a == size[a]:
+                    w = w - step / (b - a) * (x[a:b].T @ (predictions[a:b] - y[a:b]))
+                    after.append((windows[a], w))
+        none = [None] * len(after)
+        frames.append(pd.DataFrame({
+            "kind": ["row"] * len(y) + ["weights"] * len(after),
+            "line_id": pd.array([*pdf["line_id"], *none], dtype="Int64"),
+            "window": [*windows, *(window for window, _ in after)], "step": step,
+            "label": pd.array([*y, *none], dtype="Float64"),
+            "prediction": np.append(predictions, np.full(len(after), np.nan)),
+            "weights": [None] * len(y) + [w for _, w in after]}))
+    return pd.concat(frames)
 
 
 REPLAY_SCHEMA = T.StructType([
@@ -133,31 +182,45 @@ def online_linear_scan(valid: DataFrame, steps: Sequence[float] = (0.01,), dim:
     Returns the replay table (a row per scored line and a row of weights after
     every non-empty window, per step) and a dict ``step -> (final weights,
     number of non-empty windows)``; ``prior_windows`` adds windows already
-    processed before ``valid``.
+    processed before ``valid``. At most ``FAN_OUT`` maps per step size reach
+    the driver, however long the feed.
     """
-    ship_package(valid.sparkSession)
-    rows = _windowed(valid, time_col, window_seconds, max_chunk_rows).cache()
+    spark = valid.sparkSession
+    ship_package(spark)
     steps = [float(s) for s in steps]
-    maps_schema = "chunk long, step double, m array<double>, c array<double>, windows long"
-    maps = (rows.groupBy("chunk")
-            .applyInPandas(lambda pdf: _compose_chunk(pdf, steps, dim), maps_schema)
-            .orderBy("chunk", "step").collect())
-    starts: dict = {}
-    final: dict = {}
+    rows = written_once(_windowed(valid, time_col, window_seconds, max_chunk_rows), "online_regression", "rows")
+    levels = [written_once(rows.groupBy("chunk", "piece").applyInPandas(lambda pdf: _chunk_maps(pdf, steps), MAP_SCHEMA),
+                           "online_regression", "maps")]
+    group = F.floor(F.col("chunk") / FAN_OUT).alias("group")
+    last = levels[0].agg(F.max("chunk")).first()[0] or 0
+    while len(levels) == 1 or last >= FAN_OUT:
+        levels.append(written_once(levels[-1].groupBy(group).applyInPandas(_compose, MAP_SCHEMA),
+                                   "online_regression", "maps"))
+        last //= FAN_OUT
+    top = levels.pop().orderBy("chunk").collect()
+    starts, final = [], {}
     for s in steps:
-        w = np.asarray((initial or {}).get(s, np.zeros(dim)), dtype=float).copy()
+        w = np.asarray((initial or {}).get(s, np.zeros(dim)), dtype=float)
         windows = int((prior_windows or {}).get(s, 0))
         with np.errstate(over="ignore", invalid="ignore"):
-            for r in (r for r in maps if r.step == s):
-                starts[(int(r.chunk), s)] = w.tolist()
-                w = np.asarray(r.m).reshape(dim, dim) @ w + np.asarray(r.c)
-                windows += int(r.windows)
+            for r in (r for r in top if r.step == s):
+                starts.append((r.chunk, s, w.tolist(), None, None))
+                w = w + np.asarray(r.d).reshape(dim, dim) @ w + np.asarray(r.c)
+                windows += r.windows
         final[s] = (w, windows)
-    replay = rows.groupBy("chunk").applyInPandas(
-        lambda pdf: _replay_chunk(pdf, starts, steps, dim), REPLAY_SCHEMA)
+    passed = spark.createDataFrame(starts, START_SCHEMA)
+    for level in reversed(levels):
+        passed = written_once(level.groupBy(group).cogroup(passed.groupBy(F.col("chunk").alias("group")))
+                              .applyInPandas(_pass_weights, START_SCHEMA), "online_regression", "starts")
+    pieces = levels[0].select("chunk", "piece", "step").join(passed, ["chunk", "step"])
+    replay = (rows.groupBy("chunk", "piece").cogroup(pieces.groupBy("chunk", "piece"))
+              .applyInPandas(_replay, REPLAY_SCHEMA))
+    large = passed.where("chunk % 2 = 1").select(
+        F.lit("weights").alias("kind"), F.lit(None).cast("long").alias("line_id"), "window", "step",
+        F.lit(None).cast("double").alias("label"), F.lit(None).cast("double").alias("prediction"),
+        F.col("after").alias("weights"))
     seconds = F.col("window") * F.lit(window_seconds)
-    replay = replay.withColumn("window_start", F.timestamp_seconds(seconds)).drop("window")
-    return replay, final
+    return replay.unionByName(large).withColumn("window_start", F.timestamp_seconds(seconds)).drop("window"), final
 
 
 def store_replay(replay: DataFrame, out_dir: str) -> DataFrame:

@@ -28,3 +28,32 @@ def test_eigenfaces_match_numpy(spark, data_root):
     want = np.linalg.svd(x, compute_uv=False)[:10]
     got = portraits.portrait_eigenfaces(spark, root).orderBy("component").collect()
     assert np.allclose([r.singular_value for r in got], want[: len(got)], rtol=1e-5)
+
+
+def test_area_resize_averages_every_box():
+    rng = np.random.default_rng(1)
+    image = rng.integers(0, 256, (64, 37), dtype=np.uint8)
+    out = _to_grey_resized(64, 37, 1, image.tobytes(), 50, 50).reshape(50, 50)
+    for i, j in ((0, 0), (7, 30), (31, 12), (49, 49)):
+        top, left = i * 64 // 50, j * 37 // 50
+        box = image[top:max((i + 1) * 64 // 50, top + 1), left:max((j + 1) * 37 // 50, left + 1)]
+        assert np.isclose(out[i, j], box.mean())
+
+
+def test_projection_matches_numpy(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    faces = spark.read.parquet(f"{root}/faces.parquet").where("image.data IS NOT NULL").orderBy("face_id").collect()
+    pixels = []
+    for r in faces:
+        image = np.frombuffer(r.image.data, np.uint8).reshape(r.image.height, r.image.width, -1).astype(float)
+        grey = image[:, :, 0] if image.shape[2] == 1 else image @ [0.114, 0.587, 0.299]
+        at = [[int((i + 0.5) * n / 50) for i in range(50)] for n in grey.shape]
+        pixels.append(grey[np.ix_(*at)].ravel())
+    centred = np.array(pixels) - np.mean(pixels, axis=0)
+    components = np.linalg.svd(centred, full_matrices=False)[2][:10]
+    components *= np.sign(components[np.arange(10), np.abs(components).argmax(axis=1)])[:, None]
+    scores = centred @ components.T
+    got = portraits.portrait_projection(spark, root).orderBy("face_id").collect()
+    assert [(r.face_id, r.person) for r in got] == [(r.face_id, r.person) for r in faces]
+    assert np.allclose([r.scores for r in got], scores, atol=1e-3)
+    assert np.allclose([r.residual for r in got], np.linalg.norm(centred - scores @ components, axis=1), atol=1e-3)

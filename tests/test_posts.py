@@ -15,6 +15,7 @@ EXACT = [
     (posts.newsgroup_tfidf_weights, posts.NEWSGROUP_TFIDF_WEIGHTS_SQL),
     (posts.tfidf_weight_range, posts.TFIDF_WEIGHT_RANGE_SQL),
     (posts.newsgroup_pair_similarity, posts.NEWSGROUP_PAIR_SIMILARITY_SQL),
+    (posts.newsgroup_word_count_baseline, posts.NEWSGROUP_WORD_COUNT_BASELINE_SQL),
 ]
 
 
@@ -55,3 +56,30 @@ def test_reloaded_text_model_scores_consistently(spark, data_root):
 
 def test_group_term_leaders_match_sql(spark, tables):
     assert_same(posts.post_group_term_leaders(spark, tables), posts.POST_GROUP_TERM_LEADERS_SQL, tables)
+
+
+def test_synonyms_are_ranked_by_cosine(spark, data_root):
+    rows = posts.word_embeddings_synonyms(spark, data_root + "/sf0.001").collect()
+    known = {r.term for r in posts.post_term_counts(spark, data_root + "/sf0.001").collect()}
+    assert {r.word for r in rows} | {r.synonym for r in rows} <= known and len({r.word for r in rows}) == 5
+    for word in {r.word for r in rows}:
+        found = sorted((r["rank"], r.similarity, r.synonym) for r in rows if r.word == word)
+        assert [rank for rank, _, _ in found] == list(range(1, 21)) and word not in {s for _, _, s in found}
+        assert all(1 + 1e-6 >= a[1] >= b[1] for a, b in zip(found, found[1:]))
+
+
+def test_document_vectors_cover_all_posts(spark, data_root):
+    rows = posts.post_document_vectors(spark, data_root + "/sf0.001").collect()
+    assert len(rows) == posts.posts(spark, data_root + "/sf0.001").count()
+    assert all(len(r.vector) == 100 for r in rows) and any(any(r.vector) for r in rows)
+
+
+def test_topics_name_ten_words_each(spark, data_root):
+    root = data_root + "/sf0.001"
+    rows = posts.post_topics(spark, root, max_iter=3).collect()
+    common = {r.term for r in posts.post_term_counts(spark, root).orderBy(F.desc("occurrences"), "term").limit(20).collect()}
+    assert not common & {r.term for r in rows}
+    for topic in range(10):
+        found = sorted((r["rank"], r.weight) for r in rows if r.topic == topic)
+        assert [rank for rank, _ in found] == list(range(1, 11))
+        assert all(a[1] >= b[1] > 0 for a, b in zip(found, found[1:])) and sum(w for _, w in found) < 1

@@ -103,10 +103,35 @@ def test_online_scan_does_not_depend_on_chunking(spark, data_root):
     from mlworks.streaming.signals import online_linear_scan
     root = os.path.join(data_root, "sf0.001")
     valid = signals.valid_signals(spark, root)
-    _, one = online_linear_scan(valid, [0.01], 100, max_chunk_rows=1_000_000)
-    _, many = online_linear_scan(valid, [0.01], 100, max_chunk_rows=3)
+    scans = [online_linear_scan(valid, [0.01], 100, max_chunk_rows=rows) for rows in (1_000_000, 3)]
+    (_, one), (_, many) = scans
     assert one[0.01][1] == many[0.01][1]
     assert np.allclose(one[0.01][0], many[0.01][0], rtol=1e-9, atol=1e-12)
+    whole, cut = ({(r.kind, r.line_id, r.window_start): r.weights or r.prediction for r in replay.collect()}
+                  for replay, _ in scans)
+    assert whole.keys() == cut.keys() and all(np.allclose(whole[k], cut[k], rtol=1e-7, atol=1e-9) for k in whole)
+
+
+def test_a_window_larger_than_a_chunk_is_summed_in_pieces(spark):
+    from mlworks.streaming.signals import online_linear_scan
+    rng = np.random.default_rng(3)
+    x, seconds = rng.normal(size=(300, 4)), np.repeat([5, 15, 25, 1000], [10, 250, 20, 20])
+    y = x @ [1.0, -2.0, 0.5, 3.0]
+    rows = [(i, float(y[i]), x[i].tolist(), int(seconds[i])) for i in range(300)]
+    valid = (spark.createDataFrame(rows, "line_id long, label double, features array<double>, at long")
+             .withColumn("received_at", F.timestamp_seconds("at")))
+    replay, final = online_linear_scan(valid, [0.1, 0.5], 4, max_chunk_rows=30)
+    stored = {(r.step, int(r.window_start.timestamp())): r.weights for r in replay.where("kind = 'weights'").collect()}
+    scored = {(r.step, r.line_id): r.prediction for r in replay.where("kind = 'row'").collect()}
+    assert len(scored) == 600 and len(stored) == 8
+    for step in (0.1, 0.5):
+        w = np.zeros(4)
+        for second in (5, 15, 25, 1000):
+            own = np.flatnonzero(seconds == second)
+            assert np.allclose([scored[step, i] for i in own], x[own] @ w)
+            w = w - step / len(own) * x[own].T @ (x[own] @ w - y[own])
+            assert np.allclose(stored[step, second // 10 * 10], w)
+        assert np.allclose(final[step][0], w) and final[step][1] == 4
 
 
 def test_event_lines_parse_in_a_stream(spark):

@@ -257,12 +257,12 @@ def bike_categorical_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _hash_split(df: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    parts = assign_parts(df, [0.8, 0.2], ["train", "test"], seed, ["instant"])
+    parts = written_once(assign_parts(df, [0.8, 0.2], ["train", "test"], seed, ["instant"]), "bike_split")
     return parts.where(F.col("part") == "train").drop("part"), parts.where(F.col("part") == "test").drop("part")
 
 
 def _score(name: str, model, test: DataFrame) -> tuple[DataFrame, tuple]:
-    scored = predict(model, test, "features").select("instant", "label", "prediction")
+    scored = written_once(predict(model, test, "features").select("instant", "label", "prediction"), "bike_scores", name)
     m = regression_metrics(scored, "label", "prediction").first()
     return scored.withColumn("model", F.lit(name)), (name, m.mse, m.mae, m.rmsle, int(m.out_of_domain))
 

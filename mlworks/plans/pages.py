@@ -23,7 +23,7 @@ from mlworks.operators.learners import (VEC, fit_forest_classifier, fit_gbt_clas
 from mlworks.operators.sampling import assign_parts
 from mlworks.operators.vectors import dimension_stats, standardize
 from mlworks.operators.linalg import fix_signs, principal_components
-from mlworks.session import shared_path
+from mlworks.session import shared_path, written_once
 from mlworks.sources.files import libsvm_lines
 from mlworks.sources.tables import PAGE_NUMERIC_COLUMNS, read_table
 
@@ -268,27 +268,21 @@ def page_split(spark: SparkSession, root: str, seed: int = 42) -> dict[str, tupl
 
     ``raw``: the 21 zero-filled numbers; ``scaled``: those standardised with
     training statistics; ``full``: scaled numbers plus the category block,
-    whose levels come from training rows.
+    whose levels come from training rows. The vectors are written once, so
+    that no fit or score parses the pages again.
     """
-    filled = filled_pages(spark, root)
-    parts = assign_parts(filled, [0.8, 0.2], ["train", "test"], seed, ["urlid"])
-    train = parts.where(F.col("part") == "train").drop("part").cache()
-    test = parts.where(F.col("part") == "test").drop("part")
-    levels = category_levels(train)
-    sets = {}
-    raw_tr = train.select("urlid", F.array(*[F.col(c) for c in PAGE_NUMERIC_COLUMNS]).alias("features"),
-                          F.col("label").cast("double").alias("label"), "alchemy_category")
-    raw_te = test.select("urlid", F.array(*[F.col(c) for c in PAGE_NUMERIC_COLUMNS]).alias("features"),
-                         F.col("label").cast("double").alias("label"), "alchemy_category")
-    stats = dimension_stats(raw_tr, "features")
-    sc_tr = standardize(raw_tr, "features", "scaled", stats=stats)
-    sc_te = standardize(raw_te, "features", "scaled", stats=stats)
-    block = F.array(*[F.when(F.col("alchemy_category") == F.lit(v), 1.0).otherwise(0.0) for v in levels])
-    sets["raw"] = (raw_tr.drop("alchemy_category"), raw_te.drop("alchemy_category"))
-    sets["scaled"] = tuple(d.select("urlid", F.col("scaled").alias("features"), "label") for d in (sc_tr, sc_te))
-    sets["full"] = tuple(d.select("urlid", F.concat("scaled", block).alias("features"), "label")
-                         for d in (sc_tr, sc_te))
-    return sets
+    parts = assign_parts(filled_pages(spark, root), [0.8, 0.2], ["train", "test"], seed, ["urlid"])
+    pages_read = written_once(parts.select(
+        "urlid", "part", "alchemy_category", F.col("label").cast("double").alias("label"),
+        F.array(*[F.col(c) for c in PAGE_NUMERIC_COLUMNS]).alias("raw")), "page_split", "pages")
+    train = pages_read.where("part = 'train'")
+    block = F.array(*[F.when(F.col("alchemy_category") == F.lit(v), 1.0).otherwise(0.0) for v in category_levels(train)])
+    scaled = standardize(pages_read, "raw", "scaled", stats=dimension_stats(train, "raw"))
+    vectors = written_once(scaled.select("urlid", "part", "label", "raw", "scaled", F.concat("scaled", block).alias("full")),
+                           "page_split", "vectors")
+    return {name: tuple(vectors.where(F.col("part") == part).select("urlid", F.col(name).alias("features"), "label")
+                        for part in ("train", "test"))
+            for name in ("raw", "scaled", "full")}
 
 
 def clip_features(df: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from mlworks.operators.ranking import top_k_per_group
 from mlworks.operators.sampling import assign_parts
 from mlworks.operators.vectors import (assign_clusters, matrix_shape, normalize, parse_labeled_lines,
                                        select_by_variance, standardize)
-from mlworks.session import shared_path
+from mlworks.session import shared_path, written_once
 from mlworks.sources.tables import read_table, stream_table
 from mlworks.streaming.signals import final_weights_frame, model_errors, run_online_regression, run_parse
 
@@ -228,7 +228,7 @@ def kmeans_cost_sweep(train: DataFrame, test: DataFrame, vec: str, settings: lis
 def signal_kmeans_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     """K-means cost on training and held-out feed vectors for k 2-20 and iterations up to 100."""
     valid = valid_signals(spark, root)
-    split = assign_parts(valid, [0.8, 0.2], ["train", "test"], 42, ["line_id"])
+    split = written_once(assign_parts(valid, [0.8, 0.2], ["train", "test"], 42, ["line_id"]), "signal_kmeans_k_sweep")
     train = split.where(F.col("part") == "train")
     test = split.where(F.col("part") == "test")
     settings = [(k, 20) for k in (2, 3, 4, 5, 10, 15, 20)] + [(5, it) for it in (1, 5, 10, 50, 100)]

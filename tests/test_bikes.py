@@ -168,3 +168,31 @@ def test_categorical_tree_ignores_how_categories_are_coded(spark):
     unseen = spark.createDataFrame([(1, 99, 0.0), (2, None, 1.0)], "id int, day int, wind double")
     model = fit_categorical_tree(frame, ["day"], ["wind"], "cnt")
     assert model.transform(unseen).where("prediction IS NOT NULL").count() == 2
+
+
+def test_log_target_regression_matches_numpy(spark, tables):
+    got = bikes.bike_log_target_regression(spark, tables).first()
+    hours = [h for h in _hours(tables) if h["cnt"] > 0]
+    x = np.array([[1.0] + [float(h[t]) for t in bikes.SUMMARY_TERMS] for h in hours])
+    y = np.array([float(h["cnt"]) for h in hours])
+    test = np.array([h["instant"] % 5 == 0 for h in hours])
+    beta, *_ = np.linalg.lstsq(x[~test], np.log(y[~test]), rcond=None)
+    restored = np.exp(x[test] @ beta)
+    assert got.test_rows == test.sum()
+    assert np.isclose(got.rmse, np.sqrt(np.mean((restored - y[test]) ** 2)), rtol=1e-5)
+    assert np.isclose(got.rmsle, np.sqrt(np.mean((np.log1p(restored) - np.log1p(y[test])) ** 2)), rtol=1e-5)
+
+
+def test_penalties_shrink_coefficients(spark, data_root):
+    rows = {r.model: r for r in bikes.bike_ridge_and_lasso(spark, os.path.join(data_root, "sf0.001")).collect()}
+    assert set(rows) == {"ridge", "lasso", "elastic_net"}
+    assert rows["lasso"].nonzero_coefficients <= rows["ridge"].nonzero_coefficients
+    assert rows["lasso"].l1_norm <= rows["ridge"].l1_norm
+
+
+def test_described_trees_have_the_stated_size(spark, data_root):
+    rows = {r.model: r for r in bikes.bike_tree_description(spark, os.path.join(data_root, "sf0.001")).collect()}
+    assert [rows[m].num_trees for m in ("tree", "forest", "gbt")] == [1, 20, 10]
+    for r in rows.values():
+        splits, leaves = r.rules.count("  If "), r.rules.count("Predict:")
+        assert r.max_depth <= 5 and leaves == splits + r.num_trees and r.num_nodes == splits + leaves

@@ -50,3 +50,19 @@ def test_tree_ensembles_rank_held_out_pages(spark, data_root):
     for name in ("forest_score", "boosted_score"):
         assert scored.where(~F.col(name).between(0, 1)).count() == 0
         assert binary_auc(scored, "label", name).first().auc_roc > 0.6
+
+
+def test_classifier_sweep_fits_better_with_depth(spark, mid):
+    rows = {(r.model, r.param, r.value): r for r in pages.page_classifier_sweep(spark, mid).collect()}
+    assert len(rows) == 32 and all(0 <= a <= 1 for r in rows.values() for a in (r.train_auc, r.test_auc) if a is not None)
+    for impurity in ("gini", "entropy"):
+        areas = [rows[f"tree_{impurity}", "depth", float(d)].train_auc for d in (1, 3, 10)]
+        assert areas == sorted(areas) and areas[0] > 0.5
+    same = [rows["logistic_gd", p, v] for p, v in (("iterations", 10.0), ("step", 1.0))]
+    assert abs(same[0].test_auc - same[1].test_auc) < 1e-9
+
+
+def test_network_scores_all_held_out_pages(spark, mid):
+    row = pages.page_mlp_classifier(spark, mid).first()
+    held_out = pages.page_split(spark, mid)["full"][1].count()
+    assert row.test_rows == held_out and row.layers.endswith("-5-4-2") and row.auc_roc > 0.5

@@ -83,3 +83,10 @@ def test_topics_name_ten_words_each(spark, data_root):
         found = sorted((r["rank"], r.weight) for r in rows if r.topic == topic)
         assert [rank for rank, _ in found] == list(range(1, 11))
         assert all(a[1] >= b[1] > 0 for a, b in zip(found, found[1:])) and sum(w for _, w in found) < 1
+
+
+def test_last_parameter_value_wins(spark, data_root):
+    rows = {r.param: r for r in posts.param_map_override_fit(spark, data_root + "/sf0.001").collect()}
+    assert rows["maxIter"].value == "30" and rows["maxIter"].overridden
+    assert rows["threshold"].value == "0.55" and rows["threshold"].overridden
+    assert rows["probabilityCol"].value == "my_probability" and not rows["tol"].overridden

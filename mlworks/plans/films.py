@@ -8,7 +8,8 @@ rating per user and catalog film).
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -634,15 +635,6 @@ SELECT film_id, rank, similar_film_id, cosine FROM (
 
 # ---------------------------------------------------------------- clean table store
 
-# Hash buckets of user_id that partition the stored tables; a merge rewrites
-# only the buckets its batch touches.
-STORE_BUCKETS = 64
-
-
-def _bucket():
-    return F.pmod(F.xxhash64(F.col("user_id")), F.lit(STORE_BUCKETS)).cast("int").alias("bucket")
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -650,68 +642,42 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_rating_batch(spark: SparkSession, batch: DataFrame, catalog: DataFrame, store: str) -> DataFrame:
-    """Merge a batch of raw rating events into the clean table under ``store``; returns it.
-
-    Usable events not stored yet are appended to ``events``; unusable ones
-    not quarantined yet go to ``quarantine`` with their reason. The clean rows
-    of every user bucket the batch touched are recomputed from the stored
-    events and replace those buckets only (dynamic partition overwrite), so a
-    rerun of the same batch changes nothing and batches can arrive in any
-    order: newest event wins per (user, film).
+    """Merge a batch of raw rating events into ``store``; returns the clean table as it stands then.
+
+    The batch's distinct usable events are appended to ``events``, unusable
+    ones not seen before to ``quarantine`` with their reason. Files of earlier
+    batches stay as they are, so a merge costs what its batch costs; events
+    are matched up when the table is read. A rerun changes nothing, and
+    batches can come in any order.
     """
-    events_dir, quarantine_dir, clean_dir = f"{store}/events", f"{store}/quarantine", f"{store}/clean"
-    clean_new, bad = clean_ratings(batch, catalog)
-    keys = ["user_id", "film_id", "rating", "rated_at"]
-    known = catalog.select("film_id").distinct()
     usable = (batch.distinct().where(F.col("rating").between(1, 5))
-              .join(known, "film_id", "left_semi").select(*keys, _bucket()))
-    # Stage the batch first: later steps compare it with the stored tables,
-    # and the staged copy keeps that comparison valid if a task is retried.
-    stage = f"{store}/staging/{uuid.uuid4().hex}"
-    usable.write.parquet(f"{stage}/usable")
-    bad.write.parquet(f"{stage}/quarantine")
-    staged = spark.read.parquet(f"{stage}/usable")
-    staged_bad = spark.read.parquet(f"{stage}/quarantine")
-    touched = [r.bucket for r in staged.select("bucket").distinct().collect()]
-    fresh = staged
-    if _exists(spark, events_dir):
-        fresh = staged.join(spark.read.parquet(events_dir).select(*keys), keys, "left_anti")
-    if _exists(spark, quarantine_dir):
-        seen = spark.read.parquet(quarantine_dir).select(*[F.col(c).alias(f"__q_{c}") for c in [*keys, "reason"]])
-        same = [F.col(c).eqNullSafe(F.col(f"__q_{c}")) for c in [*keys, "reason"]]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        staged_bad = staged_bad.join(seen, cond, "left_anti")
-    # Rows compared with the stored tables are staged once more before they
-    # are appended, so the comparison is never re-run against the grown store.
-    if fresh is not staged:
-        fresh.select(*keys, "bucket").write.parquet(f"{stage}/new/events")
-        fresh = spark.read.parquet(f"{stage}/new/events")
-    if _exists(spark, quarantine_dir):
-        staged_bad.write.parquet(f"{stage}/new/quarantine")
-        staged_bad = spark.read.parquet(f"{stage}/new/quarantine")
-    fresh.select(*keys, "bucket").write.mode("append").partitionBy("bucket").parquet(events_dir)
-    staged_bad.write.mode("append").parquet(quarantine_dir)
-    if touched:
-        events = spark.read.parquet(events_dir).where(F.col("bucket").isin(touched))
-        rebuilt = latest_per_pair(events, "bucket").select(
-            "user_id", "film_id", "rating", "rated_at", "num_events", "bucket")
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rebuilt.write.mode("overwrite").partitionBy("bucket").parquet(clean_dir)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    if not _exists(spark, clean_dir):
-        return clean_new.limit(0)
-    return spark.read.parquet(clean_dir).select("user_id", "film_id", "rating", "rated_at", "num_events")
+              .join(catalog.select("film_id").distinct(), "film_id", "left_semi"))
+    usable.select("user_id", "film_id", "rating", "rated_at").write.mode("append").parquet(f"{store}/events")
+    bad = clean_ratings(batch, catalog)[1]
+    if _exists(spark, f"{store}/quarantine"):
+        seen = spark.read.schema(bad.schema).parquet(f"{store}/quarantine").alias("seen")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in bad.columns]
+        bad = bad.alias("new").join(seen, reduce(and_, same), "left_anti")
+    bad.write.mode("append").parquet(f"{store}/quarantine")
+    return stored_ratings(spark, store)
+
+
+def stored_ratings(spark: SparkSession, store: str) -> DataFrame:
+    """The clean table of a store: the newest event of each (user, film), events merged twice counted once."""
+    return latest_per_pair(spark.read.parquet(f"{store}/events").distinct())
+
+
+def compact_rating_store(spark: SparkSession, store: str, target: str) -> None:
+    """Write ``store`` without repeated events and small files to the new folder ``target``."""
+    for table in ("events", "quarantine"):
+        spark.read.parquet(f"{store}/{table}").distinct().write.parquet(f"{target}/{table}")
 
 
 def ratings_clean_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load the raw rating events into a fresh clean-table store and return the clean table."""
+    """Load the raw rating events into a fresh store, write its clean table and return it."""
     store = shared_path(spark, "ratings_clean_load", fresh=True)
-    return merge_rating_batch(spark, raw_ratings(spark, root), films(spark, root), store)
+    clean = merge_rating_batch(spark, raw_ratings(spark, root), films(spark, root), store)
+    return written_once(clean, "ratings_clean_load", "clean")
 
 
 # ---------------------------------------------------------------- models on the clean table

@@ -33,6 +33,24 @@ def test_clean_load_rerun_and_batches(spark, data_root):
     quarantined = spark.read.parquet(f"{store}/quarantine")
     assert quarantined.count() == quarantined.distinct().count()
     assert quarantined.where(F.col("reason").isNull()).count() == 0
+    films.compact_rating_store(spark, store, f"{store}-compact")
+    assert_same(films.stored_ratings(spark, f"{store}-compact"), films.CLEAN_RATINGS_SQL, root)
+    assert spark.read.parquet(f"{store}-compact/quarantine").count() == quarantined.count()
+
+
+def test_a_later_batch_leaves_stored_files_alone(spark, small):
+    store = tempfile.mkdtemp(prefix="store-")
+    raw, catalog = films.raw_ratings(spark, small), films.films(spark, small)
+
+    def stored():
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+                for d, _, files in os.walk(store) for f in files if f.endswith(".parquet")}
+
+    films.merge_rating_batch(spark, raw.where("user_id % 10 != 0"), catalog, store)
+    before = stored()
+    merged = films.merge_rating_batch(spark, raw.where("user_id % 10 = 0"), catalog, store)
+    assert before.items() < stored().items()
+    assert_same(merged, films.CLEAN_RATINGS_SQL, small)
 
 
 def test_recommendations_laws(spark, small):

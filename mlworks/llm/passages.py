@@ -206,7 +206,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     The document with the smallest ``doc_id`` keeps a passage. All other text
     and all columns stay; ``n_chars``, where there is one, follows the text.
-    Documents of which nothing is left go.
+    Documents of which nothing but white space is left go.
     """
     copies = (repeated_passages(docs).where("doc_id != first_doc_id")
               .groupBy(F.col("doc_id").alias("__id")).agg(F.collect_list(F.struct("start", "end")).alias("__spans")))
@@ -220,7 +220,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
             batch = batch.set_column(names.index("text"), "text", pa.array(texts, batch.schema.field("text").type))
             yield batch.drop_columns(["__id"])
 
-    cut = joined.mapInArrow(run, joined.drop("__id").schema).where("__spans IS NULL OR trim(text) != ''")
+    cut = joined.mapInArrow(run, joined.drop("__id").schema).where(F.col("__spans").isNull() | F.col("text").rlike(r"[^ \t\n\r\x0B\f]"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("__spans").isNull(), F.col("n_chars"))
                              .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))

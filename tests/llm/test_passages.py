@@ -87,6 +87,13 @@ def test_each_passage_is_kept_once(spark):
     assert all(r.n_chars == len(r.text or "") for r in got.values())
 
 
+def test_a_copy_after_a_line_break_goes_too(spark):
+    passage = " ".join(f"w{i}" for i in range(60))  # made up for the test
+    rows = [(1, passage, 0, "x"), (2, f"\n\t{passage}\n", 0, "x"), (3, "\n", 0, "x"), (4, None, 0, "x")]
+    kept = passages.drop_repeated_passages(spark.createDataFrame(rows, DOCS))
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: passage, 3: "\n", 4: None}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], DOCS)
     assert passages.repeated_passages(empty).collect() == []

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -18,6 +19,7 @@ from mlworks.session import ship_package, table_path
 
 MIN_IMPORTANCE = 0.5
 MIN_PAGES = 8
+COUNTED_AT_ONCE = 200_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -43,11 +45,14 @@ MAIN_TAGS = frozenset(("article", "main"))
 
 
 class Branch:
-    """An open element: its place in the style tree and whether text below it counts."""
+    """An open element: its place in the style tree, whether it is template, and the main element it is in.
+
+    ``main`` numbers the outermost ``article`` or ``main`` element; 0 is outside.
+    """
 
     __slots__ = ("tag", "node", "template", "main")
 
-    def __init__(self, tag: str, node: int, template: bool, main: bool):
+    def __init__(self, tag: str, node: int, template: bool, main: int):
         self.tag, self.node, self.template, self.main = tag, node, template, main
 
 
@@ -60,7 +65,7 @@ def walk(html: str) -> Iterator[tuple[str | None, list[Branch], bool]]:
     left out, so that pages of one template share nodes. Unclosed
     paragraphs, items and cells end where the next one begins.
     """
-    open_branches = [Branch("", 0, False, False)]
+    open_branches = [Branch("", 0, False, 0)]
     at = 0
     for match in _TOKEN.finditer(html):
         if match.start() > at:
@@ -81,7 +86,7 @@ def walk(html: str) -> Iterator[tuple[str | None, list[Branch], bool]]:
                 if tag in ("li", "dt", "dd", "tr", "td", "th"):
                     _close(open_branches, {"td", "th", tag} if tag in ("td", "th", "tr") else {tag, "dt", "dd"} - (
                         set() if tag in ("dt", "dd") else {"dt", "dd"}), frozenset(("ul", "ol", "dl", "table")))
-                open_branches.append(_branch(open_branches[-1], tag, match[4] or ""))
+                open_branches.append(_branch(open_branches[-1], tag, match[4] or "", at))
     if at < len(html):
         yield html[at:], open_branches, False
 
@@ -96,51 +101,71 @@ def _close(open_branches: list[Branch], tags: set[str], within: frozenset[str])
             return
 
 
-def _branch(parent: Branch, tag: str, attributes: str) -> Branch:
+def _branch(parent: Branch, tag: str, attributes: str, at: int) -> Branch:
     names = " ".join(value.strip("\"'").lower() for _, value in _NAMES.findall(attributes)) if attributes else ""
     words = set(re.split(r"[^a-z]+", names)) if names else set()
-    main = parent.main or tag in MAIN_TAGS or "main" in words
+    main = parent.main or (at if tag in MAIN_TAGS or "main" in words else 0)
     template = (parent.template or tag in TEMPLATE_TAGS or tag == "header" and not main
                 or bool(words & TEMPLATE_NAMES) and tag not in MAIN_TAGS and tag != "body")
     node = xxhash.xxh3_64_intdigest(f"{parent.node}/{tag} {re.sub('[0-9]+', '', names)}") >> 1
     return Branch(tag, node, template, main)
 
 
-def page_nodes(html: str) -> dict[int, int]:
-    """For each style-tree node of a page outside its main element: a hash of the text below it."""
-    texts: dict[int, list[str]] = defaultdict(list)
-    for text, branches, _ in walk(html):
-        if text and not text.isspace() and not branches[-1].main:
-            for branch in branches[1:]:
-                texts[branch.node].append(text)
-    return {node: xxhash.xxh3_64_intdigest(" ".join(" ".join(parts).split())) >> 1 for node, parts in texts.items()}
+def page_blocks(html: str) -> Iterator[tuple[Branch, str]]:
+    """Each block of text outside template branches, with the element that holds it."""
+    line: list[str] = []
+    holder = None
+    for text, branches, _ in chain(walk(html), [(None, [], False)]):
+        if text is not None:
+            if not branches[-1].template:
+                holder = branches[-1]
+                line.append(text)
+        elif line:
+            block = " ".join(unescape("".join(line)).split())
+            line.clear()
+            if block:
+                yield holder, block
+
 
+def _leaf(node: int, text: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{node} {text}".encode("utf-8", "replace")) >> 1
 
-def main_text(html: str, unimportant: frozenset[int] = frozenset()) -> str:
-    """The page's main text, one line a block.
 
-    Template branches and ``unimportant`` nodes are left out. If the page has
-    an ``article`` or ``main`` element with text, only that counts.
+def page_leaves(html: str) -> Iterator[tuple[int, bool, int]]:
+    """``(node, whole, content)`` for the style-tree nodes of a page that hold text.
+
+    One row stands for all text of the node and how it is divided into
+    blocks, so both content and presentation count; the others for each
+    different block.
     """
-    blocks: list[tuple[bool, list[str]]] = []
-    line: list[str] = []
-    main = False
+    blocks: dict[int, list[str]] = defaultdict(list)
+    for holder, text in page_blocks(html):
+        blocks[holder.node].append(text)
+    for node, texts in blocks.items():
+        yield node, True, _leaf(node, "\n".join(texts))
+        for text in set(texts):
+            yield node, False, _leaf(node, text)
 
-    def end() -> None:
-        if line:
-            blocks.append((main, line.copy()))
-            line.clear()
 
-    for text, branches, _ in walk(html):
-        if text is None:
-            end()
-        elif not branches[-1].template and (branches[-1].main or not any(b.node in unimportant for b in branches)):
-            main = branches[-1].main
-            line.append(text)
-    end()
-    texts = [(inside, " ".join(unescape("".join(parts)).split())) for inside, parts in blocks]
-    chosen = [text for inside, text in texts if inside and text] or [text for _, text in texts if text]
-    return "\n".join(chosen)
+def main_text(html: str, unimportant: frozenset[int] | None = None) -> str:
+    """The page's main text, one line a block.
+
+    Template branches and the ``unimportant`` leaves of the site's tree are
+    left out. Where there is no tree, or it would leave nothing, ``article``
+    and ``main`` elements are a hint: only they count, unless the text outside
+    is longer than the longest of them.
+    """
+    blocks = list(page_blocks(html))
+    if unimportant is not None:
+        important = [text for holder, text in blocks if _leaf(holder.node, text) not in unimportant]
+        if important:
+            return "\n".join(important)
+    sizes: Counter = Counter()
+    for holder, text in blocks:
+        sizes[holder.main] += len(text)
+    outside = sizes.pop(0, 0)
+    hinted = bool(sizes) and max(sizes.values()) >= outside
+    return "\n".join(text for holder, text in blocks if holder.main or not hinted)
 
 
 def _host(url: Column) -> Column:
@@ -149,35 +174,49 @@ def _host(url: Column) -> Column:
 
 def unimportant_nodes(pages: DataFrame, min_importance: float = MIN_IMPORTANCE,
                       min_pages: int = MIN_PAGES) -> DataFrame:
-    """``(host, nodes)``: the style-tree nodes of each host whose content hardly varies.
+    """``(host, nodes)``: the leaves of each host's style tree that hold template text.
 
     All pages of a host are merged into one tree. A node's importance is the
-    entropy of its content over the pages that have it, from 0 (always the
-    same) to 1 (always different). Nodes on fewer than ``min_pages`` pages
-    are left alone. Counts are summed before and after the shuffle, so a host
-    with a third of all pages is no burden.
+    entropy of its content and presentation over the pages that have it, from
+    0 (always the same) to 1 (always different). The texts repeated in an
+    unimportant node are template, and so is a text that alone makes a node
+    unimportant, whatever stands beside it. A text on fewer than ``min_pages``
+    pages never is. Hosts with fewer pages have no row. Counts are summed
+    before and after the shuffle, so a host with a third of all pages is no
+    burden.
     """
     ship_package(pages.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
         for batch in batches:
-            counts: Counter = Counter()
             for host, html in zip(batch.column("host").to_pylist(), text_bytes(batch.column("html"))):
-                counts.update((host, *node) for node in page_nodes(html.decode("utf-8", "replace")).items())
-            hosts, nodes, contents = zip(*counts) if counts else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(nodes, pa.int64()), pa.array(contents, pa.int64()),
-                 pa.array(counts.values(), pa.int64())], names=["host", "node", "content", "n"])
-
-    contents = (pages.select(_host(F.col("url")).alias("host"), "html")
-                .mapInArrow(run, "host string, node long, content long, n long")
-                .groupBy("host", "node", "content").agg(F.sum("n").alias("n")))
-    pages_with = F.sum("n")
-    entropy = F.log(pages_with) - F.sum(F.col("n") * F.log("n")) / pages_with
-    return (contents.groupBy("host", "node")
-            .agg(pages_with.alias("pages"), (entropy / F.log(pages_with)).alias("importance"))
-            .where((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
-            .groupBy("host").agg(F.collect_list("node").alias("nodes")))
+                counts.update((host, *leaf) for leaf in page_leaves(html.decode("utf-8", "replace")))
+                if len(counts) > COUNTED_AT_ONCE:
+                    yield _count_batch(counts)
+                    counts.clear()
+        if counts:
+            yield _count_batch(counts)
+
+    n_log_n = F.col("n") * F.log("n")
+    repeated = F.when(~F.col("whole") & (F.col("n") >= min_pages), F.struct("content", n_log_n.alias("weight")))
+    limit = (1 - min_importance) * F.col("pages") * F.log("pages")
+    return (pages.select(_host(F.col("url")).alias("host"), "html")
+            .mapInArrow(run, "host string, node long, whole boolean, content long, n long")
+            .groupBy("host", "node", "whole", "content").agg(F.sum("n").alias("n"))
+            .groupBy("host", "node")
+            .agg(F.sum(F.when(F.col("whole"), F.col("n"))).alias("pages"),
+                 F.sum(F.when(F.col("whole"), n_log_n)).alias("same"), F.collect_list(repeated).alias("texts"))
+            .where(F.col("pages") >= min_pages)
+            .select("host", F.filter("texts", lambda t: F.greatest("same", t["weight"]) > limit)["content"].alias("nodes"))
+            .groupBy("host").agg(F.flatten(F.collect_list("nodes")).alias("nodes")))
+
+
+def _count_batch(counts: Counter) -> pa.RecordBatch:
+    kinds = (pa.string(), pa.int64(), pa.bool_(), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(c, k) for c, k in zip(zip(*counts), kinds)), pa.array(counts.values(), pa.int64())],
+        names=["host", "node", "whole", "content", "n"])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -185,7 +224,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
     styles and reader comments go, by what their elements are called or by
-    the site's style tree. Character references are decoded, and white space
+    the site's style tree, inside articles as well. Character references are decoded, and white space
     within a block becomes one space. A null or empty page gives an empty
     text; pages without a readable URL count as one site.
     """
@@ -196,7 +235,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.decode("utf-8", "replace"), frozenset(found or ()))
+            texts = [main_text(html.decode("utf-8", "replace"), None if found is None else frozenset(found))
                      for html, found in zip(text_bytes(batch.column("html")), batch.column("__nodes").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              names=["page_id", "url", "text"])

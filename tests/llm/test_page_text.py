@@ -39,6 +39,23 @@ def test_site_template_is_removed(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_the_style_tree_decides_inside_and_outside_articles(spark):
+    # Made up for the test: template text without a telling name in articles, and teasers marked up as articles.
+    story = ("<article><p>Story {0} begins.</p><div class=x><p>Read us daily</p></div><p>It ends {0}.</p>"
+             "<p>All our stories are true.</p></article>")
+    teasers = ("<article><p>Teaser</p></article><article><p>Another</p></article>"
+               "<div><p>The long text number {0} stands outside.</p></div>")
+    rows = [(i, "http://a.example/", story.format(i), None, None) for i in range(20)]
+    rows += [(100 + i, "http://b.example/", teasers.format(i), None, None) for i in range(20)]
+    rows += [(200, "http://c.example/", teasers.format(0), None, None)]
+    rows += [(300 + i, "http://d.example/", story.format(max(i, 20)), None, None) for i in range(30)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(got[i] == f"Story {i} begins.\nIt ends {i}." for i in range(20))
+    assert all(got[100 + i] == f"The long text number {i} stands outside." for i in range(20))
+    assert got[200].endswith("The long text number 0 stands outside.")
+    assert got[300].startswith("Story 20 begins.") and got[329].startswith("Story 29 begins.")  # copies keep their text
+
+
 def test_articles_of_crawled_pages(spark, data_root):
     import re
     from html import unescape

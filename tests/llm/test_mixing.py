@@ -31,6 +31,10 @@ def test_no_source_is_a_block_off(weights):
     assert deviation(weights, 30) < 1
 
 
+def test_no_source_is_a_block_off_after_many_slots():
+    assert deviation([9.5, *[1.0] * 19], 5000) < 1
+
+
 def test_weights_must_be_positive(spark):
     with pytest.raises(ValueError):
         list(mixing.schedule([("a", 0.0, 1)]))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mlworks.llm.mixing import mixed_documents
-from mlworks.llm.packing import pack_documents, packed_places
+from mlworks.llm.mixing import placed_documents
+from mlworks.llm.packing import packed_in_order
 from mlworks.llm.passages import drop_repeated_passages
 from mlworks.llm.quality import drop_low_quality
 from mlworks.llm.scratch import SavedTable
@@ -30,13 +30,13 @@ def keep_passages_once(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_at_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in an order that keeps every source at its target weight."""
-    return mixed_documents(docs)
+    """All documents with their slot and place in an order that keeps every source at its target weight."""
+    return placed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 4096 tokens."""
-    return packed_places(pack_documents(docs, tokenizer_definition()))
+    """The place of every piece of every document in sequences of 4096 tokens, which follow the mixed order."""
+    return packed_in_order(docs, tokenizer_definition(), ["slot", "place"])
 
 
 STAGES = [

@@ -166,7 +166,8 @@ def token_pieces(docs: DataFrame, definition: str, length: int = SEQUENCE_LENGTH
                  end_id: int = END_ID) -> DataFrame:
     """Every document's ids and ``end_id``, cut only where they exceed ``length``.
 
-    ``shard`` and ``rank`` number the pieces of each length within a task.
+    ``shard`` and ``rank`` number the pieces of each length within a task, and
+    ``position`` all pieces in the order of the rows.
     """
     ship_package(docs.sparkSession)
     end, step = end_mark(end_id), length * ID_BYTES
@@ -174,6 +175,7 @@ def token_pieces(docs: DataFrame, definition: str, length: int = SEQUENCE_LENGTH
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId()
         seen = [0] * (length + 1)
+        position = shard << 40
         for batch in batches:
             rows = []
             size = 0
@@ -183,8 +185,9 @@ def token_pieces(docs: DataFrame, definition: str, length: int = SEQUENCE_LENGTH
                 for piece, start in enumerate(range(0, len(ids), step)):
                     part = ids[start:start + step]
                     n = len(part) // ID_BYTES
-                    rows.append((doc_id, piece, start // ID_BYTES, n, shard, seen[n], part))
+                    rows.append((doc_id, piece, start // ID_BYTES, n, shard, seen[n], position, part))
                     seen[n] += 1
+                    position += 1
                     size += len(part)
                 if size > 1 << 24:
                     yield _piece_batch(rows)
@@ -194,12 +197,12 @@ def token_pieces(docs: DataFrame, definition: str, length: int = SEQUENCE_LENGTH
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(run, "doc_id long, piece int, start long, length long, "
-                             "shard int, rank long, ids binary"))
+                             "shard int, rank long, position long, ids binary"))
 
 
 def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-              ("shard", pa.int32()), ("rank", pa.int64()), ("ids", pa.binary())]
+              ("shard", pa.int32()), ("rank", pa.int64()), ("position", pa.int64()), ("ids", pa.binary())]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), fields)],
                                       names=[name for name, _ in fields])
 
@@ -212,7 +215,8 @@ def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE_LENG
     id alone, repeated rows are packed once each, an empty table gives an
     empty result. Which piece goes where depends only on its length, so the
     packing is planned from one count per length, at most ``length`` numbers
-    however large the corpus. The pieces, with their ids, are written to the
+    however large the corpus. Pieces of equal length are handed out by
+    ``position``, in the order of the rows. The pieces, with their ids, are written to the
     shared folder, which makes their numbering final.
     """
     pieces = SavedTable(token_pieces(docs, definition, length, end_id), "pieces").df
@@ -221,7 +225,7 @@ def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE_LENG
     placement = Placement(plan_sequences(counts, length))
     before = Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = by_shard.select("shard", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    schema = ("doc_id long, piece int, start long, length long, ids binary, "
+    schema = ("doc_id long, piece int, start long, length long, position long, ids binary, "
               "sequence_id long, offset long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +235,7 @@ def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE_LENG
                    .append_column("offset", pa.array(offsets)))
 
     return (pieces.join(bases, ["shard", "length"])
-            .select("doc_id", "piece", "start", "length", "ids",
+            .select("doc_id", "piece", "start", "length", "position", "ids",
                     (F.col("base") + F.col("rank")).alias("rank"))
             .mapInArrow(run, schema))
 
@@ -241,7 +245,28 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     return packed_places(pack_documents(spark.read.parquet(table_path(folder, "documents")), tokenizer_definition()))
 
 
-def packed_places(packed: DataFrame) -> DataFrame:
+def packed_places(packed: DataFrame, *also: str) -> DataFrame:
     """The packing without the ids themselves, for which a checksum stands."""
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
-                         "sequence_id", "offset")
+                         "sequence_id", "offset", *also)
+
+
+def packed_in_order(docs: DataFrame, definition: str, order: list[str], length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The places of all pieces, with the sequences in the order that the columns ``order`` give the documents.
+
+    A sequence stands where its first piece, the longest, stands among all
+    pieces. Sequences are numbered in ranges, so no task sees all of them.
+    """
+    ordered = docs.select("doc_id", "text", *order).repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = SavedTable(packed_places(pack_documents(ordered, definition, length), "position"), "places").df
+    firsts = SavedTable(placed.where("offset = 0").select("sequence_id", "position")
+                        .repartitionByRange("position").sortWithinPartitions("position")
+                        .select("sequence_id", F.monotonically_increasing_id().alias("at")), "sequences").df
+    part = F.shiftright("at", 33)  # the id holds the partition above the row's number in it
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = (firsts.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+             .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")))
+    numbers = (firsts.withColumn("part", part).join(F.broadcast(bases), "part")
+               .select("sequence_id", (F.col("base") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))).alias("number")))
+    return (placed.join(numbers, "sequence_id").withColumn("sequence_id", F.col("number"))
+            .select(*[c for c in placed.columns if c != "position"]))

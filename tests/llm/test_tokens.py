@@ -122,3 +122,12 @@ def test_packing_is_whole_and_tight(spark, definition, whole_ids):
 
 def test_packing_an_empty_table(spark, definition):
     assert packing.pack_documents(spark.createDataFrame([], DOCS), definition).collect() == []
+
+
+def test_sequences_follow_the_order_of_the_documents(spark, definition):
+    rows = [(i, "word " * (60 + i % 3 * 10), i * 37 % 400) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, slot long").repartition(9)
+    got = packing.packed_in_order(docs, definition, ["slot"], 100).collect()
+    at = {r.sequence_id: r.doc_id * 37 % 400 for r in got if r.offset == 0}
+    assert sorted(at) == list(range(400)) and [at[n] for n in range(400)] == list(range(400))
+    assert packing.packed_in_order(docs.limit(0), definition, ["slot"], 100).collect() == []

@@ -36,7 +36,7 @@ def sparse_suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray] |
     """Suffixes kept for a text: hash of their first words, position, and words around those.
 
     Of any 25 neighbouring suffixes, the one with the smallest prefix hash is
-    kept, so texts that share a passage of 50 words keep the same suffix in
+    kept, the leftmost if a phrase repeats and hashes tie, so texts that share a passage of 50 words keep the same suffix in
     it. The 24 words on either side are kept as 16-bit hashes; 0 stands where
     the text ends or a smaller suffix takes over. Shorter texts keep none.
     """
@@ -51,8 +51,7 @@ def sparse_suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray] |
     np.cumsum(hashes * np.cumprod(powers)[:-1], out=sums[1:])
     size = len(words) - PREFIX_WORDS + 1
     prefixes = _mix((sums[PREFIX_WORDS:] - sums[:-PREFIX_WORDS]) * np.cumprod(inverse)[:size])
-    # In runs of equal words, every hash ties; the last bits then pick one suffix in 25.
-    order = (prefixes & ~np.uint64(31)) | (np.arange(size, dtype=np.uint64) % np.uint64(SIDE_WORDS + 1))
+    order = np.maximum(prefixes, 1)
     windows = np.lib.stride_tricks.sliding_window_view(order, SIDE_WORDS + 1)
     at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     short = np.zeros(len(words) + 2 * SIDE_WORDS, np.uint16)
@@ -62,7 +61,8 @@ def sparse_suffixes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray] |
     # A passage is compared at its own smallest suffix only, which every text that holds it has kept.
     near = np.zeros(size + 2 * SIDE_WORDS, np.uint64)
     near[SIDE_WORDS:-SIDE_WORDS] = order
-    larger = near[np.concatenate([left[:, ::-1], left + SIDE_WORDS + 1], axis=1)] > order[at][:, None]
+    own = order[at][:, None]
+    larger = np.concatenate([near[left[:, ::-1]] > own, near[left + SIDE_WORDS + 1] >= own], axis=1)
     larger = np.logical_and.accumulate(larger.reshape(len(at), 2, SIDE_WORDS), axis=2)
     sides = short[np.concatenate([left, right], axis=1)]
     sides *= np.concatenate([larger[:, 0, ::-1], larger[:, 1]], axis=1)

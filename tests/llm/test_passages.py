@@ -66,6 +66,20 @@ def test_spans_equal_all_windows(spark, monkeypatch, group_rows):
     assert all(r.first_doc_id <= r.doc_id for r in got) and len(got) > 100
 
 
+def test_passages_of_a_repeated_phrase(spark):
+    rng = random.Random(5)
+    text = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    docs = {}
+    for n in range(40):
+        phrase = text(rng.choice((1, 2, 3, 7, 20))).split()
+        passage = " ".join((phrase * 60)[:rng.randrange(50, 62)])
+        for copy in (0, 1):
+            docs[2 * n + copy] = f"{text(rng.randrange(40))} {passage} {text(rng.randrange(40))}"
+    rows = spark.createDataFrame([(i, t, len(t), "x") for i, t in docs.items()], DOCS)
+    got = {(r.doc_id, r.start, r.end, r.doc_id == r.first_doc_id) for r in passages.repeated_passages(rows).collect()}
+    assert got == plain_spans(docs) and len(got) == 80
+
+
 def _sorted_suffixes(docs):
     import pyarrow as pa
 

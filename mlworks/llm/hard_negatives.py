@@ -134,6 +134,7 @@ def _positives(rows: DataFrame, k: int, tile_rows: int) -> DataFrame:
 
     def heaps(scores: np.ndarray, asking: pa.Table, held: pa.Table) -> Iterator[Heaps]:
         others = asking.column("vec_id").to_numpy()[:, None] != held.column("vec_id").to_numpy()
+        others &= asking.column("label").to_numpy()[:, None] == held.column("label").to_numpy()
         row, column = best_columns(scores, others, k)
         yield row, np.zeros(len(row), np.int64), column, scores[row, column]
 

@@ -21,6 +21,7 @@ from mlworks.operators.learners import positive_score
 from mlworks.operators.profiling import text_length_stats
 from mlworks.operators.ranking import top_k_per_group
 from mlworks.operators.sampling import assign_parts
+from mlworks.operators.similarity import similar_documents
 from mlworks.operators.text import (STOP_WORDS, TERM_BUCKETS, bag_of_words, bucket_names, bucket_of,
                                     build_vocabulary, drop_rare_terms,
                                     find_synonyms, group_cosines, hashing_tf, sparse_entries, term_counts,
@@ -208,6 +209,41 @@ LEFT JOIN norms na ON na.g = x.g LEFT JOIN norms nb ON nb.g = y.g
 """
 
 
+def similar_posts(spark: SparkSession, root: str, min_cosine: float = 0.3) -> DataFrame:
+    """All pairs of posts with a TF-IDF cosine of at least ``min_cosine``, with their groups.
+
+    Copies of a text are compared once, in the name of the smallest
+    ``post_id``, and put back in afterwards.
+    """
+    toks = tokenized_posts(spark, root)
+    text = F.sha2(F.concat_ws(" ", "tokens"), 256).alias("text")
+    firsts = toks.groupBy(text).agg(F.min("post_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    members = written_once(toks.select("post_id", "newsgroup", text).join(firsts, "text")
+                           .select("post_id", "newsgroup", "first", "copies"), "similar_posts", "members")
+    originals = members.where("post_id = first")
+    weights = written_once(tfidf(toks, "post_id", "tokens").where("weight != 0")
+                           .join(originals.select("post_id"), "post_id", "left_semi"), "similar_posts", "weights")
+    copied = originals.where("copies > 1").join(weights.select("post_id"), "post_id", "left_semi")
+    pairs = similar_documents(weights, min_cosine).unionByName(
+        copied.select(F.col("post_id").alias("doc_a"), F.col("post_id").alias("doc_b"), F.lit(1.0).alias("cosine")))
+    a, b = (members.select(F.col("first").alias(f"doc_{side}"), F.struct("post_id", "newsgroup").alias(side)) for side in "ab")
+    low, high = F.least("a", "b"), F.greatest("a", "b")
+    return (pairs.join(a, "doc_a").join(b, "doc_b").where("doc_a != doc_b OR a.post_id < b.post_id")
+            .select(low["post_id"].alias("post_a"), high["post_id"].alias("post_b"),
+                    low["newsgroup"].alias("newsgroup_a"), high["newsgroup"].alias("newsgroup_b"), "cosine"))
+
+
+SIMILAR_POSTS_SQL = TFIDF_CTE + """,
+norms AS (SELECT post_id, sqrt(sum(weight * weight)) AS norm FROM weights GROUP BY post_id),
+dots AS (SELECT a.post_id AS post_a, b.post_id AS post_b, sum(a.weight * b.weight) AS dot
+         FROM weights a JOIN weights b ON a.term = b.term AND a.post_id < b.post_id GROUP BY ALL)
+SELECT post_a, post_b, p.newsgroup AS newsgroup_a, q.newsgroup AS newsgroup_b, dot / (m.norm * n.norm) AS cosine
+FROM dots JOIN norms m ON m.post_id = post_a JOIN norms n ON n.post_id = post_b
+JOIN posts p ON p.post_id = post_a JOIN posts q ON q.post_id = post_b
+WHERE m.norm > 0 AND n.norm > 0 AND dot / (m.norm * n.norm) >= 0.3
+"""
+
+
 # ------------------------------------------------------------------ models
 
 def _split_posts(df: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,7 @@ EXACT = [
     (posts.newsgroup_tfidf_weights, posts.NEWSGROUP_TFIDF_WEIGHTS_SQL),
     (posts.tfidf_weight_range, posts.TFIDF_WEIGHT_RANGE_SQL),
     (posts.newsgroup_pair_similarity, posts.NEWSGROUP_PAIR_SIMILARITY_SQL),
+    (posts.similar_posts, posts.SIMILAR_POSTS_SQL),
     (posts.newsgroup_word_count_baseline, posts.NEWSGROUP_WORD_COUNT_BASELINE_SQL),
 ]
 

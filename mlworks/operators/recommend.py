@@ -22,6 +22,7 @@ from mlworks.session import shared_root, written_once
 RATINGS_PER_BLOCK = 1_000_000
 USERS_PER_CELL = 20_000
 ITEMS_PER_CELL = 4_096
+USER_SHRINKAGES = (10.0, 30.0, 100.0, 300.0, 1000.0, 3000.0)
 
 
 def id_index(df: DataFrame, col: str, index: str) -> DataFrame:
@@ -98,6 +99,7 @@ class OffsetModel:
     user: str
     item: str
     weight: float
+    user_shrink: float
 
     def predict(self, pairs: DataFrame, out: str = "prediction") -> DataFrame:
         """Predicted ratings; pairs with an unknown user or item are dropped."""
@@ -161,39 +163,59 @@ def top_scores(users: DataFrame, items: DataFrame, user: str, item: str, k: int,
     return top_k_per_group(scored, [user], [F.desc("score"), F.asc(item)], k).select(user, "rank", item, "score")
 
 
+def _item_offsets(ratings: DataFrame, item: str, rating: str, mean: float, shrink: float) -> DataFrame:
+    return ratings.groupBy(item).agg((F.sum(F.col(rating) - mean) / (F.count(rating) + shrink)).alias("__b"))
+
+
+def _user_rests(ratings: DataFrame, items: DataFrame, user: str, item: str, rating: str, mean: float) -> DataFrame:
+    """Sum and number of what the item offsets leave unexplained of each user's ratings."""
+    return (ratings.join(items, item).groupBy(user)
+            .agg(F.sum(F.col(rating) - mean - F.col("__b")).alias("__sum"), F.count(rating).alias("__n")))
+
+
 def fit_offset_als(ratings: DataFrame, user: str = "user_id", item: str = "film_id", rating: str = "rating",
                    rank: int = 50, max_iter: int = 10, reg: float = 0.01, shrink: float = 10.0,
-                   weight: float | None = None) -> OffsetModel:
+                   user_shrink: float | None = None, weight: float | None = None) -> OffsetModel:
     """Explicit ALS on what item and user offsets leave unexplained.
 
     An offset is the mean difference from the overall mean rating, shrunk as
-    if ``shrink`` further ratings had none. The factors' part of the score is
-    scaled by ``weight``. Without a given weight, a tenth of the pairs is
-    kept from the fit, and the weight with the least squared error on them is
-    taken. Both factor tables are written to the shared folder.
+    if ``shrink`` further ratings (``user_shrink`` for users) had none. The
+    factors' part of the score is scaled by ``weight``. Unless both
+    ``user_shrink`` and ``weight`` are given, a tenth of the pairs is kept
+    from the fit, and the values with the least squared error on them are
+    taken; the offsets are then taken anew from all pairs. Both factor tables
+    are written to the shared folder.
     """
-    chosen = None
-    if weight is None:
-        parts = assign_parts(ratings, [0.9, 0.1], ["fit", "choose"], 271, [user, item])
-        ratings, chosen = (parts.where(F.col("part") == p).drop("part") for p in ("fit", "choose"))
     mean = ratings.agg(F.avg(rating)).first()[0] or 0.0
-    item_offsets = ratings.groupBy(item).agg((F.sum(F.col(rating) - mean) / (F.count(rating) + shrink)).alias("__b"))
-    less_items = ratings.join(item_offsets, item).withColumn("__rest", F.col(rating) - mean - F.col("__b"))
-    user_offsets = less_items.groupBy(user).agg((F.sum("__rest") / (F.count("__rest") + shrink)).alias("__c"))
-    rest = written_once(less_items.join(user_offsets, user).select(
-        user, item, (F.col("__rest") - F.col("__c")).alias("__rest")), "unexplained_ratings")
+    known, chosen = ratings, None
+    if weight is None or user_shrink is None:
+        parts = assign_parts(ratings, [0.9, 0.1], ["fit", "choose"], 271, [user, item])
+        known, chosen = (parts.where(F.col("part") == p).drop("part") for p in ("fit", "choose"))
+    items = _item_offsets(known, item, rating, mean, shrink)
+    users = _user_rests(known, items, user, item, rating, mean)
+    if chosen is not None:
+        open_part = F.col(rating) - mean - F.col("__b")
+        errors = chosen.join(items, item).join(users, user).agg(*[
+            F.sum(F.pow(open_part - F.col("__sum") / (F.col("__n") + s), 2)) for s in USER_SHRINKAGES]).first()
+        user_shrink = min(zip(errors, USER_SHRINKAGES))[1] if errors[0] is not None else USER_SHRINKAGES[-1]
+    offset = (F.col("__sum") / (F.col("__n") + user_shrink)).alias("__c")
+    rest = written_once(known.join(items, item).join(users.select(user, offset), user).select(
+        user, item, (F.col(rating) - mean - F.col("__b") - F.col("__c")).alias("__rest")), "unexplained_ratings")
     fitted = fit_als(rest, user, item, "__rest", rank, max_iter, reg)
     if chosen is not None:
-        seen = (fitted.predict(chosen, "__x").join(item_offsets, item).join(user_offsets, user)
+        seen = (fitted.predict(chosen, "__x").join(items, item).join(users.select(user, offset), user)
                 .withColumn("__rest", F.col(rating) - mean - F.col("__b") - F.col("__c")))
         cross, square = seen.agg(F.sum(F.col("__x") * F.col("__rest")), F.sum(F.col("__x") * F.col("__x"))).first()
         weight = min(max(cross / square, 0.0), 1.0) if square else 0.0
+        items = _item_offsets(ratings, item, rating, mean, shrink)
+        users = _user_rests(ratings, items, user, item, rating, mean)
+    none = F.array_repeat(F.lit(0.0), rank)
 
     def extended(factors: DataFrame, offsets: DataFrame, key: str, scale: float, *more) -> DataFrame:
-        scaled = F.transform("features", lambda x: x.cast("double") * scale)
-        return written_once(factors.join(offsets, key).select(
+        scaled = F.transform(F.coalesce("features", none), lambda x: x.cast("double") * scale)
+        return written_once(offsets.join(factors.select(key, F.col("features").cast("array<double>")), key, "left").select(
             key, F.concat(scaled, F.array(*more)).alias("features")), f"{key}_factors")
 
     one = F.lit(1.0)
-    return OffsetModel(extended(fitted.user_factors(), user_offsets, user, weight, F.col("__c") + mean, one),
-                       extended(fitted.item_factors(), item_offsets, item, 1.0, one, F.col("__b")), user, item, weight)
+    return OffsetModel(extended(fitted.user_factors(), users.select(user, offset), user, weight, F.col("__c") + mean, one),
+                       extended(fitted.item_factors(), items, item, 1.0, one, F.col("__b")), user, item, weight, user_shrink)

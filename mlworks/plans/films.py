@@ -28,7 +28,7 @@ from mlworks.operators.clustering import (centers_of, cluster_exemplars, cluster
                                           fit_bisecting_kmeans, fit_gaussian_mixture, fit_kmeans,
                                           mixture_assignments)
 from mlworks.operators.evaluation import average_precision_at_k_lists
-from mlworks.operators.recommend import fit_als, fit_offset_als, top_scores
+from mlworks.operators.recommend import OffsetModel, fit_als, fit_offset_als, top_scores
 from mlworks.session import shared_path, written_once
 from mlworks.sources.tables import read_table
 
@@ -693,25 +693,24 @@ def film_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFra
     film-mean baseline on a hashed fifth of the pairs, and MAP@10).
     """
     clean = clean_rating_table(spark, root).select("user_id", "film_id", "rating").cache()
-    report, weight = recommendation_report(clean, k)
+    report, model = recommendation_report(clean, k)
     report.write.parquet(shared_path(spark, "film_recommendations", "report", fresh=True))
-    return fit_offset_als(clean, weight=weight).recommend_all(k)
+    return fit_offset_als(clean, user_shrink=model.user_shrink, weight=model.weight).recommend_all(k)
 
 
-def recommendation_report(clean: DataFrame, k: int = 10) -> tuple[DataFrame, float]:
-    """Held-out RMSE of ALS and of the film-mean baseline and MAP@k of the ALS lists; the factors' weight."""
+def recommendation_report(clean: DataFrame, k: int = 10) -> tuple[DataFrame, OffsetModel]:
+    """Held-out RMSE of ALS and of the film-mean baseline on the same pairs and MAP@k of the ALS lists; the model."""
     parts = assign_parts(clean, [0.8, 0.2], ["train", "test"], 12345, ["user_id", "film_id"])
     train = parts.where(F.col("part") == "train").drop("part")
     test = parts.where(F.col("part") == "test").drop("part")
     model = fit_offset_als(train)
-    rmse = model.predict(test).agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2)))).first()[0]
     means = train.groupBy("film_id").agg(F.avg("rating").alias("m"))
-    base = (test.join(means, "film_id")
-            .agg(F.sqrt(F.avg(F.pow(F.col("m") - F.col("rating"), 2)))).first()[0])
+    rmse, base = model.predict(test).join(means, "film_id").agg(*[
+        F.sqrt(F.avg(F.pow(F.col(guess) - F.col("rating"), 2))) for guess in ("prediction", "m")]).first()
     ap = average_precision_at_k_lists(test, model.recommend_all(k), "user_id", "film_id", "rank", k)
     map_k = ap.agg(F.avg("ap")).first()[0]
     return clean.sparkSession.createDataFrame(
-        [(rmse, base, map_k)], "heldout_rmse double, film_mean_rmse double, map_at_10 double"), model.weight
+        [(rmse, base, map_k)], "heldout_rmse double, film_mean_rmse double, map_at_10 double"), model
 
 
 def similar_films_by_factors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -48,7 +48,7 @@ def viewer_unseen_film_recommendations(spark: SparkSession, root: str, k: int =
     clean = written_once(clean_rating_table(spark, root).select("user_id", "film_id", "rating"),
                          "viewer_unseen_film_recommendations", "ratings")
     registered = viewers(spark, root).select("user_id").where("user_id IS NOT NULL").distinct()
-    model = fit_offset_als(clean, weight=fit_offset_als(clean).weight)
+    model = fit_offset_als(clean)
     personal = model.recommend_unseen(registered, clean, k)
     counts = clean.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
     popular = top_k(counts, [F.desc("n"), F.asc("film_id")], k).agg(

@@ -114,8 +114,9 @@ def test_rating_trend_matches_sql(spark, tables):
     assert_same(films.film_rating_trend(spark, tables), films.FILM_RATING_TREND_SQL, tables)
 
 
-def test_recommendations_beat_the_film_mean(spark, data_root):
-    report = films.film_recommendation_report(spark, os.path.join(data_root, "sf0.01")).first()
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_recommendations_beat_the_film_mean(spark, data_root, size):
+    report = films.film_recommendation_report(spark, os.path.join(data_root, size)).first()
     assert report.heldout_rmse < report.film_mean_rmse and 0 <= report.map_at_10 <= 1
 
 

@@ -7,14 +7,21 @@ width d, not the number of rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mlworks.session import ship_package, written_once
+
 
 def row_matrix(df: DataFrame, vec: str) -> RowMatrix:
     """A ``RowMatrix`` over an ``array<double>`` column, built inside the JVM."""
@@ -114,3 +121,89 @@ def compare_projections(a: DataFrame, b: DataFrame, key: str, vec: str, tol: flo
     same = F.forall(F.zip_with("va", "vb", lambda x, y: F.abs(x - y) <= tol), lambda t: t)
     flipped = F.forall(F.zip_with("va", "vb", lambda x, y: F.abs(x + y) <= tol), lambda t: t)
     return joined.agg(F.count(F.lit(1)).alias("compared"), F.count_if(same | flipped).alias("agreeing"))
+
+
+class Decomposition(NamedTuple):
+    """Singular values; ``(row, scores)`` on the directions; ``(column, weights)`` of the directions."""
+
+    values: np.ndarray
+    scores: DataFrame
+    directions: DataFrame
+
+
+def _times(entries: DataFrame, vectors: DataFrame, by: str, to: str) -> DataFrame:
+    """``(to, v)``: sums of the vectors of ``by``, weighted with the matrix entries."""
+    return (entries.join(vectors.withColumn("v", array_to_vector("v")), by).groupBy(to)
+            .agg(vector_to_array(Summarizer.sum(F.col("v"), F.col("value"))).alias("v")))
+
+
+def _mapped(vectors: DataFrame, shift: np.ndarray, matrix: np.ndarray) -> DataFrame:
+    """``(v - shift) @ matrix`` for every row."""
+    ship_package(vectors.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                data = batch.column("v").flatten().to_numpy().reshape(batch.num_rows, -1)
+                out = (data - shift) @ matrix
+                lengths = np.arange(len(out) + 1, dtype=np.int32) * out.shape[1]
+                yield batch.set_column(batch.schema.get_field_index("v"), "v",
+                                       pa.ListArray.from_arrays(lengths, pa.array(out.ravel())))
+
+    return vectors.mapInArrow(run, vectors.schema)
+
+
+def _orthonormal(vectors: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The columns made perpendicular and of length 1, and their number; those that depend on others are dropped."""
+    values, turned = np.linalg.eigh(gram_matrix(vectors, "v"))
+    kept = values > 1e-13 * max(values[-1], 1e-300)
+    turned = turned[:, kept] / np.sqrt(values[kept])
+    return written_once(_mapped(vectors, np.zeros(len(values)), turned), "randomised_svd", name), int(kept.sum())
+
+
+def randomised_svd(entries: DataFrame, k: int, centre: bool = False, extra: int = 10, passes: int = 4) -> Decomposition:
+    """The ``k`` leading singular values and directions of a matrix too wide for a Gram matrix.
+
+    ``entries`` holds ``row``, ``column`` and ``value`` (0 or more), each cell
+    at most once; missing cells are 0. ``centre`` takes the mean off every
+    column without filling the matrix. Random signs, drawn from a hash of the
+    column, give ``k + extra`` starting directions, which every pass
+    multiplies by the matrix and its transpose. The result is the best that
+    the directions of all passes together can express (a block Krylov
+    space), so it doesn't depend on partitions. Both sides stay distributed;
+    only matrices of ``(k + extra) * (passes + 1)`` rows reach the driver.
+    Rows without entries are not known and count as absent; a row of zeros
+    needs one entry.
+    """
+    cells = entries.where("value != 0")
+    rows = entries.select("row").distinct()
+    n = rows.count()
+    sign = F.transform(F.sequence(F.lit(1), F.lit(k + extra)),
+                       lambda i: F.when(F.pmod(F.xxhash64("column", i), F.lit(2)) == 0, 1.0).otherwise(-1.0))
+    start = written_once(cells.select("column").distinct().withColumn("v", sign), "randomised_svd", "signs")
+    if start.isEmpty():
+        nothing = F.array().cast("array<double>")
+        return Decomposition(np.zeros(0), rows.withColumn("v", nothing), start)
+
+    def forward(basis: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
+        """Product with the matrix, and what centring takes off each of its rows."""
+        found = written_once(_times(cells, basis, "column", "row"), "randomised_svd", "rows")
+        if not centre:
+            return found, np.zeros(width)
+        return found, found.select(Summarizer.sum(array_to_vector("v"))).first()[0].toArray() / n
+
+    basis, width = _orthonormal(start, "basis")
+    space = basis
+    for _ in range(passes):
+        found, mean = forward(basis, width)
+        centred = _mapped(found, mean, np.eye(width)) if centre else found
+        basis, width = _orthonormal(written_once(_times(cells, centred, "row", "column"), "randomised_svd", "columns"), "basis")
+        space = space.join(basis.withColumnRenamed("v", "w"), "column").select("column", F.concat("v", "w").alias("v"))
+    space, width = _orthonormal(written_once(space, "randomised_svd", "space"), "space")
+    found, mean = forward(space, width)
+    whole = rows.join(found, "row", "left").withColumn("v", F.coalesce("v", F.array_repeat(F.lit(0.0), width)))
+    squares, turned = np.linalg.eigh(gram_matrix(_mapped(whole, mean, np.eye(width)) if centre else whole, "v"))
+    order = np.argsort(-squares)[:k]
+    order = order[squares[order] > 1e-12 * max(squares.max(), 1e-300)]
+    turned = fix_signs(turned[:, order])
+    return Decomposition(np.sqrt(squares[order]), _mapped(whole, mean, turned), _mapped(space, np.zeros(width), turned))

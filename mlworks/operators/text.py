@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mlworks.operators.ranking import number_rows
+from mlworks.session import written_once
 
 # English stop words dropped from post tokens, as the document jobs use them.
 STOP_WORDS = ("the a an of or in for by on but is not with as was if they are this and it have "
@@ -79,11 +80,21 @@ def drop_rare_terms(df: DataFrame, doc: str, tokens: str, min_count: int = 2,
                     counts: DataFrame | None = None) -> DataFrame:
     """Remove tokens whose collection count is below ``min_count``; order and repeats kept.
 
-    Tokens are exploded with their positions, matched against the frequent
-    terms by a join (skewed common terms are split by adaptive execution),
-    and regrouped per document in position order. Documents that end up empty
-    keep an empty array.
+    Up to a ``min_count`` of 3, a rare term is in its first and last document
+    and no other. So one grouped pass finds every document's rare terms, and
+    its array is filtered in place. Otherwise tokens are exploded with their
+    positions, matched against the frequent terms by a join (skewed common
+    terms are split by adaptive execution), and regrouped per document in
+    position order. Documents that end up empty keep an empty array.
     """
+    if min_count <= 3 and counts is None:
+        found = (df.select(doc, F.explode(tokens).alias("term")).groupBy("term")
+                 .agg(F.count(F.lit(1)).alias("n"), F.array_distinct(F.array(F.min(doc), F.max(doc))).alias("docs")))
+        rare = (found.where(F.col("n") < min_count).select(F.explode("docs").alias(doc), "term")
+                .groupBy(doc).agg(F.collect_list("term").alias("__rare")))
+        kept = F.filter(tokens, lambda t: ~F.array_contains("__rare", t))
+        return (df.select(doc, tokens).join(rare, doc, "left")
+                .select(doc, F.when(F.col("__rare").isNull(), F.col(tokens)).otherwise(kept).alias(tokens)))
     counts = counts if counts is not None else term_counts(df, doc, tokens)
     frequent = counts.where(F.col("occurrences") >= min_count).select("term")
     cells = df.select(doc, F.posexplode(tokens).alias("pos", "term"))
@@ -213,6 +224,28 @@ def word_vectors(df: DataFrame, tokens: str, size: int = 100, min_count: int = 5
                     numPartitions=df.rdd.getNumPartitions()).fit(df)
 
 
+def context_weights(df: DataFrame, tokens: str, window: int = 5) -> DataFrame:
+    """``(row, column, value)``: how much more often two words stand near each other than by chance.
+
+    The value is the positive pointwise mutual information of the ordered
+    pairs of positions at most ``window`` apart in one document. Pairs are
+    counted in one direction and mirrored.
+    """
+    t = F.col(tokens)
+    near = [F.arrays_zip(F.slice(t, 1, F.greatest(F.size(t) - d, F.lit(0))).alias("a"), F.slice(t, d + 1, F.size(t)).alias("b"))
+            for d in range(1, window + 1)]
+    halves = (df.select(F.explode(F.array(*near)).alias("pairs")).select(F.inline("pairs"))
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
+    both = F.array(F.struct(F.col("a").alias("row"), F.col("b").alias("column")), F.struct(F.col("b").alias("row"), F.col("a").alias("column")))
+    counts = written_once(halves.select(F.inline(both), "n").groupBy("row", "column").agg(F.sum("n").alias("n")),
+                          "context_weights", "counts")
+    sums = counts.groupBy("row").agg(F.sum("n").alias("s"))
+    total = counts.agg(F.sum("n")).scalar()
+    value = F.ln(F.col("n") * total / (F.col("s") * F.col("t")))
+    return (counts.join(sums, "row").join(sums.select(F.col("row").alias("column"), F.col("s").alias("t")), "column")
+            .select("row", "column", value.alias("value")).where("value > 0"))
+
+
 def find_synonyms(model, words: Sequence[str], k: int = 20) -> DataFrame:
     """The ``k`` nearest words by cosine for each known word in ``words``."""
     spark = model.getVectors().sparkSession

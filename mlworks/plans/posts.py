@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from mlworks.operators.evaluation import multiclass_metrics
 from mlworks.operators.learners import positive_score
+from mlworks.operators.linalg import randomised_svd
 from mlworks.operators.profiling import text_length_stats
-from mlworks.operators.ranking import top_k_per_group
+from mlworks.operators.ranking import number_rows, top_k_per_group
+from mlworks.operators.recommend import top_scores
 from mlworks.operators.sampling import assign_parts
 from mlworks.operators.similarity import similar_documents
 from mlworks.operators.text import (STOP_WORDS, TERM_BUCKETS, bag_of_words, bucket_names, bucket_of,
-                                    build_vocabulary, drop_rare_terms,
+                                    build_vocabulary, context_weights, drop_rare_terms,
                                     find_synonyms, group_cosines, hashing_tf, sparse_entries, term_counts,
                                     tfidf, tfidf_range, tokenize, vocabulary_funnel, word_vectors)
 from mlworks.session import shared_path, written_once
@@ -369,6 +371,35 @@ def word_embeddings_synonyms(spark: SparkSession, root: str, n_words: int = 5, k
         F.col("__word").alias("word"), "rank", F.col("__synonym").alias("synonym"), "similarity")
 
 
+def word_context_vectors(spark: SparkSession, root: str, min_count: int = 5, size: int = 100, k: int = 20) -> DataFrame:
+    """Vectors of all words with ``min_count`` occurrences from the words around them, and their ``k`` nearest words.
+
+    The association of every two words is a wide symmetric matrix. A word's
+    vector is its row's coordinates on the ``size`` leading directions, which
+    don't depend on the order or the partitions of the posts.
+    """
+    toks = tokenized_posts(spark, root)
+    counts = term_counts(toks, "post_id", "tokens")
+    words = written_once(number_rows(counts.where(F.col("occurrences") >= min_count).select("term", "occurrences"),
+                                     [F.col("term")], "word_id").withColumn("word_id", F.col("word_id").cast("long")),
+                         "word_context_vectors", "words")
+    kept = drop_rare_terms(toks, "post_id", "tokens", min_count, counts)
+    entries = written_once(context_weights(kept, "tokens"), "word_context_vectors", "associations")
+    found = randomised_svd(entries, size)
+    padded = F.slice(F.concat(F.coalesce("v", F.array().cast("array<double>")), F.array_repeat(F.lit(0.0), size)), 1, size)
+    vectors = written_once(words.join(found.scores.withColumnRenamed("row", "term"), "term", "left")
+                           .select("word_id", "term", "occurrences", padded.alias("vector")), "word_context_vectors", "vectors")
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    unit = vectors.withColumn("length", length).where("length > 0").select(
+        "word_id", F.transform("vector", lambda x: x / F.col("length")).alias("features"))
+    near = (top_scores(unit, unit.withColumnRenamed("word_id", "other_id"), "word_id", "other_id", k + 1)
+            .where("word_id != other_id").join(words.select(F.col("word_id").alias("other_id"), F.col("term").alias("other")), "other_id")
+            .groupBy("word_id").agg(F.sort_array(F.collect_list(F.struct("rank", "other"))).alias("near")))
+    return (vectors.join(near, "word_id", "left")
+            .select(F.col("term").alias("word"), "occurrences", "vector",
+                    F.slice(F.coalesce(F.col("near.other"), F.array().cast("array<string>")), 1, k).alias("neighbours")))
+
+
 def post_topics(spark: SparkSession, root: str, k: int = 10, max_iter: int = 10, top_words: int = 10) -> DataFrame:
     """Fit a k-topic LDA on term counts without the 20 commonest terms; return each topic's top words.
 

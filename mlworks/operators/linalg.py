@@ -137,17 +137,17 @@ def _times(entries: DataFrame, vectors: DataFrame, by: str, to: str) -> DataFram
             .agg(vector_to_array(Summarizer.sum(F.col("v"), F.col("value"))).alias("v")))
 
 
-def _mapped(vectors: DataFrame, shift: np.ndarray, matrix: np.ndarray) -> DataFrame:
-    """``(v - shift) @ matrix`` for every row."""
+def map_rows(vectors: DataFrame, vec: str, shift: np.ndarray, matrix: np.ndarray) -> DataFrame:
+    """Replace every vector ``v`` by ``(v - shift) @ matrix``."""
     ship_package(vectors.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                data = batch.column("v").flatten().to_numpy().reshape(batch.num_rows, -1)
+                data = batch.column(vec).flatten().to_numpy().reshape(batch.num_rows, -1)
                 out = (data - shift) @ matrix
                 lengths = np.arange(len(out) + 1, dtype=np.int32) * out.shape[1]
-                yield batch.set_column(batch.schema.get_field_index("v"), "v",
+                yield batch.set_column(batch.schema.get_field_index(vec), vec,
                                        pa.ListArray.from_arrays(lengths, pa.array(out.ravel())))
 
     return vectors.mapInArrow(run, vectors.schema)
@@ -158,7 +158,7 @@ def _orthonormal(vectors: DataFrame, name: str) -> tuple[DataFrame, int]:
     values, turned = np.linalg.eigh(gram_matrix(vectors, "v"))
     kept = values > 1e-13 * max(values[-1], 1e-300)
     turned = turned[:, kept] / np.sqrt(values[kept])
-    return written_once(_mapped(vectors, np.zeros(len(values)), turned), "randomised_svd", name), int(kept.sum())
+    return written_once(map_rows(vectors, "v", np.zeros(len(values)), turned), "randomised_svd", name), int(kept.sum())
 
 
 def randomised_svd(entries: DataFrame, k: int, centre: bool = False, extra: int = 10, passes: int = 4) -> Decomposition:
@@ -196,14 +196,18 @@ def randomised_svd(entries: DataFrame, k: int, centre: bool = False, extra: int
     space = basis
     for _ in range(passes):
         found, mean = forward(basis, width)
-        centred = _mapped(found, mean, np.eye(width)) if centre else found
+        centred = map_rows(found, "v", mean, np.eye(width)) if centre else found
         basis, width = _orthonormal(written_once(_times(cells, centred, "row", "column"), "randomised_svd", "columns"), "basis")
         space = space.join(basis.withColumnRenamed("v", "w"), "column").select("column", F.concat("v", "w").alias("v"))
     space, width = _orthonormal(written_once(space, "randomised_svd", "space"), "space")
     found, mean = forward(space, width)
     whole = rows.join(found, "row", "left").withColumn("v", F.coalesce("v", F.array_repeat(F.lit(0.0), width)))
-    squares, turned = np.linalg.eigh(gram_matrix(_mapped(whole, mean, np.eye(width)) if centre else whole, "v"))
+    squares, turned = np.linalg.eigh(gram_matrix(map_rows(whole, "v", mean, np.eye(width)) if centre else whole, "v"))
     order = np.argsort(-squares)[:k]
     order = order[squares[order] > 1e-12 * max(squares.max(), 1e-300)]
-    turned = fix_signs(turned[:, order])
-    return Decomposition(np.sqrt(squares[order]), _mapped(whole, mean, turned), _mapped(space, np.zeros(width), turned))
+    turned, none = turned[:, order], np.zeros(width)
+    # A direction's sign is free: its sum over all columns, under fixed positive weights, is made positive.
+    fixed = (F.pmod(F.xxhash64("column"), F.lit(1 << 20)) + 1).cast("double")
+    sums = map_rows(space, "v", none, turned).select(Summarizer.sum(array_to_vector("v"), fixed)).first()[0].toArray()
+    turned = turned * np.where(sums < 0, -1.0, 1.0)
+    return Decomposition(np.sqrt(squares[order]), map_rows(whole, "v", mean, turned), map_rows(space, "v", none, turned))

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mlworks.operators.features import image_features
-from mlworks.operators.linalg import fix_signs, row_matrix
+from mlworks.operators.linalg import fix_signs, map_rows, randomised_svd, row_matrix
 from mlworks.operators.vectors import dimension_stats, standardize
 from mlworks.session import shared_path, written_once
 from mlworks.sources.tables import read_table
 
 IMAGE_SIDE = 50
+AGREEMENT_COLUMNS = ("component int, singular_value double, approx_singular_value double, alignment double, "
+                     "agreeing long")
 
 
 def portrait_pixels(spark: SparkSession, root: str, side: int = IMAGE_SIDE) -> DataFrame:
@@ -78,3 +80,37 @@ def portrait_projection(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
     projected = pixels.mapInPandas(run, "face_id long, scores array<double>, residual double")
     return projected.join(faces.select("face_id", "person"), "face_id").select("face_id", "person", "scores", "residual")
+
+
+def portrait_projection_agreement(spark: SparkSession, root: str, k: int = 10, tolerance: float = 0.01) -> DataFrame:
+    """Compare the eigenfaces of a randomised decomposition, fit for very wide images, with the exact ones.
+
+    Per component: both singular values, how well the directions agree, and
+    how many portraits get the same score up to ``tolerance`` of the singular
+    value.
+    """
+    faces = read_table(spark, root, "faces").dropDuplicates(["face_id"])
+    pixels = written_once(image_features(faces, "image", IMAGE_SIDE, IMAGE_SIDE, "face_id", resize="nearest"),
+                          "portrait_projection_agreement", "pixels")
+    entries = pixels.select(F.col("face_id").alias("row"), F.posexplode("pixels").alias("column", "value"))
+    found = randomised_svd(entries, k, centre=True)
+    exact_values, exact = eigenfaces(pixels, k)
+    known = exact_values > 1e-6 * max(exact_values, default=0.0)
+    exact_values, exact = exact_values[known], exact[:, known]
+    n = min(len(exact_values), len(found.values))
+    directions = np.zeros((exact.shape[0], len(found.values)))
+    for r in found.directions.toLocalIterator():
+        directions[r["column"]] = r["v"]
+    products = (exact[:, :n] * directions[:, :n]).sum(axis=0)
+    if not n:
+        return spark.createDataFrame([], AGREEMENT_COLUMNS)
+    mean = np.array([r["m"] for r in entries.groupBy("column").agg(F.avg("value").alias("m")).orderBy("column").collect()])
+    centred = pixels.select("face_id", F.col("pixels").alias("v"))
+    scores = map_rows(centred, "v", mean, exact[:, :n] * np.where(products < 0, -1.0, 1.0))
+    limits = F.array(*[F.lit(float(value) * tolerance) for value in exact_values[:n]])
+    agreeing = (scores.join(found.scores.select(F.col("row").alias("face_id"), F.slice("v", 1, n).alias("w")), "face_id")
+                .select(F.posexplode(F.zip_with(F.zip_with("v", "w", lambda a, b: F.abs(a - b)), limits, lambda d, most: d <= most))
+                        .alias("place", "same")).groupBy("place").agg(F.count_if("same").alias("agreeing")))
+    rows = [(i, i + 1, float(exact_values[i]), float(found.values[i]), float(abs(products[i]))) for i in range(n)]
+    return (spark.createDataFrame(rows, "place int, component int, singular_value double, approx_singular_value double, alignment double")
+            .join(agreeing, "place").select("component", "singular_value", "approx_singular_value", "alignment", "agreeing"))

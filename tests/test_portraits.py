@@ -57,3 +57,17 @@ def test_projection_matches_numpy(spark, data_root):
     assert [(r.face_id, r.person) for r in got] == [(r.face_id, r.person) for r in faces]
     assert np.allclose([r.scores for r in got], scores, atol=1e-3)
     assert np.allclose([r.residual for r in got], np.linalg.norm(centred - scores @ components, axis=1), atol=1e-3)
+
+
+def test_randomised_eigenfaces_agree(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    rows = portraits.portrait_projection_agreement(spark, root).orderBy("component").collect()
+    n = portraits.portrait_projection(spark, root).count()
+    scores = np.array([r.scores for r in portraits.portrait_projection(spark, root).collect()])
+    values = np.linalg.norm(scores, axis=0)
+    assert [r.component for r in rows] == list(range(1, 11))
+    assert np.allclose([r.singular_value for r in rows], values, rtol=1e-6)
+    assert np.allclose([r.approx_singular_value for r in rows], values, rtol=1e-3)
+    for i, r in enumerate(rows[:-1]):
+        if values[i + 1] < 0.95 * values[i] and (i == 0 or values[i] < 0.95 * values[i - 1]):
+            assert r.alignment >= 0.99 and r.agreeing == n

@@ -7,10 +7,11 @@ encoding a row is a plain projection.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorIndexer
+import pyarrow as pa
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,10 +87,55 @@ def summary_features(df: DataFrame, vec: str, groups: Sequence[tuple[int, int]],
     return df.withColumn(out, F.array(*vals))
 
 
-def index_vector_categories(df: DataFrame, vec_col: str, max_categories: int = 4, out: str = "indexed"):
-    """Mark vector dimensions with few distinct values as categorical (``VectorIndexer``)."""
-    model = VectorIndexer(inputCol=vec_col, outputCol=out, maxCategories=max_categories).fit(df)
-    return model.transform(df), model
+def detect_categories(df: DataFrame, vec: str, max_values: int = 4) -> DataFrame:
+    """``(feature, category, values)``: which dimensions of a vector hold at most ``max_values`` different values.
+
+    ``values`` lists a category's values in the order of their new numbers: 0
+    first, then the others ascending; it is empty for other dimensions. One
+    pass over the rows: every task keeps a set of values per dimension, which
+    stops growing once it has more than ``max_values``, and only these sets
+    are merged. Null and NaN are no values; -0 counts as 0.
+    """
+    ship_package(df.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, set[float]] = {}
+        for batch in batches:
+            rows = [row for row in batch.column(0).to_pylist() if row]
+            for feature in range(max(map(len, rows), default=0)):
+                known = found.setdefault(feature, set())
+                if len(known) <= max_values:
+                    column = np.array([row[feature] for row in rows if len(row) > feature], dtype=float)
+                    known.update((np.unique(column[~np.isnan(column)]) + 0.0).tolist()[:max_values + 1])
+        cells = [(feature, value) for feature, known in found.items() for value in known or [None]]
+        if cells:
+            yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in cells], pa.int32()),
+                                              pa.array([v for _, v in cells], pa.float64())], ["feature", "value"])
+
+    values = df.select(vec).mapInArrow(run, "feature int, value double").distinct()
+    category = F.size("values") <= max_values
+    in_order = F.transform(F.array_sort(F.transform("values", lambda v: F.struct((v != 0).alias("late"), v.alias("v")))),
+                           lambda s: s["v"])
+    return (values.groupBy("feature").agg(F.collect_list("value").alias("values"))
+            .select("feature", category.alias("category"),
+                    F.when(category, in_order).otherwise(F.array().cast("array<double>")).alias("values")))
+
+
+def renumber_categories(df: DataFrame, vec: str, categories: DataFrame) -> DataFrame:
+    """Replace the values of detected categories by their numbers from 0; other dimensions stay as they are.
+
+    A value that was not there when the categories were detected becomes null.
+    """
+    known = {r.feature: r["values"] for r in categories.where("category").collect()}  # a few values a dimension
+
+    def renumbered(value: Column, place: Column) -> Column:
+        number = value
+        for feature, values in known.items():
+            at = F.array_position(F.array(*map(F.lit, values)).cast("array<double>"), value + F.lit(0.0))
+            number = F.when(place == feature, F.when(at > 0, (at - 1).cast("double"))).otherwise(number)
+        return number
+
+    return df.withColumn(vec, F.transform(vec, renumbered))
 
 
 # ------------------------------------------------------------------ images

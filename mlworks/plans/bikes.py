@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mlworks.functions.columns import inverse_target, transform_target
 from mlworks.operators.evaluation import regression_metrics, regression_metrics_by
-from mlworks.operators.features import design_matrix
+from mlworks.operators.features import design_matrix, detect_categories, renumber_categories
 from mlworks.operators.learners import (fit_categorical_tree, fit_gbt_regressor, fit_glm, fit_isotonic, fit_least_squares,
                                         fit_linear, fit_forest_regressor, fit_tree_regressor,
                                         gradient_descent_sufficient, linear_prediction, predict,
@@ -61,6 +61,25 @@ FROM b CROSS JOIN lv
 """
 
 
+def bike_category_detection(spark: SparkSession, root: str, max_values: int = 4) -> DataFrame:
+    """Each hour's features with those of at most ``max_values`` different values renumbered as categories.
+
+    What was found for each feature is written next to the result.
+    """
+    hours = bike_hours(spark, root).select(
+        "instant", F.array(*[F.col(c).cast("double") for c in [*CATEGORICAL, *WEATHER]]).alias("features"),
+        F.col("cnt").cast("double").alias("label"))
+    found = written_once(detect_categories(hours, "features", max_values), "bike_category_detection", "categories")
+    return renumber_categories(hours, "features", found)
+
+
+_CATEGORY_NUMBER_SQL = ", ".join(
+    f"""CASE WHEN (SELECT count(DISTINCT {c}) FROM b) <= 4
+        THEN (SELECT count(DISTINCT o.{c}) FROM b o WHERE (o.{c} = 0 AND b.{c} <> 0) OR (o.{c} < b.{c} AND o.{c} <> 0 AND b.{c} <> 0))
+        ELSE {c} END::DOUBLE""" for c in [*CATEGORICAL, *WEATHER])
+BIKE_CATEGORY_DETECTION_SQL = BIKE_HOURS_CTE + f"SELECT instant, [{_CATEGORY_NUMBER_SQL}] AS features, cnt::DOUBLE AS label FROM b"
+
+
 def bike_target_transforms(spark: SparkSession, root: str) -> DataFrame:
     """Hire count with its log and square root and the inverse of each."""
     h = bike_hours(spark, root)

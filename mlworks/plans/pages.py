@@ -7,11 +7,15 @@ values wrapped in quotes. Everything here starts from
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression, NaiveBayes,
+                                       RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
@@ -21,6 +25,7 @@ from mlworks.operators.learners import (VEC, fit_forest_classifier, fit_gbt_clas
                                         fit_mlp, fit_naive_bayes, fit_tree_classifier, gradient_descent_many, linear_prediction, positive_score,
                                         predict, with_vector)
 from mlworks.operators.sampling import assign_parts
+from mlworks.operators.stages import TextNumbers
 from mlworks.operators.vectors import dimension_stats, standardize
 from mlworks.operators.linalg import fix_signs, principal_components
 from mlworks.session import shared_path, written_once
@@ -263,6 +268,34 @@ def numpy_principal_components(x: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
 
 # ------------------------------------------------------------------ classifiers
 
+def page_scorer(name: str) -> Pipeline:
+    """An untrained evergreen scorer by name, which takes raw rows of the page table."""
+    learner = {
+        "LR": lambda: LogisticRegression(maxIter=50, regParam=0.01),
+        "DT": lambda: DecisionTreeClassifier(maxDepth=5, seed=42),
+        "RF": lambda: RandomForestClassifier(numTrees=50, maxDepth=6, seed=42),
+        "GBT": lambda: GBTClassifier(maxIter=20, maxDepth=3, seed=42),
+        "NB": lambda: NaiveBayes(),
+    }[name]()
+    least = 0.0 if name == "NB" else None
+    return Pipeline(stages=[TextNumbers(inputCols=PAGE_NUMERIC_COLUMNS, outputCol="features", least=least), learner])
+
+
+def saved_page_scorers(spark: SparkSession, root: str, names: tuple[str, ...] = ("LR", "DT", "RF", "GBT", "NB")) -> DataFrame:
+    """Train scorers on four fifths of the raw pages, save them, and score the rest with the reloaded copies."""
+    held_out = F.col("urlid") % 5 == 0
+    raw = pages(spark, root).select("urlid", "label", *PAGE_NUMERIC_COLUMNS)
+    scored = []
+    for name in names:
+        path = shared_path(spark, "saved_page_scorers", name, fresh=True)
+        page_scorer(name).fit(raw.where(~held_out)).save(path)
+        probability = positive_score("probability")
+        scored.append(PipelineModel.load(path).transform(raw.where(held_out)).select(
+            "urlid", F.lit(name).alias("model"), "label", probability.alias("probability"),
+            (probability > 0.5).cast("int").alias("prediction")))
+    return reduce(DataFrame.unionByName, scored)
+
+
 def page_split(spark: SparkSession, root: str, seed: int = 42) -> dict[str, tuple[DataFrame, DataFrame]]:
     """Train and test rows (80/20 by a hash of urlid) in three feature sets.
 

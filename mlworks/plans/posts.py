@@ -8,6 +8,8 @@ digit, stop words and one-letter tokens.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import LDA
@@ -28,7 +30,9 @@ from mlworks.operators.text import (STOP_WORDS, TERM_BUCKETS, bag_of_words, buck
                                     build_vocabulary, context_weights, drop_rare_terms,
                                     find_synonyms, group_cosines, hashing_tf, sparse_entries, term_counts,
                                     tfidf, tfidf_range, tokenize, vocabulary_funnel, word_vectors)
+from mlworks.operators.topics import fit_topics, topic_likelihood
 from mlworks.session import shared_path, written_once
+from mlworks.sources.files import read_corpus, read_libsvm, write_corpus
 from mlworks.sources.tables import read_table
 
 # Number of the commonest terms the topic job leaves out of its vocabulary.
@@ -246,6 +250,48 @@ WHERE m.norm > 0 AND n.norm > 0 AND dot / (m.norm * n.norm) >= 0.3
 """
 
 
+def newsgroup_archive_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """Write the archive as text files in one folder per group and load it back with its labels."""
+    folder = shared_path(spark, "newsgroup_archive_exchange", fresh=True)
+    write_corpus(posts(spark, root), folder, "post_id", "newsgroup", "text")
+    return read_corpus(spark, folder, "post_id", "newsgroup", "text").withColumn("post_id", F.col("post_id").cast("long"))
+
+
+NEWSGROUP_ARCHIVE_EXCHANGE_SQL = "SELECT post_id, newsgroup, text FROM posts"
+
+
+def newsgroup_training_file(spark: SparkSession, root: str) -> DataFrame:
+    """Export weighted posts as ``label index:weight`` lines and load them back as sparse vectors.
+
+    Terms and groups are numbered in binary order. Terms count from 1 in the
+    files and from 0 in the vectors.
+    """
+    weights = written_once(post_tfidf(spark, root).select("post_id", "term", "weight"), "newsgroup_training_file", "weights")
+    terms = written_once(number_rows(weights.select("term").distinct(), [F.col("term")], "place"), "newsgroup_training_file", "terms")
+    groups = number_rows(posts(spark, root).select("newsgroup").distinct(), [F.col("newsgroup")], "label")
+    cell = F.struct((F.col("place") + 1).alias("place"), "weight")
+    cells = weights.where("weight != 0").join(terms, "term").groupBy("post_id").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    features = F.transform("cells", lambda c: F.concat_ws(":", c["place"].cast("string"), c["weight"].cast("string")))
+    folder = shared_path(spark, "newsgroup_training_file", "lines", fresh=True)
+    (posts(spark, root).select("post_id", "newsgroup").join(groups, "newsgroup").join(cells, "post_id", "left")
+     .select(F.concat_ws(" ", F.col("label").cast("string"), features)).write.text(folder))
+    n = terms.count()
+    size, indices, values = sparse_entries("features")
+    return read_libsvm(spark, folder, max(n, 1)).select(
+        "label", F.lit(n).alias("size"), indices.alias("indices"), values.alias("weights"))
+
+
+NEWSGROUP_TRAINING_FILE_SQL = TFIDF_CTE + """,
+terms AS (SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS i FROM dfq),
+groups AS (SELECT newsgroup, (row_number() OVER (ORDER BY newsgroup) - 1)::DOUBLE AS label
+           FROM (SELECT DISTINCT newsgroup FROM posts)),
+listed AS (SELECT post_id, list(i ORDER BY i) AS indices, list(weight ORDER BY i) AS weights
+          FROM weights JOIN terms USING (term) WHERE weight <> 0 GROUP BY post_id)
+SELECT label, (SELECT count(*) FROM terms)::INT AS size, coalesce(indices, []) AS indices, coalesce(weights, []) AS weights
+FROM posts JOIN groups USING (newsgroup) LEFT JOIN listed USING (post_id)
+"""
+
+
 # ------------------------------------------------------------------ models
 
 def _split_posts(df: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
@@ -424,6 +470,39 @@ def post_topics(spark: SparkSession, root: str, k: int = 10, max_iter: int = 10,
             .select("topic", "rank", "term", "weight"))
 
 
+def post_topic_count_choice(spark: SparkSession, root: str, counts: tuple[int, ...] = (5, 10, 20),
+                            max_iter: int = 10) -> DataFrame:
+    """How well topic models of several sizes predict the words of every fifth post, and which does best.
+
+    The models learn from the other posts. ``baseline_perplexity`` predicts
+    every word by its share of their words. As in all of Spark's topic
+    models, the vocabulary is held on the driver.
+    """
+    toks = tokenized_posts(spark, root)
+    vocabulary = written_once(topic_vocabulary(spark, root), "post_topic_count_choice", "vocabulary")
+    terms = [r.term for r in vocabulary.orderBy("term_index").select("term").collect()]
+    held_out = F.col("post_id") % 5 == 0
+    known = bag_of_words(toks, "post_id", "tokens", vocabulary)
+    seen = known.where(~held_out).groupBy("term_index").agg(F.sum("count").alias("n"))
+    total = seen.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    chance = F.ln((F.coalesce("n", F.lit(0)) + 1) / (total + len(terms)))
+    tokens, baseline = (known.where(held_out).join(seen, "term_index", "left")
+                        .agg(F.coalesce(F.sum("count"), F.lit(0)), F.sum(F.col("count") * chance)).first())
+    rows = [(k, tokens, None, None, None) for k in counts]
+    if total and tokens:
+        vectors = written_once(CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="counts").transform(toks)
+                               .select("post_id", "counts"), "post_topic_count_choice", "vectors")
+        rows = []
+        for k in counts:
+            model = fit_topics(vectors.where(~held_out), "counts", k, max_iter)
+            bound = topic_likelihood(model, vectors.where(held_out), "counts")
+            rows.append((k, tokens, bound, math.exp(-bound / tokens), math.exp(-baseline / tokens)))
+    best = min((row[3], row[0]) for row in rows)[1] if total and tokens else None
+    return spark.createDataFrame([(*row, row[0] == best) for row in rows],
+                                 "topics int, test_tokens long, log_likelihood double, perplexity double, "
+                                 "baseline_perplexity double, chosen boolean")
+
+
 def word_count_classes(train: DataFrame, test: DataFrame, smoothing: float = 0.1,
                        words_known: int = TERM_BUCKETS) -> DataFrame:
     """``(post_id, newsgroup, predicted)`` of test posts by multinomial naive Bayes on their ``words``.

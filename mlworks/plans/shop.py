@@ -13,7 +13,9 @@ from mlworks.operators.patterns import frequent_itemsets
 from mlworks.operators.profiling import purchase_summary
 from mlworks.session import shared_path
 from mlworks.sources.tables import read_table, stream_table
-from mlworks.streaming.purchases import run_ingest, run_interval_figures, run_user_totals
+from mlworks.streaming.purchases import (ingest_lines, line_stream, purchase_lines, run_ingest, run_interval_figures,
+                                         run_user_totals)
+from mlworks.streaming.runner import run_available
 
 # Headline figures of the feed: distinct purchases and buyers, exact revenue,
 # and the best seller (ties to the smallest product string).
@@ -105,6 +107,23 @@ FROM (SELECT DISTINCT ON (purchase_id) * FROM purchase_log ORDER BY purchase_id)
 """
 
 
+def purchase_line_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases read as a stream of text lines; malformed lines stay in the written table's quarantine folders."""
+    base = shared_path(spark, "purchase_line_stream", fresh=True)
+    purchase_lines(read_table(spark, root, "purchase_log")).write.text(f"{base}/lines")
+    run_available(ingest_lines(line_stream(spark, f"{base}/lines"), f"{base}/table", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/table").where("reason IS NULL").select("user_name", "product", "price")
+
+
+PURCHASE_LINE_STREAM_SQL = """
+WITH lines AS (SELECT unnest(string_split(concat_ws(',', user_name, product, coalesce(price::VARCHAR, '')), chr(10))) AS line
+               FROM purchase_log),
+f AS (SELECT string_split(line, ',') AS f FROM lines)
+SELECT f[1] AS user_name, f[2] AS product, f[3]::DOUBLE AS price FROM f
+WHERE len(f) = 3 AND regexp_matches(f[3], '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+"""
+
+
 def purchase_hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Purchases, buyers and exact revenue per UTC hour of the feed, redeliveries counted once."""
     feed = purchases(spark, root).withColumn("hour_start", F.date_trunc("hour", F.col("received_at")))

@@ -110,14 +110,43 @@ def run_user_totals(stream: DataFrame, updates_dir: str, checkpoint: str) -> Dat
     return user_totals_state(stream.sparkSession, updates_dir)
 
 
-# Layout of purchase events delivered as text lines.
-EVENT_LINE_SCHEMA = "user_name STRING, product STRING, price DOUBLE"
+PRICE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def parse_event_lines(lines: DataFrame, line: str = "value", schema: str = EVENT_LINE_SCHEMA) -> DataFrame:
-    """Parse ``user,product,price`` text lines (batch or stream) with a declared schema.
+def purchase_lines(purchases: DataFrame) -> DataFrame:
+    """Purchases as ``user_name,product,price`` texts, a null as nothing."""
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("user_name", "product", "price")]
+    return purchases.select(F.concat_ws(",", *fields).alias("value"))
 
-    Malformed lines keep NULL fields instead of failing the stream.
+
+def parse_event_lines(lines: DataFrame, line: str = "value") -> DataFrame:
+    """``(user_name, product, price, line, reason)`` of text lines, in a batch or a stream.
+
+    A line needs exactly three fields, the third a finite decimal number. Any
+    other line keeps only its text and the ``reason`` it can't be used.
+    Quotes are ordinary characters.
     """
-    parsed = F.from_csv(F.col(line), schema, {"mode": "PERMISSIVE"})
-    return lines.select(parsed.alias("e")).select("e.*")
+    fields = F.split(F.col(line), ",", -1)
+    price = F.when(fields[2].rlike(PRICE_TEXT), fields[2].try_cast("double"))
+    reason = (F.when(F.size(fields) != 3, "field count")
+              .when(price.isNull() | (F.abs(price) == float("inf")), "price"))
+    return lines.select(
+        *[F.when(reason.isNull(), value).alias(name) for name, value in
+          (("user_name", fields[0]), ("product", fields[1]), ("price", price))],
+        F.when(reason.isNotNull(), F.col(line)).alias("line"), reason.alias("reason"))
+
+
+def line_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of all text files in ``folder``, now and later; only a line feed ends a line."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.text(folder)
+
+
+def ingest_lines(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Append parsed lines to a Parquet table with a folder for each ``reason``, so that unusable lines lie apart."""
+    writer = parse_event_lines(lines).writeStream.option("checkpointLocation", checkpoint).partitionBy("reason")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.format("parquet").option("path", out_dir).start()

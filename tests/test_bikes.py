@@ -9,6 +9,7 @@ from oracle import assert_same, duck_rows
 
 EXACT = [
     (bikes.bike_design_matrix, bikes.BIKE_DESIGN_MATRIX_SQL),
+    (bikes.bike_category_detection, bikes.BIKE_CATEGORY_DETECTION_SQL),
     (bikes.bike_target_transforms, bikes.BIKE_TARGET_TRANSFORMS_SQL),
     (bikes.bike_count_histogram, bikes.BIKE_COUNT_HISTOGRAM_SQL),
     (bikes.bike_baseline_regression_metrics, bikes.BIKE_BASELINE_REGRESSION_METRICS_SQL),

@@ -1,10 +1,12 @@
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from mlworks.operators.evaluation import binary_auc, binary_auc_by
 from mlworks.plans import pages
+from mlworks.sources.tables import PAGE_NUMERIC_COLUMNS
 
 
 def test_grouped_auc_equals_single(spark):
@@ -66,3 +68,24 @@ def test_network_scores_all_held_out_pages(spark, mid):
     row = pages.page_mlp_classifier(spark, mid).first()
     held_out = pages.page_split(spark, mid)["full"][1].count()
     assert row.test_rows == held_out and row.layers.endswith("-5-4-2") and row.auc_roc > 0.5
+
+
+def test_saved_scorers_take_raw_pages(spark, data_root, tmp_path):
+    root = data_root + "/sf0.1"
+    scored = pages.saved_page_scorers(spark, root).toPandas()
+    held_out = pages.pages(spark, root).where("urlid % 5 = 0").count()
+    for name, own in scored.groupby("model"):
+        assert len(own) == held_out and ((own.probability > 0.5) == (own.prediction == 1)).all()
+        ranks, n = own.probability.rank(), (own.label == 1).sum()
+        area = (ranks[own.label == 1].sum() - n * (n + 1) / 2) / (n * (len(own) - n))
+        assert area >= (0.65 if name in ("LR", "RF", "GBT") else 0.5), (name, area)
+    raw = pages.pages(spark, data_root + "/sf0.001")
+    model = pages.page_scorer("NB").fit(raw)
+    model.save(str(tmp_path / "model"))
+    quoted = raw.withColumns({c: F.when(F.col(c).contains('"'), F.col(c)).otherwise(F.concat(F.lit('"'), c, F.lit('"')))
+                              for c in PAGE_NUMERIC_COLUMNS})
+    reloaded = PipelineModel.load(str(tmp_path / "model"))
+    want = {r.urlid: r.probability for r in model.transform(raw).collect()}
+    assert want == {r.urlid: r.probability for r in reloaded.transform(quoted.drop("label")).collect()}
+    alone = raw.where(F.col("urlid") == min(want))
+    assert {r.urlid: r.probability for r in reloaded.transform(alone).collect()} == {min(want): want[min(want)]}

@@ -16,6 +16,8 @@ EXACT = [
     (posts.tfidf_weight_range, posts.TFIDF_WEIGHT_RANGE_SQL),
     (posts.newsgroup_pair_similarity, posts.NEWSGROUP_PAIR_SIMILARITY_SQL),
     (posts.similar_posts, posts.SIMILAR_POSTS_SQL),
+    (posts.newsgroup_archive_exchange, posts.NEWSGROUP_ARCHIVE_EXCHANGE_SQL),
+    (posts.newsgroup_training_file, posts.NEWSGROUP_TRAINING_FILE_SQL),
     (posts.newsgroup_word_count_baseline, posts.NEWSGROUP_WORD_COUNT_BASELINE_SQL),
 ]
 
@@ -91,3 +93,20 @@ def test_last_parameter_value_wins(spark, data_root):
     assert rows["maxIter"].value == "30" and rows["maxIter"].overridden
     assert rows["threshold"].value == "0.55" and rows["threshold"].overridden
     assert rows["probabilityCol"].value == "my_probability" and not rows["tol"].overridden
+
+
+def test_topic_models_beat_word_shares(spark, data_root):
+    rows = posts.post_topic_count_choice(spark, data_root + "/sf0.1").orderBy("topics").collect()
+    known = posts.post_bag_of_words(spark, data_root + "/sf0.1")
+    held_out = known.where("post_id % 5 = 0").agg(F.sum("count")).first()[0]
+    assert [r.topics for r in rows] == [5, 10, 20] and {r.test_tokens for r in rows} == {held_out}
+    best = min(rows, key=lambda r: r.perplexity)
+    assert [r.chosen for r in rows] == [r is best for r in rows]
+    assert best.perplexity < best.baseline_perplexity
+
+
+def test_topic_choice_without_held_out_posts(spark, tmp_path):
+    rows = [(i, "g", "g/1", "some words here") for i in (1, 2, 3)]
+    spark.createDataFrame(rows, "post_id long, newsgroup string, path string, text string").write.parquet(str(tmp_path / "posts.parquet"))
+    for r in posts.post_topic_count_choice(spark, str(tmp_path)).collect():
+        assert (r.test_tokens, r.log_likelihood, r.perplexity, r.chosen) == (0, None, None, False)

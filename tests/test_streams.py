@@ -15,6 +15,7 @@ from oracle import assert_same, duck_rows
 EXACT = [
     (shop.purchase_feed_ingest, shop.PURCHASE_FEED_INGEST_SQL),
     (shop.purchase_stream_batch_kpis, shop.PURCHASE_STREAM_BATCH_KPIS_SQL),
+    (shop.purchase_line_stream, shop.PURCHASE_LINE_STREAM_SQL),
     (shop.purchase_stream_user_totals, shop.PURCHASE_STREAM_USER_TOTALS_SQL),
     (signals.signal_stream_parse, signals.SIGNAL_STREAM_PARSE_SQL),
 ]
@@ -134,19 +135,28 @@ def test_a_window_larger_than_a_chunk_is_summed_in_pieces(spark):
         assert np.allclose(final[step][0], w) and final[step][1] == 4
 
 
-def test_event_lines_parse_in_a_stream(spark):
-    folder = tempfile.mkdtemp(prefix="lines-")
-    # made-up purchase lines for the test, one of them malformed
-    with open(f"{folder}/a.txt", "w") as fh:
-        fh.write("Anna,Red Plate,12.50\nBo,Blue Cup,3\nbroken line\n")
-    stream = spark.readStream.text(folder)
-    parsed = ps.parse_event_lines(stream)
-    q = parsed.writeStream.format("memory").queryName("parsed_lines").trigger(availableNow=True).start()
-    q.awaitTermination()
-    rows = spark.sql("SELECT * FROM parsed_lines").collect()
-    assert sorted((r.user_name, r.product, r.price) for r in rows if r.price is not None) == [
-        ("Anna", "Red Plate", 12.5), ("Bo", "Blue Cup", 3.0)]
-    assert len(rows) == 3
+def test_event_lines_survive_a_restart(spark, tmp_path):
+    # made-up purchase lines for the test, most of them malformed
+    lines = ["Anna,Red Plate,12.50", " bo ,\"Blue\" Cup\r,3e1", "Anna,Red Plate,12.50", "broken line", "a,b,", "a,b,NaN", "a,b,1e999",
+             "a,b,1,2", "", "a,b,1d", "a,b, 1"]
+    folder = tmp_path / "lines"
+    folder.mkdir()
+    for i, line in enumerate(lines):
+        (folder / f"{i}.txt").write_bytes(line.encode() + b"\n")
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    query = ps.ingest_lines(ps.line_stream(spark, str(folder), 2), table, checkpoint, available_now=False)
+    while not query.recentProgress:
+        query.processAllAvailable()
+    query.stop()
+    (folder / "late.txt").write_bytes(b"Cy,Green Pot,7\nlast")
+    for _ in range(2):
+        run_available(ps.ingest_lines(ps.line_stream(spark, str(folder), 2), table, checkpoint))
+    rows = spark.read.parquet(table).collect()
+    assert sorted((r.user_name, r["product"], r.price) for r in rows if r.reason is None) == [
+        (" bo ", '"Blue" Cup\r', 30.0), ("Anna", "Red Plate", 12.5), ("Anna", "Red Plate", 12.5), ("Cy", "Green Pot", 7.0)]
+    assert sorted((r.reason, r.line) for r in rows if r.reason) == sorted(
+        [(reason, line) for line, reason in zip(lines[3:], ["field count", "price", "price", "price", "field count", "field count",
+                                                            "price", "price"])] + [("field count", "last")])
 
 
 def test_online_regression_resumes_from_stored_weights(spark, data_root):

@@ -151,15 +151,13 @@ def main_text(html: str, unimportant: frozenset[int] | None = None) -> str:
     """The page's main text, one line a block.
 
     Template branches and the ``unimportant`` leaves of the site's tree are
-    left out. Where there is no tree, or it would leave nothing, ``article``
-    and ``main`` elements are a hint: only they count, unless the text outside
-    is longer than the longest of them.
+    left out, unless nothing else is there. Of what remains, ``article`` and
+    ``main`` elements are a hint: only they count, unless the text outside is
+    longer than the longest of them.
     """
     blocks = list(page_blocks(html))
     if unimportant is not None:
-        important = [text for holder, text in blocks if _leaf(holder.node, text) not in unimportant]
-        if important:
-            return "\n".join(important)
+        blocks = [block for block in blocks if _leaf(block[0].node, block[1]) not in unimportant] or blocks
     sizes: Counter = Counter()
     for holder, text in blocks:
         sizes[holder.main] += len(text)

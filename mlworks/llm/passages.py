@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mlworks.llm.batches import binary_rows, bounded_groups, text_bytes
-from mlworks.llm.scratch import SavedTable
+from mlworks.llm.scratch import SavedTable, with_own_ids, with_row_ids
 from mlworks.session import ship_package, table_path
 
 PASSAGE_WORDS = 50
@@ -204,10 +204,13 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Documents without the passages that an earlier document holds.
 
-    The document with the smallest ``doc_id`` keeps a passage. All other text
-    and all columns stay; ``n_chars``, where there is one, follows the text.
+    The document that comes first in the table's files keeps a passage; null and
+    repeated values of ``doc_id`` make no difference. All other text and all
+    columns stay; ``n_chars``, where there is one, follows the text.
     Documents of which nothing but white space is left go.
     """
+    columns = docs.columns
+    docs = with_row_ids(docs)
     copies = (repeated_passages(docs).where("doc_id != first_doc_id")
               .groupBy(F.col("doc_id").alias("__id")).agg(F.collect_list(F.struct("start", "end")).alias("__spans")))
     joined = docs.join(copies, docs["doc_id"] == F.col("__id"), "left")
@@ -224,7 +227,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("__spans").isNull(), F.col("n_chars"))
                              .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    return with_own_ids(cut).select(*columns)
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,10 +156,22 @@ def score_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score at least ``THRESHOLD``, with all their columns."""
-    low = (score_documents(docs, train_quality_model(docs, labels)).where(F.col("score") < THRESHOLD)
-           .select(F.col("doc_id").alias("__low")))
-    return docs.join(low, F.col("doc_id") == F.col("__low"), "left_anti")
+    """The documents that score at least ``THRESHOLD``, with all their columns.
+
+    Each row is judged by its own text, whatever its ``doc_id``; null and
+    repeated ids are no reason to go.
+    """
+    model = train_quality_model(docs, labels)
+    if model is None:
+        return docs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                scores = model.scores(np.array([text_features(t) for t in text_bytes(batch.column("text"))]))
+                yield batch.filter(pa.array(scores >= THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mlworks.session import shared_path
 
@@ -24,3 +25,20 @@ class SavedTable:
         jvm = self._spark._jvm
         path = jvm.org.apache.hadoop.fs.Path(self._path)
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+OWN_ID = "__own_doc_id"
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """The documents with a ``doc_id`` that no two rows share, written once so that it stays the same.
+
+    :func:`with_own_ids` puts back the original ids, which may be null or repeated.
+    """
+    numbered = docs.withColumn(OWN_ID, F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id())
+    return SavedTable(numbered, "numbered-documents").df
+
+
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Undo :func:`with_row_ids` on what is left of its rows."""
+    return docs.withColumn("doc_id", F.col(OWN_ID)).drop(OWN_ID)

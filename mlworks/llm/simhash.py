@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mlworks.llm.batches import merge_labels, text_bytes, whole_groups
 from mlworks.llm.components import connected_components
-from mlworks.llm.scratch import SavedTable
+from mlworks.llm.scratch import SavedTable, with_own_ids, with_row_ids
 from mlworks.session import ship_package, table_path
 
 BITS = 64
@@ -178,10 +178,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that are the smallest ``doc_id`` of their near-copy group, all columns kept."""
-    kept = (near_duplicates(docs).where("doc_id = component_id")
-            .select(F.col("doc_id").alias("__kept")).distinct())
-    return docs.join(kept, docs["doc_id"] == F.col("__kept"), "left_semi")
+    """The first row of each near-copy group in the table's files, all columns kept.
+
+    Rows are told apart by their place in the table, so null and repeated
+    values of ``doc_id`` neither save nor cost a row.
+    """
+    rows = with_row_ids(docs)
+    kept = near_duplicates(rows).where("doc_id = component_id").select(F.col("doc_id").alias("__kept"))
+    return with_own_ids(rows.join(kept, rows["doc_id"] == F.col("__kept"), "left_semi"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

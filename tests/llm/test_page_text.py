@@ -56,6 +56,15 @@ def test_the_style_tree_decides_inside_and_outside_articles(spark):
     assert got[300].startswith("Story 20 begins.") and got[329].startswith("Story 29 begins.")  # copies keep their text
 
 
+@pytest.mark.parametrize("pages", [1, 8, 100])
+def test_varying_text_outside_the_article_goes(spark, pages):
+    # Made up for the test: a sidebar without a telling name whose text differs on every page.
+    page = "<div class=x2><p>Latest: item {0} of today</p></div><article><p>Story {0} begins here and goes on.</p></article>"
+    rows = [(i, "http://a.example/", page.format(i), None, None) for i in range(pages)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Story {i} begins here and goes on." for i in range(pages)}
+
+
 def test_articles_of_crawled_pages(spark, data_root):
     import re
     from html import unescape

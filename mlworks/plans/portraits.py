@@ -13,6 +13,7 @@ from mlworks.operators.features import image_features
 from mlworks.operators.linalg import fix_signs, map_rows, randomised_svd, row_matrix
 from mlworks.operators.vectors import dimension_stats, standardize
 from mlworks.session import shared_path, written_once
+from mlworks.sources.images import read_image_files, unwritable, write_image_files
 from mlworks.sources.tables import read_table
 
 IMAGE_SIDE = 50
@@ -114,3 +115,22 @@ def portrait_projection_agreement(spark: SparkSession, root: str, k: int = 10, t
     rows = [(i, i + 1, float(exact_values[i]), float(found.values[i]), float(abs(products[i]))) for i in range(n)]
     return (spark.createDataFrame(rows, "place int, component int, singular_value double, approx_singular_value double, alignment double")
             .join(agreeing, "place").select("component", "singular_value", "approx_singular_value", "alignment", "agreeing"))
+
+
+def portrait_file_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """Write portraits as PNG files in one folder per person and read them back.
+
+    Those that can't be written are kept in a table beside the files, with the reason.
+    """
+    base = shared_path(spark, "portrait_file_exchange", fresh=True)
+    faces = read_table(spark, root, "faces").withColumn("reason", unwritable("image"))
+    faces.where("reason IS NOT NULL").write.parquet(f"{base}/unwritable")
+    write_image_files(faces.where("reason IS NULL"), "image", "face_id", "person", f"{base}/files")
+    return read_image_files(spark, f"{base}/files", "face_id", "person").withColumn("face_id", F.col("face_id").cast("long"))
+
+
+PORTRAIT_FILE_EXCHANGE_SQL = """
+SELECT face_id, person, image.height AS height, image.width AS width, image.nChannels AS nChannels, image.data AS data
+FROM faces WHERE image.height > 0 AND image.width > 0 AND image.nChannels IN (1, 3)
+  AND octet_length(image.data) = image.height * image.width * image.nChannels
+"""

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from mlworks.operators.features import _to_grey_resized
 from mlworks.plans import portraits
+from mlworks.sources.images import read_image_files, unwritable, write_image_files
+from oracle import assert_same
 
 
 def test_resize_keeps_constant_images_constant():
@@ -71,3 +73,22 @@ def test_randomised_eigenfaces_agree(spark, data_root):
     for i, r in enumerate(rows[:-1]):
         if values[i + 1] < 0.95 * values[i] and (i == 0 or values[i] < 0.95 * values[i - 1]):
             assert r.alignment >= 0.99 and r.agreeing == n
+
+
+def test_portraits_survive_as_files(spark, tables):
+    assert_same(portraits.portrait_file_exchange(spark, tables), portraits.PORTRAIT_FILE_EXCHANGE_SQL, tables)
+
+
+def test_image_files_of_any_group(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    shapes = [(1, 1, 1), (3, 5, 3), (7, 2, 1), (4, 4, 3), (2, 9, 1), (0, 5, 1), (2, 2, 4), (2, 2, 3)]
+    groups = ["é ü", "", "~", "a/b=c%20", "A", "a", "x", "x"]
+    rows = [(i, g, (h, w, c, rng.integers(0, 256, h * w * c, dtype=np.uint8).tobytes()[: None if i < 7 else 5]))
+            for i, (g, (h, w, c)) in enumerate(zip(groups, shapes))] + [(8, "x", None)]
+    frame = spark.createDataFrame(rows, "id long, g string, image struct<height int, width int, nChannels int, data binary>")
+    frame = frame.withColumn("reason", unwritable("image"))
+    assert [r.reason for r in frame.orderBy("id").collect()] == [None] * 5 + ["size", "channels", "data", "size"]
+    for _ in range(2):
+        write_image_files(frame.where("reason IS NULL"), "image", "id", "g", str(tmp_path))
+    found = read_image_files(spark, str(tmp_path), "id", "g").collect()
+    assert sorted((int(r.id), r.g, (r.height, r.width, r.nChannels, bytes(r.data))) for r in found) == rows[:5]

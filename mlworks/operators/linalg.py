@@ -123,6 +123,10 @@ def compare_projections(a: DataFrame, b: DataFrame, key: str, vec: str, tol: flo
     return joined.agg(F.count(F.lit(1)).alias("compared"), F.count_if(same | flipped).alias("agreeing"))
 
 
+SUMS_HELD = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+SUMS_BYTES = 64 << 20
+
+
 class Decomposition(NamedTuple):
     """Singular values; ``(row, scores)`` on the directions; ``(column, weights)`` of the directions."""
 
@@ -131,10 +135,20 @@ class Decomposition(NamedTuple):
     directions: DataFrame
 
 
-def _times(entries: DataFrame, vectors: DataFrame, by: str, to: str) -> DataFrame:
-    """``(to, v)``: sums of the vectors of ``by``, weighted with the matrix entries."""
-    return (entries.join(vectors.withColumn("v", array_to_vector("v")), by).groupBy(to)
-            .agg(vector_to_array(Summarizer.sum(F.col("v"), F.col("value"))).alias("v")))
+def _times(entries: DataFrame, vectors: DataFrame, by: str, to: str, width: int) -> DataFrame:
+    """``(to, v)``: sums of the vectors of ``by``, weighted with the matrix entries; written once.
+
+    Tasks may hold ``SUMS_BYTES`` of sums before they sort their rows instead,
+    which for Spark's usual limit of 128 sums would be nearly always.
+    """
+    spark = entries.sparkSession
+    before = spark.conf.get(SUMS_HELD)
+    spark.conf.set(SUMS_HELD, str(max(128, SUMS_BYTES // (16 * width))))
+    try:
+        return written_once(entries.join(vectors.withColumn("v", array_to_vector("v")), by).groupBy(to)
+                            .agg(vector_to_array(Summarizer.sum(F.col("v"), F.col("value"))).alias("v")), "randomised_svd", to)
+    finally:
+        spark.conf.set(SUMS_HELD, before)
 
 
 def map_rows(vectors: DataFrame, vec: str, shift: np.ndarray, matrix: np.ndarray) -> DataFrame:
@@ -187,7 +201,7 @@ def randomised_svd(entries: DataFrame, k: int, centre: bool = False, extra: int
 
     def forward(basis: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
         """Product with the matrix, and what centring takes off each of its rows."""
-        found = written_once(_times(cells, basis, "column", "row"), "randomised_svd", "rows")
+        found = _times(cells, basis, "column", "row", width)
         if not centre:
             return found, np.zeros(width)
         return found, found.select(Summarizer.sum(array_to_vector("v"))).first()[0].toArray() / n
@@ -197,10 +211,17 @@ def randomised_svd(entries: DataFrame, k: int, centre: bool = False, extra: int
     for _ in range(passes):
         found, mean = forward(basis, width)
         centred = map_rows(found, "v", mean, np.eye(width)) if centre else found
-        basis, width = _orthonormal(written_once(_times(cells, centred, "row", "column"), "randomised_svd", "columns"), "basis")
+        basis, width = _orthonormal(_times(cells, centred, "row", "column", width), "basis")
         space = space.join(basis.withColumnRenamed("v", "w"), "column").select("column", F.concat("v", "w").alias("v"))
     space, width = _orthonormal(written_once(space, "randomised_svd", "space"), "space")
-    found, mean = forward(space, width)
+    # A part of the space at a time, so that joined rows stay as short as in the passes.
+    part = k + extra
+    parts = [forward(space.select("column", F.slice("v", at + 1, part).alias("v")), min(part, width - at))
+             for at in range(0, width, part)]
+    mean = np.concatenate([m for _, m in parts])
+    found = parts[0][0]
+    for more, _ in parts[1:]:
+        found = found.join(more.withColumnRenamed("v", "w"), "row").select("row", F.concat("v", "w").alias("v"))
     whole = rows.join(found, "row", "left").withColumn("v", F.coalesce("v", F.array_repeat(F.lit(0.0), width)))
     squares, turned = np.linalg.eigh(gram_matrix(map_rows(whole, "v", mean, np.eye(width)) if centre else whole, "v"))
     order = np.argsort(-squares)[:k]

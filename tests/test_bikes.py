@@ -197,3 +197,11 @@ def test_described_trees_have_the_stated_size(spark, data_root):
     for r in rows.values():
         splits, leaves = r.rules.count("  If "), r.rules.count("Predict:")
         assert r.max_depth <= 5 and leaves == splits + r.num_trees and r.num_nodes == splits + leaves
+
+
+def test_deeper_trees_and_more_rounds_predict_better(spark, data_root):
+    rows = {(r.model, r.max_depth, r.max_bins, r.iterations): r.rmsle
+            for r in bikes.bike_tree_sweep(spark, data_root + "/sf0.001").collect()}
+    assert len(rows) == 18 and all(v > 0 for v in rows.values())
+    assert rows["tree", 5, 32, 1] < rows["tree", 2, 32, 1] < rows["tree", 1, 32, 1]
+    assert rows["gbt", 5, 32, 10] < rows["gbt", 5, 32, 1]

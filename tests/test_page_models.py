@@ -89,3 +89,13 @@ def test_saved_scorers_take_raw_pages(spark, data_root, tmp_path):
     assert want == {r.urlid: r.probability for r in reloaded.transform(quoted.drop("label")).collect()}
     alone = raw.where(F.col("urlid") == min(want))
     assert {r.urlid: r.probability for r in reloaded.transform(alone).collect()} == {min(want): want[min(want)]}
+
+
+def test_model_comparison_laws(spark, data_root):
+    rows = {(r.model, r.features): r for r in pages.page_model_comparison(spark, data_root + "/sf0.01").collect()}
+    assert set(rows) == {(m, f) for m in pages.PAGE_MODELS for f in ("raw", "scaled", "full")}
+    assert all(0 <= v <= 1 for r in rows.values() for v in (r.accuracy, r.auc_roc, r.auc_pr))
+    # Neither splits nor unpenalised weights depend on the unit of a number.
+    for model in ("tree", "logistic"):
+        assert abs(rows[model, "raw"].auc_roc - rows[model, "scaled"].auc_roc) < 0.03
+    assert rows["logistic", "full"].auc_roc > 0.55

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mlworks.functions.columns import inverse_target, transform_target
 from mlworks.operators.evaluation import regression_metrics, regression_metrics_by
 from mlworks.operators.features import design_matrix, detect_categories, renumber_categories
+from mlworks.operators.forecasting import earlier_totals, fit_each_period
 from mlworks.operators.learners import (fit_categorical_tree, fit_gbt_regressor, fit_glm, fit_isotonic, fit_least_squares,
                                         fit_linear, fit_forest_regressor, fit_tree_regressor,
                                         gradient_descent_sufficient, linear_prediction, predict,
@@ -275,6 +276,55 @@ def bike_categorical_tree(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
+def _demand_features(hours: DataFrame) -> DataFrame:
+    """Hours with ``month`` (in order of time), ``features`` and ``log_cnt``.
+
+    The hour of day counts apart for working days and others. A station's
+    level is how far its log hires of earlier months lie from those of all
+    stations, drawn to 0 while it is new.
+    """
+    hours = (hours.withColumn("month", F.col("yr").cast("long") * 100 + F.col("mnth"))
+             .withColumn("log_cnt", F.log1p(F.col("cnt").cast("double"))))
+    overall = earlier_totals(hours, "month", F.col("log_cnt")).select("month", (F.col("total") / F.col("rows")).alias("mean"))
+    levels = (earlier_totals(hours, "month", F.col("log_cnt"), ["station_id"]).join(F.broadcast(overall), "month")
+              .select("month", F.col("station_id").alias("station"),
+                      ((F.col("total") - F.col("rows") * F.col("mean")) / (F.col("rows") + 20)).alias("level")))
+
+    def one_of(values: range, value):
+        return F.transform(F.sequence(F.lit(values[0]), F.lit(values[-1])), lambda v: F.coalesce((v == value).cast("double"), F.lit(0.0)))
+
+    numbers = [F.coalesce(n.cast("double"), F.lit(0.0)) for n in (
+        F.col("level"), F.col("temp"), F.col("temp") * F.col("temp"), F.col("hum"), F.col("windspeed"), F.col("holiday"))]
+    return (hours.join(levels, (hours["month"] == levels["month"]) & hours["station_id"].eqNullSafe(levels["station"]), "left")
+            .drop(levels["month"])
+            .withColumn("features", F.concat(F.array(F.lit(1.0), *numbers), one_of(range(48), F.col("hr") + 24 * F.col("workingday")),
+                                             one_of(range(7), F.col("weekday")), one_of(range(1, 5), F.col("weathersit")))))
+
+
+def bike_monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly hires of every month as forecast from the earlier months alone, beside their plain mean.
+
+    A forecast lies between 0 and the most hires of one hour so far. Each
+    month's errors are written next to the result.
+    """
+    hours = written_once(_demand_features(bike_hours(spark, root)), "bike_monthly_backtest", "features")
+    models = fit_each_period(hours, "month", "features", "log_cnt", penalty=3.0)
+    means = (earlier_totals(hours, "month", F.col("cnt")).where("rows > 0")
+             .select("month", (F.col("total") / F.col("rows")).alias("baseline"), "highest"))
+    forecast = F.expm1(F.aggregate(F.zip_with("features", "weights", lambda x, w: x * w), F.lit(0.0), lambda s, x: s + x))
+    scored = written_once(
+        hours.join(F.broadcast(models.join(means, "month")), "month")
+        .select("instant", "yr", "mnth", "cnt", F.greatest(F.least(forecast, F.col("highest").cast("double")), F.lit(0.0)).alias("prediction"),
+                "baseline"), "bike_monthly_backtest", "predictions")
+    month = scored.withColumn("month", F.struct("yr", "mnth"))
+    errors, plain = (regression_metrics_by(month, "month", "cnt", name) for name in ("prediction", "baseline"))
+    (errors.select("month", "rows", "rmsle", "mae")
+     .join(plain.select("month", F.col("rmsle").alias("baseline_rmsle"), F.col("mae").alias("baseline_mae")), "month")
+     .select("month.*", "rows", "rmsle", "baseline_rmsle", "mae", "baseline_mae")
+     .write.parquet(shared_path(spark, "bike_monthly_backtest", "report", fresh=True)))
+    return scored
+
+
 def _hash_split(df: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     parts = written_once(assign_parts(df, [0.8, 0.2], ["train", "test"], seed, ["instant"]), "bike_split")
     return parts.where(F.col("part") == "train").drop("part"), parts.where(F.col("part") == "test").drop("part")

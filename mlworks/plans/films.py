@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mlworks.functions.columns import DAY_PARTS, clean_title, extract_year, hour_of_day, time_of_day
@@ -322,6 +322,41 @@ GROUP BY f.film_id
 """
 
 
+def genre_taste_by_occupation(spark: SparkSession, root: str) -> DataFrame:
+    """How much each occupation watches and likes every film genre, against viewers overall.
+
+    A clean rating by a registered user counts once for each genre of its
+    film. ``share`` is the genre's part of the occupation's ratings, ``lift``
+    that share over the genre's share among all occupations.
+    """
+    genres = (films(spark, root).select("film_id", F.posexplode("genre_flags").alias("genre_index", "flag")).where("flag = 1")
+              .join(read_table(spark, root, "genres"), "genre_index").select("film_id", F.col("name").alias("genre")))
+    people = viewers(spark, root).select("user_id", _occupation().alias("occupation"))
+    by_user = (clean_rating_table(spark, root).join(people, "user_id").join(genres, "film_id")
+               .groupBy("occupation", "genre", "user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
+    taste = by_user.groupBy("occupation", "genre").agg(
+        F.sum("n").alias("ratings"), F.count(F.lit(1)).alias("users"), (F.sum("s") / F.sum("n")).alias("mean_rating"))
+
+    def total(*by: str):  # over one row an occupation and genre
+        return F.sum("ratings").over(Window.partitionBy(*by))
+
+    return (taste.withColumn("share", F.col("ratings") / total("occupation"))
+            .withColumn("lift", F.col("share") * total() / total("genre")))
+
+
+GENRE_TASTE_BY_OCCUPATION_SQL = CLEAN_RATINGS_CTE + """,
+film_genres AS (SELECT f.film_id, g.name AS genre FROM films f JOIN genres g ON f.genre_flags[g.genre_index + 1] = 1),
+r AS (SELECT lower(trim(v.occupation)) AS occupation, g.genre, c.user_id, c.rating
+      FROM clean c JOIN viewers v USING (user_id) JOIN film_genres g USING (film_id)),
+t AS (SELECT occupation, genre, count(*)::BIGINT AS ratings, count(DISTINCT user_id)::BIGINT AS users, avg(rating) AS mean_rating
+      FROM r GROUP BY ALL)
+SELECT *, ratings / (sum(ratings) OVER (PARTITION BY occupation)) AS share,
+       (ratings / (sum(ratings) OVER (PARTITION BY occupation)))
+       / ((sum(ratings) OVER (PARTITION BY genre)) / (sum(ratings) OVER ())) AS lift
+FROM t
+"""
+
+
 # ---------------------------------------------------------------- rating profiles
 
 def rating_data_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from mlworks.operators.cleaning import coerce_numeric, fill_missing
@@ -26,6 +28,7 @@ from mlworks.operators.learners import (VEC, fit_forest_classifier, fit_gbt_clas
                                         predict, with_vector)
 from mlworks.operators.sampling import assign_parts
 from mlworks.operators.stages import TextNumbers
+from mlworks.operators.text import filter_tokens, split_tokens
 from mlworks.operators.vectors import dimension_stats, standardize
 from mlworks.operators.linalg import fix_signs, principal_components
 from mlworks.session import shared_path, written_once
@@ -515,3 +518,35 @@ def page_tree_ensembles(spark: SparkSession, root: str) -> DataFrame:
                 for name in ("forest", "boosted")]
     both.agg(*accuracy).write.parquet(shared_path(spark, "page_tree_ensembles", "accuracy", fresh=True))
     return both
+
+
+def page_words(boilerplate: str = "boilerplate"):
+    """Tokens of a page's title and then of its body; none where they lack or the JSON text isn't valid."""
+    # As the only entry of a list, so that text after the object makes it invalid.
+    parsed = F.from_json(F.concat(F.lit("["), F.col(boilerplate), F.lit("]")), "array<struct<title: string, body: string>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    page = F.when(F.size(parsed) == 1, F.element_at(parsed, 1))
+    return F.concat(*[filter_tokens(split_tokens(page[part])) for part in ("title", "body")])
+
+
+def page_text_scores(spark: SparkSession, root: str, buckets: int = 1 << 16) -> DataFrame:
+    """Evergreen scores of held-out pages (urlid divisible by 5) from the words of their title and body.
+
+    Logistic regression on which words a page has, rare ones weighing more.
+    A held-out page's address never trains, under whatever urlid. Without any
+    labelled page to learn from, all scores are 0.5.
+    """
+    words = written_once(pages(spark, root).dropDuplicates(["urlid"]).select("urlid", "url", "label", page_words().alias("words")),
+                         "page_text_scores", "words")
+    held_out = words.where("urlid % 5 = 0")
+    train = words.where("urlid % 5 != 0 AND label IS NOT NULL").join(held_out.select("url"), "url", "left_anti")
+    result = held_out.select("urlid", "label", F.size("words").alias("num_words"), "words")
+    if train.isEmpty():
+        return result.drop("words").withColumn("score", F.lit(0.5))
+    model = Pipeline(stages=[
+        HashingTF(inputCol="words", outputCol="__counts", numFeatures=buckets, binary=True),
+        IDF(inputCol="__counts", outputCol="__weights", minDocFreq=2), Normalizer(inputCol="__weights", outputCol=VEC),
+        LogisticRegression(featuresCol=VEC, labelCol="label", regParam=0.01, standardization=False, family="multinomial"),
+    ]).fit(train.withColumn("label", F.col("label").cast("double")))
+    scores = model.transform(result).withColumn("score", F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)))
+    return scores.select("urlid", "label", "num_words", "score")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mlworks.operators.features import image_features
 from mlworks.operators.linalg import fix_signs, map_rows, randomised_svd, row_matrix
+from mlworks.operators.neighbours import nearest_other
 from mlworks.operators.vectors import dimension_stats, standardize
 from mlworks.session import shared_path, written_once
 from mlworks.sources.images import read_image_files, unwritable, write_image_files
@@ -83,6 +84,26 @@ def portrait_projection(spark: SparkSession, root: str, k: int = 10) -> DataFram
     return projected.join(faces.select("face_id", "person"), "face_id").select("face_id", "person", "scores", "residual")
 
 
+def portrait_person_recognition(spark: SparkSession, root: str) -> DataFrame:
+    """Name the person in each portrait by the portrait whose eigenface scores are most similar.
+
+    How many portraits are named right, among people with several of them, is
+    written next to the result.
+    """
+    scores = written_once(portrait_projection(spark, root).select("face_id", "person", "scores"), "portrait_person_recognition", "scores")
+    people = scores.select(F.col("face_id").alias("match_face_id"), F.col("person").alias("matched_person"))
+    named = written_once(
+        scores.select("face_id", "person")
+        .join(nearest_other(scores, "face_id", "scores").withColumnRenamed("match", "match_face_id"), "face_id")
+        .join(people, "match_face_id", "left")
+        .select("face_id", "person", "match_face_id", "matched_person", "distance",
+                (F.col("person") == F.col("matched_person")).alias("correct")), "portrait_person_recognition", "matches")
+    (named.groupBy("person").agg(F.count(F.lit(1)).alias("portraits"), F.count_if("correct").alias("correct")).where("portraits > 1")
+     .agg(F.sum("portraits").alias("portraits"), (F.sum("correct") / F.sum("portraits")).alias("share_correct"))
+     .write.parquet(shared_path(spark, "portrait_person_recognition", "report", fresh=True)))
+    return named
+
+
 def portrait_projection_agreement(spark: SparkSession, root: str, k: int = 10, tolerance: float = 0.01) -> DataFrame:
     """Compare the eigenfaces of a randomised decomposition, fit for very wide images, with the exact ones.
 

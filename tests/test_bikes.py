@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mlworks.operators.forecasting import fit_each_period
 from mlworks.plans import bikes
 from oracle import assert_same, duck_rows
 
@@ -205,3 +206,40 @@ def test_deeper_trees_and_more_rounds_predict_better(spark, data_root):
     assert len(rows) == 18 and all(v > 0 for v in rows.values())
     assert rows["tree", 5, 32, 1] < rows["tree", 2, 32, 1] < rows["tree", 1, 32, 1]
     assert rows["gbt", 5, 32, 10] < rows["gbt", 5, 32, 1]
+
+
+def test_monthly_backtest_uses_earlier_months_only(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.01")
+    rows = {r.instant: r for r in bikes.bike_monthly_backtest(spark, root).collect()}
+    hours = bikes.bike_hours(spark, root).collect()
+    first = min((h.yr, h.mnth) for h in hours)
+    assert rows.keys() == {h.instant for h in hours if (h.yr, h.mnth) > first}
+    for month in {(r.yr, r.mnth) for r in rows.values()}:
+        mean = np.mean([h.cnt for h in hours if (h.yr, h.mnth) < month])
+        assert all(np.isclose(r.baseline, mean) and r.prediction >= 0 for r in rows.values() if (r.yr, r.mnth) == month)
+    y, p, b = (np.log1p([getattr(r, c) for r in rows.values()]) for c in ("cnt", "prediction", "baseline"))
+    assert np.sqrt(np.mean((p - y) ** 2)) < 0.6 * np.sqrt(np.mean((b - y) ** 2))
+
+    changed = spark.read.parquet(f"{root}/bike_hours.parquet").withColumn(
+        "cnt", F.when(F.expr("yr = 1 AND mnth = 3"), F.col("cnt") * 7 + 5).otherwise(F.col("cnt")))
+    changed.write.parquet(str(tmp_path / "bike_hours.parquet"))
+    later = 0
+    for r in bikes.bike_monthly_backtest(spark, str(tmp_path)).collect():
+        same = np.isclose(r.prediction, rows[r.instant].prediction, rtol=1e-6)
+        assert same or (r.yr, r.mnth) > (1, 3)
+        later += not same
+    assert later
+
+
+def test_each_period_is_fitted_on_the_earlier_ones(spark):
+    rng = np.random.default_rng(5)
+    x, period = rng.normal(size=(90, 2)), np.repeat([3, 5, 9], 30)
+    y = x @ [2.0, -1.0] + period + rng.normal(size=90)
+    rows = [(int(p), [1.0, *map(float, v)], float(t)) for p, v, t in zip(period, x, y)]
+    df = spark.createDataFrame(rows, "p int, x array<double>, y double").repartition(4)
+    got = {r.p: r.weights for r in fit_each_period(df, "p", "x", "y", penalty=2.0).collect()}
+    assert set(got) == {5, 9}
+    for p, weights in got.items():
+        known = period < p
+        a = np.column_stack([np.ones(known.sum()), x[known]])
+        assert np.allclose(weights, np.linalg.solve(a.T @ a + np.diag([0.0, 2.0, 2.0]), a.T @ y[known]))

@@ -131,3 +131,12 @@ def test_similar_films_equal_all_cosines(spark, small):
         cosines[ids == i] = -2
         assert [r.rank for r in found] == list(range(1, 11)) and all(r.similar_film_id != i for r in found)
         assert np.allclose([r.cosine for r in found], np.sort(cosines)[::-1][:10])
+
+
+def test_genre_taste(spark, tables):
+    assert_same(films.genre_taste_by_occupation(spark, tables), films.GENRE_TASTE_BY_OCCUPATION_SQL, tables)
+    rows = films.genre_taste_by_occupation(spark, tables).collect()
+    shares: dict = {}
+    for r in rows:
+        shares[r.occupation] = shares.get(r.occupation, 0.0) + r.share
+    assert all(abs(s - 1) < 1e-9 for s in shares.values())

@@ -99,3 +99,34 @@ def test_model_comparison_laws(spark, data_root):
     for model in ("tree", "logistic"):
         assert abs(rows[model, "raw"].auc_roc - rows[model, "scaled"].auc_roc) < 0.03
     assert rows["logistic", "full"].auc_roc > 0.55
+
+
+def test_text_scores_rank_held_out_pages(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.1")
+    scored = {r.urlid: r for r in pages.page_text_scores(spark, root).collect()}
+    raw = spark.read.parquet(f"{root}/web_pages.parquet")
+    assert scored.keys() == {r.urlid for r in raw.where("urlid % 5 = 0").select("urlid").collect()}
+    assert all(0 <= r.score <= 1 for r in scored.values())
+    ranked = spark.createDataFrame([(float(r.label), r.score) for r in scored.values()], "label double, score double")
+    assert binary_auc(ranked, "label", "score").first().auc_roc >= 0.58
+    # Neither the case of the text nor the labels of held-out pages matter.
+    (raw.withColumn("label", F.when(F.expr("urlid % 5 = 0"), 1 - F.col("label")).otherwise(F.col("label")).cast("int"))
+     .withColumn("boilerplate", F.regexp_replace("boilerplate", '^\\{"title":"A', '{"title":"a'))
+     .write.parquet(str(tmp_path / "web_pages.parquet")))
+    for r in pages.page_text_scores(spark, str(tmp_path)).collect():
+        assert abs(r.score - scored[r.urlid].score) < 1e-4 and r.num_words == scored[r.urlid].num_words
+
+
+def test_page_words_of_odd_text(spark):
+    cases = {'{"title":"Big Cats","body":"the cats ROAR"}': ["big", "cats", "cats", "roar"], '{"body":"loud"}': ["loud"],
+             '{"title":null,"body":"loud"}': ["loud"], '{"title":"Big Cats","bo': [], '{"title":"cats"} more': [],
+             "{'title':'cats'}": [], '{"title":"one"},{"title":"two"}': [], "[1]": [], "": [], None: []}
+    rows = spark.createDataFrame([(text,) for text in cases], "boilerplate string")
+    got = {r.boilerplate: r.words for r in rows.select("boilerplate", pages.page_words().alias("words")).collect()}
+    assert got == cases
+
+
+def test_text_scores_without_training_pages(spark, data_root, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "web_pages.parquet"))
+    raw.where("urlid % 5 = 0").write.parquet(str(tmp_path / "web_pages.parquet"))
+    assert {r.score for r in pages.page_text_scores(spark, str(tmp_path)).collect()} == {0.5}

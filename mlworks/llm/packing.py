@@ -5,9 +5,11 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from mlworks.session import ship_package, table_path
 
 SEQUENCE_LENGTH = 4096
 ID_BYTES = 4
+RANGE_TOKENS = 1 << 23  # packed among themselves where the order of documents counts
 
 #: Sequences filled alike: how many, and (length, pieces of that length in each).
 Fill = tuple[int, list[tuple[int, int]]]
@@ -251,22 +254,58 @@ def packed_places(packed: DataFrame, *also: str) -> DataFrame:
                          "sequence_id", "offset", *also)
 
 
-def packed_in_order(docs: DataFrame, definition: str, order: list[str], length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """The places of all pieces, with the sequences in the order that the columns ``order`` give the documents.
-
-    A sequence stands where its first piece, the longest, stands among all
-    pieces. Sequences are numbered in ranges, so no task sees all of them.
+def _packed_range(pieces: list[tuple[int | None, int, int, int, int]], capacity: int, first_id: int) -> pa.RecordBatch:
+    """Pack neighbouring pieces among themselves; sequences are numbered by the first piece that each holds."""
+    lengths = np.array([p[3] for p in pieces], dtype=np.int64)
+    order = np.argsort(lengths, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(lengths[order]) != 0))
+    counts = np.diff(np.append(starts, len(order)))
+    ranks = np.empty_like(lengths)
+    ranks[order] = np.arange(len(order)) - np.repeat(starts, counts)
+    fills = plan_sequences(dict(zip(lengths[order[starts]].tolist(), counts.tolist())), capacity)
+    sequences, offsets = Placement(fills).find(lengths, ranks)
+    _, firsts, own = np.unique(sequences, return_index=True, return_inverse=True)
+    numbers = np.empty_like(firsts)
+    numbers[np.argsort(firsts)] = np.arange(len(firsts))
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+    return pa.RecordBatch.from_arrays(
+        [*[pa.array(column, kind) for column, kind in zip(zip(*pieces), kinds)], pa.array(first_id + numbers[own]), pa.array(offsets)],
+        names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+
+
+def packed_in_order(docs: DataFrame, definition: str, order: list[str], length: int = SEQUENCE_LENGTH,
+                    range_tokens: int = RANGE_TOKENS, end_id: int = END_ID) -> DataFrame:
+    """The places of all pieces in sequences that follow the order which the columns ``order`` give the documents.
+
+    Documents are cut as by :func:`pack_documents`. Every ``range_tokens``
+    tokens in a row are packed among themselves, so whatever mix of sources
+    the order has, the sequences have it too, and a task holds no more than
+    the places of one range and one document. Ranges of very short pieces
+    end earlier, so that their number is bounded too. Each range may leave one
+    sequence part empty.
     """
-    ordered = docs.select("doc_id", "text", *order).repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = SavedTable(packed_places(pack_documents(ordered, definition, length), "position"), "places").df
-    firsts = SavedTable(placed.where("offset = 0").select("sequence_id", "position")
-                        .repartitionByRange("position").sortWithinPartitions("position")
-                        .select("sequence_id", F.monotonically_increasing_id().alias("at")), "sequences").df
-    part = F.shiftright("at", 33)  # the id holds the partition above the row's number in it
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (firsts.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
-             .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")))
-    numbers = (firsts.withColumn("part", part).join(F.broadcast(bases), "part")
-               .select("sequence_id", (F.col("base") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))).alias("number")))
-    return (placed.join(numbers, "sequence_id").withColumn("sequence_id", F.col("number"))
-            .select(*[c for c in placed.columns if c != "position"]))
+    ship_package(docs.sparkSession)
+    end, step = end_mark(end_id), length * ID_BYTES
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 40
+        pieces, tokens = [], 0
+        for batch in batches:
+            encoded = encoder(definition).encode(text_bytes(batch.column("text")))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
+                ids += end
+                for piece, start in enumerate(range(0, len(ids), step)):
+                    part = ids[start:start + step]
+                    pieces.append((doc_id, piece, start // ID_BYTES, len(part) // ID_BYTES, crc32(part)))
+                tokens += len(ids) // ID_BYTES
+                if tokens >= range_tokens or len(pieces) >= range_tokens // 64:
+                    packed = _packed_range(pieces, length, number)
+                    yield packed
+                    number = pc.max(packed.column("sequence_id")).as_py() + 1
+                    pieces, tokens = [], 0
+        if pieces:
+            yield _packed_range(pieces, length, number)
+
+    return (docs.repartitionByRange(*order).sortWithinPartitions(*order)
+            .select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import zlib
 from zlib import crc32
 
 import numpy as np
@@ -131,3 +132,26 @@ def test_sequences_follow_the_order_of_the_documents(spark, definition):
     at = {r.sequence_id: r.doc_id * 37 % 400 for r in got if r.offset == 0}
     assert sorted(at) == list(range(400)) and [at[n] for n in range(400)] == list(range(400))
     assert packing.packed_in_order(docs.limit(0), definition, ["slot"], 100).collect() == []
+
+
+def test_packed_ranges_keep_the_mix_and_all_ids(spark, definition, whole_ids):
+    rng = random.Random(8)
+    texts = [" ".join(["word"] * rng.choice([0, 3, 20, 45, 70, 95, 250])) for _ in range(3000)]
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, slot long").repartition(7)
+    got = packing.packed_in_order(docs, definition, ["slot"], 100, range_tokens=10_000).collect()
+    ids = {i: np.array(whole_ids(t) + [1], dtype="<u4") for i, t in enumerate(texts)}
+    assert sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got) == [
+        (i, k, 100 * k, len(part), zlib.crc32(part.tobytes())) for i, a in sorted(ids.items())
+        for k, part in enumerate(np.split(a, range(100, len(a), 100)))]
+    sequences: dict[int, list] = {}
+    for r in got:
+        sequences.setdefault(r.sequence_id, []).append(r)
+    for rows in sequences.values():
+        rows.sort(key=lambda r: r.offset)
+        assert [r.offset for r in rows] == [0, *itertools.accumulate(r.length for r in rows)][:-1]
+        assert sum(r.length for r in rows) <= 100
+        assert max(r.doc_id for r in rows) - min(r.doc_id for r in rows) < 400  # one range
+    total = sum(map(len, ids.values()))
+    assert len(sequences) <= 1.05 * total / 100
+    places = [r.doc_id for n in sorted(sequences) for r in sequences[n]]
+    assert np.corrcoef(places, range(len(places)))[0, 1] > 0.99

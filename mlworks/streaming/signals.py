@@ -205,7 +205,8 @@ def online_linear_scan(valid: DataFrame, steps: Sequence[float] = (0.01,), dim:
         with np.errstate(over="ignore", invalid="ignore"):
             for r in (r for r in top if r.step == s):
                 starts.append((r.chunk, s, w.tolist(), None, None))
-                w = w + np.asarray(r.d).reshape(dim, dim) @ w + np.asarray(r.c)
+                d, c = np.array(r.d, dtype=float), np.array(r.c, dtype=float)  # NaN of a diverged model comes back as None
+                w = w + d.reshape(dim, dim) @ w + c
                 windows += r.windows
         final[s] = (w, windows)
     passed = spark.createDataFrame(starts, START_SCHEMA)
@@ -272,14 +273,14 @@ def resume_online_scan(valid: DataFrame, stored: DataFrame | None, steps: Sequen
         for s in steps:
             last = (weights.where(F.col("step") == s)
                     .agg(F.max_by("weights", "window_start").alias("w"), F.count(F.lit(1)).alias("n")).first())
-            final[s] = (np.asarray(last.w if last.w is not None else np.zeros(dim)), int(last.n))
+            final[s] = (np.array(last.w if last.w is not None else np.zeros(dim), dtype=float), int(last.n))
         return stored, final
     before = weights.where(F.col("window_start") < F.lit(first_new))
     initial, prior = {}, {}
     for s in steps:
         last = (before.where(F.col("step") == s)
                 .agg(F.max_by("weights", "window_start").alias("w"), F.count(F.lit(1)).alias("n")).first())
-        initial[s] = np.asarray(last.w) if last.w is not None else np.zeros(dim)
+        initial[s] = np.array(last.w, dtype=float) if last.w is not None else np.zeros(dim)
         prior[s] = int(last.n)
     later = valid.where(start_col >= F.lit(first_new))
     replay, final = online_linear_scan(later, steps, dim, window_seconds=window_seconds,

@@ -135,6 +135,18 @@ def test_a_window_larger_than_a_chunk_is_summed_in_pieces(spark):
         assert np.allclose(final[step][0], w) and final[step][1] == 4
 
 
+def test_a_model_that_diverges_keeps_its_windows_without_an_error(spark):
+    from mlworks.streaming.signals import model_errors, online_linear_scan
+    rows = [(i, 1.0, [10.0, -7.0], 10 * i) for i in range(400)]
+    valid = (spark.createDataFrame(rows, "line_id long, label double, features array<double>, at long")
+             .withColumn("received_at", F.timestamp_seconds("at")))
+    replay, final = online_linear_scan(valid, [0.001, 1.0], 2, max_chunk_rows=50)
+    errors = {(r.model, int(r.window_start.timestamp())): r.mse for r in model_errors(replay).collect()}
+    assert len(errors) == 800 and not np.isfinite(final[1.0][0]).any() and final[1.0][1] == 400
+    assert errors["step_1.0", 0] == 1 and errors["step_1.0", 3990] is None
+    assert errors["step_0.001", 3990] < 1e-9
+
+
 def test_event_lines_survive_a_restart(spark, tmp_path):
     # made-up purchase lines for the test, most of them malformed
     lines = ["Anna,Red Plate,12.50", " bo ,\"Blue\" Cup\r,3e1", "Anna,Red Plate,12.50", "broken line", "a,b,", "a,b,NaN", "a,b,1e999",

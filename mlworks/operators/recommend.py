@@ -19,9 +19,13 @@ from mlworks.operators.ranking import number_rows, top_k_per_group
 from mlworks.operators.sampling import assign_parts
 from mlworks.session import shared_root, written_once
 
-RATINGS_PER_BLOCK = 1_000_000
-USERS_PER_CELL = 20_000
-ITEMS_PER_CELL = 4_096
+# A factor is sent to every block that holds one of its ratings, so few large blocks move less than many small ones.
+RATINGS_PER_BLOCK = 20_000_000
+# Rows of either side that meet in one cell, and the number of user cells up to which smaller ones are made.
+ROWS_PER_CELL = 100_000
+LEAST_USERS_PER_CELL = 5_000
+USER_CELLS = 24
+SCORES_AT_ONCE = 1 << 22
 USER_SHRINKAGES = (10.0, 30.0, 100.0, 300.0, 1000.0, 3000.0)
 
 
@@ -51,12 +55,7 @@ class Factorisation:
 
     def recommend_all(self, k: int = 10) -> DataFrame:
         """Top ``k`` items of every user (already seen items included), rank 1..k."""
-        recs = self.model.recommendForAllUsers(k)
-        rows = recs.select(F.col("__u"), F.posexplode("recommendations").alias("pos", "r"))
-        return (rows.join(self.users, "__u").join(self.items.withColumnRenamed("__i", "__ri"),
-                                                  F.col("r.__i") == F.col("__ri"))
-                .select(self.user, (F.col("pos") + 1).cast("int").alias("rank"), self.item,
-                        F.col("r.rating").cast("double").alias("score")))
+        return top_scores(self.user_factors(), self.item_factors(), self.user, self.item, k)
 
     def recommend_for(self, users: DataFrame, k: int = 10) -> DataFrame:
         """Top ``k`` items for a chosen set of users."""
@@ -74,19 +73,21 @@ def fit_als(ratings: DataFrame, user: str = "user_id", item: str = "film_id", ra
             alpha: float = 1.0, nonnegative: bool = False, seed: int = 42) -> Factorisation:
     """Explicit or implicit-feedback ALS on 64-bit ids; unknown ids are dropped when scoring.
 
-    The shared checkpoint folder is set first, so ALS cuts its lineage every
-    ``checkpointInterval`` iterations and a lost executor does not replay the
-    whole fit.
+    The ratings are written once, since several passes read them. The shared
+    checkpoint folder is set first, so ALS cuts its lineage at every second
+    iteration: a lost executor does not replay the whole fit, and the factors
+    sent in earlier iterations leave the executors' disks.
     """
     shared_root(ratings.sparkSession)
-    users = id_index(ratings, user, "__u")
-    items = id_index(ratings, item, "__i")
+    ratings = written_once(ratings.select(user, item, rating), "factorised_ratings")
+    users = written_once(id_index(ratings, user, "__u"), "factorised_ids")
+    items = written_once(id_index(ratings, item, "__i"), "factorised_ids")
     data = (ratings.join(users, user).join(items, item)
             .select("__u", "__i", F.col(rating).cast("float").alias("__r")))
     blocks = max(10, -(-ratings.count() // RATINGS_PER_BLOCK))
     als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, userCol="__u", itemCol="__i", ratingCol="__r", rank=rank, maxIter=max_iter, regParam=reg,
               implicitPrefs=implicit, alpha=alpha, nonnegative=nonnegative, seed=seed,
-              coldStartStrategy="drop")
+              coldStartStrategy="drop", checkpointInterval=2)
     return Factorisation(als.fit(data), users, items, user, item)
 
 
@@ -126,8 +127,9 @@ def top_scores(users: DataFrame, items: DataFrame, user: str, item: str, k: int,
     once each; a cell passes on its best ``k`` per user only. Pairs in
     ``seen`` are left out; each cell gets those of its own items.
     """
-    salts = -(-users.count() // USERS_PER_CELL) or 1
-    blocks = -(-items.count() // ITEMS_PER_CELL) or 1
+    asking = users.count()
+    salts = max(-(-asking // ROWS_PER_CELL), min(-(-asking // LEAST_USERS_PER_CELL), USER_CELLS), 1)
+    blocks = -(-items.count() // ROWS_PER_CELL) or 1
 
     def every(n: int):
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
@@ -144,22 +146,28 @@ def top_scores(users: DataFrame, items: DataFrame, user: str, item: str, k: int,
     def best(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
         offered = offered.sort_values(item)
         ids = offered[item].to_numpy()
-        factors = np.array(offered["features"].tolist(), dtype=float).T
-        found = []
-        for start in range(0, len(asking) if len(offered) else 0, 1000):
-            part = asking.iloc[start:start + 1000]
+        n, found = min(k, len(ids)), []
+        factors = np.array(offered.pop("features").tolist(), dtype=float).T
+        step = max(SCORES_AT_ONCE // max(len(ids), 1), 1)
+        for start in range(0, len(asking) if n else 0, step):
+            part = asking.iloc[start:start + step]
             scores = np.array(part["features"].tolist(), dtype=float) @ factors
             for row, known in enumerate(part["__seen"]):
                 if known is not None and len(known):
-                    scores[row, np.isin(ids, known)] = -np.inf
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            found.append(pd.DataFrame({
-                user: np.repeat(part[user].to_numpy(), order.shape[1]), item: ids[order].ravel(),
-                "score": np.take_along_axis(scores, order, axis=1).ravel()}))
+                    place = np.minimum(np.searchsorted(ids, known), len(ids) - 1)
+                    scores[row, place[ids[place] == known]] = -np.inf
+            # All items that reach a user's n-th best score, ties included, then the first n of them in order.
+            least = np.partition(scores, len(ids) - n, axis=1)[:, len(ids) - n]
+            row, place = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+            score = scores[row, place]
+            order = np.lexsort((place, -score, row))
+            row, place, score = row[order], place[order], score[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < n
+            found.append(pd.DataFrame({user: part[user].to_numpy()[row[first]], item: ids[place[first]], "score": score[first]}))
         return pd.concat(found) if found else pd.DataFrame({user: [], item: [], "score": []})
 
     scored = (left.groupBy("__salt", "__block").cogroup(right.groupBy("__salt", "__block"))
-              .applyInPandas(best, f"{user} long, {item} long, score double").where(F.col("score") > float("-inf")))
+              .applyInPandas(best, f"{user} long, {item} long, score double"))
     return top_k_per_group(scored, [user], [F.desc("score"), F.asc(item)], k).select(user, "rank", item, "score")
 
 
@@ -199,8 +207,8 @@ def fit_offset_als(ratings: DataFrame, user: str = "user_id", item: str = "film_
             F.sum(F.pow(open_part - F.col("__sum") / (F.col("__n") + s), 2)) for s in USER_SHRINKAGES]).first()
         user_shrink = min(zip(errors, USER_SHRINKAGES))[1] if errors[0] is not None else USER_SHRINKAGES[-1]
     offset = (F.col("__sum") / (F.col("__n") + user_shrink)).alias("__c")
-    rest = written_once(known.join(items, item).join(users.select(user, offset), user).select(
-        user, item, (F.col(rating) - mean - F.col("__b") - F.col("__c")).alias("__rest")), "unexplained_ratings")
+    rest = known.join(items, item).join(users.select(user, offset), user).select(
+        user, item, (F.col(rating) - mean - F.col("__b") - F.col("__c")).alias("__rest"))
     fitted = fit_als(rest, user, item, "__rest", rank, max_iter, reg)
     if chosen is not None:
         seen = (fitted.predict(chosen, "__x").join(items, item).join(users.select(user, offset), user)

@@ -3,6 +3,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from mlworks.operators import recommend
 from mlworks.plans import films, recommendations
 
 
@@ -60,3 +61,35 @@ def test_segments_show_their_most_central_users(spark, data_root):
         central = sorted({(r.user_rank, r.distance) for r in rows if r.cluster == cluster})
         assert [rank for rank, _ in central] == list(range(1, len(central) + 1)) and len(central) <= 5
         assert all(a[1] <= b[1] for a, b in zip(central, central[1:]))
+
+
+def test_top_scores_are_exact_across_cells(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "ROWS_PER_CELL", 40)
+    monkeypatch.setattr(recommend, "SCORES_AT_ONCE", 200)
+    rng = np.random.default_rng(5)
+    users, items = rng.integers(-2, 3, (90, 3)).astype(float), rng.integers(-2, 3, (130, 3)).astype(float)
+    seen = {(u, int(i)) for u in range(0, 90, 2) for i in rng.integers(0, 135, 20)} | {(7, i) for i in range(127)}
+    left = spark.createDataFrame([(u, v.tolist()) for u, v in enumerate(users)], "user_id long, features array<double>")
+    right = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "film_id long, features array<double>")
+    known = spark.createDataFrame(sorted(seen), "user_id long, film_id long")
+    for pairs, left_out in ((None, set()), (known, seen)):
+        want = set()
+        for u in range(90):
+            order = sorted((-float(users[u] @ items[i]), i) for i in range(130) if (u, i) not in left_out)
+            want |= {(u, rank, i, -score) for rank, (score, i) in enumerate(order[:5], 1)}
+        found = recommend.top_scores(left, right, "user_id", "film_id", 5, pairs).collect()
+        assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_factorisation_computes_its_ratings_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    ratings = spark.range(600).selectExpr("id % 30 AS user_id", "id % 37 AS film_id", "int(id % 5 + 1) AS rating")
+    model = recommend.fit_als(ratings.mapInPandas(counted, ratings.schema), rank=2, max_iter=3)
+    assert model.user_factors().count() == 30 and model.item_factors().count() == 37
+    assert computed.value == 600

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mlworks.session import ship_package
-
+from mlworks.functions.arrays import list_column, row_slices
 from mlworks.functions.vectors import vsum
+from mlworks.session import ship_package
 
 
 def level_values(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
@@ -141,6 +141,7 @@ def renumber_categories(df: DataFrame, vec: str, categories: DataFrame) -> DataF
 # ------------------------------------------------------------------ images
 
 GREY_WEIGHTS = (0.114, 0.587, 0.299)  # luma weights for B, G, R channels
+PIXELS_AT_ONCE = 1 << 20  # that a task holds at a time
 
 
 def _to_grey_resized(height: int, width: int, channels: int, data: bytes, out_h: int, out_w: int,
@@ -162,6 +163,16 @@ def _to_grey_resized(height: int, width: int, channels: int, data: bytes, out_h:
     return (boxes / np.outer(bottom - top, right - left)).reshape(-1)
 
 
+def _pixel_batches(batches: Iterator[pa.RecordBatch], keep: list[str], out: str, height: int, width: int,
+                   resize: str) -> Iterator[pa.RecordBatch]:
+    """The pixels of the images in each batch; a result holds up to ``PIXELS_AT_ONCE`` of them, or one image."""
+    for part in row_slices(batches, height * width, PIXELS_AT_ONCE):
+        pixels = np.empty((part.num_rows, height * width))
+        for row, (h, w, c, d) in enumerate(zip(*(part.column(name) for name in "hwcd"))):
+            pixels[row] = _to_grey_resized(h.as_py(), w.as_py(), c.as_py(), d.as_py(), height, width, resize)
+        yield pa.RecordBatch.from_arrays([*(part.column(name) for name in keep), list_column(pixels)], [*keep, out])
+
+
 def image_features(df: DataFrame, image: str = "image", width: int = 50, height: int = 50,
                    key: str | None = None, out: str = "pixels", resize: str = "area") -> DataFrame:
     """Grey, resize and flatten decoded images row by row into ``array<double>``.
@@ -175,16 +186,5 @@ def image_features(df: DataFrame, image: str = "image", width: int = 50, height:
         F.col(f"{image}.nChannels").alias("c"), F.col(f"{image}.data").alias("d"))
     fields = [df.schema[key]] if key else []
     schema = T.StructType(fields + [T.StructField(out, T.ArrayType(T.DoubleType()))])
-
-    def convert(batches):
-        import pandas as pd
-        for pdf in batches:
-            vals = [_to_grey_resized(int(h), int(w), int(c), bytes(d), height, width, resize).tolist()
-                    for h, w, c, d in zip(pdf["h"], pdf["w"], pdf["c"], pdf["d"])]
-            res = pd.DataFrame({out: vals})
-            if key:
-                res.insert(0, key, pdf[key].values)
-            yield res
-
     ship_package(df.sparkSession)
-    return src.mapInPandas(convert, schema)
+    return src.mapInArrow(lambda batches: _pixel_batches(batches, keep, out, height, width, resize), schema)

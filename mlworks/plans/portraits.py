@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mlworks.functions.arrays import list_column, row_slices, vector_rows
 from mlworks.operators.features import image_features
-from mlworks.operators.linalg import fix_signs, map_rows, randomised_svd, row_matrix
+from mlworks.operators.linalg import NUMBERS_AT_ONCE, fix_signs, map_rows, randomised_svd, row_matrix
 from mlworks.operators.neighbours import nearest_other
 from mlworks.operators.vectors import dimension_stats, standardize
 from mlworks.session import shared_path, written_once
@@ -71,16 +72,16 @@ def portrait_projection(spark: SparkSession, root: str, k: int = 10) -> DataFram
     mean = np.array([r["m"] for r in pixels.select(F.posexplode("pixels").alias("i", "x")).groupBy("i")
                     .agg(F.avg("x").alias("m")).orderBy("i").collect()])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                centred = np.array(batch["pixels"].tolist()) - mean
-                scores = centred @ vectors
-                residual = np.linalg.norm(centred - scores @ vectors.T, axis=1)
-                padded = np.pad(scores, ((0, 0), (0, k - scores.shape[1])))
-                yield pd.DataFrame({"face_id": batch["face_id"], "scores": padded.tolist(), "residual": residual})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in row_slices(batches, len(mean), NUMBERS_AT_ONCE):
+            centred = vector_rows(part.column("pixels")) - mean
+            scores = centred @ vectors
+            residual = np.linalg.norm(centred - scores @ vectors.T, axis=1)
+            padded = np.pad(scores, ((0, 0), (0, k - scores.shape[1])))
+            yield pa.RecordBatch.from_arrays([part.column("face_id"), list_column(padded), pa.array(residual)],
+                                             ["face_id", "scores", "residual"])
 
-    projected = pixels.mapInPandas(run, "face_id long, scores array<double>, residual double")
+    projected = pixels.mapInArrow(run, "face_id long, scores array<double>, residual double")
     return projected.join(faces.select("face_id", "person"), "face_id").select("face_id", "person", "scores", "residual")
 
 

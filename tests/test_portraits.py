@@ -1,9 +1,10 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from mlworks.operators.features import _to_grey_resized
+from mlworks.operators.features import PIXELS_AT_ONCE, _pixel_batches, _to_grey_resized
 from mlworks.plans import portraits
 from mlworks.sources.images import read_image_files, unwritable, write_image_files
 from oracle import assert_same
@@ -92,3 +93,14 @@ def test_image_files_of_any_group(spark, tmp_path):
         write_image_files(frame.where("reason IS NULL"), "image", "id", "g", str(tmp_path))
     found = read_image_files(spark, str(tmp_path), "id", "g").collect()
     assert sorted((int(r.id), r.g, (r.height, r.width, r.nChannels, bytes(r.data))) for r in found) == rows[:5]
+
+
+def test_pixels_of_many_images_come_in_small_batches():
+    images = [bytes([i % 251] * 4) for i in range(1500)]  # made-up images of 2 x 2 pixels for the test
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1500)), *[pa.array([n] * 1500) for n in (2, 2, 1)], pa.array(images)],
+                                       ["face_id", "h", "w", "c", "d"])
+    found = list(_pixel_batches(iter([batch]), ["face_id"], "pixels", 50, 50, "area"))
+    assert len(found) > 1 and all(b.num_rows * 2500 <= PIXELS_AT_ONCE for b in found)
+    assert [i for b in found for i in b.column("face_id").to_pylist()] == list(range(1500))
+    pixels = np.concatenate([b.column("pixels").flatten().to_numpy().reshape(-1, 2500) for b in found])
+    assert np.allclose(pixels, (np.arange(1500) % 251)[:, None])

@@ -1,26 +1,34 @@
 """Matrix factorisation, scoring and top-k recommendation.
 
-Spark's ALS needs 32-bit ids, while our keys are 64-bit; ids are first
-mapped to dense indexes by a distributed numbering, and every output maps
-them back by joining on the index tables (never by array position).
+Keys stay 64-bit; factors are joined to them by key, never by array position.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS, ALSModel
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mlworks.functions.arrays import list_column, vector_rows
 from mlworks.operators.ranking import number_rows, top_k_per_group
 from mlworks.operators.sampling import assign_parts
-from mlworks.session import shared_root, written_once
-
-# A factor is sent to every block that holds one of its ratings, so few large blocks move less than many small ones.
-RATINGS_PER_BLOCK = 20_000_000
+from mlworks.session import ship_package, written_once
+
+# A block sends one sum an item in every iteration, so few large blocks move less than many small ones.
+RATINGS_PER_BLOCK = 4_000_000
+LEAST_RATINGS_PER_BLOCK = 20_000
+BLOCKS = 12  # up to which smaller ones are made
+SOLVED_AT_ONCE = 1000
+NON_NEGATIVE_SWEEPS = 100
+# Items up to which their factors are sent to every task instead of dealing out the pairs by item.
+ITEMS_SENT = 100_000
 # Rows of either side that meet in one cell, and the number of user cells up to which smaller ones are made.
 ROWS_PER_CELL = 100_000
 LEAST_USERS_PER_CELL = 5_000
@@ -34,61 +42,230 @@ def id_index(df: DataFrame, col: str, index: str) -> DataFrame:
     return number_rows(df.select(col).distinct(), [F.col(col)], index)
 
 
+def _score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame, user: str, item: str, out: str) -> DataFrame:
+    """Dot product of both factors of every pair; pairs with an unknown user or item are dropped."""
+    dot = F.aggregate(F.zip_with("__p", "__q", lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
+    offered = items.withColumnRenamed("features", "__q")
+    if items.count() <= ITEMS_SENT:
+        offered = F.broadcast(offered)
+    return (pairs.join(users.withColumnRenamed("features", "__p"), user).join(offered, item)
+            .withColumn(out, dot).drop("__p", "__q"))
+
+
+@dataclass
 class Factorisation:
-    """A fitted ALS model with the id index tables that translate its ids."""
+    """The learned factors of all users and items, ``features`` by id."""
 
-    def __init__(self, model: ALSModel, users: DataFrame, items: DataFrame, user: str, item: str):
-        self.model, self.users, self.items, self.user, self.item = model, users, items, user, item
+    users: DataFrame
+    items: DataFrame
+    user: str
+    item: str
 
     def user_factors(self) -> DataFrame:
-        return (self.model.userFactors.withColumnRenamed("id", "__u")
-                .join(self.users, "__u").select(self.user, "features"))
+        return self.users
 
     def item_factors(self) -> DataFrame:
-        return (self.model.itemFactors.withColumnRenamed("id", "__i")
-                .join(self.items, "__i").select(self.item, "features"))
+        return self.items
 
     def predict(self, pairs: DataFrame, out: str = "prediction") -> DataFrame:
         """Dot product of user and item factors; pairs with unknown ids are dropped."""
-        indexed = pairs.join(self.users, self.user).join(self.items, self.item)
-        return self.model.transform(indexed).drop("__u", "__i").withColumnRenamed("prediction", out)
+        return _score_pairs(pairs, self.users, self.items, self.user, self.item, out)
 
     def recommend_all(self, k: int = 10) -> DataFrame:
         """Top ``k`` items of every user (already seen items included), rank 1..k."""
-        return top_scores(self.user_factors(), self.item_factors(), self.user, self.item, k)
+        return top_scores(self.users, self.items, self.user, self.item, k)
 
     def recommend_for(self, users: DataFrame, k: int = 10) -> DataFrame:
         """Top ``k`` items for a chosen set of users."""
-        subset = users.join(self.users, self.user).select("__u")
-        recs = self.model.recommendForUserSubset(subset, k)
-        rows = recs.select("__u", F.posexplode("recommendations").alias("pos", "r"))
-        return (rows.join(self.users, "__u").join(self.items.withColumnRenamed("__i", "__ri"),
-                                                  F.col("r.__i") == F.col("__ri"))
-                .select(self.user, (F.col("pos") + 1).cast("int").alias("rank"), self.item,
-                        F.col("r.rating").cast("double").alias("score")))
+        return top_scores(self.users.join(users.select(self.user), self.user, "left_semi"), self.items, self.user, self.item, k)
+
+
+@cache
+def _triangle(rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of a symmetric matrix's upper triangle, and where in it each cell of the matrix is found."""
+    row, column = np.triu_indices(rank)
+    back = np.empty((rank, rank), dtype=int)
+    back[row, column] = back[column, row] = np.arange(len(row))
+    return row * rank + column, back.ravel()
+
+
+@dataclass
+class _LeastSquares:
+    """The regularised least squares that give one side's factors, with the other side's held fixed."""
+
+    rank: int
+    reg: float
+    implicit: bool
+    alpha: float
+    nonnegative: bool
+
+    def weights(self, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weight and weighted target of each rating. Implicit ratings are the confidence that 1 (or 0) is right."""
+        if not self.implicit:
+            return np.ones(len(ratings)), ratings
+        extra = self.alpha * np.abs(ratings)
+        return extra, np.where(ratings > 0, 1 + extra, 0.0)
+
+    def sums(self, factors: np.ndarray, weight: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """What some ratings add to the equations of one id: upper triangle of the matrix, right side, number of ratings."""
+        matrix = factors.T @ (factors * weight[:, None] if self.implicit else factors)
+        counted = np.count_nonzero(target) if self.implicit else len(target)
+        return np.concatenate([matrix.ravel()[_triangle(self.rank)[0]], target @ factors, [counted]])
+
+    def packed(self, factors: np.ndarray, weight: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """The sums, or the rows that they are made of where those are shorter."""
+        if len(factors) * (self.rank + 2) < self.rank * (self.rank + 3) // 2 + 1:
+            return np.column_stack([factors, weight, target]).ravel()
+        return self.sums(factors, weight, target)
+
+    def unpacked(self, part: np.ndarray) -> np.ndarray:
+        if len(part) == self.rank * (self.rank + 3) // 2 + 1:
+            return part.astype(float)
+        rows = part.astype(float).reshape(-1, self.rank + 2)
+        return self.sums(rows[:, :-2], rows[:, -2], rows[:, -1])
+
+    def solve(self, sums: np.ndarray, base: np.ndarray | float = 0.0) -> np.ndarray:
+        """The factors for many ids at once; ``base`` is added to every matrix."""
+        matrix = np.take(sums, _triangle(self.rank)[1], axis=1).reshape(-1, self.rank, self.rank) + base
+        right, counted = sums[:, -1 - self.rank:-1], np.maximum(sums[:, -1], 1)
+        each = np.arange(self.rank)
+        matrix[:, each, each] += self.reg * counted[:, None] + 1e-12
+        if not self.nonnegative:
+            return np.linalg.solve(matrix, right[:, :, None])[:, :, 0]
+        found = np.zeros_like(right)
+        for _ in range(NON_NEGATIVE_SWEEPS):
+            before = found.copy()
+            for j in each:
+                rest = right[:, j] - np.einsum("ij,ij->i", matrix[:, j], found)
+                found[:, j] = np.maximum(found[:, j] + rest / matrix[:, j, j], 0)
+            if np.allclose(found, before, rtol=1e-6, atol=1e-9):
+                break
+        return found
+
+
+def _half_step(squares: _LeastSquares, others: int, last: bool):
+    """Solve the factors of a block's rows; pass them on if ``last``, else what they add to the other side's equations.
+
+    The other side's factors come first in the block, then the ratings, one row an id.
+    """
+    def equations(factors: np.ndarray, starts: np.ndarray, places: np.ndarray, ratings: np.ndarray, add) -> Iterator[np.ndarray]:
+        weight, target = squares.weights(ratings)
+        for start, end in zip(starts[:-1], starts[1:]):
+            yield add(factors[places[start:end]], weight[start:end], target[start:end])
+
+    def solved(known: np.ndarray, held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, lengths, places, ratings = (np.concatenate(x) for x in zip(*held))
+        starts, found = np.concatenate([[0], np.cumsum(lengths)]), np.empty((len(ids), squares.rank))
+        base = known.T @ known if squares.implicit else 0.0
+        for at in range(0, len(ids), SOLVED_AT_ONCE):
+            part = starts[at:at + SOLVED_AT_ONCE + 1]
+            sums = np.array(list(equations(known, part - part[0], places[part[0]:part[-1]], ratings[part[0]:part[-1]], squares.sums)))
+            found[at:at + SOLVED_AT_ONCE] = squares.solve(sums, base)
+        if last:
+            yield pa.RecordBatch.from_arrays([pa.array(ids), list_column(found.astype(np.float32))], ["id", "v"])
+            return
+        order = np.argsort(places, kind="stable")
+        rows, ratings = np.repeat(np.arange(len(ids)), lengths)[order], ratings[order]
+        if squares.implicit:  # every id counts for every other one, rated or not
+            met, starts = np.arange(others), np.searchsorted(places[order], np.arange(others + 1))
+            whole = np.pad((found.T @ found).ravel()[_triangle(squares.rank)[0]], (0, squares.rank + 1))
+            sums = (whole + x for x in equations(found, starts, rows, ratings, squares.sums))
+        else:
+            met, starts = np.unique(places[order], return_index=True)
+            sums = equations(found, np.append(starts, len(rows)), rows, ratings, squares.packed)
+        for at in range(0, len(met), SOLVED_AT_ONCE):
+            ids = met[at:at + SOLVED_AT_ONCE]
+            parts = [next(sums).astype(np.float32) for _ in ids]
+            ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids.astype(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))], ["id", "v"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, held, size = np.zeros((others, squares.rank)), [], 0
+        for batch in batches:
+            factors = batch.filter(pc.is_null(batch.column("places")))
+            if factors.num_rows:
+                known[factors.column("id").to_numpy()] = vector_rows(factors.column("v"))
+            rated = batch.filter(pc.is_valid(batch.column("places")))
+            if rated.num_rows:
+                places = rated.column("places")
+                held.append((rated.column("id").to_numpy(), pc.list_value_length(places).to_numpy(),
+                             places.flatten().to_numpy(), rated.column("v").flatten().to_numpy().astype(float)))
+                size += len(held[-1][2])
+            if size >= RATINGS_PER_BLOCK:
+                yield from solved(known, held)
+                held, size = [], 0
+        if held:
+            yield from solved(known, held)
+
+    return run
+
+
+def _other_half(squares: _LeastSquares):
+    """Add up each id's equations, which come one after the other, and solve them."""
+    def solved(ids: list[int], sums: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(ids), list_column(squares.solve(np.array(sums)).astype(np.float32))], ["id", "v"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sums = [], []
+        for batch in batches:
+            ends = np.cumsum(pc.list_value_length(batch.column("v")).to_numpy())
+            parts = np.split(batch.column("v").flatten().to_numpy(), ends[:-1])
+            for key, part in zip(batch.column("id").to_pylist(), parts):
+                if ids and ids[-1] == key:
+                    sums[-1] += squares.unpacked(part)
+                    continue
+                if len(ids) == SOLVED_AT_ONCE:
+                    yield solved(ids, sums)
+                    ids, sums = [], []
+                ids.append(key)
+                sums.append(squares.unpacked(part))
+        if ids:
+            yield solved(ids, sums)
+
+    return run
 
 
 def fit_als(ratings: DataFrame, user: str = "user_id", item: str = "film_id", rating: str = "rating",
             rank: int = 10, max_iter: int = 5, reg: float = 0.01, implicit: bool = False,
             alpha: float = 1.0, nonnegative: bool = False, seed: int = 42) -> Factorisation:
-    """Explicit or implicit-feedback ALS on 64-bit ids; unknown ids are dropped when scoring.
+    """Explicit or implicit-feedback factorisation by alternating least squares; the penalty grows with an id's ratings.
 
-    The ratings are written once, since several passes read them. The shared
-    checkpoint folder is set first, so ALS cuts its lineage at every second
-    iteration: a lost executor does not replay the whole fit, and the factors
-    sent in earlier iterations leave the executors' disks.
+    The ratings are written once, one row for each id of the side that has
+    more of them, here called users. Every iteration sends the items' factors to
+    all blocks of users. A block solves its users' factors and sends on only
+    the sums that the items' equations need, so what moves doesn't grow with
+    the number of users times blocks. Start values depend on the ids alone.
     """
-    shared_root(ratings.sparkSession)
-    ratings = written_once(ratings.select(user, item, rating), "factorised_ratings")
-    users = written_once(id_index(ratings, user, "__u"), "factorised_ids")
-    items = written_once(id_index(ratings, item, "__i"), "factorised_ids")
-    data = (ratings.join(users, user).join(items, item)
-            .select("__u", "__i", F.col(rating).cast("float").alias("__r")))
-    blocks = max(10, -(-ratings.count() // RATINGS_PER_BLOCK))
-    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, userCol="__u", itemCol="__i", ratingCol="__r", rank=rank, maxIter=max_iter, regParam=reg,
-              implicitPrefs=implicit, alpha=alpha, nonnegative=nonnegative, seed=seed,
-              coldStartStrategy="drop", checkpointInterval=2)
-    return Factorisation(als.fit(data), users, items, user, item)
+    ship_package(ratings.sparkSession)
+    usable = written_once(ratings.select(user, item, F.col(rating).cast("float").alias("__r")).dropna(), "factorised_ratings")
+    n, users, items = usable.agg(F.count(F.lit(1)), F.approx_count_distinct(user), F.approx_count_distinct(item)).first()
+    many, few = (user, item) if users >= items else (item, user)
+    index = written_once(id_index(usable, few, "__i"), "factorised_ids")
+    others = index.count()
+    blocks = max(-(-n // RATINGS_PER_BLOCK), min(-(-n // LEAST_RATINGS_PER_BLOCK), BLOCKS), 1)
+    pairs = F.collect_list(F.struct("__i", "__r"))
+    rows = written_once(usable.join(index, few).groupBy(F.col(many).cast("long").alias("id")).agg(pairs.alias("p")).select(
+        F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "id",
+        F.col("p.__i").alias("places"), F.col("p.__r").alias("v")), "factorised_rows")
+    squares = _LeastSquares(rank, reg, implicit, alpha, nonnegative)
+
+    def dealt(factors: DataFrame, last: bool) -> DataFrame:
+        sent = factors.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "id",
+                              F.lit(None).cast("array<int>").alias("places"), "v")
+        return (sent.unionByName(rows).repartitionById(blocks, F.col("block")).sortWithinPartitions(F.col("places").isNotNull())
+                .select("id", "places", "v").mapInArrow(_half_step(squares, others, last), "id long, v array<float>"))
+
+    start = F.transform(F.sequence(F.lit(1), F.lit(rank)),
+                        lambda i: (F.pmod(F.xxhash64("__i", i, F.lit(seed)), F.lit(2001)) / 1000 - 1) * (3 / rank) ** 0.5)
+    factors = index.select(F.col("__i").cast("long").alias("id"),
+                           (F.transform(start, F.abs) if nonnegative else start).cast("array<float>").alias("v"))
+    for _ in range(max_iter):
+        factors = written_once(dealt(factors, False).repartition("id").sortWithinPartitions("id")
+                               .mapInArrow(_other_half(squares), "id long, v array<float>"), "factors")
+    found = written_once(dealt(factors, True), "factors").select(F.col("id").alias(many), F.col("v").alias("features"))
+    known = index.join(factors, F.col("__i") == F.col("id")).select(few, F.col("v").alias("features"))
+    return Factorisation(*((found, known) if many == user else (known, found)), user, item)
 
 
 @dataclass
@@ -104,10 +281,7 @@ class OffsetModel:
 
     def predict(self, pairs: DataFrame, out: str = "prediction") -> DataFrame:
         """Predicted ratings; pairs with an unknown user or item are dropped."""
-        dot = F.aggregate(F.zip_with("__p", "__q", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-        return (pairs.join(self.users.withColumnRenamed("features", "__p"), self.user)
-                .join(self.items.withColumnRenamed("features", "__q"), self.item)
-                .withColumn(out, dot).drop("__p", "__q"))
+        return _score_pairs(pairs, self.users, self.items, self.user, self.item, out)
 
     def recommend_all(self, k: int = 10) -> DataFrame:
         """Top ``k`` items of every user, rank 1..k, ties to the smaller item id."""

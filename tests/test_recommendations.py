@@ -93,3 +93,59 @@ def test_factorisation_computes_its_ratings_once(spark):
     model = recommend.fit_als(ratings.mapInPandas(counted, ratings.schema), rank=2, max_iter=3)
     assert model.user_factors().count() == 30 and model.item_factors().count() == 37
     assert computed.value == 600
+
+
+def _plain_factors(ratings, start, rank, reg, steps, implicit):
+    """Alternating least squares on a small dense table of ratings, 0 where there is none."""
+    def solve(known, rows):
+        out = []
+        for row in rows:
+            seen = row != 0
+            weight = np.abs(row) if implicit else seen.astype(float)
+            target = np.where(seen, 1 + np.abs(row), 0) if implicit else row
+            left = known.T @ (known * (weight + implicit)[:, None]) + reg * max(seen.sum(), 1) * np.eye(rank)
+            out.append(np.linalg.solve(left, known.T @ target))
+        return np.array(out)
+
+    items = start
+    for _ in range(steps):
+        items = solve(solve(items, ratings), ratings.T)
+    return solve(items, ratings) @ items.T
+
+
+def test_factorisation_matches_plain_least_squares_in_any_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    ratings = np.where(rng.random((60, 25)) < 0.4, rng.integers(1, 6, (60, 25)), 0)
+    ratings[:, 0] = 3
+    rows = [(u + (1 << 40), i, int(r)) for (u, i), r in np.ndenumerate(ratings) if r]
+    table = spark.createDataFrame(rows, "user_id long, film_id long, rating int")
+    pairs = spark.range(1 << 40, (1 << 40) + 60).withColumnRenamed("id", "user_id").crossJoin(
+        spark.range(25).withColumnRenamed("id", "film_id"))
+    start = np.array([r.v for r in spark.range(25).select(F.array(*[
+        (F.pmod(F.xxhash64(F.col("id").cast("int"), F.lit(i), F.lit(42)), F.lit(2001)) / 1000 - 1) * (3 / 4) ** 0.5
+        for i in range(1, 5)]).alias("v")).collect()])
+    monkeypatch.setattr(recommend, "SOLVED_AT_ONCE", 7)
+    for implicit in (False, True):
+        want = _plain_factors(ratings, start, 4, 0.1, 3, implicit)
+        for size in (50, 1 << 20):
+            monkeypatch.setattr(recommend, "RATINGS_PER_BLOCK", size)
+            model = recommend.fit_als(table, rank=4, max_iter=3, reg=0.1, implicit=implicit)
+            found = model.predict(pairs).collect()
+            assert len(found) == want.size
+            assert np.allclose([r.prediction for r in found], [want[r.user_id - (1 << 40), r.film_id] for r in found], atol=5e-3)
+
+
+def test_sums_sent_do_not_grow_with_users_times_blocks():
+    squares = recommend._LeastSquares(10, 0.1, False, 1.0, False)
+    factors = np.random.default_rng(1).normal(size=(5000, 10))
+    few, many = (squares.packed(factors[:n], np.ones(n), np.ones(n)) for n in (2, 5000))
+    assert len(few) == 24 and len(many) == 66
+    assert np.allclose(squares.unpacked(few), squares.sums(factors[:2], np.ones(2), np.ones(2)))
+
+
+def test_non_negative_factors_solve_their_equations():
+    squares = recommend._LeastSquares(3, 0.1, False, 1.0, True)
+    factors, target = np.abs(np.random.default_rng(2).normal(size=(20, 3))), np.linspace(-1, 2, 20)
+    found = squares.solve(squares.sums(factors, np.ones(20), target)[None])[0]
+    slope = (factors.T @ factors + 2 * np.eye(3)) @ found - factors.T @ target
+    assert (found >= 0).all() and (slope > -1e-4).all() and np.allclose(slope * found, 0, atol=1e-4)

@@ -21,11 +21,12 @@ from mlworks.operators.ranking import number_rows, top_k_per_group
 from mlworks.operators.sampling import assign_parts
 from mlworks.session import ship_package, written_once
 
-# A block sends one sum an item in every iteration, so few large blocks move less than many small ones.
+# Ratings that a task solves at a time.
 RATINGS_PER_BLOCK = 4_000_000
 LEAST_RATINGS_PER_BLOCK = 20_000
 BLOCKS = 12  # up to which smaller ones are made
 SOLVED_AT_ONCE = 1000
+NUMBERS_KEPT = 1 << 24  # of the other side's equations, which a task adds up before it sends them
 NON_NEGATIVE_SWEEPS = 100
 # Items up to which their factors are sent to every task instead of dealing out the pairs by item.
 ITEMS_SENT = 100_000
@@ -143,17 +144,17 @@ class _LeastSquares:
         return found
 
 
-def _half_step(squares: _LeastSquares, others: int, last: bool):
-    """Solve the factors of a block's rows; pass them on if ``last``, else what they add to the other side's equations.
+def _half_step(squares: _LeastSquares, others: int, last: bool, sent: np.ndarray | None):
+    """Solve the factors of a task's rows; pass them on if ``last``, else what they add to the other side's equations.
 
-    The other side's factors come first in the block, then the ratings, one row an id.
+    The rows hold an id's ratings each. The other side's factors are ``sent``, or come first among the rows.
     """
     def equations(factors: np.ndarray, starts: np.ndarray, places: np.ndarray, ratings: np.ndarray, add) -> Iterator[np.ndarray]:
         weight, target = squares.weights(ratings)
         for start, end in zip(starts[:-1], starts[1:]):
             yield add(factors[places[start:end]], weight[start:end], target[start:end])
 
-    def solved(known: np.ndarray, held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solved(known: np.ndarray, held: list[tuple], kept: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         ids, lengths, places, ratings = (np.concatenate(x) for x in zip(*held))
         starts, found = np.concatenate([[0], np.cumsum(lengths)]), np.empty((len(ids), squares.rank))
         base = known.T @ known if squares.implicit else 0.0
@@ -164,7 +165,7 @@ def _half_step(squares: _LeastSquares, others: int, last: bool):
         if last:
             yield pa.RecordBatch.from_arrays([pa.array(ids), list_column(found.astype(np.float32))], ["id", "v"])
             return
-        order = np.argsort(places, kind="stable")
+        size, order = sum(map(len, kept.values())), np.argsort(places, kind="stable")
         rows, ratings = np.repeat(np.arange(len(ids)), lengths)[order], ratings[order]
         if squares.implicit:  # every id counts for every other one, rated or not
             met, starts = np.arange(others), np.searchsorted(places[order], np.arange(others + 1))
@@ -173,15 +174,25 @@ def _half_step(squares: _LeastSquares, others: int, last: bool):
         else:
             met, starts = np.unique(places[order], return_index=True)
             sums = equations(found, np.append(starts, len(rows)), rows, ratings, squares.packed)
-        for at in range(0, len(met), SOLVED_AT_ONCE):
-            ids = met[at:at + SOLVED_AT_ONCE]
-            parts = [next(sums).astype(np.float32) for _ in ids]
+        for key in met.tolist():
+            part, before = next(sums), kept.get(key)
+            kept[key] = (part if before is None else squares.unpacked(before) + squares.unpacked(part)).astype(np.float32)
+            size += len(kept[key]) - (0 if before is None else len(before))
+            if size >= NUMBERS_KEPT:
+                yield from added_up(kept)
+                size = 0
+
+    def added_up(kept: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Empty ``kept`` into batches."""
+        while kept:
+            ids, parts = zip(*[kept.popitem() for _ in range(min(len(kept), SOLVED_AT_ONCE))])
             ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids.astype(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))], ["id", "v"])
+                [pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts)))], ["id", "v"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held, size = np.zeros((others, squares.rank)), [], 0
+        known, held, size = np.zeros((others, squares.rank)) if sent is None else sent.astype(float), [], 0
+        kept: dict[int, np.ndarray] = {}
         for batch in batches:
             factors = batch.filter(pc.is_null(batch.column("places")))
             if factors.num_rows:
@@ -193,10 +204,11 @@ def _half_step(squares: _LeastSquares, others: int, last: bool):
                              places.flatten().to_numpy(), rated.column("v").flatten().to_numpy().astype(float)))
                 size += len(held[-1][2])
             if size >= RATINGS_PER_BLOCK:
-                yield from solved(known, held)
+                yield from solved(known, held, kept)
                 held, size = [], 0
         if held:
-            yield from solved(known, held)
+            yield from solved(known, held, kept)
+        yield from added_up(kept)
 
     return run
 
@@ -226,35 +238,58 @@ def _other_half(squares: _LeastSquares):
     return run
 
 
-def fit_als(ratings: DataFrame, user: str = "user_id", item: str = "film_id", rating: str = "rating",
-            rank: int = 10, max_iter: int = 5, reg: float = 0.01, implicit: bool = False,
-            alpha: float = 1.0, nonnegative: bool = False, seed: int = 42) -> Factorisation:
-    """Explicit or implicit-feedback factorisation by alternating least squares; the penalty grows with an id's ratings.
+@dataclass
+class RatingRows:
+    """Ratings as a factorisation reads them: ``many`` is the side with more ids, ``few`` the one whose ids ``index`` numbers."""
 
-    The ratings are written once, one row for each id of the side that has
-    more of them, here called users. Every iteration sends the items' factors to
-    all blocks of users. A block solves its users' factors and sends on only
-    the sums that the items' equations need, so what moves doesn't grow with
-    the number of users times blocks. Start values depend on the ids alone.
-    """
-    ship_package(ratings.sparkSession)
+    rows: DataFrame
+    index: DataFrame
+    many: str
+    few: str
+    others: int
+    blocks: int
+
+
+def rating_rows(ratings: DataFrame, user: str = "user_id", item: str = "film_id", rating: str = "rating") -> RatingRows:
+    """Write ratings once for any number of factorisations, one row for each id of the side that has more of them."""
     usable = written_once(ratings.select(user, item, F.col(rating).cast("float").alias("__r")).dropna(), "factorised_ratings")
     n, users, items = usable.agg(F.count(F.lit(1)), F.approx_count_distinct(user), F.approx_count_distinct(item)).first()
     many, few = (user, item) if users >= items else (item, user)
     index = written_once(id_index(usable, few, "__i"), "factorised_ids")
-    others = index.count()
     blocks = max(-(-n // RATINGS_PER_BLOCK), min(-(-n // LEAST_RATINGS_PER_BLOCK), BLOCKS), 1)
     pairs = F.collect_list(F.struct("__i", "__r"))
     rows = written_once(usable.join(index, few).groupBy(F.col(many).cast("long").alias("id")).agg(pairs.alias("p")).select(
         F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), "id",
         F.col("p.__i").alias("places"), F.col("p.__r").alias("v")), "factorised_rows")
+    return RatingRows(rows, index, many, few, index.count(), blocks)
+
+
+def fit_als(ratings: DataFrame | RatingRows, user: str = "user_id", item: str = "film_id", rating: str = "rating",
+            rank: int = 10, max_iter: int = 5, reg: float = 0.01, implicit: bool = False,
+            alpha: float = 1.0, nonnegative: bool = False, seed: int = 42) -> Factorisation:
+    """Explicit or implicit-feedback factorisation by alternating least squares; the penalty grows with an id's ratings.
+
+    The ratings are written by :func:`rating_rows`, unless they come from there;
+    the side with more ids is here called users. Every iteration sends the items' factors to
+    all tasks, which read the ratings where they lie. A task solves its users'
+    factors and sends on only the sums that the items' equations need. With
+    more than ``ITEMS_SENT`` items, factors and ratings are dealt out by
+    blocks of users instead. Start values depend on the ids alone.
+    """
+    known = ratings if isinstance(ratings, RatingRows) else rating_rows(ratings, user, item, rating)
+    rows, index, many, others, blocks = known.rows, known.index, known.many, known.others, known.blocks
+    ship_package(rows.sparkSession)
     squares = _LeastSquares(rank, reg, implicit, alpha, nonnegative)
 
     def dealt(factors: DataFrame, last: bool) -> DataFrame:
+        if others <= ITEMS_SENT:
+            sent, table = np.zeros((others, rank), np.float32), factors.toArrow()
+            sent[table["id"].to_numpy()] = vector_rows(table["v"].combine_chunks())
+            return rows.select("id", "places", "v").mapInArrow(_half_step(squares, others, last, sent), "id long, v array<float>")
         sent = factors.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "id",
                               F.lit(None).cast("array<int>").alias("places"), "v")
         return (sent.unionByName(rows).repartitionById(blocks, F.col("block")).sortWithinPartitions(F.col("places").isNotNull())
-                .select("id", "places", "v").mapInArrow(_half_step(squares, others, last), "id long, v array<float>"))
+                .select("id", "places", "v").mapInArrow(_half_step(squares, others, last, None), "id long, v array<float>"))
 
     start = F.transform(F.sequence(F.lit(1), F.lit(rank)),
                         lambda i: (F.pmod(F.xxhash64("__i", i, F.lit(seed)), F.lit(2001)) / 1000 - 1) * (3 / rank) ** 0.5)
@@ -264,8 +299,8 @@ def fit_als(ratings: DataFrame, user: str = "user_id", item: str = "film_id", ra
         factors = written_once(dealt(factors, False).repartition("id").sortWithinPartitions("id")
                                .mapInArrow(_other_half(squares), "id long, v array<float>"), "factors")
     found = written_once(dealt(factors, True), "factors").select(F.col("id").alias(many), F.col("v").alias("features"))
-    known = index.join(factors, F.col("__i") == F.col("id")).select(few, F.col("v").alias("features"))
-    return Factorisation(*((found, known) if many == user else (known, found)), user, item)
+    other = index.join(factors, F.col("__i") == F.col("id")).select(known.few, F.col("v").alias("features"))
+    return Factorisation(*((found, other) if many == user else (other, found)), user, item)
 
 
 @dataclass

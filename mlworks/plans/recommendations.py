@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from mlworks.operators.clustering import centers_of, cluster_with_centers, fit_kmeans
 from mlworks.operators.ranking import top_k, top_k_per_group
-from mlworks.operators.recommend import fit_als, fit_offset_als
-from mlworks.plans.films import clean_rating_table, films, user_top_rated_films, viewers
+from mlworks.operators.recommend import fit_als, fit_offset_als, rating_rows
+from mlworks.plans.films import films, latest_ratings, user_top_rated_films, viewers
 from mlworks.session import shared_path, written_once
 
 
@@ -18,7 +18,7 @@ def film_factorisation_tuning(spark: SparkSession, root: str) -> DataFrame:
     Every fifth pair by the sum of its ids is held out. Only pairs whose user
     and film also have training pairs can be scored.
     """
-    clean = clean_rating_table(spark, root).select("user_id", "film_id", "rating")
+    clean = latest_ratings(spark, root)
     pairs = written_once(clean, "film_factorisation_tuning", "pairs")
     held_out = (F.col("user_id") + F.col("film_id")) % 5 == 0
     train = pairs.where(~held_out)
@@ -26,12 +26,12 @@ def film_factorisation_tuning(spark: SparkSession, root: str) -> DataFrame:
     test = written_once(pairs.where(held_out).join(train.select("user_id"), "user_id", "left_semi").join(means, "film_id"),
                         "film_factorisation_tuning", "held_out")
     test_rows, baseline = test.agg(F.count(F.lit(1)), F.sqrt(F.avg((F.col("mean") - F.col("rating")) ** 2))).first()
-    rows = []
+    rows, known = [], rating_rows(train) if test_rows else None
     for rank in (10, 50):
         for reg in (0.01, 0.1):
             error = None
             if test_rows:
-                scored = fit_als(train, rank=rank, max_iter=10, reg=reg).predict(test)
+                scored = fit_als(known, rank=rank, max_iter=10, reg=reg).predict(test)
                 error = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
             rows.append((rank, reg, test_rows, error, baseline))
     best = min((r for r in rows if r[3] is not None), key=lambda r: (r[3], r[0], -r[1]), default=None)
@@ -45,7 +45,7 @@ def viewer_unseen_film_recommendations(spark: SparkSession, root: str, k: int =
     Users with ratings get the films with the highest predicted rating, all
     others the most-rated films without a score.
     """
-    clean = written_once(clean_rating_table(spark, root).select("user_id", "film_id", "rating"),
+    clean = written_once(latest_ratings(spark, root),
                          "viewer_unseen_film_recommendations", "ratings")
     registered = viewers(spark, root).select("user_id").where("user_id IS NOT NULL").distinct()
     model = fit_offset_als(clean)
@@ -65,7 +65,7 @@ def user_cluster_favourites(spark: SparkSession, root: str, k: int = 5, users: i
     Every user's cluster and distance, and the total of all distances, are
     written next to the result.
     """
-    clean = clean_rating_table(spark, root).select("user_id", "film_id", "rating")
+    clean = latest_ratings(spark, root)
     factors = written_once(fit_als(clean, rank=50, max_iter=10, reg=0.1).user_factors(),
                            "user_cluster_favourites", "factors")
     model = fit_kmeans(factors, "features", k=k, max_iter=10)

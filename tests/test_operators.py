@@ -1,5 +1,7 @@
 """Checks of library operators on small rows built here, with odd rows included."""
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from mlworks.functions.columns import clean_title, extract_year, hour_of_day, pa
 from mlworks.operators import clustering, linalg, profiling, text
 from mlworks.operators.learners import build_pipeline, fit_least_squares, fit_log_target, training_summary
 from mlworks.operators.ranking import number_rows, top_k_per_group
+from mlworks.session import written_once
 
 
 def test_column_rules(spark):
@@ -23,6 +26,20 @@ def test_column_rules(spark):
     assert [r.v for r in out] == [1.5, None, None, None]
 
 
+def test_written_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return disk.getAllFiles().mkString(" ").count("shuffle_")
+
+    before = shuffled()
+    rows = written_once(spark.range(1000).repartition(5, "id"), "test")
+    until = time.time() + 10  # files go a moment later
+    while shuffled() > before and time.time() < until:
+        time.sleep(0.1)
+    assert shuffled() <= before and rows.count() == 1000
+
+
 def test_number_rows_is_dense_and_ordered(spark):
     df = spark.range(0, 1000).select(((F.col("id") * 7919) % 1000).alias("v")).repartition(7)
     out = number_rows(df, [F.col("v").desc()], "i").collect()

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from mlworks.operators import recommend
@@ -127,8 +128,10 @@ def test_factorisation_matches_plain_least_squares_in_any_blocks(spark, monkeypa
     monkeypatch.setattr(recommend, "SOLVED_AT_ONCE", 7)
     for implicit in (False, True):
         want = _plain_factors(ratings, start, 4, 0.1, 3, implicit)
-        for size in (50, 1 << 20):
+        for size, items_sent, kept in ((50, 100, 1 << 20), (1 << 20, 100, 1 << 20), (50, 100, 60), (50, 0, 1 << 20)):
             monkeypatch.setattr(recommend, "RATINGS_PER_BLOCK", size)
+            monkeypatch.setattr(recommend, "ITEMS_SENT", items_sent)
+            monkeypatch.setattr(recommend, "NUMBERS_KEPT", kept)
             model = recommend.fit_als(table, rank=4, max_iter=3, reg=0.1, implicit=implicit)
             found = model.predict(pairs).collect()
             assert len(found) == want.size
@@ -143,6 +146,17 @@ def test_sums_sent_do_not_grow_with_users_times_blocks():
     assert np.allclose(squares.unpacked(few), squares.sums(factors[:2], np.ones(2), np.ones(2)))
 
 
+def test_a_task_adds_up_what_it_sends(monkeypatch):
+    monkeypatch.setattr(recommend, "RATINGS_PER_BLOCK", 40)
+    squares = recommend._LeastSquares(3, 0.1, False, 1.0, False)
+    known = np.random.default_rng(4).normal(size=(20, 3)).astype(np.float32)
+    rows = pa.record_batch({"id": pa.array(range(30), pa.int64()), "places": pa.array([list(range(20))] * 30, pa.list_(pa.int32())),
+                            "v": pa.array([[3.0] * 20] * 30, pa.list_(pa.float32()))})
+    sent = pa.Table.from_batches(recommend._half_step(squares, 20, False, known)(rows.slice(at, 2) for at in range(0, 30, 2)))
+    assert sorted(sent["id"].to_pylist()) == list(range(20))
+    assert {squares.unpacked(part)[-1] for part in map(np.array, sent["v"].to_pylist())} == {30}
+
+
 def test_non_negative_factors_solve_their_equations():
     squares = recommend._LeastSquares(3, 0.1, False, 1.0, True)
     factors, target = np.abs(np.random.default_rng(2).normal(size=(20, 3))), np.linspace(-1, 2, 20)

@@ -96,6 +96,17 @@ def test_factorisation_computes_its_ratings_once(spark):
     assert computed.value == 600
 
 
+def test_several_factorisations_share_their_ratings(spark, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(recommend, "id_index", lambda *args, index=recommend.id_index: numbered.append(args) or index(*args))
+    ratings = spark.range(600).selectExpr("id % 30 AS user_id", "id % 37 AS film_id", "int(id % 5 + 1) AS rating")
+    known = recommend.rating_rows(ratings)
+    for rank in (1, 2):
+        model = recommend.fit_als(known, rank=rank, max_iter=1)
+        assert {len(r.features) for r in model.user_factors().collect()} == {rank} and model.item_factors().count() == 37
+    assert len(numbered) == 1
+
+
 def _plain_factors(ratings, start, rank, reg, steps, implicit):
     """Alternating least squares on a small dense table of ratings, 0 where there is none."""
     def solve(known, rows):

@@ -21,6 +21,7 @@ from mlworks.session import ship_package, table_path
 
 SEQUENCE_LENGTH = 4096
 ID_BYTES = 4
+BATCH_BYTES = 1 << 22  # of ids that a task passes on at a time
 RANGE_TOKENS = 1 << 23  # packed among themselves where the order of documents counts
 
 #: Sequences filled alike: how many, and (length, pieces of that length in each).
@@ -192,7 +193,7 @@ def token_pieces(docs: DataFrame, definition: str, length: int = SEQUENCE_LENGTH
                     seen[n] += 1
                     position += 1
                     size += len(part)
-                if size > 1 << 24:
+                if size > BATCH_BYTES:
                     yield _piece_batch(rows)
                     rows, size = [], 0
             if rows:
@@ -220,27 +221,26 @@ def pack_documents(docs: DataFrame, definition: str, length: int = SEQUENCE_LENG
     packing is planned from one count per length, at most ``length`` numbers
     however large the corpus. Pieces of equal length are handed out by
     ``position``, in the order of the rows. The pieces, with their ids, are written to the
-    shared folder, which makes their numbering final.
+    shared folder, which makes their numbering final. From there on the ids
+    stay where they are read: tasks get the counts, and only lengths and
+    numbers go to Python.
     """
     pieces = SavedTable(token_pieces(docs, definition, length, end_id), "pieces").df
     by_shard = pieces.groupBy("shard", "length").agg(F.count(F.lit(1)).alias("n"))
     counts = {r["length"]: r["n"] for r in by_shard.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     placement = Placement(plan_sequences(counts, length))
     before = Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = by_shard.select("shard", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    schema = ("doc_id long, piece int, start long, length long, position long, ids binary, "
-              "sequence_id long, offset long")
+    bases = by_shard.select("shard", F.col("length").cast("int").alias("of"),
+                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequences, offsets = placement.find(batch.column("length").to_numpy(), batch.column("rank").to_numpy())
-            yield (batch.drop_columns(["rank"]).append_column("sequence_id", pa.array(sequences))
-                   .append_column("offset", pa.array(offsets)))
-
-    return (pieces.join(bases, ["shard", "length"])
-            .select("doc_id", "piece", "start", "length", "position", "ids",
-                    (F.col("base") + F.col("rank")).alias("rank"))
-            .mapInArrow(run, schema))
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(x) for x in placement.find(lengths.to_numpy(), ranks.to_numpy())],
+                                          ["sequence_id", "offset"])
+
+    return (pieces.withColumn("of", F.col("length").cast("int")).join(F.broadcast(bases), ["shard", "of"])
+            .withColumn("place", place("length", F.col("base") + F.col("rank")))
+            .select("doc_id", "piece", "start", "length", "position", "ids", "place.sequence_id", "place.offset"))
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:

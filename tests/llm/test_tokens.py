@@ -121,6 +121,19 @@ def test_packing_is_whole_and_tight(spark, definition, whole_ids):
     assert len(sequences) <= 1.02 * sum(map(len, ids.values())) / 100
 
 
+def test_placing_pieces_moves_no_ids(spark, definition):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(i, "word " * i, "x", None) for i in range(20)], DOCS)
+        packed = packing.pack_documents(docs, definition, 100)
+        plan = packed._jdf.queryExecution().optimizedPlan().toString()
+        assert "MapInArrow" not in plan and "SortMergeJoin" not in packed._jdf.queryExecution().executedPlan().toString()
+        assert packed.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_packing_an_empty_table(spark, definition):
     assert packing.pack_documents(spark.createDataFrame([], DOCS), definition).collect() == []
 
